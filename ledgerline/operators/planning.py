@@ -1,0 +1,62 @@
+"""Helpers that steer the planner towards plans that hold up on large, skewed data."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgerline.functions.text import column_named
+from ledgerline.schemas import TEXT
+
+BROADCAST_LIMIT_SETTING = "spark.ledgerline.broadcastLimitBytes"
+DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+BYTES_PER_CELL = 16
+
+
+def fence(rows: DataFrame) -> DataFrame:
+    """The same rows, behind a step through which no filter, pruning or partitioning is traced.
+
+    Without it, the optimizer tailors the work below to each consumer: it copies costly parsing
+    into every filter, and gives each branch of a plan a shuffle of its own. Behind a fence, values
+    are computed once and branches share the last shuffle.
+    """
+    return rows.select(F.inline(F.array(F.struct("*"))))
+
+
+def measure_bytes(rows: DataFrame) -> int:
+    """Run a job that adds up roughly how much memory flat rows take."""
+    size = F.lit(BYTES_PER_CELL * len(rows.columns)).cast("long")
+    for field in rows.schema:
+        if field.dataType == TEXT:
+            size += F.coalesce(F.octet_length(column_named(field.name)), F.lit(0))
+    return rows.agg(F.sum(size)).first()[0] or 0
+
+
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    max_bytes: int | None = None,
+) -> DataFrame:
+    """Join many rows, of which any share may have the same key, to a lookup with one row per key.
+
+    The lookup is broadcast if `max_bytes`, a bound on its size, is within the limit. Otherwise
+    adaptive execution decides from measured sizes and splits the partitions of hot keys. It can
+    split them only if the lookup comes straight out of a shuffle, which the fence sees to.
+    """
+    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    is_small = max_bytes is not None and max_bytes <= limit
+    joined = rows.join(F.broadcast(lookup) if is_small else fence(lookup), list(keys), how)
+    own = rows.columns
+    added = [name for name in joined.columns if name not in own]
+    return joined.select(*map(column_named, own + added))
+
+
+def join_null_safe(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner or left equi-join in which null is a key like any other."""
+    aliases = {key: f"_right_{key}" for key in keys}
+    same = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    return left.join(right.withColumnsRenamed(aliases), same, how).drop(*aliases.values())

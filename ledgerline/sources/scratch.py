@@ -1,0 +1,37 @@
+"""Working folders on the storage that the cluster shares, so that results outlive any executor."""
+
+import re
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A path of its own under the session's checkpoint folder."""
+    return f"{_shared_root(spark).rstrip('/')}/ledgerline/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Write the rows to shared scratch space and read them back.
+
+    This cuts the lineage, fixes any sampled or order-dependent values, and gives the planner the
+    true size of the rows.
+    """
+    spark = rows.sparkSession
+    path = scratch_folder(spark, label)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if root:
+        return root
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerline-"))
+    return context.getCheckpointDir()
