@@ -14,7 +14,7 @@ from pyspark.sql.types import ArrayType
 
 from ledgerline.schemas import TEXT, schema_of
 
-_MARK = "﷐"
+_MARK = chr(0xFDD0)
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # A quote after a word character closes a string, so this finds members and never text in a string.
 _END_OF_KEY = r'"(?<=\w")\s*+:\s*+'
@@ -41,7 +41,7 @@ def is_well_formed(body: Column) -> Column:
 
 
 def parse_records(body: Column, fields: Sequence[str]) -> Column:
-    """The named top-level fields of each object as text; null unless the body is an array of objects."""
+    """The named fields of each object as text; null unless the body is an array of objects."""
     records = ArrayType(schema_of(**dict.fromkeys(fields, TEXT)))
     parsed = _parse_with_trailer(body, f'[{{"{fields[0]}":"{_MARK}"}}]', ArrayType(records))
 
@@ -54,28 +54,42 @@ def parse_records(body: Column, fields: Sequence[str]) -> Column:
     return F.get(F.transform(F.array(parsed), checked), 0)
 
 
-def member_types(body: Column) -> Column:
-    """For each object of a JSON array, its top-level `(field, json_type)` pairs in written order.
+def tagged_objects(body: Column) -> Column:
+    """The objects of a JSON array as maps of text, with a leading `s` on every key and string.
 
-    Every string gets a leading `s` first, so a value's first character tells its type.
+    A value's first character then tells its type, which parsing to text would otherwise hide.
     """
     tagged = F.regexp_replace(body, _STRING, '"s$1"')
-    objects = F.from_json(tagged, "array<map<string,string>>", _STANDARD_JSON)
-
-    def describe(member: Column) -> Column:
-        start = F.substring(member["value"], 1, 1)
-        json_type = (
-            F.when(start == "s", "string")
-            .when(start.isNull(), "null")
-            .when(start == "{", "object")
-            .when(start == "[", "array")
-            .when(start.isin("t", "f"), "boolean")
-            .otherwise("number")
-        )
-        field = F.substr(member["key"], F.lit(2))
-        return F.struct(field.alias("field"), json_type.alias("json_type"))
-
-    return F.transform(objects, lambda members: F.transform(F.map_entries(members), describe))
+    return F.from_json(tagged, "array<map<string,string>>", _STANDARD_JSON)
+
+
+def last_members(tagged: Column) -> Column:
+    """The `(key, value)` members of an object. Of a key given twice, the last counts."""
+    keys, members = F.map_keys(tagged), F.map_entries(tagged)
+
+    def is_last(member: Column, place: Column) -> Column:
+        return ~F.array_contains(F.slice(keys, place + 2, F.size(keys)), member["key"])
+
+    repeats_a_key = F.size(F.array_distinct(keys)) < F.size(keys)
+    return F.when(repeats_a_key, F.filter(members, is_last)).otherwise(members)
+
+
+def untag(key: Column) -> Column:
+    """A tagged key as it was written."""
+    return F.substr(key, F.lit(2))
+
+
+def json_type(tagged_value: Column) -> Column:
+    """The name of a tagged value's JSON type."""
+    start = F.substring(tagged_value, 1, 1)
+    return (
+        F.when(start == "s", "string")
+        .when(start.isNull(), "null")
+        .when(start == "{", "object")
+        .when(start == "[", "array")
+        .when(start.isin("t", "f"), "boolean")
+        .otherwise("number")
+    )
 
 
 def _parse_with_trailer(body: Column, trailer: str, schema: ArrayType) -> Column:

@@ -11,8 +11,8 @@ from ledgerline.schemas import AMOUNT, TOTAL
 
 
 def is_valid_price(price: Column, placeholders: Sequence[int]) -> Column:
-    """True for a positive price that is no placeholder, false for all others and for null."""
-    return F.coalesce((price > 0) & ~price.isin(*placeholders), F.lit(False))
+    """True for a positive price that is no placeholder."""
+    return (price > 0) & ~price.isin(*placeholders)
 
 
 def is_refund() -> Column:
@@ -21,7 +21,7 @@ def is_refund() -> Column:
 
 
 def line_total(qty: Column, unit_price: Column) -> Column:
-    """Quantity times price in cents; null if the amount has more than 16 digits before the point."""
+    """Quantity times price in cents; null beyond 16 digits before the point."""
     return _to_cents(qty.cast(DecimalType(19, 0)) * unit_price)
 
 
@@ -45,5 +45,10 @@ def total_or_zero(amount: Column | str) -> Column:
     return F.coalesce(F.sum(amount), F.lit(0)).cast(TOTAL)
 
 
+def refunded_total() -> Column:
+    """The gross EUR amount of the refunded lines; 0 if there are none."""
+    return total_or_zero(F.when(is_refund(), F.col("line_total_eur")))
+
+
 def _to_cents(amount: Column) -> Column:
     return F.bround(amount, 2).try_cast(AMOUNT)

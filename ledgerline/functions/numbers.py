@@ -1,7 +1,7 @@
 """Numbers read from dirty text. Unreadable and oversized values become null and never raise.
 
-Spark's casts alone are not enough: they accept `NaN`, `12d` and non-ASCII digits, and they refuse
-`12.0` as a whole number.
+Spark's casts alone are not enough: they accept `NaN`, `12d` and non-ASCII digits, they refuse
+`12.0` as a whole number, and they pay for every failure with an exception.
 """
 
 from pyspark.sql import Column
@@ -10,29 +10,31 @@ from pyspark.sql.types import DecimalType
 
 from ledgerline.functions.text import matches, strip
 
-NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
+# Exponents end at four digits: rescaling a number like 1e-99999999 would stall its task.
+_NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+0*[0-9]{1,4})?"
 _SHORT_INTEGER = "[0-9]{1,18}+"
 
 
 def parse_decimal(text: Column, kind: DecimalType) -> Column:
     """The number in the text, rounded half-up to the scale of `kind`."""
-    number = strip(text)
-    return F.when(matches(number, NUMBER), number.try_cast(kind))
+    stripped = strip(text)
+    number = F.when(matches(text, _NUMBER), text).when(matches(stripped, _NUMBER), stripped)
+    return number.try_cast(kind)
 
 
 def parse_whole(text: Column) -> Column:
     """The 64-bit whole number in the text: `12.0` and `1.2e1` are 12, `1.5` is null."""
-    number = strip(text)
+    stripped = strip(text)
     return F.when(matches(text, _SHORT_INTEGER), text.try_cast("long")).when(
-        matches(number, NUMBER) & ~_has_fraction(number),
-        number.try_cast(DecimalType(38, 0)).try_cast("long"),
+        matches(stripped, _NUMBER) & ~_has_fraction(stripped),
+        stripped.try_cast("decimal(38,0)").try_cast("long"),
     )
 
 
 def is_fractional(text: Column) -> Column:
     """True if the text is a number that is not whole, false for all other text and for null."""
-    number = strip(text)
-    return F.when(matches(number, NUMBER), _has_fraction(number)).otherwise(False)
+    stripped = strip(text)
+    return F.when(matches(stripped, _NUMBER), _has_fraction(stripped)).otherwise(False)
 
 
 def _has_fraction(number: Column) -> Column:
@@ -41,4 +43,4 @@ def _has_fraction(number: Column) -> Column:
     digits = F.length(F.replace(up_to_last_non_zero, F.lit(".")))
     before_point = F.length(F.regexp_extract(number, r"\A[+-]?([0-9]*)", 1))
     exponent = F.regexp_substr(number, F.lit("(?<=[eE]).+")).try_cast("double")
-    return digits > F.greatest(before_point + F.coalesce(exponent, F.lit(0)), F.lit(0))
+    return digits > F.greatest(before_point + F.zeroifnull(exponent), F.lit(0))

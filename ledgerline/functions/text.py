@@ -1,16 +1,22 @@
-"""Text helpers that know all Unicode white space; Spark's `trim` removes plain spaces only."""
+"""Text helpers that know all Unicode white space; Spark's `trim` removes plain spaces only.
+
+Trimming a set of characters is slow, so the helpers that run on every cell first look at the edge
+bytes and leave text alone that plainly has no padding.
+"""
 
 from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The characters with the Unicode White_Space property, by code point.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0 "
-    "           "
-    "    　"
+# The code points with the Unicode White_Space property.
+_WHITE_SPACE_CODES = (
+    *range(0x0009, 0x000E),
+    *(0x0020, 0x0085, 0x00A0, 0x1680),
+    *range(0x2000, 0x200B),
+    *(0x2028, 0x2029, 0x202F, 0x205F, 0x3000),
 )
+WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_CODES))
 
 
 def column_named(name: str) -> Column:
@@ -23,24 +29,26 @@ def strip(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def strip_to_null(text: Column | str) -> Column:
+def strip_to_null(text: Column) -> Column:
     """The stripped text, or null if nothing is left."""
-    return F.nullif(strip(text), F.lit(""))
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    unpadded = _starts_visibly(text) & (last_byte > b" ") & (last_byte < b"\x7f")
+    return F.when(unpadded, text).otherwise(F.nullif(strip(text), F.lit("")))
 
 
 def blank_to_null(text: Column) -> Column:
     """The text with its padding, or null if it is nothing but white space."""
-    return F.when(strip(text) != "", text)
+    return F.when(_starts_visibly(text) | (strip(text) != ""), text)
 
 
-def is_missing(text: Column | str) -> Column:
+def is_missing(text: Column) -> Column:
     """True for null, empty and all-white-space text."""
-    return F.coalesce(strip(text) == "", F.lit(True))
+    return F.isnull(blank_to_null(text))
 
 
-def matches(text: Column, pattern: str) -> Column:
+def matches(text: Column | str, pattern: str) -> Column:
     """True if the whole text matches; unlike `$`, this does not excuse a trailing line break."""
-    return text.rlike(rf"\A(?:{pattern})\z")
+    return F.rlike(text, F.lit(rf"\A(?:{pattern})\z"))
 
 
 def remap(text: Column, replacements: Mapping[str, str]) -> Column:
@@ -52,10 +60,24 @@ def remap(text: Column, replacements: Mapping[str, str]) -> Column:
 
 
 def alphanumeric_core(text: Column | str) -> Column:
-    """Only the ASCII letters and digits, in upper case: what a code is, however it is punctuated."""
+    """Only the ASCII letters and digits, in upper case: a code without its punctuation."""
     return F.upper(F.regexp_replace(text, "[^A-Za-z0-9]+", ""))
 
 
 def words(text: Column | str) -> Column:
     """The distinct lower-case words and numbers of the whole text, in any script."""
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
+
+
+def tagged(name: str, value: Column | None = None) -> Column:
+    """A term such as `channel=web` for a model, from the named column or from the given value."""
+    return F.concat_ws("=", F.lit(name), F.col(name) if value is None else value.cast("string"))
+
+
+def digest(value: Column | str) -> Column:
+    """The SHA-256 of a text, to compare long values without shuffling them."""
+    return F.unhex(F.sha2(value, 256))
+
+
+def _starts_visibly(text: Column) -> Column:
+    return (text >= "!") & (text < "\x7f")

@@ -1,6 +1,7 @@
 """Instants and days read from the feed's mixed spellings, and UTC calendar helpers.
 
-One regular expression checks a text and rewrites it to a single layout, which is then parsed once.
+The usual spellings, ISO 8601 and whole epochs, are recognised and cast directly. For the others,
+one regular expression checks the text and rewrites it to a single layout, which is parsed once.
 Trying a list of formats in turn would raise and swallow an exception for every miss.
 """
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from ledgerline.functions.numbers import parse_decimal
-from ledgerline.functions.text import strip
+from ledgerline.functions.text import matches, strip
 
 # The whole days that 64-bit nanosecond timestamps can hold, so any tool can load the exports.
 FIRST_DAY = date(1677, 9, 22)
@@ -19,16 +20,21 @@ LAST_DAY = date(2262, 4, 10)
 # Epochs of at least this magnitude count milliseconds; smaller ones count seconds.
 MILLISECOND_EPOCHS_FROM = 100_000_000_000
 
+MICROS_PER_MILLISECOND = 1_000
 MICROS_PER_SECOND = 1_000_000
-SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
+MICROS_PER_DAY = SECONDS_PER_DAY * MICROS_PER_SECOND
+
+_ISO_DAY = r"20\d\d-\d\d-\d\d"
+_ISO_TIME = _ISO_DAY + r"[T ]\d\d:\d\d:\d\d(?:\.\d{1,6}+)?+"
+_ISO_ZONE = r"(?:Z|[+-]\d\d:\d\d)"
 
 _YEAR_FIRST = r"(?<y1>\d{4})(?<s1>[-/])(?<m1>\d\d?)\k<s1>(?<d1>\d\d?)"
 _MONTH_FIRST = r"(?<m2>1[0-2]|0?\d)(?<s2>[-/.])(?<d2>\d\d?)\k<s2>(?<y2>\d{4})"
 _DAY_FIRST = r"(?<d3>\d\d)(?<s3>[-/.])(?<m3>\d\d?)\k<s3>(?<y3>\d{4})"
 _CLOCK = r"(?:[01]?\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d{1,6}+)?)?"
 _BEYOND_MICROSECONDS = r"(?:(?<=\.\d{6})\d++)?"
-_ZONE = r"(?:Z|(?<offset>[+-](?:[01]\d|2[0-3]):[0-5]\d))?"
+_ZONE = r"(?:Z|(?<offset>[+-]\d\d:\d\d))?"
 _TIME = rf"(?:[T ](?<clock>{_CLOCK}){_BEYOND_MICROSECONDS}{_ZONE})?"
 # The last alternative swallows any other text and leaves the groups empty, which cannot be parsed.
 _SPELLING = rf"(?s)\A(?:(?:{_YEAR_FIRST}|{_MONTH_FIRST}|{_DAY_FIRST}){_TIME}\z|.*)"
@@ -43,33 +49,35 @@ def parse_instant(text: Column) -> Column:
     Every number is an epoch, so `20240301` falls in 1970. Dates that end in the year are read
     month-first unless that is impossible. The defaults are midnight and UTC. Other text is null.
     """
-    rewritten = F.regexp_replace(strip(text), _SPELLING, _AS_INSTANT)
-    spelled = F.unix_micros(F.try_to_timestamp(rewritten, F.lit(_INSTANT_LAYOUT)))
-    return instant_in_range(F.coalesce(_epoch_micros(text), spelled))
+    whole = text.try_cast("long")
+    in_utc = F.concat(text, F.lit("Z"))
+    micros = (
+        F.when(matches(text, _ISO_TIME + _ISO_ZONE), F.unix_micros(text.try_cast("timestamp")))
+        .when(matches(text, r"\d{10}"), whole * MICROS_PER_SECOND)
+        .when(matches(text, r"1\d{12}"), whole * MICROS_PER_MILLISECOND)
+        .when(matches(text, _ISO_TIME), F.unix_micros(in_utc.try_cast("timestamp")))
+        .otherwise(F.coalesce(_epoch_micros(text), _spelled_micros(text)))
+    )
+    first = epoch_day(FIRST_DAY) * MICROS_PER_DAY
+    last = (epoch_day(LAST_DAY) + 1) * MICROS_PER_DAY - 1
+    return F.when(micros.between(first, last), F.timestamp_micros(micros))
 
 
 def parse_day(text: Column) -> Column:
     """The day as written in a date with optional time. Offsets do not move it; epochs are null."""
-    day = F.regexp_replace(strip(text), _SPELLING, _AS_DAY).try_cast("date")
+    rewritten = F.regexp_replace(strip(text), _SPELLING, _AS_DAY)
+    day = F.when(matches(text, _ISO_DAY), text).otherwise(rewritten).try_cast("date")
     return F.when(day.between(day_literal(FIRST_DAY), day_literal(LAST_DAY)), day)
 
 
-def instant_in_range(micros: Column) -> Column:
-    """The instant at these epoch microseconds, or null outside the supported days."""
-    micros_per_day = SECONDS_PER_DAY * MICROS_PER_SECOND
-    first = _epoch_day(FIRST_DAY) * micros_per_day
-    last = (_epoch_day(LAST_DAY) + 1) * micros_per_day - 1
-    return F.when(micros.between(first, last), F.timestamp_micros(micros))
-
-
-def day_literal(day: date) -> Column:
-    """A constant day that no time zone or calendar conversion can shift."""
-    return F.date_from_unix_date(F.lit(_epoch_day(day)))
+def epoch_day(day: date) -> int:
+    """The number of days from 1 January 1970 to the day."""
+    return (day - date(1970, 1, 1)).days
 
 
-def utc_hour(instant: Column | str) -> Column:
-    """The number of whole hours from the epoch to the instant."""
-    return F.floor(F.unix_seconds(instant) / SECONDS_PER_HOUR)
+def day_literal(day: date | int) -> Column:
+    """A constant day, or epoch day, that no time zone or calendar conversion can shift."""
+    return F.date_from_unix_date(F.lit(epoch_day(day) if isinstance(day, date) else day))
 
 
 def utc_day(instant: Column | str) -> Column:
@@ -89,11 +97,11 @@ def utc_midnight(day: Column | str) -> Column:
 
 def _epoch_micros(text: Column) -> Column:
     epoch = parse_decimal(text, DecimalType(30, 15))
-    micros = F.when(F.abs(epoch) < MILLISECOND_EPOCHS_FROM, epoch * MICROS_PER_SECOND).otherwise(
-        epoch * 1000
-    )
+    in_seconds = F.abs(epoch) < MILLISECOND_EPOCHS_FROM
+    micros = F.when(in_seconds, epoch * MICROS_PER_SECOND).otherwise(epoch * MICROS_PER_MILLISECOND)
     return F.floor(micros).cast("long")
 
 
-def _epoch_day(day: date) -> int:
-    return (day - date(1970, 1, 1)).days
+def _spelled_micros(text: Column) -> Column:
+    rewritten = F.regexp_replace(strip(text), _SPELLING, _AS_INSTANT)
+    return F.unix_micros(F.try_to_timestamp(rewritten, F.lit(_INSTANT_LAYOUT)))

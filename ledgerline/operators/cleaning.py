@@ -21,11 +21,10 @@ from pyspark.sql import functions as F
 from ledgerline.functions.free_form_times import parse_free_form_day, parse_free_form_instant
 from ledgerline.functions.money import is_valid_price, line_total
 from ledgerline.functions.numbers import parse_decimal, parse_whole
-from ledgerline.functions.text import remap
+from ledgerline.functions.text import column_named, remap
 from ledgerline.functions.times import parse_day, parse_instant
 from ledgerline.operators.medians import group_medians
 from ledgerline.operators.normalize import count_copies, normalize_text
-from ledgerline.operators.planning import fence, measure_bytes
 from ledgerline.operators.repair import (
     RepairLookups,
     fill_categories,
@@ -33,9 +32,10 @@ from ledgerline.operators.repair import (
     id_from_email,
     stable_mapping,
 )
+from ledgerline.plans.joins import measure_bytes
+from ledgerline.plans.sharing import fence
 from ledgerline.rules import DEFAULT_CLEANING, CleaningRules
-from ledgerline.schemas import ORDER_COLUMNS, PRICE, PRICE_KEY, RAW_LINE
-from ledgerline.sources.tables import conform
+from ledgerline.schemas import PRICE, PRICE_KEY, RAW_LINE, conform
 
 # Working columns of judged lines. The underscore keeps them apart from the feed's own columns.
 COPIES = "_copies"
@@ -43,23 +43,60 @@ ID_MISSING = "_id_missing"
 PRICE_INVALID = "_price_invalid"
 SCREENED_OUT = "_screened_out"
 REASON = "_reason"
-_AS_RECEIVED = {
-    name: f"_received_{name}"
-    for name in ("customer_id", "order_ts", "sku", "category", "qty", "unit_price", "fx_reference_date")
-}
+_REWRITTEN = ("customer_id", "order_ts", "sku", "category", "qty", "unit_price", "fx_reference_date")
+_AS_RECEIVED = {name: f"_received_{name}" for name in _REWRITTEN}
 _WORKING_COLUMNS = (COPIES, ID_MISSING, PRICE_INVALID, SCREENED_OUT, REASON, *_AS_RECEIVED.values())
 
 
-def as_received(name: str) -> Column:
-    """An order column of a typed line as it was at deduplication, before any parsing or repair."""
-    return F.col(_AS_RECEIVED.get(name, name))
+def clean_lines(raw: DataFrame, rules: CleaningRules = DEFAULT_CLEANING) -> DataFrame:
+    """Raw order lines in, clean order lines out."""
+    return kept_lines(judge_lines(raw, rules))
+
+
+def judge_lines(raw: DataFrame, rules: CleaningRules = DEFAULT_CLEANING) -> DataFrame:
+    """Every distinct line of the feed, typed, repaired and judged.
+
+    Whole lines are shuffled once, for deduplication; the medians read that same shuffle. A scan of
+    the three product columns runs right away, to learn whether the lookups may be broadcast.
+    """
+    normalized = normalize_lines(raw, rules)
+    products = fence(fix_skus(normalized, rules).select(*PRICE_KEY, "category").distinct())
+    typed = type_lines(fence(count_copies(normalized, COPIES)), rules)
+    lookups = RepairLookups(
+        categories=stable_mapping(products, "sku", "category"),
+        medians=price_medians(typed),
+        max_bytes=measure_bytes(products),
+    )
+    return repair_and_judge(typed, lookups, rules)
+
+
+def kept_lines(judged: DataFrame) -> DataFrame:
+    """The lines that passed, each with its total in its own currency."""
+    return (
+        judged.filter(F.isnull(REASON))
+        .drop(*_WORKING_COLUMNS)
+        .withColumn("line_total_original", line_total(F.col("qty"), F.col("unit_price")))
+    )
+
+
+def rejected_lines(judged: DataFrame) -> DataFrame:
+    """The lines that failed, as the source sent them, with the `reason`."""
+    restored = {name: as_received(name) for name in _REWRITTEN}
+    return (
+        judged.filter(F.isnotnull(REASON))
+        .withColumns({**restored, "reason": F.col(REASON)})
+        .drop(*_WORKING_COLUMNS)
+    )
 
 
 def normalize_lines(raw: DataFrame, rules: CleaningRules = DEFAULT_CLEANING) -> DataFrame:
     """Check for the order columns and normalise the text. Further columns pass through."""
-    return normalize_text(
-        conform(raw, RAW_LINE), rules.strip_columns, rules.lower_columns, rules.upper_columns
-    )
+    return normalize_columns(conform(raw, RAW_LINE), rules)
+
+
+def normalize_columns(rows: DataFrame, rules: CleaningRules = DEFAULT_CLEANING) -> DataFrame:
+    """Normalise whichever of the order columns the rows have."""
+    return normalize_text(rows, rules.strip_columns, rules.lower_columns, rules.upper_columns)
 
 
 def fix_skus(lines: DataFrame, rules: CleaningRules = DEFAULT_CLEANING) -> DataFrame:
@@ -74,7 +111,7 @@ def read_price(text: Column, rules: CleaningRules = DEFAULT_CLEANING) -> Column:
 
 
 def type_lines(lines: DataFrame, rules: CleaningRules = DEFAULT_CLEANING) -> DataFrame:
-    """Do all that needs no other line: fix SKUs, parse values, recover ids, screen out non-sales."""
+    """All that needs no other line: fix SKUs, parse values, recover ids, screen out non-sales."""
     order_ts, fx_date = parse_instant(F.col("order_ts")), parse_day(F.col("fx_reference_date"))
     if rules.free_form_times:
         order_ts = F.coalesce(order_ts, parse_free_form_instant(F.col("order_ts")))
@@ -96,17 +133,45 @@ def type_lines(lines: DataFrame, rules: CleaningRules = DEFAULT_CLEANING) -> Dat
             PRICE_INVALID: F.isnull("unit_price"),
             SCREENED_OUT: F.when(F.col("status") == rules.test_status, "test")
             .when(F.isnull("status"), "null_status")
-            .when(F.coalesce("qty", F.lit(0)) <= 0, "invalid_qty"),
+            .when(F.zeroifnull("qty") <= 0, "invalid_qty"),
         }
     )
 
 
+def as_received(name: str) -> Column:
+    """An order column of a typed line as it was at deduplication, before any parsing or repair."""
+    return column_named(_AS_RECEIVED.get(name, name))
+
+
+def needs_price() -> Column:
+    """True on typed lines that passed screening but came without a valid price."""
+    return F.col(PRICE_INVALID) & F.isnull(SCREENED_OUT)
+
+
 def price_medians(typed: DataFrame) -> DataFrame:
     """The `median` valid price per SKU and currency, over the lines that passed screening."""
     votes = fence(typed.select(*PRICE_KEY, "unit_price", SCREENED_OUT))
     return group_medians(votes.filter(F.isnull(SCREENED_OUT)), PRICE_KEY, "unit_price")
 
 
+def product_votes(typed: DataFrame, *apart_by: Column | str) -> DataFrame:
+    """Count the `lines` per SKU, currency, category and voting price.
+
+    This is all that repairs learn from, and the counts of two sets of lines can be added up.
+    """
+    price = F.when(F.isnull(SCREENED_OUT), F.col("unit_price")).alias("unit_price")
+    return typed.groupBy(*PRICE_KEY, "category", price, *apart_by).agg(F.count("*").alias("lines"))
+
+
+def lookups_from_votes(votes: DataFrame) -> RepairLookups:
+    """The categories and medians that the `product_votes` lead to."""
+    return RepairLookups(
+        categories=stable_mapping(votes, "sku", "category"),
+        medians=group_medians(votes, PRICE_KEY, "unit_price", weight=F.col("lines")),
+        max_bytes=measure_bytes(votes.select(*PRICE_KEY, "category")),
+    )
+
+
 def repair_and_judge(
     typed: DataFrame, lookups: RepairLookups, rules: CleaningRules = DEFAULT_CLEANING
 ) -> DataFrame:
@@ -114,53 +179,22 @@ def repair_and_judge(
     return with_verdict(fill_prices(fill_categories(typed, lookups), lookups, rules), rules)
 
 
+def undo_repairs(judged: DataFrame) -> DataFrame:
+    """Take back what was learned from other lines, so that it can be filled in anew."""
+    own_price = F.when(~F.col(PRICE_INVALID), F.col("unit_price"))
+    return judged.withColumns({"category": as_received("category"), "unit_price": own_price})
+
+
 def with_verdict(typed: DataFrame, rules: CleaningRules = DEFAULT_CLEANING) -> DataFrame:
     """Add the first reason to reject each line as it stands; null if there is none."""
+    return typed.withColumn(REASON, F.coalesce(SCREENED_OUT, remaining_defect(rules)))
+
+
+def remaining_defect(rules: CleaningRules = DEFAULT_CLEANING) -> Column:
+    """Why a repaired line is unusable, leaving its status and quantity aside; null if it is not."""
     incomplete = reduce(or_, map(F.isnull, rules.required_columns), F.lit(False))
-    unusable = (
+    return (
         F.when(F.isnull("unit_price"), "unresolved_price")
         .when(F.isnull("order_ts") | F.isnull("fx_reference_date"), "invalid_date")
         .when(incomplete, "incomplete")
     )
-    return typed.withColumn(REASON, F.coalesce(SCREENED_OUT, unusable))
-
-
-def judge_lines(raw: DataFrame, rules: CleaningRules = DEFAULT_CLEANING) -> DataFrame:
-    """Every distinct line of the feed, typed, repaired and judged.
-
-    Whole lines are shuffled once, for deduplication; the medians read that same shuffle. A scan of
-    the three product columns runs right away, to learn whether the lookups may be broadcast.
-    """
-    normalized = normalize_lines(raw, rules)
-    products = fix_skus(normalized, rules).select(*PRICE_KEY, "category")
-    typed = type_lines(fence(count_copies(normalized, COPIES)), rules)
-    lookups = RepairLookups(
-        categories=stable_mapping(products, "sku", "category"),
-        medians=price_medians(typed),
-        max_bytes=measure_bytes(products.distinct()),
-    )
-    return repair_and_judge(typed, lookups, rules)
-
-
-def kept_lines(judged: DataFrame) -> DataFrame:
-    """The lines that passed, each with its total in its own currency."""
-    return (
-        judged.filter(F.isnull(REASON))
-        .drop(*_WORKING_COLUMNS)
-        .withColumn("line_total_original", line_total(F.col("qty"), F.col("unit_price")))
-    )
-
-
-def rejected_lines(judged: DataFrame) -> DataFrame:
-    """The lines that failed, as the source sent them, with the `reason`."""
-    restored = {name: as_received(name) for name in ORDER_COLUMNS}
-    return (
-        judged.filter(F.isnotnull(REASON))
-        .withColumns({**restored, "reason": F.col(REASON)})
-        .drop(*_WORKING_COLUMNS)
-    )
-
-
-def clean_lines(raw: DataFrame, rules: CleaningRules = DEFAULT_CLEANING) -> DataFrame:
-    """Raw order lines in, clean order lines out."""
-    return kept_lines(judge_lines(raw, rules))

@@ -11,7 +11,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.operators.planning import fence
+from ledgerline.plans.sharing import fence
 
 # Bands are a thousandth wide on a logarithmic scale, so 12 integer digits need under 28,000.
 _BANDS_PER_LOG_UNIT = 1000

@@ -1,8 +1,8 @@
 """Order-dependent results (running totals, ranks, as-of matches) without one task per key.
 
-A plain window sorts all rows of a key in one task. Here the order is cut into bands, such as hours.
-Rows are sorted only within their band, and a second window over one summary row per band carries
-the result from band to band.
+A plain window sorts all rows of a key in one task. Here the order is cut into bands. Rows are
+sorted only within their band, and a second window over one summary row per band carries the result
+from band to band.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,63 +10,71 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.times import utc_hour
-from ledgerline.operators.planning import fence, join_lookup, join_null_safe
-from ledgerline.sources.scratch import materialize
+from ledgerline.plans.joins import join_lookup
+from ledgerline.plans.scratch import materialize
+
+BAND = "_band"
+
+
+def split_into_bands(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
+    """Add a `BAND` that rises along the order and cuts the rows into runs of similar size.
+
+    The bands are Spark's range partitions. Their borders are sampled, so the rows are stored with
+    their band before anything is counted. The input partition breaks ties, which spreads even a
+    flood of equal rows over several bands.
+    """
+    salted = rows.withColumn(BAND, F.spark_partition_id())
+    ranged = salted.repartitionByRange(*order_by, BAND).withColumn(BAND, F.spark_partition_id())
+    return materialize(ranged, "bands")
 
 
 def with_preceding(
-    rows: DataFrame,
-    keys: Sequence[str],
-    band: Column,
+    banded: DataFrame,
     order_by: Sequence[Column | str],
+    keys: Sequence[str] = (),
     *,
     sums: Mapping[str, Column] | None = None,
     maxima: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Add sums and maxima over the earlier rows of each key; 0 and null on a key's first row.
+    """Add sums and maxima over the earlier rows of each non-null key; 0 and null on its first row.
 
-    `band` must not decrease along `order_by`. The maximum of a struct that starts with the sort
-    columns is the previous row's value. `rows` is read twice, so it should be stored or aggregated.
+    The rows need a `BAND` that does not fall along `order_by`. The maximum of a struct that starts
+    with the sort columns is the previous row's value.
     """
     sums, maxima = sums or {}, maxima or {}
     measures = {name: (F.sum, value) for name, value in sums.items()}
     measures |= {name: (F.max, value) for name, value in maxima.items()}
     earlier = (Window.unboundedPreceding, -1)
-    earlier_bands = Window.partitionBy(*keys).orderBy("_band").rowsBetween(*earlier)
-    earlier_in_band = Window.partitionBy(*keys, "_band").orderBy(*order_by).rowsBetween(*earlier)
+    earlier_bands = Window.partitionBy(*keys).orderBy(BAND).rowsBetween(*earlier)
+    earlier_in_band = Window.partitionBy(*keys, BAND).orderBy(*order_by).rowsBetween(*earlier)
 
-    banded = fence(rows).withColumn("_band", band)
-    carried = banded.groupBy(*keys, "_band").agg(
+    carried = banded.groupBy(*keys, BAND).agg(
         *(
-            combine(combine(value)).over(earlier_bands).alias(f"_carried_{name}")
+            combine(combine(value)).over(earlier_bands).alias(name)
             for name, (combine, value) in measures.items()
         )
     )
     results = {
-        name: F.zeroifnull(F.sum(value).over(earlier_in_band)) + F.zeroifnull(f"_carried_{name}")
+        name: F.zeroifnull(name) + F.zeroifnull(F.sum(value).over(earlier_in_band))
         for name, value in sums.items()
     }
     results |= {
-        name: F.greatest(F.max(value).over(earlier_in_band), f"_carried_{name}")
-        for name, value in maxima.items()
+        name: F.greatest(name, F.max(value).over(earlier_in_band)) for name, value in maxima.items()
     }
-    joined = join_null_safe(banded, carried, [*keys, "_band"])
-    return joined.withColumns(results).select(*rows.columns, *results)
+    carried = carried.dropna("all", subset=list(measures))
+    return join_lookup(banded, carried, [*keys, BAND]).withColumns(results)
 
 
 def with_running_totals(
     rows: DataFrame, order_by: Sequence[Column | str], totals: Mapping[str, Column]
 ) -> DataFrame:
-    """Add totals from the first row through each row of one global order. A total of 1 is the rank.
+    """Add totals from the first row through each row of one order. The total of 1 is the rank.
 
-    The bands are Spark's range partitions. Their borders are sampled, so the rows are stored with
-    their band before anything is counted.
+    Rows that come with a `BAND`, such as the number of their sorted file, are not split again.
     """
-    ranged = rows.repartitionByRange(*order_by).withColumn("_range", F.spark_partition_id())
-    before = with_preceding(materialize(ranged, "ranged"), [], F.col("_range"), order_by, sums=totals)
+    banded = rows if BAND in rows.columns else split_into_bands(rows, order_by)
     through = {name: F.col(name) + F.zeroifnull(value) for name, value in totals.items()}
-    return before.withColumns(through).drop("_range")
+    return with_preceding(banded, order_by, sums=totals).withColumns(through).drop(BAND)
 
 
 def asof_join(
@@ -75,21 +83,22 @@ def asof_join(
     """Give each left row the latest right row of its key at or before its time, or nulls.
 
     Among right rows of the same time, the greatest by their other columns wins. Both sides are
-    reduced to one row per key and instant before anything is sorted.
+    merged into one order by key and time, in which a left row's match is the last right row before
+    it. No pairs are formed, however many rows a key has.
     """
-    others = [name for name in right.columns if name not in (*keys, right_time)]
-    offers = right.dropna(subset=[right_time]).select(
-        *keys, F.col(right_time).alias(left_time), F.struct(right_time, *others).alias("_offer")
-    )
-    instants = (
-        offers.unionByName(left.select(*keys, left_time), allowMissingColumns=True)
-        .groupBy(*keys, left_time)
-        .agg(F.max("_offer").alias("_offer"), F.bool_or(F.isnull("_offer")).alias("_asked"))
+    values = [right_time, *(name for name in right.columns if name not in (*keys, right_time))]
+    offers = right.dropna(subset=[*keys, right_time]).select(
+        *keys, F.col(right_time).alias(left_time), F.struct(*values).alias("_values")
     )
-    history = with_preceding(
-        instants, keys, utc_hour(left_time), [left_time], maxima={"_earlier": F.col("_offer")}
-    )
-    answers = history.filter("_asked").select(
-        *keys, left_time, F.greatest("_offer", "_earlier").alias("_match")
+    order_by = [*keys, left_time, F.asc_nulls_last("_values")]
+    merged = split_into_bands(left.unionByName(offers, allowMissingColumns=True), order_by)
+
+    key = F.struct(*keys)
+    offer = F.when(F.isnotnull("_values"), F.struct(key.alias("key"), "_values"))
+    latest = F.col("_latest")
+    return (
+        with_preceding(merged, order_by, maxima={"_latest": offer})
+        .filter(F.isnull("_values"))
+        .withColumn("_match", F.when(latest["key"] == key, latest["_values"]))
+        .select(*left.columns, "_match.*")
     )
-    return join_lookup(left, answers, [*keys, left_time]).select(*left.columns, "_match.*")

@@ -1,4 +1,4 @@
-"""Repairs that take a missing value from the line itself or from other lines of the same product."""
+"""Repairs that take a missing value from the line itself or from other lines of its product."""
 
 from dataclasses import dataclass
 
@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.money import is_valid_price
-from ledgerline.operators.planning import join_lookup
+from ledgerline.plans.joins import join_lookup
 from ledgerline.rules import CleaningRules
 from ledgerline.schemas import PRICE_KEY
 
 
 @dataclass(frozen=True)
 class RepairLookups:
-    """What has been learned about products: a `category` per SKU and a `median` per SKU and currency.
+    """What is known about products: a `category` per SKU and a `median` per SKU and currency.
 
     `max_bytes` bounds the size of either lookup, if a bound is known.
     """
@@ -24,20 +24,15 @@ class RepairLookups:
 
 
 def id_from_email(email: Column, rules: CleaningRules) -> Column:
-    """The customer id at the first match of the email pattern; null without one, or if too large."""
+    """The customer id at the pattern's first match; null without one, or if it is too large."""
     digits = F.regexp_extract(email, rules.email_id_pattern, 1)
     return F.when(digits != "", digits.try_cast("long"))
 
 
 def stable_mapping(rows: DataFrame, key: str, value: str) -> DataFrame:
     """The keys that occur with exactly one non-null value, and that value. No majority wins."""
-    pairs = rows.select(key, value).dropna().distinct()
-    return (
-        pairs.groupBy(key)
-        .agg(F.min(value).alias(value), F.count("*").alias("_values"))
-        .filter(F.col("_values") == 1)
-        .drop("_values")
-    )
+    extremes = rows.groupBy(key).agg(F.min(value).alias(value), F.max(value).alias("_last"))
+    return extremes.filter(F.isnotnull(key) & (F.col(value) == F.col("_last"))).drop("_last")
 
 
 def fill_categories(lines: DataFrame, lookups: RepairLookups) -> DataFrame:
@@ -51,7 +46,7 @@ def fill_categories(lines: DataFrame, lookups: RepairLookups) -> DataFrame:
 
 
 def fill_prices(lines: DataFrame, lookups: RepairLookups, rules: CleaningRules) -> DataFrame:
-    """Give lines without a price the median of their SKU and currency, if that is a valid price."""
+    """Give lines without a price the median of their SKU and currency, if that is valid."""
     median = F.col("median")
     usable = F.when(is_valid_price(median, rules.placeholder_prices), median)
     learned = lookups.medians.select(*PRICE_KEY, usable.alias("_learned"))

@@ -2,16 +2,17 @@
 
 import re
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerline.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A path of its own under the session's checkpoint folder."""
-    return f"{_shared_root(spark).rstrip('/')}/ledgerline/{label}-{uuid.uuid4().hex}"
+    """A new, empty folder under the session's checkpoint folder, kept until the application ends."""
+    return files.make_temporary_folder(spark, _shared_root(spark), f"ledgerline-{label}")
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -21,9 +22,9 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     true size of the rows.
     """
     spark = rows.sparkSession
-    path = scratch_folder(spark, label)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(spark, label)
+    rows.write.mode("append").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -33,5 +34,4 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerline-"))
-    return context.getCheckpointDir()
+    return f"file://{tempfile.gettempdir()}"

@@ -5,6 +5,7 @@ from dataclasses import dataclass, field
 from datetime import date
 
 EUR = "EUR"
+RON = "RON"
 REFUNDED = "refunded"
 
 # Product codes that the order source is known to misspell, and what each stands for.
@@ -48,11 +49,11 @@ class CleaningRules:
 
 @dataclass(frozen=True)
 class ConversionRules:
-    """Which published rates a conversion may use. `today` is explicit so that runs are repeatable."""
+    """Which published rates a conversion may use. `today` is explicit, so runs repeat."""
 
     today: date
     # The currency that the rate feed quotes, in EUR per unit.
-    currency: str = "RON"
+    currency: str = RON
     # How far before the earliest line the rate window opens, to bridge weekends and holidays.
     lookback_days: int = 10
 
@@ -64,7 +65,9 @@ class ReportRules:
     # Countries are ranked by these categories together, if their revenue exceeds the threshold.
     ranked_categories: tuple[str, ...] = ("Books", "Electronics")
     revenue_threshold_eur: int = 40000
+    # How many of the highest spenders and of the earliest rates a run reports.
     top_customers: int = 15
+    listed_rates: int = 20
     # The source that the table of used rates credits.
     rate_provider: str = "BNR via Frankfurter"
 

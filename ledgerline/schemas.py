@@ -4,6 +4,8 @@ Raw lines are all text, so that dirty values reach cleaning. Money is decimal, s
 exact however the rows are partitioned.
 """
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
     DateType,
@@ -16,6 +18,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from ledgerline.errors import DataQualityError
+
 TEXT = StringType()
 INT = IntegerType()
 LONG = LongType()
@@ -33,6 +37,26 @@ def schema_of(*bases: StructType, **columns: DataType) -> StructType:
     return StructType(inherited + [StructField(name, kind) for name, kind in columns.items()])
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table, which the optimizer removes from any plan."""
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return spark.range(0).select(*nulls).limit(0)
+
+
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Check that the declared columns exist and cast them to their types. Others pass through."""
+    actual = {field.name: field.dataType for field in rows.schema}
+    missing = [name for name in schema.names if name not in actual]
+    if missing:
+        raise DataQualityError(f"input lacks the columns {', '.join(missing)}")
+    casts = {
+        field.name: F.col(field.name).cast(field.dataType)
+        for field in schema
+        if actual[field.name] != field.dataType
+    }
+    return rows.withColumns(casts) if casts else rows
+
+
 TYPED_LINE = schema_of(
     order_id=TEXT,
     customer_id=LONG,
@@ -51,6 +75,7 @@ TYPED_LINE = schema_of(
 )
 ORDER_COLUMNS = tuple(TYPED_LINE.names)
 RAW_LINE = schema_of(**dict.fromkeys(ORDER_COLUMNS, TEXT))
+DELIVERED_LINE = schema_of(schema_of(payload_id=LONG, line_no=INT, fetched_at=INSTANT), RAW_LINE)
 CLEAN_LINE = schema_of(TYPED_LINE, line_total_original=AMOUNT)
 CONVERTED_LINE = schema_of(
     CLEAN_LINE, fx_rate_to_eur=RATE, line_total_eur=AMOUNT, net_amount_eur=AMOUNT
@@ -61,5 +86,8 @@ RATE_FILE = schema_of(file_id=LONG, fetched_at=INSTANT, http_status=INT, body=TE
 PUBLISHED_RATE = schema_of(seq=LONG, rate_date=DAY, rate=RATE)
 CURRENCY_RATE = schema_of(PUBLISHED_RATE, base_currency=TEXT)
 
+CUSTOMER_TOTAL = schema_of(customer_id=LONG, customer_email=TEXT, total_spend_eur=TOTAL)
+COUNTRY_RANK = schema_of(revenue_rank=INT, country=TEXT, revenue_eur=TOTAL)
+
 CUSTOMER_KEY = ("customer_id", "customer_email")
 PRICE_KEY = ("sku", "currency")

@@ -2,7 +2,8 @@
 
 import uuid
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerline.sources import files
@@ -32,3 +33,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         **_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST", nullValue=unused_spelling
     )
     return reader.csv(files.require(spark, path))
+
+
+def part_number() -> Column:
+    """On rows read from an export: the number of the partition that wrote their file."""
+    return F.regexp_extract("_metadata.file_name", r"\Apart-(\d+)", 1).cast("int")

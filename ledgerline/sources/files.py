@@ -1,4 +1,6 @@
-"""Folder bookkeeping through Hadoop's file system, so it works on any storage that Spark can read."""
+"""Folder bookkeeping through Hadoop's file system, so it works on any storage that Spark reads."""
+
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,10 +10,9 @@ from ledgerline.errors import MissingInputError
 SUCCESS_MARKER = "_SUCCESS"
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match the pattern, sorted."""
-    system, location = _locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
+def child(folder: str, name: str) -> str:
+    """The path of an item in the folder."""
+    return f"{str(folder).rstrip('/')}/{name}"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -30,13 +31,31 @@ def require(spark: SparkSession, path: str) -> str:
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write into the folder ran to its end."""
-    return exists(spark, f"{folder}/{SUCCESS_MARKER}")
+    return exists(spark, child(folder, SUCCESS_MARKER))
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of a folder's items; none if there is no such folder."""
+    system, location = _locate(spark, folder)
+    if not system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
-    """Create the folder and its parents."""
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The stored size of everything at the path or pattern."""
+    system, location = _locate(spark, path)
+    found = system.globStatus(location) or []
+    return sum(system.getContentSummary(status.getPath()).getLength() for status in found)
+
+
+def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Create a uniquely named folder. It, and nothing else, is removed when the application ends."""
+    path = child(parent, f"{prefix}-{uuid.uuid4().hex}")
     system, location = _locate(spark, path)
     system.mkdirs(location)
+    system.deleteOnExit(location)
+    return path
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
@@ -83,7 +102,7 @@ def input_version(spark: SparkSession, path: str) -> str:
 
 def output_version(spark: SparkSession, folder: str) -> str | None:
     """A token for one finished Spark write with all its files; None if the write is unfinished."""
-    system, marker = _locate(spark, f"{folder}/{SUCCESS_MARKER}")
+    system, marker = _locate(spark, child(folder, SUCCESS_MARKER))
     if not system.exists(marker):
         return None
     content = system.getContentSummary(marker.getParent())
@@ -92,5 +111,5 @@ def output_version(spark: SparkSession, folder: str) -> str | None:
 
 
 def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,6 +1,6 @@
 """Landed responses of the order source: which to accept, and the order lines in them.
 
-A response is accepted whole or not at all, so a body that was cut short never yields half an order.
+A response is accepted whole or not at all, so a body cut short never yields half an order.
 Everything here works row by row, on batch and streaming DataFrames alike.
 """
 
@@ -16,7 +16,7 @@ from ledgerline.functions.json_text import (
     restore_numbers,
 )
 from ledgerline.functions.text import WHITE_SPACE, matches
-from ledgerline.operators.planning import fence
+from ledgerline.plans.sharing import fence
 from ledgerline.schemas import ORDER_COLUMNS
 
 ACCEPTED = "ok"
@@ -29,6 +29,11 @@ def request_succeeded() -> Column:
     return F.coalesce(F.col("http_status") < FIRST_ERROR_STATUS, F.lit(False))
 
 
+def record_count() -> Column:
+    """The number of records in an accepted payload; null if the payload is refused."""
+    return F.when(request_succeeded(), F.array_size(parse_records(F.col("body"), ["order_id"])))
+
+
 def with_verdict(payloads: DataFrame) -> DataFrame:
     """Add each payload's `verdict` and, if its body is an array, the number of its `elements`.
 
@@ -36,7 +41,6 @@ def with_verdict(payloads: DataFrame) -> DataFrame:
     and `not_records`, or else `ok`. Only refused bodies are parsed more than once.
     """
     body, records = F.col("body"), F.col("_records")
-    counted = F.when(request_succeeded(), F.array_size(parse_records(body, ["order_id"])))
     verdict = (
         F.when(records.isNotNull(), ACCEPTED)
         .when(~request_succeeded(), HTTP_ERROR)
@@ -47,7 +51,7 @@ def with_verdict(payloads: DataFrame) -> DataFrame:
     )
     elements = F.when(F.col("verdict") == "not_records", F.json_array_length(body))
     return (
-        fence(payloads.withColumn("_records", counted))
+        fence(payloads.withColumn("_records", record_count()))
         .withColumn("verdict", verdict)
         .withColumn("elements", F.coalesce(records, elements))
         .drop("_records")

@@ -1,13 +1,9 @@
 """Parquet inputs, checked against their declared schemas."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerline import schemas
-from ledgerline.errors import DataQualityError
 from ledgerline.sources import files
 
 # The tables that a data folder may hold, each as `<name>.parquet`.
@@ -20,37 +16,35 @@ INPUT_TABLES = {
     "rate_feed": schemas.PUBLISHED_RATE,
     "currency_rates": schemas.CURRENCY_RATE,
 }
+# Spark's default for the smallest share of a scan that it gives to a task.
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
-def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
-    """Fail, naming them, if any of the columns is absent."""
-    present = set(rows.columns)
-    missing = [name for name in names if name not in present]
-    if missing:
-        raise DataQualityError(f"input lacks the columns {', '.join(missing)}")
-
+def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a Parquet file or folder that must exist and hold the declared columns."""
+    return schemas.conform(spark.read.parquet(files.require(spark, path)), schema)
 
-def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Check that the declared columns exist and cast them to their types. Others pass through."""
-    require_columns(rows, schema.names)
-    casts = {
-        field.name: F.col(field.name).cast(field.dataType)
-        for field in schema
-        if rows.schema[field.name].dataType != field.dataType
-    }
-    return rows.withColumns(casts) if casts else rows
 
+def read_payloads(spark: SparkSession, path: str) -> DataFrame:
+    """Read stored order responses, dealing them out if they are too few bytes to fill all cores.
 
-def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a Parquet file or folder that must exist and hold the declared columns."""
-    return conform(spark.read.parquet(files.require(spark, path)), schema)
+    JSON shrinks tenfold in Parquet and is slow to parse, so such a scan is more work than it seems.
+    """
+    payloads = read_parquet(spark, path, schemas.ORDER_PAYLOAD)
+    cores = spark.sparkContext.defaultParallelism
+    if files.size_in_bytes(spark, path) >= cores * _SMALLEST_SPLIT_BYTES // 2:
+        return payloads
+    return payloads.repartition(cores, "payload_id")
 
 
 def input_path(data_dir: str, table: str) -> str:
     """Where a data folder keeps the table."""
-    return f"{str(data_dir).rstrip('/')}/{table}.parquet"
+    return files.child(data_dir, f"{table}.parquet")
 
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read one of the `INPUT_TABLES` from a data folder."""
-    return read_parquet(spark, input_path(data_dir, table), INPUT_TABLES[table])
+    path = input_path(data_dir, table)
+    if table == "order_payloads":
+        return read_payloads(spark, path)
+    return read_parquet(spark, path, INPUT_TABLES[table])

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ledgerline.errors import MissingInputError
+from ledgerline.plans.scratch import scratch_folder
 from ledgerline.sources import files
 from ledgerline.sources.csv_files import csv_writer, read_csv
-from ledgerline.sources.scratch import scratch_folder
+from ledgerline.sources.incremental import IncrementalTable
 
 
 @dataclass(frozen=True)
@@ -27,14 +28,14 @@ class Warehouse:
 
     @classmethod
     def at(cls, spark: SparkSession, root: str | None) -> "Warehouse":
-        """The warehouse at `root`, or an empty one in shared scratch space if there is no root."""
+        """The warehouse at `root`, or a temporary one in shared scratch space if there is none."""
         return cls(spark, root or scratch_folder(spark, "warehouse"))
 
     def path(self, area: str, name: str) -> str:
         """Where an area keeps the named item."""
         if not re.fullmatch(r"[A-Za-z]\w*", name, re.ASCII):
             raise ValueError(f"{name!r} is not a plain name of letters, digits and underscores")
-        return f"{str(self.root).rstrip('/')}/{area}/{name}"
+        return files.child(self.root, f"{area}/{name}")
 
     def table_path(self, name: str) -> str:
         """The folder of a table."""
@@ -45,17 +46,11 @@ class Warehouse:
         return self.path("exports", name)
 
     def replace(
-        self,
-        name: str,
-        rows: DataFrame,
-        partition_by: Sequence[str] = (),
-        options: Mapping[str, str] | None = None,
+        self, name: str, rows: DataFrame, options: Mapping[str, str] | None = None
     ) -> DataFrame:
         """Make the rows the table's whole content, and return the table as stored."""
         writer = rows.write.format("parquet").mode("overwrite")
-        writer.options(path=self.table_path(name), partitionOverwriteMode="static", **options or {})
-        if partition_by:
-            writer.partitionBy(*partition_by)
+        writer.options(path=self.table_path(name), **(options or {}))
         if self.database:
             self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [self.database])
             writer.saveAsTable(f"{self.database}.{name}")
@@ -63,13 +58,6 @@ class Warehouse:
             writer.save()
         return self.read(name, rows.schema)
 
-    def replace_partitions(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
-        """Replace the partitions in which the rows fall, and leave the files of all others alone."""
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*partition_by).parquet(self.table_path(name))
-        if self.database:
-            self.spark.catalog.recoverPartitions(f"{self.database}.{name}")
-
     def replace_from_sql(self, name: str, query: str, tables: Sequence[str]) -> DataFrame:
         """Rebuild a table from a Spark SQL query in which `{orders_clean}` names a stored table."""
         if name in tables:
@@ -82,6 +70,10 @@ class Warehouse:
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(self._finished(self.table_path(name)))
 
+    def incremental(self, name: str, keys: Sequence[str] = (), **settings) -> IncrementalTable:
+        """A table under `<root>/incremental` that is changed batch by batch."""
+        return IncrementalTable(self.spark, self.path("incremental", name), keys, **settings)
+
     def export(self, name: str, rows: DataFrame) -> None:
         """Replace a CSV export. Sorted rows stay sorted when its files are read in name order."""
         csv_writer(rows).mode("overwrite").save(self.export_path(name))
