@@ -117,19 +117,19 @@ class RestatedLines:
     def restate(
         self, batch: str, clean: DataFrame, published: DataFrame, rules: ConversionRules
     ) -> DataFrame:
-        """Rewrite the days whose rate is new or different, and return their lines.
+        """Rewrite the days whose rate is new, different or withdrawn, and return their lines.
 
-        Each has its `old_rate` and `old_net_eur` too, or nulls if it could not be converted before.
+        Each has its `old_rate` and `old_net_eur` too. Either side is null where it has no rate.
         """
         quoted = F.col("currency") == rules.currency
-        stored_rates = self.read().filter(quoted).groupBy(*self._DAY_KEY)
-        old_rates = stored_rates.agg(F.max("fx_rate_to_eur").alias("old_rate"))
-        fresh = converted_lines(rate_lines(clean.filter(quoted), calendar_for(clean, published, rules)))
-        compared = join_measured(fresh, old_rates, self._DAY_KEY)
+        stored_days = self.read().filter(quoted).groupBy(*self._DAY_KEY)
+        old_rates = stored_days.agg(F.max("fx_rate_to_eur").alias("old_rate"))
+        fresh = rate_lines(clean.filter(quoted), calendar_for(clean, published, rules))
+        compared = join_measured(fresh.drop("published_on"), old_rates, self._DAY_KEY)
         changed = materialize(compared.filter("NOT fx_rate_to_eur <=> old_rate"), "restated")
         self._table.merge(batch, changed.drop("old_rate"))
         return changed.withColumn("old_net_eur", signed(gross_eur(F.col("old_rate"))))
 
     def read(self) -> DataFrame:
-        """The converted lines at their latest rates."""
-        return self._table.read()
+        """The lines that have a rate, converted at the latest one."""
+        return converted_lines(self._table.read())

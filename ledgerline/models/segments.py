@@ -24,13 +24,14 @@ def segment_customers(lines: DataFrame, segments: int = 5, seed: int = 7) -> Dat
         total("net_amount_eur").alias("net_eur"),
     )
     customers = materialize(customers, "customers")
-    latest = customers.agg(F.max(F.unix_date("last_day"))).first()[0]
-    measured = customers.withColumn("recency_days", F.date_diff(day_literal(latest or 0), "last_day"))
-    if latest is None:
-        return measured.select("customer_id", *MEASURES, F.lit(0).alias("segment"))
-
+    latest = day_literal(customers.agg(F.max(F.unix_date("last_day"))).first()[0] or 0)
     logarithms = {f"log_{name}": F.log1p(F.greatest(name, F.lit(0))) for name in MEASURES}
-    points = measured.withColumns(logarithms)
+    points = customers.withColumn("recency_days", F.date_diff(latest, "last_day"))
+    points = points.withColumns(logarithms)
+    vary = (F.max(name) > F.min(name) for name in logarithms)
+    if not any(points.agg(*vary).first()):
+        return points.select("customer_id", *MEASURES, F.lit(0).alias("segment"))
+
     stages = [
         VectorAssembler(inputCols=list(logarithms), outputCol="point"),
         StandardScaler(inputCol="point", outputCol="features", withMean=True),

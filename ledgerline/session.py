@@ -4,6 +4,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# No row is ever too late for the streaming jobs, so their state has no watermark and keeps growing.
+# It is therefore kept on disk and checkpointed as a log of changes.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -14,6 +23,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a Python call site per expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    **STATE_SETTINGS,
 }
 
 
@@ -25,3 +35,13 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def side_session(spark: SparkSession, defaults: Mapping[str, str]) -> SparkSession:
+    """A copy of the session whose settings can be changed without affecting the original."""
+    copy = spark.newSession()
+    inherited = copy.conf.getAll
+    for key, value in {**defaults, **spark.conf.getAll}.items():
+        if inherited.get(key) != value:
+            copy.conf.set(key, value)
+    return copy

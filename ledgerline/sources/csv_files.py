@@ -16,6 +16,13 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
     "timeZone": "UTC",
 }
+_STRICT_READING = {
+    "multiLine": True,
+    "enforceSchema": False,
+    "mode": "FAILFAST",
+    # Left unset, this is the NUL character, which would then vanish from quoted values.
+    "charToEscapeQuoteEscaping": '"',
+}
 _MICROSECOND_INSTANT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
@@ -29,10 +36,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     # Spark reads `""` as null while its null spelling is empty. With a spelling that occurs
     # nowhere, only cells without quotes or content are null.
     unused_spelling = uuid.uuid4().hex
-    reader = spark.read.schema(schema).options(
-        **_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST", nullValue=unused_spelling
-    )
-    return reader.csv(files.require(spark, path))
+    reader = spark.read.schema(schema).options(**_DIALECT, **_STRICT_READING)
+    return reader.csv(files.require(spark, path), nullValue=unused_spelling)
 
 
 def part_number() -> Column:

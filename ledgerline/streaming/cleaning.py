@@ -41,7 +41,7 @@ def clean_arriving_lines(
     keyed = typed.withColumn(_LINE_KEY, F.when(_depends_on_others(), identity))
     store = _CleanStore(warehouse, keyed.schema, rules)
     writer = stream_writer(keyed, warehouse, "live_clean_lines").foreachBatch(store.apply)
-    return StreamingJob(warehouse.spark, [writer], store.read)
+    return StreamingJob([writer], store.read)
 
 
 def _depends_on_others() -> Column:

@@ -45,9 +45,7 @@ def convert_arriving_lines(
         append_to(converted, warehouse, "converted_lines"),
         append_to(parked_lines(rated, rules), warehouse, "parked_lines"),
     ]
-    return StreamingJob(
-        warehouse.spark, writers, lambda: read_appended(warehouse, "converted_lines", converted.schema)
-    )
+    return StreamingJob(writers, lambda: read_appended(warehouse, "converted_lines", converted.schema))
 
 
 def reprice_as_rates_arrive(
@@ -74,7 +72,7 @@ def reprice_as_rates_arrive(
 
     winners = final_rates(rates_of(published, currency))
     writer = stream_writer(winners, warehouse, "live_rates", "update").foreachBatch(apply)
-    return StreamingJob(warehouse.spark, [writer], lambda: revenue.read(_DAY_REVENUE))
+    return StreamingJob([writer], lambda: revenue.read(_DAY_REVENUE))
 
 
 def _stale_days(revenue: DataFrame, days: DataFrame) -> DataFrame:

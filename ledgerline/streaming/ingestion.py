@@ -23,9 +23,7 @@ def ingest_distinct_lines(
         append_to(lines.dropDuplicates(), warehouse, "distinct_lines"),
         append_to(refused_payloads(payloads), warehouse, "refused_payloads"),
     ]
-    return StreamingJob(
-        warehouse.spark, writers, lambda: read_appended(warehouse, "distinct_lines", RAW_LINE)
-    )
+    return StreamingJob(writers, lambda: read_appended(warehouse, "distinct_lines", RAW_LINE))
 
 
 def watch_missing_values(

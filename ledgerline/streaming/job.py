@@ -1,7 +1,6 @@
 """What the streaming jobs share: how they start and stop, and how their batches reach a table."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,16 +10,6 @@ from pyspark.sql.types import StructType
 from ledgerline.sources.incremental import IncrementalTable
 from ledgerline.sources.warehouse import Warehouse
 
-# No row is ever too late for these jobs, so their state has no watermark and keeps growing. Unless
-# the session says otherwise, it is therefore kept on disk and checkpointed as a log of changes.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
 @dataclass(frozen=True)
 class StreamingJob:
@@ -29,25 +18,16 @@ class StreamingJob:
     Their checkpoints lie in the warehouse, so each start goes on where the last one ended.
     """
 
-    spark: SparkSession
     writers: Sequence[DataStreamWriter]
     read: Callable[[], DataFrame]
 
-    def start(self, state_partitions: int | None = None, **trigger) -> list[StreamingQuery]:
-        """Start the queries, for instance with `processingTime="5 minutes"`.
-
-        The first start fixes the number of state partitions; the default is that of shuffles.
-        """
-        settings = {key: self.spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
-        if state_partitions:
-            settings[SHUFFLE_PARTITIONS] = str(state_partitions)
-        writers = [writer.trigger(**trigger) if trigger else writer for writer in self.writers]
-        with _session_settings(self.spark, settings):
-            return [writer.start() for writer in writers]
+    def start(self, **trigger) -> list[StreamingQuery]:
+        """Start the queries, for instance with `processingTime="5 minutes"`."""
+        return [(writer.trigger(**trigger) if trigger else writer).start() for writer in self.writers]
 
-    def catch_up(self, state_partitions: int | None = None) -> None:
+    def catch_up(self) -> None:
         """Work off all that has landed so far, then stop."""
-        queries = self.start(state_partitions, availableNow=True)
+        queries = self.start(availableNow=True)
         try:
             for query in queries:
                 query.awaitTermination()
@@ -87,19 +67,3 @@ def merge_batch(table: IncrementalTable, rows: DataFrame, batch_id: int) -> None
     """Apply a micro-batch. One that comes again after a crash is only run, to commit its state."""
     if not table.merge(batch_id, rows):
         rows.write.format("noop").mode("append").save()
-
-
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they can be put back right after."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -1,4 +1,4 @@
-"""A stored table played through a streaming job, to rehearse the job and check it against history."""
+"""A stored table played through a streaming job, to rehearse the job and check it on history."""
 
 from collections.abc import Callable
 
@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ledgerline.plans.scratch import scratch_folder
+from ledgerline.session import STATE_SETTINGS, side_session
 from ledgerline.sources import files
 from ledgerline.sources.batches import deal_into_folders
 from ledgerline.sources.tables import read_parquet
 from ledgerline.sources.warehouse import Warehouse
-from ledgerline.streaming.job import SHUFFLE_PARTITIONS, StreamingJob, read_landing
+from ledgerline.streaming.job import StreamingJob, read_landing
 
-# Every state partition writes files in every batch, so small tables get few of them.
-_INPUT_BYTES_PER_STATE_PARTITION = 1024 * 1024
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_INPUT_BYTES_PER_STATE_PARTITION = 512 * 1024
 
 
 def replay(
@@ -30,14 +31,21 @@ def replay(
     """
     folders = deal_into_folders(read_parquet(spark, path, schema), batches)
     files_per_batch = max((len(files.names_in(spark, folder)) for folder in folders), default=1)
-    needed = files.size_in_bytes(spark, path) // _INPUT_BYTES_PER_STATE_PARTITION + 1
-    state_partitions = min(needed, int(spark.conf.get(SHUFFLE_PARTITIONS)))
-
     landing = scratch_folder(spark, "landing")
-    job = build_job(read_landing(spark, landing, schema, files_per_batch), Warehouse.at(spark, None))
+    arriving = read_landing(_session_sized_for(spark, path), landing, schema, files_per_batch)
+    job = build_job(arriving, Warehouse.at(spark, None))
+
     numbered = list(enumerate(folders))
     for arrivals in (numbered[:-1], numbered[-1:]):
         for number, folder in arrivals:
             files.move(spark, folder, files.child(landing, f"arrival-{number}"))
-        job.catch_up(state_partitions)
+        job.catch_up()
     return job.read()
+
+
+def _session_sized_for(spark: SparkSession, path: str) -> SparkSession:
+    """Every state partition writes files in every batch, so a small table gets few of them."""
+    session = side_session(spark, STATE_SETTINGS)
+    needed = files.size_in_bytes(spark, path) // _INPUT_BYTES_PER_STATE_PARTITION + 1
+    session.conf.set(_SHUFFLE_PARTITIONS, min(needed, int(spark.conf.get(_SHUFFLE_PARTITIONS))))
+    return session

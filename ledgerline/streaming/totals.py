@@ -23,7 +23,7 @@ def keep_totals(
     table = warehouse.incremental(name, keys)
     writer = stream_writer(aggregate, warehouse, name, "update")
     writer.foreachBatch(partial(merge_batch, table))
-    return StreamingJob(warehouse.spark, [writer], lambda: table.read(aggregate.schema))
+    return StreamingJob([writer], lambda: table.read(aggregate.schema))
 
 
 def keep_customer_spend(lines: DataFrame, warehouse: Warehouse) -> StreamingJob:
@@ -65,4 +65,4 @@ def keep_country_ranking(
         return warehouse.read(name, COUNTRY_RANK) if started else no_rows(spark, COUNTRY_RANK)
 
     writer = stream_writer(country_revenue(lines, rules), warehouse, name, "complete")
-    return StreamingJob(spark, [writer.foreachBatch(replace)], read)
+    return StreamingJob([writer.foreachBatch(replace)], read)
