@@ -1,6 +1,9 @@
 """What the choice and quality of exchange rates do to EUR revenue."""
 
+from collections.abc import Mapping
 from datetime import date
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -97,6 +100,28 @@ def suspect_rates(
     return suspects.join(usage, list(RATE_KEY), "left").withColumn("lines", F.zeroifnull("lines"))
 
 
+def revenue_by_source(
+    lines: DataFrame, sources: Mapping[str, DataFrame], rules: ConversionRules
+) -> DataFrame:
+    """Per FX month, the net revenue at each source's rates and the widest gap between them.
+
+    Only lines that every source can convert are valued, so that the totals are comparable.
+    """
+    rated = _quoted(lines, rules)
+    for name, published in sources.items():
+        rates = final_rates(rates_of(published, rules.currency))
+        rated = _with_rate(rated, name, calendar_until(rates, rules.today))
+    comparable = reduce(and_, map(F.isnotnull, sources))
+    totals = {f"{name}_eur": total_or_zero(F.when(comparable, _net_at(name))) for name in sources}
+    spread = F.greatest(*totals.values()) - F.least(*totals.values())
+    return rated.groupBy(F.trunc("fx_reference_date", "month").alias("fx_month")).agg(
+        F.count("*").alias("lines"),
+        F.count_if(~comparable).alias("unrated_lines"),
+        *(amount.alias(name) for name, amount in totals.items()),
+        spread.cast(TOTAL).alias("spread_eur"),
+    )
+
+
 def _quoted(lines: DataFrame, rules: ConversionRules) -> DataFrame:
     return lines.filter(F.col("currency") == rules.currency)
 

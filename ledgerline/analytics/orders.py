@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.money import is_refund, refunded_total, total, total_or_zero
+from ledgerline.functions.times import utc_day
 from ledgerline.operators.normalize import count_copies
 from ledgerline.operators.ordered import asof_join
 from ledgerline.schemas import TOTAL
@@ -71,3 +72,21 @@ def refunds_with_purchases(lines: DataFrame, *carried: str) -> DataFrame:
         *keys, "order_ts AS purchase_ts", "line_total_eur AS purchase_eur"
     )
     return asof_join(refunds, purchases, keys, "refund_ts", "purchase_ts")
+
+
+def refund_timing(lines: DataFrame, quick_days: int = 14, late_days: int = 60) -> DataFrame:
+    """Per category, the refunds by how many UTC days after their purchase they came, if any."""
+    days = F.date_diff(utc_day("refund_ts"), utc_day("purchase_ts"))
+    unmatched = F.isnull("purchase_ts")
+    return (
+        refunds_with_purchases(lines, "category")
+        .groupBy("category")
+        .agg(
+            F.count("*").alias("refunds"),
+            F.count_if(days <= quick_days).alias("quick"),
+            F.count_if(days > late_days).alias("late"),
+            F.avg(days).alias("mean_days"),
+            F.count_if(unmatched).alias("unmatched"),
+            total_or_zero(F.when(unmatched, F.col("refund_eur"))).alias("unmatched_eur"),
+        )
+    )

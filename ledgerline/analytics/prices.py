@@ -1,9 +1,10 @@
 """The prices of each product and currency: their middle, their plausible range and their outliers."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.money import is_valid_price
+from ledgerline.functions.times import utc_month
 from ledgerline.operators.clipping import sigma_clip
 from ledgerline.operators.medians import group_medians
 from ledgerline.plans.joins import join_measured
@@ -44,3 +45,20 @@ def plausible_ranges(lines: DataFrame) -> DataFrame:
     return bands.toDF(
         *PRICE_KEY, "kept_lines", "removed_lines", "low_price", "high_price", "mean_price"
     )
+
+
+def median_steps(lines: DataFrame, min_percent: int = 10, min_lines: int = 3) -> DataFrame:
+    """The months in which a product's median price moved sharply from its last well-filled month."""
+    dated = priced_lines(lines).withColumn("order_month", utc_month("order_ts"))
+    months = group_medians(dated, [*PRICE_KEY, "order_month"], "unit_price")
+    over_time = Window.partitionBy(*PRICE_KEY).orderBy("order_month")
+    compared = months.filter(F.col("values") >= min_lines).select(
+        *PRICE_KEY,
+        "order_month",
+        F.col("values").alias("lines"),
+        F.col("median").alias("median_price"),
+        F.lag("order_month").over(over_time).alias("previous_month"),
+        F.lag("median").over(over_time).alias("previous_price"),
+    )
+    now, before = F.col("median_price"), F.col("previous_price")
+    return compared.filter(F.abs(now - before) * 100 >= before * min_percent)

@@ -1,11 +1,14 @@
 """Revenue and volume over time. Windows run over days, months or countries, never over lines."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.money import refunded_total, total
+from ledgerline.functions.money import refunded_total, total, total_or_zero
 from ledgerline.functions.times import utc_day, utc_month
 from ledgerline.operators.reports import country_revenue, revenue_order
+from ledgerline.plans.joins import join_lookup
 from ledgerline.plans.sharing import fence
 from ledgerline.rules import DEFAULT_REPORTS, ReportRules
 from ledgerline.schemas import TOTAL
@@ -14,27 +17,33 @@ from ledgerline.schemas import TOTAL
 def revenue_subtotals(lines: DataFrame) -> DataFrame:
     """Revenue and exact customer counts for every subset of month, country and category.
 
-    `summed_over` adds 4, 2 and 1 for each of the three that a row sums over. Lines are merged per
-    customer first, so the cube copies those rows eight times and not the lines.
+    `summed_over` adds 4, 2 and 1 for each of the three that a row sums over. A cube copies its input
+    eight times, so it never sees lines: amounts are summed per cell first, and customers are
+    counted from their distinct cells.
     """
     dimensions = ["order_month", "country", "category"]
+    summed_over = F.grouping_id().cast("int").alias("summed_over")
     amounts = {
         "gross_eur": total("line_total_eur"),
         "refunded_eur": refunded_total(),
         "net_eur": total("net_amount_eur"),
     }
-    per_customer = (
-        lines.withColumn("order_month", utc_month("order_ts"))
-        .groupBy(*dimensions, "customer_id")
+    dated = lines.withColumn("order_month", utc_month("order_ts"))
+    sums = (
+        dated.groupBy(*dimensions)
         .agg(F.count("*").alias("lines"), *(amount.alias(name) for name, amount in amounts.items()))
+        .cube(*dimensions)
+        .agg(summed_over, F.sum("lines").alias("lines"), *(total(n).alias(n) for n in amounts))
     )
-    cube = per_customer.cube(*dimensions).agg(
-        F.grouping_id().cast("int").alias("summed_over"),
-        F.sum("lines").alias("lines"),
-        F.count_distinct("customer_id").alias("customers"),
-        *(total(name).alias(name) for name in amounts),
+    customers = (
+        dated.select(*dimensions, "customer_id")
+        .distinct()
+        .cube(*dimensions)
+        .agg(summed_over, F.count_distinct("customer_id").alias("customers"))
     )
-    return cube.select("summed_over", *dimensions, "lines", "customers", *amounts)
+    cell = ["summed_over", *dimensions]
+    cube = join_lookup(sums, customers, cell, null_safe=True)
+    return cube.select(*cell, "lines", "customers", *amounts)
 
 
 def monthly_ranking(lines: DataFrame, rules: ReportRules = DEFAULT_REPORTS) -> DataFrame:
@@ -51,6 +60,23 @@ def monthly_ranking(lines: DataFrame, rules: ReportRules = DEFAULT_REPORTS) -> D
     )
 
 
+def unsettled_share(
+    lines: DataFrame,
+    rules: ReportRules = DEFAULT_REPORTS,
+    unsettled: Sequence[str] = ("pending", "cancelled"),
+) -> DataFrame:
+    """Per ranked country: its revenue from unsettled lines, and whether it qualifies without them."""
+    amount = F.col("revenue_eur")
+    parts = country_revenue(lines, rules, F.col("status").isin(*unsettled).alias("unsettled"))
+    countries = parts.groupBy("country").agg(
+        total(amount).alias("revenue_eur"),
+        total_or_zero(F.when(F.col("unsettled"), amount)).alias("unsettled_eur"),
+    )
+    still_above = amount - F.col("unsettled_eur") > rules.revenue_threshold_eur
+    ranked = countries.filter(amount > rules.revenue_threshold_eur)
+    return ranked.withColumn("qualifies_without", still_above)
+
+
 def daily_trend(lines: DataFrame) -> DataFrame:
     """Each country's daily net revenue with its totals over seven calendar days and the year."""
     daily = lines.groupBy("country", utc_day("order_ts").alias("order_day")).agg(

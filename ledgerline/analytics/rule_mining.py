@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.analytics.profiling import value_counts
 from ledgerline.functions.numbers import parse_decimal, parse_whole
-from ledgerline.functions.text import matches, strip_to_null
+from ledgerline.functions.text import matches, strip
 from ledgerline.functions.times import parse_day, parse_instant
 from ledgerline.operators.cleaning import normalize_lines
 from ledgerline.operators.medians import group_medians
@@ -27,6 +27,7 @@ CODE_COLUMNS = ("sku", "category", "status", "channel", "currency", "country")
 IDENTIFYING_COLUMNS = ("order_id", "customer_id", "customer_email", "sku", "product_name")
 DESCRIBING_COLUMNS = (*CODE_COLUMNS, "customer_id", "customer_email", "product_name")
 
+_TREAT_AS_MISSING = "treat as missing"
 _READERS = {
     "customer_id": parse_whole,
     "qty": parse_whole,
@@ -42,7 +43,7 @@ class Evidence:
 
     # A placeholder recurs on this many lines, or as the price of this many products.
     min_occurrences: int = 3
-    # A text placeholder makes up this share of its column's unreadable cells.
+    # A text placeholder or a format makes up this share of its column's unreadable cells.
     min_unreadable_share: float = 0.05
     # A price is out of place if it is this many times above or below its product's median.
     price_factor: int = 20
@@ -50,13 +51,16 @@ class Evidence:
     min_confidence: float = 0.9
 
 
+DEFAULT_EVIDENCE = Evidence()
+
+
 def suggest_rules(
-    raw: DataFrame, rules: CleaningRules = DEFAULT_CLEANING, evidence: Evidence = Evidence()
+    raw: DataFrame, rules: CleaningRules = DEFAULT_CLEANING, evidence: Evidence = DEFAULT_EVIDENCE
 ) -> DataFrame:
-    """All suggested placeholders, spelling fixes and mappings."""
+    """All suggested placeholders, formats, spelling fixes and mappings."""
     lines = normalize_lines(raw, rules)
     found = (
-        text_placeholders(lines, evidence),
+        unreadable_texts(lines, evidence),
         price_placeholders(lines, rules, evidence),
         spelling_variants(lines, rules),
         stable_mappings(lines, evidence),
@@ -64,24 +68,46 @@ def suggest_rules(
     return reduce(DataFrame.unionByName, found)
 
 
-def text_placeholders(lines: DataFrame, evidence: Evidence = Evidence()) -> DataFrame:
-    """Texts such as `n/a` that recur where a number or a time belongs."""
-    field, value = F.col("field"), F.col("value")
-    stripped = lines.select(*(strip_to_null(F.col(name)).alias(name) for name in _READERS))
-    unreadable = F.coalesce(
-        *(F.when(field == name, F.isnull(read(value))) for name, read in _READERS.items())
+def unreadable_texts(lines: DataFrame, evidence: Evidence = DEFAULT_EVIDENCE) -> DataFrame:
+    """What recurs where a number or a time belongs.
+
+    Several values of one shape, such as `12,50` and `9,99`, are a `format` that is worth reading.
+    A single text that keeps coming, such as `n/a`, is a `placeholder`.
+    """
+    unreadable = {
+        name: F.when(F.isnull(read(F.col(name))), strip(name)) for name, read in _READERS.items()
+    }
+    shape = F.regexp_replace(F.regexp_replace("value", r"\p{L}+", "a"), r"\d+", "9")
+    junk = fence(value_counts(lines.withColumns(unreadable), list(_READERS)))
+    junk = junk.dropna().withColumn("shape", shape)
+    formats = (
+        junk.filter(F.col("shape").contains("9"))
+        .groupBy("field", "shape")
+        .agg(
+            F.count("*").alias("values"),
+            F.sum("lines").alias("lines"),
+            F.max(F.struct("lines", "value"))["value"].alias("example"),
+        )
+        .filter(F.col("values") >= evidence.min_occurrences)
     )
-    junk = fence(value_counts(stripped, list(_READERS))).filter(value.isNotNull() & unreadable)
+    placeholders = join_lookup(junk, formats, ["field", "shape"], "left_anti")
+    found = placeholders.unionByName(formats, allowMissingColumns=True)
     per_field = junk.groupBy("field").agg(F.sum("lines").alias("unreadable"))
     share = F.col("lines") / F.col("unreadable")
-    recurring = join_lookup(junk, per_field, ["field"]).filter(
+    recurring = join_lookup(found, per_field, ["field"]).filter(
         (F.col("lines") >= evidence.min_occurrences) & (share >= evidence.min_unreadable_share)
     )
-    return _suggestions(recurring, "placeholder", F.lit("treat as missing"), share, F.lit(False))
+    return _suggestions(
+        recurring.withColumn("value", F.coalesce("value", "shape")),
+        F.when(F.isnull("example"), "placeholder").otherwise("format"),
+        F.coalesce(F.concat(F.lit("read values like "), "example"), F.lit(_TREAT_AS_MISSING)),
+        share,
+        F.lit(False),
+    )
 
 
 def price_placeholders(
-    lines: DataFrame, rules: CleaningRules = DEFAULT_CLEANING, evidence: Evidence = Evidence()
+    lines: DataFrame, rules: CleaningRules = DEFAULT_CLEANING, evidence: Evidence = DEFAULT_EVIDENCE
 ) -> DataFrame:
     """Positive prices that many products share although they fit hardly any of them."""
     price = F.col("price")
@@ -93,7 +119,7 @@ def price_placeholders(
     shared = (
         join_lookup(prices, medians, PRICE_KEY, "inner")
         # A price that fills half of a product's lines has shaped the median, so it proves nothing.
-        .filter((F.col("lines") * 2 < F.col("values")) | (F.col("lines") >= evidence.min_occurrences))
+        .filter(F.col("lines") * 2 < F.col("values"))
         .groupBy(F.lit("unit_price").alias("field"), price.alias("value"))
         .agg(
             F.sum("lines").alias("lines"),
@@ -106,7 +132,7 @@ def price_placeholders(
         (F.col("misfits") >= evidence.min_occurrences) & (confidence >= evidence.min_confidence)
     )
     known = F.col("value").isin(*rules.placeholder_prices)
-    return _suggestions(suspects, "placeholder", F.lit("treat as missing"), confidence, known)
+    return _suggestions(suspects, "placeholder", F.lit(_TREAT_AS_MISSING), confidence, known)
 
 
 def spelling_variants(lines: DataFrame, rules: CleaningRules = DEFAULT_CLEANING) -> DataFrame:
@@ -138,7 +164,7 @@ def spelling_variants(lines: DataFrame, rules: CleaningRules = DEFAULT_CLEANING)
 
 def stable_mappings(
     lines: DataFrame,
-    evidence: Evidence = Evidence(),
+    evidence: Evidence = DEFAULT_EVIDENCE,
     sources: Sequence[str] = IDENTIFYING_COLUMNS,
     targets: Sequence[str] = DESCRIBING_COLUMNS,
 ) -> DataFrame:
@@ -185,7 +211,7 @@ def stable_mappings(
 
 
 def _suggestions(
-    found: DataFrame, rule: str, suggestion: Column, confidence: Column, known: Column
+    found: DataFrame, rule: Column | str, suggestion: Column, confidence: Column, known: Column
 ) -> DataFrame:
     return found.select(
         F.lit(rule).alias("rule"),

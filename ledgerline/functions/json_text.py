@@ -16,8 +16,8 @@ from ledgerline.schemas import TEXT, schema_of
 
 _MARK = chr(0xFDD0)
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-# A quote after a word character closes a string, so this finds members and never text in a string.
-_END_OF_KEY = r'"(?<=\w")\s*+:\s*+'
+# A quote after a word character closes a string, so a colon behind it is never text in a string.
+_COLON_ENDS_KEY = r'(?<=\w"\s{0,80}:)'
 _RESPELLED_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][+-]?\d++)?|[eE][+-]?\d++)|-0"
 _MARKED_NUMBER = f'"?{_MARK}([-+.0-9eE]+){_MARK}"?'
 _STRING = r'"((?:[^"\\]++|\\.)*+)"'
@@ -25,7 +25,8 @@ _STRING = r'"((?:[^"\\]++|\\.)*+)"'
 
 def protect_numbers(body: Column) -> Column:
     """Turn numbers that parsing would respell into marked strings. Validity is unaffected."""
-    return F.regexp_replace(body, f"({_END_OF_KEY})({_RESPELLED_NUMBER})", f'$1"{_MARK}$2{_MARK}"')
+    member = rf":(?=\s*+[-\d]){_COLON_ENDS_KEY}\s*+({_RESPELLED_NUMBER})"
+    return F.regexp_replace(body, member, f':"{_MARK}$1{_MARK}"')
 
 
 def restore_numbers(value: Column) -> Column:

@@ -40,6 +40,7 @@ from ledgerline.rules import (
     ReportRules,
 )
 from ledgerline.sources.landed_files import read_order_files, read_rate_files
+from ledgerline.sources.rate_files import as_published
 from ledgerline.sources.tables import read_parquet, read_payloads
 from ledgerline.sources.warehouse import Warehouse
 
@@ -167,7 +168,7 @@ class _RefreshRun:
         if refresh.rates.form == "table":
             published = read_parquet(self.spark, refresh.rates.path, schemas.PUBLISHED_RATE)
         else:
-            published = self.warehouse.read(DAILY_RATES).withColumnRenamed("file_id", "seq")
+            published = as_published(self.warehouse.read(DAILY_RATES))
         clean = kept_lines(self.warehouse.read(JUDGED_LINES))
         return convert_orders(clean, published, self.warehouse, refresh.conversion, refresh.strict)
 

@@ -64,12 +64,13 @@ def estimate_prices(
     A ridge regression on the price's logarithm gives each word, category and currency a factor.
     Estimates stay within the range of the prices that were learned from.
     """
-    variants = _variants(raw, [*PRICE_KEY, "product_name", "category", "unit_price"], rules)
-    variants = variants.filter(F.col("currency").isin(*currencies))
-    priced = variants.withColumn("unit_price", read_price(F.col("unit_price"), rules))
-    medians = group_medians(priced, PRICE_KEY, "unit_price", weight=F.col("count"))
+    quoted = F.col("currency").isin(*currencies)
+    prices = _variants(raw, [*PRICE_KEY, "unit_price"], rules).filter(quoted)
+    prices = prices.withColumn("unit_price", read_price(F.col("unit_price"), rules))
+    medians = group_medians(prices, PRICE_KEY, "unit_price", weight=F.col("count"))
     known = medians.select(*PRICE_KEY, F.col("median").alias("known_price"))
-    examples = _examples(variants, PRICE_KEY, known, tagged("currency"), tagged("category"))
+    names = _variants(raw, [*PRICE_KEY, "product_name", "category"], rules).filter(quoted)
+    examples = _examples(names, PRICE_KEY, known, tagged("currency"), tagged("category"))
     product = [*PRICE_KEY, "known_price", "held_out"]
     training = examples.filter("known_price IS NOT NULL AND NOT held_out")
     training = training.withColumn("label", F.log("known_price"))

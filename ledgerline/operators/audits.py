@@ -6,8 +6,10 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.functions.money import gross_eur, line_total, signed, total_or_zero
 from ledgerline.functions.numbers import is_fractional
 from ledgerline.functions.text import column_named, matches, strip
+from ledgerline.functions.times import utc_month
 from ledgerline.operators.cleaning import (
     COPIES,
     ID_MISSING,
@@ -17,12 +19,11 @@ from ledgerline.operators.cleaning import (
     needs_price,
     remaining_defect,
 )
-from ledgerline.rules import DEFAULT_CLEANING, CleaningRules
+from ledgerline.rules import DEFAULT_CLEANING, EUR, CleaningRules
 
 
 def step_counts(judged: DataFrame) -> DataFrame:
-    """One row that counts each step's repairs and removals. The removals and `clean_rows` add up
-    to `raw_rows`."""
+    """One row that counts each step's repairs and removals, reconciling raw and clean rows."""
     reason = F.col(REASON)
     counted = {
         "skus_fixed": F.col("sku") != as_received("sku"),
@@ -83,6 +84,21 @@ def shortened_orders(judged: DataFrame) -> DataFrame:
     return per_order.filter("distinct_lines > test_lines + clean_lines").withColumn("outcome", outcome)
 
 
+def rejected_value(judged: DataFrame) -> DataFrame:
+    """Per reason and currency: the rejected lines, and the total of those that can be valued."""
+    qty = F.col("qty")
+    amount = F.when(qty > 0, line_total(qty, F.col("unit_price")))
+    return (
+        judged.filter(F.isnotnull(REASON))
+        .groupBy(F.col(REASON).alias("reason"), "currency")
+        .agg(
+            F.count("*").alias("lines"),
+            F.count(amount).alias("valued_lines"),
+            total_or_zero(amount).alias("total_original"),
+        )
+    )
+
+
 def fractional_counts(judged: DataFrame, rules: CleaningRules = DEFAULT_CLEANING) -> DataFrame:
     """One row that counts fractional customer ids, and lines lost to a fractional quantity alone.
 
@@ -127,3 +143,20 @@ def control_totals(clean: DataFrame) -> DataFrame:
         F.sum("line_total_original").alias("total_original"),
         F.max("order_ts").alias("last_order_ts"),
     )
+
+
+def arithmetic_errors(converted: DataFrame) -> DataFrame:
+    """Per order month, the stored lines whose amounts do not follow from their own inputs."""
+    expected = {
+        "wrong_line_totals": ("line_total_original", line_total(F.col("qty"), F.col("unit_price"))),
+        "wrong_eur_totals": ("line_total_eur", gross_eur(F.col("fx_rate_to_eur"))),
+        "wrong_net_amounts": ("net_amount_eur", signed(F.col("line_total_eur"))),
+    }
+    errors = (
+        F.count_if(~F.col(stored).eqNullSafe(value)).alias(name)
+        for name, (stored, value) in expected.items()
+    )
+    converts_eur = (F.col("currency") == EUR) & (F.col("fx_rate_to_eur") != 1)
+    return converted.groupBy(utc_month("order_ts").alias("order_month")).agg(
+        F.count("*").alias("lines"), *errors, F.count_if(converts_eur).alias("wrong_eur_rates")
+    )

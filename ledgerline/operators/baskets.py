@@ -53,9 +53,9 @@ def _count_meetings(probing: DataFrame, tile_side: int) -> DataFrame:
     every = F.explode(F.sequence(F.lit(0).cast("long"), strips - 1))
     across = probing.select("basket", own.alias("x"), every.alias("y"), F.col("item").alias("item_a"))
     down = probing.select("basket", every.alias("x"), own.alias("y"), F.col("item").alias("item_b"))
-    tile = ["basket", "x", "y"]
+    # A broadcast join would leave all tiles of a basket in the task that happens to hold it.
     return (
-        across.join(down.hint("shuffle_hash"), tile)
+        across.join(down.hint("merge"), ["basket", "x", "y"])
         .filter("item_a < item_b")
         .groupBy("item_a", "item_b")
         .agg(F.count("*").alias("shared"))

@@ -59,9 +59,9 @@ def judge_lines(raw: DataFrame, rules: CleaningRules = DEFAULT_CLEANING) -> Data
     Whole lines are shuffled once, for deduplication; the medians read that same shuffle. A scan of
     the three product columns runs right away, to learn whether the lookups may be broadcast.
     """
-    normalized = normalize_lines(raw, rules)
-    products = fence(fix_skus(normalized, rules).select(*PRICE_KEY, "category").distinct())
-    typed = type_lines(fence(count_copies(normalized, COPIES)), rules)
+    typed = type_lines(fence(count_copies(normalize_lines(raw, rules), COPIES)), rules)
+    spellings = fence(conform(raw, RAW_LINE).select(*PRICE_KEY, "category").distinct())
+    products = fix_skus(normalize_columns(spellings, rules), rules)
     lookups = RepairLookups(
         categories=stable_mapping(products, "sku", "category"),
         medians=price_medians(typed),

@@ -30,12 +30,12 @@ def top_spenders(spend: DataFrame, rules: ReportRules = DEFAULT_REPORTS) -> Data
 
 
 def country_revenue(
-    lines: DataFrame, rules: ReportRules = DEFAULT_REPORTS, *periods: Column
+    lines: DataFrame, rules: ReportRules = DEFAULT_REPORTS, *apart_by: Column
 ) -> DataFrame:
-    """Net EUR of the ranked categories together, per country and any further `periods`."""
+    """Net EUR of the ranked categories together, per country and any further columns."""
     return (
         lines.filter(F.col("category").isin(*rules.ranked_categories))
-        .groupBy(*periods, "country")
+        .groupBy(*apart_by, "country")
         .agg(total("net_amount_eur").alias("revenue_eur"))
     )
 

@@ -74,6 +74,16 @@ def partly_rejected_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.shortened_orders(judge_lines(_feed(spark, data_dir)))
 
 
+def rejected_line_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put an amount on what cleaning rejects, to tell which defect is worth fixing at the source."""
+    return audits.rejected_value(judge_lines(_feed(spark, data_dir)))
+
+
+def fractional_value_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the fractional ids and quantities at which strict cleaning would stop."""
+    return audits.fractional_counts(judge_lines(_feed(spark, data_dir)))
+
+
 def repair_drift(
     spark: SparkSession, data_dir: str, last_run_before: date = date(2025, 1, 1)
 ) -> DataFrame:

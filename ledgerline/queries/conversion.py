@@ -7,10 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerline.analytics import exchange
 from ledgerline.jobs.convert import convert_orders
 from ledgerline.jobs.merge import RestatedLines
-from ledgerline.operators.conversion import conversion_summary, gate_violations, rate_lines
+from ledgerline.operators.conversion import (
+    conversion_summary,
+    gate_violations,
+    parked_lines,
+    rate_lines,
+)
 from ledgerline.operators.rates import calendar_for, calendar_until, daily_rates_for, final_rates
 from ledgerline.queries import DEFAULT_TODAY
 from ledgerline.rules import ConversionRules
+from ledgerline.sources.rate_files import as_published, last_delivered_rates, rate_records
 from ledgerline.sources.tables import read_input
 from ledgerline.sources.warehouse import Warehouse
 
@@ -36,6 +42,14 @@ def conversion_gates(spark: SparkSession, data_dir: str, today: date = DEFAULT_T
     return gate_violations(lines, calendar_for(lines, published, rules), rules)
 
 
+def unconvertible_lines(
+    spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY
+) -> DataFrame:
+    """List the lines that a conversion parks, with the reason."""
+    lines, published, rules = _inputs(spark, data_dir, today)
+    return parked_lines(rate_lines(lines, calendar_for(lines, published, rules)), rules)
+
+
 def conversion_audit(spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY) -> DataFrame:
     """Sum up a conversion in one row: its period, its lines by currency and its EUR totals."""
     lines, published, rules = _inputs(spark, data_dir, today)
@@ -80,6 +94,20 @@ def suspect_rate_usage(
     return exchange.suspect_rates(lines, read_input(spark, data_dir, "currency_rates"), today)
 
 
+def rate_source_comparison(
+    spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY
+) -> DataFrame:
+    """Value the RON lines at each of the three rate sources, to see what the choice is worth."""
+    delivered = last_delivered_rates(rate_records(read_input(spark, data_dir, "rate_files")))
+    lines, published, rules = _inputs(spark, data_dir, today)
+    sources = {
+        "rate_feed": published,
+        "currency_rates": read_input(spark, data_dir, "currency_rates"),
+        "rate_files": as_published(delivered),
+    }
+    return exchange.revenue_by_source(lines, sources, rules)
+
+
 def restate_provisional_amounts(
     spark: SparkSession,
     data_dir: str,

@@ -6,7 +6,7 @@ from ledgerline.analytics.source_health import arrival_lags, daily_health, field
 from ledgerline.jobs.ingest import ingest_orders, ingest_rates
 from ledgerline.jobs.merge import CurrentOrders
 from ledgerline.operators.deliveries import VERSIONED_COLUMNS, order_versions
-from ledgerline.sources.batches import id_ranges
+from ledgerline.sources.batches import ascending_batches
 from ledgerline.sources.payloads import payload_lines, with_verdict
 from ledgerline.sources.tables import read_input
 from ledgerline.sources.warehouse import Warehouse
@@ -52,9 +52,10 @@ def upsert_redelivered_orders(spark: SparkSession, data_dir: str, batches: int =
     The last batch is offered twice, as a scheduler does that cannot tell whether it went through.
     """
     orders = CurrentOrders(Warehouse.at(spark, None))
-    offers = list(id_ranges(read_input(spark, data_dir, "order_payloads"), "payload_id", batches).items())
-    for name, payloads in offers + offers[-1:]:
-        orders.merge(name, payloads)
+    payloads = read_input(spark, data_dir, "order_payloads")
+    offers = list(ascending_batches(payloads, payloads["payload_id"], batches).items())
+    for name, batch in offers + offers[-1:]:
+        orders.merge(name, batch)
     return orders.read()
 
 

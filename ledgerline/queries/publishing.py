@@ -20,11 +20,16 @@ from ledgerline.jobs.report import (
 from ledgerline.operators.audits import control_totals
 from ledgerline.operators.conversion import converted_lines, rate_lines
 from ledgerline.operators.rates import calendar_for
-from ledgerline.operators.reports import booked_rates, customer_spend, top_spenders
+from ledgerline.operators.reports import (
+    booked_rates,
+    customer_spend,
+    earliest_booked_rates,
+    top_spenders,
+)
 from ledgerline.queries import DEFAULT_TODAY
 from ledgerline.rules import ConversionRules
 from ledgerline.schemas import CLEAN_LINE
-from ledgerline.sources.batches import deal_into_folders
+from ledgerline.sources.batches import ascending_batches
 from ledgerline.sources.tables import input_path, read_input
 from ledgerline.sources.warehouse import Warehouse
 
@@ -89,6 +94,11 @@ def rates_used(spark: SparkSession, data_dir: str) -> DataFrame:
     return booked_rates(_booked(spark, data_dir))
 
 
+def earliest_rates_used(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the first 20 dates and rates of RON lines, to check against the provider's figures."""
+    return earliest_booked_rates(_booked(spark, data_dir))
+
+
 def stage_csv_handoff(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export clean lines as CSV, read them back, and give control totals of what was read."""
     warehouse = Warehouse.at(spark, out_dir)
@@ -120,18 +130,18 @@ def stored_line_lookups(
 def incremental_customer_spend(
     spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY, batches: int = 3
 ) -> DataFrame:
-    """Start from the booked spend, then convert the staged lines and add them batch by batch.
+    """Start from the booked spend, then convert the staged lines and add them period by period.
 
     The last batch is offered twice, as a scheduler does that cannot tell whether it went through.
     """
     spend = RunningSpend(Warehouse.at(spark, None))
     spend.open(_booked(spark, data_dir))
     staged = read_input(spark, data_dir, "staged_lines")
-    calendar = calendar_for(staged, read_input(spark, data_dir, "rate_feed"), ConversionRules(today))
-    offers = list(enumerate(deal_into_folders(staged, batches)))
-    for number, folder in offers + offers[-1:]:
-        batch = spark.read.schema(staged.schema).parquet(folder)
-        spend.merge(f"staged-{number}", converted_lines(rate_lines(batch, calendar)))
+    published = read_input(spark, data_dir, "rate_feed")
+    calendar = calendar_for(staged, published, ConversionRules(today))
+    offers = list(ascending_batches(staged, F.unix_date("fx_reference_date"), batches).items())
+    for name, batch in offers + offers[-1:]:
+        spend.merge(name, converted_lines(rate_lines(batch, calendar)))
     return spend.read()
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.analytics import orders, prices, products, revenue
-from ledgerline.operators.audits import residual_defects
+from ledgerline.operators.audits import arithmetic_errors, residual_defects
 from ledgerline.sources.tables import read_input
 
 
@@ -12,6 +12,11 @@ def clean_output_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return residual_defects(read_input(spark, data_dir, "staged_lines"))
 
 
+def booked_amount_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recompute every booked line's totals and sign, and count the mismatches by month."""
+    return arithmetic_errors(read_input(spark, data_dir, "booked_lines"))
+
+
 def malformed_sku_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose the likely code behind each malformed SKU, to add to the known fixes."""
     return products.sku_corrections(read_input(spark, data_dir, "staged_lines"))
@@ -32,6 +37,11 @@ def approx_price_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.sketched_medians(read_input(spark, data_dir, "staged_lines"))
 
 
+def monthly_price_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find products whose median price moved by 10% or more, where one overall median misleads."""
+    return prices.median_steps(read_input(spark, data_dir, "staged_lines"))
+
+
 def inconsistent_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find orders whose lines disagree on customer, currency, country or FX date."""
     return orders.contradictory_orders(read_input(spark, data_dir, "staged_lines"))

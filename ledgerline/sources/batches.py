@@ -1,20 +1,22 @@
 """A stored table handed out in batches, to load its history through an incremental job."""
 
-from pyspark.sql import DataFrame
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.plans.scratch import scratch_folder
 from ledgerline.sources import files
 
 
-def id_ranges(rows: DataFrame, id_column: str, count: int) -> dict[str, DataFrame]:
-    """Cut the rows into ascending, equally wide ranges of a whole-number id, named by their ends."""
-    first, last = rows.agg(F.min(id_column), F.max(id_column)).first()
+def ascending_batches(rows: DataFrame, number: Column, count: int) -> dict[str, DataFrame]:
+    """Cut the rows into equally wide ranges of a whole number that none lacks, named by their ends."""
+    first, last = rows.agg(F.min(number), F.max(number)).first()
     if first is None:
         return {}
-    width = (last - first) // count + 1
-    ends = [(low, min(low + width - 1, last)) for low in range(first, last + 1, width)]
-    return {f"{low}_to_{high}": rows.filter(F.col(id_column).between(low, high)) for low, high in ends}
+    borders = [first + (last + 1 - first) * place // count for place in range(count + 1)]
+    ranges = [(low, beyond - 1) for low, beyond in pairwise(borders) if low < beyond]
+    return {f"{low}_to_{high}": rows.filter(number.between(low, high)) for low, high in ranges}
 
 
 def deal_into_folders(stored: DataFrame, count: int) -> list[str]:

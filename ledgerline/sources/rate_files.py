@@ -58,6 +58,11 @@ def last_delivered_rates(records: DataFrame) -> DataFrame:
     )
 
 
+def as_published(delivered: DataFrame) -> DataFrame:
+    """The last delivered rates in the shape of a rate feed, as conversion takes them."""
+    return delivered.select(F.col("file_id").alias("seq"), "rate_date", "rate")
+
+
 def _with_layout(responses: DataFrame) -> DataFrame:
     header = csv_header(F.col("body"))
     located = responses.withColumns(

@@ -25,7 +25,7 @@ from ledgerline.operators.cleaning import (
 )
 from ledgerline.rules import DEFAULT_CLEANING, CleaningRules
 from ledgerline.sources.warehouse import Warehouse
-from ledgerline.streaming.job import StreamingJob, merge_batch, stream_writer
+from ledgerline.streaming.job import StreamingJob, first_sightings, merge_batch, stream_writer
 
 # Identifies a line that may be revised; null on all others.
 _LINE_KEY = "_line_key"
@@ -35,13 +35,13 @@ def clean_arriving_lines(
     raw: DataFrame, warehouse: Warehouse, rules: CleaningRules = DEFAULT_CLEANING
 ) -> StreamingJob:
     """Keep the clean lines current, revising earlier repairs when a category or median changes."""
-    distinct = normalize_lines(raw, rules).dropDuplicates()
+    distinct = first_sightings(normalize_lines(raw, rules))
     typed = with_verdict(type_lines(distinct, rules), rules)
     identity = digest(F.to_json(F.struct(*map(as_received, distinct.columns))))
     keyed = typed.withColumn(_LINE_KEY, F.when(_depends_on_others(), identity))
     store = _CleanStore(warehouse, keyed.schema, rules)
-    writer = stream_writer(keyed, warehouse, "live_clean_lines").foreachBatch(store.apply)
-    return StreamingJob([writer], store.read)
+    writer = stream_writer(keyed, warehouse, "live_clean_lines", "update")
+    return StreamingJob([writer.foreachBatch(store.apply)], store.read)
 
 
 def _depends_on_others() -> Column:

@@ -7,11 +7,10 @@ from ledgerline.functions.text import is_missing
 from ledgerline.functions.times import utc_day
 from ledgerline.operators.cleaning import normalize_lines
 from ledgerline.rules import DEFAULT_CLEANING, CleaningRules
-from ledgerline.schemas import ORDER_COLUMNS, RAW_LINE
+from ledgerline.schemas import ORDER_COLUMNS
 from ledgerline.sources.payloads import payload_lines, refused_payloads
 from ledgerline.sources.warehouse import Warehouse
-from ledgerline.streaming.job import StreamingJob, append_to, read_appended
-from ledgerline.streaming.totals import keep_totals
+from ledgerline.streaming.job import StreamingJob, append_to, first_sightings, keep_table
 
 
 def ingest_distinct_lines(
@@ -19,11 +18,9 @@ def ingest_distinct_lines(
 ) -> StreamingJob:
     """Append each normalised line the first time it is seen, and quarantine refused payloads."""
     lines = normalize_lines(payload_lines(payloads).select(*ORDER_COLUMNS), rules)
-    writers = [
-        append_to(lines.dropDuplicates(), warehouse, "distinct_lines"),
-        append_to(refused_payloads(payloads), warehouse, "refused_payloads"),
-    ]
-    return StreamingJob(writers, lambda: read_appended(warehouse, "distinct_lines", RAW_LINE))
+    distinct = keep_table(first_sightings(lines), warehouse, "distinct_lines")
+    quarantine = append_to(refused_payloads(payloads), warehouse, "refused_payloads")
+    return StreamingJob([*distinct.writers, quarantine], distinct.read)
 
 
 def watch_missing_values(
@@ -45,4 +42,4 @@ def watch_missing_values(
         .select("fetch_day", F.inline("counters"))
         .withColumn("alert", F.col("missing_lines") * 100 > F.col("lines") * tolerated_percent)
     )
-    return keep_totals(per_field, warehouse, "missing_values", ["fetch_day"])
+    return keep_table(per_field, warehouse, "missing_values", ["fetch_day"])

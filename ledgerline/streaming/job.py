@@ -2,11 +2,14 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from ledgerline.functions.text import column_named
 from ledgerline.sources.incremental import IncrementalTable
 from ledgerline.sources.warehouse import Warehouse
 
@@ -44,6 +47,18 @@ def read_landing(
     return reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch).parquet(folder)
 
 
+def first_sightings(rows: DataFrame) -> DataFrame:
+    """In update mode, each distinct row of a stream once: in the batch that first brings it.
+
+    `dropDuplicates` would send every copy of a row to the one task that keeps its state. An
+    aggregation merges copies before the shuffle. A row is new if all its batch times are equal.
+    """
+    stamped = rows.withColumn("_batch_time", F.current_timestamp())
+    is_new = F.min("_batch_time") == F.max("_batch_time")
+    seen = stamped.groupBy(*map(column_named, rows.columns)).agg(is_new.alias("_is_new"))
+    return seen.filter("_is_new").drop("_is_new")
+
+
 def stream_writer(
     rows: DataFrame, warehouse: Warehouse, name: str, mode: str = "append"
 ) -> DataStreamWriter:
@@ -63,6 +78,16 @@ def read_appended(warehouse: Warehouse, name: str, schema: StructType) -> DataFr
     return warehouse.spark.read.schema(schema).parquet(warehouse.path("appended", name))
 
 
+def keep_table(
+    changes: DataFrame, warehouse: Warehouse, name: str, keys: Sequence[str] = ()
+) -> StreamingJob:
+    """After each batch, merge the rows of a streaming aggregate that it changed into a table."""
+    table = warehouse.incremental(name, keys)
+    writer = stream_writer(changes, warehouse, name, "update")
+    writer.foreachBatch(partial(merge_batch, table))
+    return StreamingJob([writer], lambda: table.read(changes.schema))
+
+
 def merge_batch(table: IncrementalTable, rows: DataFrame, batch_id: int) -> None:
     """Apply a micro-batch. One that comes again after a crash is only run, to commit its state."""
     if not table.merge(batch_id, rows):

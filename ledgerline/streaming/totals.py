@@ -1,8 +1,5 @@
 """Streaming aggregates of converted lines. Repeated lines count each time, and none is too late."""
 
-from collections.abc import Sequence
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,17 +10,7 @@ from ledgerline.rules import DEFAULT_REPORTS, ReportRules
 from ledgerline.schemas import COUNTRY_RANK, CUSTOMER_KEY, no_rows
 from ledgerline.sources import files
 from ledgerline.sources.warehouse import Warehouse
-from ledgerline.streaming.job import StreamingJob, merge_batch, stream_writer
-
-
-def keep_totals(
-    aggregate: DataFrame, warehouse: Warehouse, name: str, keys: Sequence[str]
-) -> StreamingJob:
-    """After each batch, upsert the groups of a streaming aggregate that it changed."""
-    table = warehouse.incremental(name, keys)
-    writer = stream_writer(aggregate, warehouse, name, "update")
-    writer.foreachBatch(partial(merge_batch, table))
-    return StreamingJob([writer], lambda: table.read(aggregate.schema))
+from ledgerline.streaming.job import StreamingJob, keep_table, stream_writer
 
 
 def keep_customer_spend(lines: DataFrame, warehouse: Warehouse) -> StreamingJob:
@@ -33,7 +20,7 @@ def keep_customer_spend(lines: DataFrame, warehouse: Warehouse) -> StreamingJob:
         F.count("*").alias("lines"),
         F.max("order_ts").alias("last_order_ts"),
     )
-    return keep_totals(spend, warehouse, "live_customer_spend", CUSTOMER_KEY)
+    return keep_table(spend, warehouse, "live_customer_spend", CUSTOMER_KEY)
 
 
 def keep_daily_revenue(lines: DataFrame, warehouse: Warehouse) -> StreamingJob:
@@ -48,7 +35,7 @@ def keep_daily_revenue(lines: DataFrame, warehouse: Warehouse) -> StreamingJob:
             total("net_amount_eur").alias("net_eur"),
         )
     )
-    return keep_totals(revenue, warehouse, "live_daily_revenue", keys)
+    return keep_table(revenue, warehouse, "live_daily_revenue", keys)
 
 
 def keep_country_ranking(
