@@ -25,7 +25,9 @@ from ledgerline.rules import ConversionRules
 from ledgerline.schemas import TOTAL
 
 
-def revenue_by_rate_age(lines: DataFrame, published: DataFrame, rules: ConversionRules) -> DataFrame:
+def revenue_by_rate_age(
+    lines: DataFrame, published: DataFrame, rules: ConversionRules
+) -> DataFrame:
     """Gross revenue by the age of its rate. It is `provisional` if its FX date is still to come."""
     rated = rate_lines(_quoted(lines, rules), calendar_for(lines, published, rules))
     return rated.groupBy(

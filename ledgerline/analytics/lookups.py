@@ -23,10 +23,13 @@ from ledgerline.schemas import ORDER_COLUMNS, PRICE_KEY
 
 
 def category_lookup(raw: DataFrame, rules: CleaningRules = DEFAULT_CLEANING) -> DataFrame:
-    """Per SKU, whether its category is `stable`, in `conflict` or `unknown`, and what is at stake."""
+    """Per SKU, whether its category is `stable`, in `conflict` or `unknown`, and its gaps."""
     pairs = fix_skus(normalize_columns(raw.groupBy("sku", "category").count(), rules), rules)
     categories = F.count_distinct("category")
-    verdict = F.when(categories == 0, "unknown").when(categories == 1, "stable").otherwise("conflict")
+    verdict = (
+        F.when(categories == 0, "unknown").when(categories == 1, "stable").otherwise("conflict")
+    )
+    uncategorised = F.when(F.isnull("category"), F.col("count")).otherwise(0)
     return (
         pairs.groupBy("sku")
         .agg(
@@ -34,9 +37,9 @@ def category_lookup(raw: DataFrame, rules: CleaningRules = DEFAULT_CLEANING) ->
             verdict.alias("verdict"),
             categories.alias("categories"),
             F.sum("count").alias("lines"),
-            F.zeroifnull(F.sum(F.when(F.isnull("category"), F.col("count")))).alias("missing_lines"),
+            F.sum(uncategorised).alias("missing_lines"),
         )
-        .dropna(subset=["sku", "lines"])
+        .dropna(subset=["sku"])
     )
 
 
@@ -61,7 +64,8 @@ def changed_repairs(
         .groupBy(*ORDER_COLUMNS)
         .agg(F.max("old").alias("old"))
     )
-    votes = product_votes(type_lines(distinct, rules), "old", needs_price().alias("lacks_unit_price"))
+    typed = type_lines(distinct, rules)
+    votes = product_votes(typed, "old", needs_price().alias("lacks_unit_price"))
     votes = materialize(votes, "votes")
 
     gaps = votes.withColumn("lacks_category", F.isnull("category"))
@@ -74,11 +78,14 @@ def changed_repairs(
 
     def change(field: str) -> Column:
         old, new = (F.col(run)[field].cast("string") for run in ("old_run", "new_run"))
-        entry = F.struct(F.lit(field).alias("field"), old.alias("old_value"), new.alias("new_value"))
+        entry = F.struct(
+            F.lit(field).alias("field"), old.alias("old_value"), new.alias("new_value")
+        )
         return F.when(F.col(f"lacks_{field}") & ~old.eqNullSafe(new), entry)
 
     return (
-        gaps.select(*PRICE_KEY, "lines", F.inline(F.array(change("category"), change("unit_price"))))
+        gaps.withColumn("changes", F.array(change("category"), change("unit_price")))
+        .select(*PRICE_KEY, "lines", F.inline("changes"))
         .filter(F.isnotnull("field"))
         .groupBy("field", *PRICE_KEY, "old_value", "new_value")
         .agg(F.sum("lines").alias("lines"))

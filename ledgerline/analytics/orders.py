@@ -45,7 +45,8 @@ def contradictory_orders(lines: DataFrame) -> DataFrame:
 
     Lines that agree are merged first, so the four distinct counts see about one row per order.
     """
-    variants = lines.filter(F.isnotnull("order_id")).groupBy("order_id", *_ORDER_LEVEL_COLUMNS.values())
+    identified = lines.filter(F.isnotnull("order_id"))
+    variants = identified.groupBy("order_id", *_ORDER_LEVEL_COLUMNS.values())
     counts = (F.count_distinct(column).alias(name) for name, column in _ORDER_LEVEL_COLUMNS.items())
     orders = variants.count().groupBy("order_id").agg(F.sum("count").alias("lines"), *counts)
     return orders.filter(F.greatest(*_ORDER_LEVEL_COLUMNS) > 1)

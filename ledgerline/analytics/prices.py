@@ -1,4 +1,4 @@
-"""The prices of each product and currency: their middle, their plausible range and their outliers."""
+"""The prices of each product and currency: their middle, plausible range, steps and outliers."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ def priced_lines(lines: DataFrame, rules: CleaningRules = DEFAULT_CLEANING) -> D
 
 
 def far_from_median(lines: DataFrame, factor: int = 5) -> DataFrame:
-    """The lines priced more than `factor` times above or below the exact median of their product."""
+    """The lines priced over `factor` times above or below the exact median of their product."""
     priced = priced_lines(lines).select("order_id", "order_ts", *PRICE_KEY, "unit_price")
     medians = group_medians(priced, PRICE_KEY, "unit_price").selectExpr(
         *PRICE_KEY, "median AS median_price", "values AS group_lines"
@@ -48,7 +48,7 @@ def plausible_ranges(lines: DataFrame) -> DataFrame:
 
 
 def median_steps(lines: DataFrame, min_percent: int = 10, min_lines: int = 3) -> DataFrame:
-    """The months in which a product's median price moved sharply from its last well-filled month."""
+    """The months in which a product's median price moved sharply. Thin months are passed over."""
     dated = priced_lines(lines).withColumn("order_month", utc_month("order_ts"))
     months = group_medians(dated, [*PRICE_KEY, "order_month"], "unit_price")
     over_time = Window.partitionBy(*PRICE_KEY).orderBy("order_month")

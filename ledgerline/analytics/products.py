@@ -1,4 +1,4 @@
-"""Products: the best sellers, the ones that come back, the ones sold together, and misspelt codes."""
+"""Products: best sellers, refund rates, pairs that sell together, and misspelt codes."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,7 +48,9 @@ def bought_together(lines: DataFrame) -> DataFrame:
     memberships = purchases.selectExpr("order_id AS basket", "sku AS item").distinct()
     memberships = materialize(memberships, "baskets")
     all_orders = memberships.agg(F.count_distinct("basket").cast("double")).scalar()
-    pairs = recurring_pairs(memberships).toDF("sku_a", "sku_b", "pair_orders", "orders_a", "orders_b")
+    pairs = recurring_pairs(memberships).toDF(
+        "sku_a", "sku_b", "pair_orders", "orders_a", "orders_b"
+    )
     by_chance = F.col("orders_a").cast("double") * F.col("orders_b")
     return pairs.withColumn("lift", F.col("pair_orders") * all_orders / by_chance)
 

@@ -99,7 +99,9 @@ def customer_id_sources(raw: DataFrame, rules: CleaningRules = DEFAULT_CLEANING)
     """Each raw pair of id and email with the id that cleaning gives it, and where that is from."""
     raw_id = F.col("raw_customer_id")
     given, embedded = parse_whole(raw_id), id_from_email(F.col("customer_email"), rules)
-    source = F.when(given.isNotNull(), "given").when(embedded.isNotNull(), "email").otherwise("none")
+    source = (
+        F.when(given.isNotNull(), "given").when(embedded.isNotNull(), "email").otherwise("none")
+    )
     pairs = raw.groupBy(F.col("customer_id").alias("raw_customer_id"), "customer_email").count()
     return pairs.select(
         raw_id,

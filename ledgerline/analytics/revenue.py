@@ -17,7 +17,7 @@ from ledgerline.schemas import TOTAL
 def revenue_subtotals(lines: DataFrame) -> DataFrame:
     """Revenue and exact customer counts for every subset of month, country and category.
 
-    `summed_over` adds 4, 2 and 1 for each of the three that a row sums over. A cube copies its input
+    `summed_over` adds 4, 2 and 1 for those of the three a row sums over. A cube copies its input
     eight times, so it never sees lines: amounts are summed per cell first, and customers are
     counted from their distinct cells.
     """
@@ -65,7 +65,7 @@ def unsettled_share(
     rules: ReportRules = DEFAULT_REPORTS,
     unsettled: Sequence[str] = ("pending", "cancelled"),
 ) -> DataFrame:
-    """Per ranked country: its revenue from unsettled lines, and whether it qualifies without them."""
+    """Per ranked country: its revenue from unsettled lines, and if it qualifies without them."""
     amount = F.col("revenue_eur")
     parts = country_revenue(lines, rules, F.col("status").isin(*unsettled).alias("unsettled"))
     countries = parts.groupBy("country").agg(

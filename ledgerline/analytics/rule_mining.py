@@ -173,8 +173,12 @@ def stable_mappings(
     Only keys with two filled cells or more can agree or disagree. Cells are compared by hash.
     """
     names = dict.fromkeys((*sources, *targets))
-    hashed = lines.select(*(F.when(F.isnotnull(name), F.xxhash64(name)).alias(name) for name in names))
-    keys = F.array(*(F.struct(F.lit(name).alias("value"), F.col(name).alias("key")) for name in sources))
+    hashed = lines.select(
+        *(F.when(F.isnotnull(name), F.xxhash64(name)).alias(name) for name in names)
+    )
+    keys = F.array(
+        *(F.struct(F.lit(name).alias("value"), F.col(name).alias("key")) for name in sources)
+    )
     findings = (
         F.struct(
             F.lit(name).alias("field"),

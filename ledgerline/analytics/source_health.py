@@ -79,7 +79,8 @@ def field_types(payloads: DataFrame) -> DataFrame:
 def arrival_lags(payloads: DataFrame) -> DataFrame:
     """Per month of first arrival, the orders by how long after their order time they arrived."""
     lines = payload_lines(payloads, ["order_id", "order_ts"]).filter(has_order_id())
-    timed = fence(lines.select("order_id", "fetched_at", parse_instant(F.col("order_ts")).alias("at")))
+    ordered_at = parse_instant(F.col("order_ts"))
+    timed = fence(lines.select("order_id", "fetched_at", ordered_at.alias("at")))
     orders = (
         timed.filter(F.isnotnull("at"))
         .groupBy("order_id")

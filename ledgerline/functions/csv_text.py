@@ -31,4 +31,5 @@ def csv_header(body: Column) -> Column:
 
 def _unquote(cell: Column) -> Column:
     inside = F.substring(cell, 2, F.length(cell) - 2)
-    return F.when(matches(cell, _QUOTED), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(cell)
+    unescaped = F.replace(inside, F.lit('""'), F.lit('"'))
+    return F.when(matches(cell, _QUOTED), unescaped).otherwise(cell)

@@ -32,7 +32,9 @@ _ZONE_OFFSETS = {
     "eest": "+03:00",
 }
 
-_WEEKDAY = r"\b(?:(?:mon|tues|wednes|thurs|fri|satur|sun)day|mon|tues?|wed|thu|thurs?|fri|sat|sun)\b\.?"
+_WEEKDAY = (
+    r"\b(?:(?:mon|tues|wednes|thurs|fri|satur|sun)day|mon|tues?|wed|thu|thurs?|fri|sat|sun)\b\.?"
+)
 _REWRITES = (
     (rf"{_WEEKDAY}|\b(?:at|of|on|the)\b|(?<=\d)(?:st|nd|rd|th)\b|,", " "),
     (f"[{WHITE_SPACE}]+", " "),
@@ -49,7 +51,8 @@ _REWRITES = (
 _PARTS = (
     r"(?s)\A(?:(?<head>\d+[-/.])(?<month>\d\d?|[a-z]+)(?<tail>[-/.]\d+)"
     r"(?:[t ](?<hour>\d\d?)(?=:| [ap]m)(?<rest>(?::\d\d){0,2}(?:\.\d+)?)(?: (?<half>[ap])m)?"
-    r"(?: ?(?:(?:utc|gmt)?(?<sign>[+-])(?<hours>\d\d?):?(?<minutes>\d\d)?|(?<zone>[a-z]+)))?)?\z|.*)"
+    r"(?: ?(?:(?:utc|gmt)?(?<sign>[+-])(?<hours>\d\d?):?(?<minutes>\d\d)?|(?<zone>[a-z]+)))?)?"
+    r"\z|.*)"
 )
 _PART_NAMES = ("head", "month", "tail", "hour", "rest", "half", "sign", "hours", "minutes", "zone")
 

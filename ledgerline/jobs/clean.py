@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame
 
 from ledgerline.jobs.results import JobResult, count_reasons, finish, stop_if_any
 from ledgerline.operators.audits import fractional_counts, residual_defects, step_counts
-from ledgerline.operators.cleaning import judge_lines, kept_lines, rejected_lines
+from ledgerline.operators.cleaning import (
+    judge_lines,
+    kept_lines,
+    rejected_lines,
+    without_spare_text,
+)
 from ledgerline.plans.sharing import run_together
 from ledgerline.rules import DEFAULT_CLEANING, CleaningRules
 from ledgerline.sources.warehouse import Warehouse
@@ -30,7 +35,7 @@ def clean_orders(
         fractions = fractional_counts(judged, rules)
         found = fractions.filter("fractional_customer_ids + fractional_quantities > 0")
         stop_if_any(found, "fractions in whole-number columns")
-    judged = warehouse.replace(JUDGED_LINES, judged)
+    judged = warehouse.replace(JUDGED_LINES, without_spare_text(judged))
     clean = kept_lines(judged)
     _, steps, defects = run_together(
         warehouse.spark,

@@ -1,4 +1,4 @@
-"""Clean lines and published rates in; converted lines, their export and a quarantine out."""
+"""Clean lines and published rates in; rated lines, the converted export and a quarantine out."""
 
 from pyspark.sql import DataFrame
 
@@ -16,6 +16,7 @@ from ledgerline.plans.sharing import run_together
 from ledgerline.rules import ConversionRules
 from ledgerline.sources.warehouse import Warehouse
 
+RATED_LINES = "rated_lines"
 CONVERTED_LINES = "converted_lines"
 PARKED_LINES = "parked_lines"
 
@@ -27,7 +28,7 @@ def convert_orders(
     rules: ConversionRules,
     strict: bool = False,
 ) -> JobResult:
-    """Replace the converted lines and their export, and park the lines that have no rate.
+    """Store every line with its rate, export and return the converted ones, and park the rest.
 
     If `strict`, an empty rate window, an unsupported currency or a missing rate stops the job
     before it writes.
@@ -35,14 +36,13 @@ def convert_orders(
     calendar = calendar_for(clean, published, rules)
     if strict:
         stop_if_any(gate_violations(clean, calendar, rules), "lines that cannot be converted")
-    rated = rate_lines(clean, calendar)
+    rated = warehouse.replace(RATED_LINES, rate_lines(clean, calendar))
     converted = converted_lines(rated)
-    stored, summary, first_rates, _, _ = run_together(
+    _, _, summary, first_rates = run_together(
         warehouse.spark,
-        lambda: warehouse.replace(CONVERTED_LINES, converted),
-        lambda: conversion_summary(rated, rules).first().asDict(),
-        lambda: as_records(earliest_booked_rates(converted, rules.currency)),
         lambda: warehouse.export(CONVERTED_LINES, converted),
         lambda: warehouse.replace(PARKED_LINES, parked_lines(rated, rules)),
+        conversion_summary(rated, rules).first,
+        lambda: as_records(earliest_booked_rates(converted, rules.currency)),
     )
-    return finish("convert", stored, **summary, earliest_rates=first_rates)
+    return finish("convert", converted, **summary.asDict(), earliest_rates=first_rates)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.errors import DataQualityError
 from ledgerline.jobs.results import JobResult, count_reasons, finish, stop_if_any
+from ledgerline.plans.scratch import materialize
 from ledgerline.plans.sharing import run_together
 from ledgerline.schemas import ORDER_COLUMNS
 from ledgerline.sources.payloads import HTTP_ERROR, payload_lines, refused_payloads
@@ -32,12 +33,8 @@ def ingest_orders(
     refused = refused_payloads(payloads)
     if strict:
         stop_if_any(refused.select("payload_id", "reason"), "refused order payloads")
-    lines = payload_lines(payloads, fields).drop("fetched_at")
-    stored, reasons = run_together(
-        warehouse.spark,
-        lambda: warehouse.replace(RAW_LINES, lines),
-        lambda: count_reasons(warehouse.replace(REFUSED_PAYLOADS, refused)),
-    )
+    reasons = count_reasons(warehouse.replace(REFUSED_PAYLOADS, refused))
+    stored = warehouse.replace(RAW_LINES, payload_lines(payloads, fields).drop("fetched_at"))
     return finish("ingest orders", stored, lines=stored.count(), refused_payloads=reasons)
 
 
@@ -46,7 +43,8 @@ def ingest_rates(responses: DataFrame, warehouse: Warehouse, strict: bool = Fals
 
     If `strict`, a failed request or the lack of any rate stops the job before it writes.
     """
-    refused, records = refused_rate_files(responses), rate_records(responses)
+    refused = refused_rate_files(responses)
+    records = materialize(rate_records(responses), "rates")
     rates = last_delivered_rates(records)
     if strict:
         failed = refused.filter(F.col("reason") == HTTP_ERROR)

@@ -1,4 +1,4 @@
-"""Jobs that change a stored table in place of rebuilding it. Each batch has a name and counts once."""
+"""Jobs that change a stored table without rebuilding it. Each batch has a name and counts once."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -10,7 +10,6 @@ from ledgerline.jobs.results import JobResult, finish
 from ledgerline.operators.audits import null_cells
 from ledgerline.operators.reports import booked_rates
 from ledgerline.plans.joins import join_measured
-from ledgerline.plans.sharing import run_together
 from ledgerline.rules import DEFAULT_REPORTS, RON, ReportRules
 from ledgerline.sources.warehouse import Warehouse
 
@@ -57,13 +56,12 @@ def publish_rates(
 
 def publish_tables(raw: DataFrame, converted: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace all three tables, and describe them as stored."""
-    results = run_together(
-        warehouse.spark,
-        lambda: publish_raw(raw, warehouse).rows,
-        lambda: publish_lines(converted, warehouse).rows,
-        lambda: publish_rates(converted, warehouse).rows,
-    )
-    return describe_tables(dict(zip((ORDERS_RAW, ORDERS_CLEAN, FX_RATES), results, strict=True)))
+    tables = {
+        ORDERS_RAW: publish_raw(raw, warehouse).rows,
+        ORDERS_CLEAN: publish_lines(converted, warehouse).rows,
+    }
+    tables[FX_RATES] = publish_rates(tables[ORDERS_CLEAN], warehouse).rows
+    return describe_tables(tables)
 
 
 def describe_tables(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerline import schemas
 from ledgerline.functions.money import total_or_zero
 from ledgerline.jobs.clean import CLEAN_LINES, JUDGED_LINES, clean_orders
-from ledgerline.jobs.convert import CONVERTED_LINES, PARKED_LINES, convert_orders
+from ledgerline.jobs.convert import CONVERTED_LINES, PARKED_LINES, RATED_LINES, convert_orders
 from ledgerline.jobs.ingest import (
     DAILY_RATES,
     RAW_LINES,
@@ -32,6 +32,7 @@ from ledgerline.jobs.report import COUNTRY_REVENUE, CUSTOMER_SPEND, rebuild_repo
 from ledgerline.jobs.results import JobResult, log
 from ledgerline.jobs.stages import Stage, StageRun, run_stages
 from ledgerline.operators.cleaning import kept_lines
+from ledgerline.operators.conversion import converted_lines
 from ledgerline.rules import (
     DEFAULT_CLEANING,
     DEFAULT_REPORTS,
@@ -104,7 +105,7 @@ def published_totals(warehouse: Warehouse) -> DataFrame:
         warehouse.read(name).agg(
             F.lit(name).alias("table_name"),
             F.count("*").alias("row_count"),
-            (total_or_zero(amount) if amount else F.lit(None).cast(schemas.TOTAL)).alias("amount_eur"),
+            (total_or_zero(amount) if amount else F.lit(None)).alias("amount_eur"),
         )
         for name, amount in PUBLISHED_TABLES.items()
     )
@@ -123,7 +124,7 @@ class _RefreshRun:
         refresh, strict = self.refresh, self.refresh.strict
         table, export = self.warehouse.table_path, self.warehouse.export_path
         raw, rates = refresh.orders.path, refresh.rates.path
-        judged, converted = table(JUDGED_LINES), table(CONVERTED_LINES)
+        judged, rated = table(JUDGED_LINES), table(RATED_LINES)
         stages = []
 
         def add(job, reads, writes, *settings) -> None:
@@ -137,11 +138,11 @@ class _RefreshRun:
             landed, rates = rates, table(DAILY_RATES)
             add(self.ingest_rates, [landed], [rates, table(REFUSED_RATE_FILES)], strict)
         add(self.clean, [raw], [judged, export(CLEAN_LINES)], refresh.cleaning, strict)
-        conversion = [converted, table(PARKED_LINES), export(CONVERTED_LINES)]
+        conversion = [rated, table(PARKED_LINES), export(CONVERTED_LINES)]
         add(self.convert, [judged, rates], conversion, refresh.conversion, strict)
         add(self.publish_raw, [raw], [table(ORDERS_RAW)])
-        add(self.publish_lines, [converted], [table(ORDERS_CLEAN)])
-        add(self.publish_rates, [converted], [table(FX_RATES)], refresh.reports)
+        add(self.publish_lines, [rated], [table(ORDERS_CLEAN)])
+        add(self.publish_rates, [rated], [table(FX_RATES)], refresh.reports)
         reports = [at(name) for name in (CUSTOMER_SPEND, COUNTRY_REVENUE) for at in (table, export)]
         add(self.report, [table(ORDERS_CLEAN)], reports, refresh.reports)
         return stages
@@ -150,7 +151,9 @@ class _RefreshRun:
         orders = self.refresh.orders
         read = read_order_files if orders.form == "files" else read_payloads
         payloads = read(self.spark, orders.path)
-        return ingest_orders(payloads, self.warehouse, self.refresh.order_fields, self.refresh.strict)
+        return ingest_orders(
+            payloads, self.warehouse, self.refresh.order_fields, self.refresh.strict
+        )
 
     def ingest_rates(self) -> JobResult:
         rates = self.refresh.rates
@@ -194,4 +197,4 @@ class _RefreshRun:
 
     @cached_property
     def _converted(self) -> DataFrame:
-        return self.warehouse.read(CONVERTED_LINES)
+        return converted_lines(self.warehouse.read(RATED_LINES))

@@ -32,18 +32,19 @@ def rebuild_reports(
     lines: DataFrame, warehouse: Warehouse, rules: ReportRules = DEFAULT_REPORTS
 ) -> JobResult:
     """Replace both report tables and their sorted exports, and report the top spenders."""
-    spend, ranking = run_together(
-        warehouse.spark,
-        lambda: store_customer_spend(lines, warehouse),
-        lambda: store_country_ranking(lines, warehouse, rules),
-    )
-    customers, countries, top, _, _ = run_together(
+
+    def rank_and_export_countries() -> int:
+        ranking = store_country_ranking(lines, warehouse, rules)
+        warehouse.export(COUNTRY_REVENUE, ranking.orderBy("revenue_rank"))
+        return ranking.count()
+
+    spend = store_customer_spend(lines, warehouse)
+    countries, customers, top, _ = run_together(
         warehouse.spark,
+        rank_and_export_countries,
         spend.count,
-        ranking.count,
         lambda: as_records(top_spenders(spend, rules)),
         lambda: warehouse.export(CUSTOMER_SPEND, spend.orderBy(*spend_order())),
-        lambda: warehouse.export(COUNTRY_REVENUE, ranking.orderBy("revenue_rank")),
     )
     row_counts = {CUSTOMER_SPEND: customers, COUNTRY_REVENUE: countries}
     return finish("report", spend, row_counts=row_counts, top_customers=top)

@@ -52,7 +52,7 @@ def run_stages(
             runs[stage.name] = run = _run_stage(stage, warehouse, versions, resume)
         except Exception as cause:
             raise StageFailedError(stage.name, cause) from cause
-        log.info("stage %s %s in %.1f s", stage.name, "reused" if run.reused else "ran", run.seconds)
+        log.info("stage %s: %s", stage.name, "reused" if run.reused else f"{run.seconds:.1f} s")
         if stage.name == stop_after:
             break
     return runs

@@ -1 +1 @@
-"""Models learned from order lines, for gaps that rules cannot fill and levels to monitor against."""
+"""Models learned from order lines, for gaps that rules cannot fill and levels to monitor."""

@@ -38,9 +38,11 @@ def backtest_category_revenue(lines: DataFrame, horizon_days: int = 28) -> DataF
         .agg(F.min(day).alias("first_day"))
         .withColumn("order_day", F.explode(calendar))
         .join(daily, ["category", "order_day"], "left")
-        .withColumns({"actual_eur": F.zeroifnull("actual_eur").cast(TOTAL), "weekday": F.weekday(day)})
+        .withColumn("actual_eur", F.zeroifnull("actual_eur").cast(TOTAL))
+        .withColumn("weekday", F.weekday(day))
     )
-    profile = _weekday_profile(daily.filter(is_past & (day >= day_literal(start - _WEEKDAY_PROFILE_DAYS))))
+    last_year = daily.filter(is_past & (day >= day_literal(start - _WEEKDAY_PROFILE_DAYS)))
+    profile = _weekday_profile(last_year)
     days = join_lookup(days, profile, ["weekday"], max_bytes=_WEEK * 2 * BYTES_PER_CELL)
 
     share = F.try_divide(F.col("actual_eur").cast("double"), F.col("usual_eur"))

@@ -24,6 +24,9 @@ from ledgerline.plans.sharing import fence
 from ledgerline.rules import DEFAULT_CLEANING, EUR, RON, CleaningRules
 from ledgerline.schemas import PRICE_KEY
 
+# Models go to every task, so their size is bounded. Rarer terms count as unseen.
+_MAX_TERMS = 2**18
+_MAX_MODEL_CELLS = 2**23
 _SMOOTHING = 0.05
 _RIDGE_PENALTY = 0.001
 
@@ -41,16 +44,14 @@ def predict_categories(raw: DataFrame, rules: CleaningRules = DEFAULT_CLEANING)
     if training.isEmpty():
         return _without_prediction(examples, product, "predicted_category", "string")
 
-    model = Pipeline(
-        stages=[
-            StringIndexer(inputCol="known_category", outputCol="label"),
-            CountVectorizer(inputCol="terms", outputCol="features"),
-            NaiveBayes(weightCol="weight", smoothing=_SMOOTHING, probabilityCol="", rawPredictionCol=""),
-        ]
-    ).fit(training)
-    indexer, vectorizer, classifier = model.stages
-    decoder = IndexToString(inputCol="prediction", outputCol="vote", labels=indexer.labels)
-    votes = decoder.transform(classifier.transform(vectorizer.transform(examples)))
+    indexer = StringIndexer(inputCol="known_category", outputCol="label").fit(training)
+    vocabulary = min(_MAX_TERMS, _MAX_MODEL_CELLS // len(indexer.labels))
+    stages = [
+        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=vocabulary),
+        NaiveBayes(weightCol="weight", smoothing=_SMOOTHING),
+        IndexToString(inputCol="prediction", outputCol="vote", labels=indexer.labels),
+    ]
+    votes = Pipeline(stages=stages).fit(indexer.transform(training)).transform(examples)
     tally = votes.groupBy(*product, "vote").agg(F.sum("weight").alias("weight"))
     winner = F.max(F.struct("weight", "vote"))["vote"]
     return tally.groupBy(*product).agg(winner.alias("predicted_category"))
@@ -82,7 +83,7 @@ def estimate_prices(
         scored = examples.withColumn("prediction", F.lit(lowest))
     else:
         stages = [
-            CountVectorizer(inputCol="terms", outputCol="features"),
+            CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_MAX_TERMS),
             LinearRegression(weightCol="weight", regParam=_RIDGE_PENALTY),
         ]
         scored = Pipeline(stages=stages).fit(training).transform(examples)
@@ -102,9 +103,10 @@ def _examples(
 ) -> DataFrame:
     """Per product, each set of `terms` with its `weight`. Rambling names weigh less."""
     terms = F.concat(F.array(*tags), words(F.coalesce("product_name", F.lit(""))))
-    described = fence(variants.groupBy(*keys, terms.alias("terms")).agg(F.sum("count").alias("lines")))
-    described = described.withColumn("weight", F.col("lines") / F.size("terms"))
-    products = described.groupBy(*keys).agg(F.sum("weight").alias("whole")).join(known, list(keys), "left")
+    counted = variants.groupBy(*keys, terms.alias("terms")).agg(F.sum("count").alias("lines"))
+    described = fence(counted).withColumn("weight", F.col("lines") / F.size("terms"))
+    wholes = described.groupBy(*keys).agg(F.sum("weight").alias("whole"))
+    products = wholes.join(known, list(keys), "left")
     examples = join_lookup(described, products, keys).withColumns(
         {"weight": F.col("weight") / F.col("whole"), "held_out": F.col("sku").rlike(r"[05]\z")}
     )

@@ -41,7 +41,8 @@ def score_refund_risk(lines: DataFrame, learn_before: date) -> DataFrame:
         scored = later.withColumn("prediction", F.lit(1.0 if refunds else 0.0))
     else:
         scored = _fit(kinds, seen).transform(later)
-    return scored.select(*lines.columns, "is_refund", F.col("prediction").alias("refund_probability"))
+    probability = F.col("prediction").alias("refund_probability")
+    return scored.select(*lines.columns, "is_refund", probability)
 
 
 def _fit(kinds: DataFrame, lines: int) -> PipelineModel:
@@ -51,7 +52,8 @@ def _fit(kinds: DataFrame, lines: int) -> PipelineModel:
             family="binomial", weightCol="weight", regParam=_PRIOR_LINES / lines, tol=0.001
         ),
     ]
-    return Pipeline(stages=stages).fit(kinds.withColumn("label", F.col("refunds") / F.col("weight")))
+    labelled = kinds.withColumn("label", F.col("refunds") / F.col("weight"))
+    return Pipeline(stages=stages).fit(labelled)
 
 
 def _traits() -> Column:

@@ -11,10 +11,12 @@ from ledgerline.functions.numbers import is_fractional
 from ledgerline.functions.text import column_named, matches, strip
 from ledgerline.functions.times import utc_month
 from ledgerline.operators.cleaning import (
+    CATEGORY_MISSING,
     COPIES,
     ID_MISSING,
     REASON,
     SCREENED_OUT,
+    SKU_FIXED,
     as_received,
     needs_price,
     remaining_defect,
@@ -26,9 +28,9 @@ def step_counts(judged: DataFrame) -> DataFrame:
     """One row that counts each step's repairs and removals, reconciling raw and clean rows."""
     reason = F.col(REASON)
     counted = {
-        "skus_fixed": F.col("sku") != as_received("sku"),
+        "skus_fixed": F.col(SKU_FIXED),
         "ids_missing": F.col(ID_MISSING),
-        "categories_missing": F.isnull(as_received("category")),
+        "categories_missing": F.col(CATEGORY_MISSING),
         "test_rows": reason == "test",
         "null_status": reason == "null_status",
         "invalid_qty": reason == "invalid_qty",
@@ -50,9 +52,9 @@ def step_counts(judged: DataFrame) -> DataFrame:
 def repairs(judged: DataFrame) -> DataFrame:
     """One row per repaired value with its old and new text, even if the line is rejected later."""
     attempted = {
-        "sku": F.col("sku") != as_received("sku"),
+        "sku": F.col(SKU_FIXED),
         "customer_id": F.col(ID_MISSING),
-        "category": F.isnull(as_received("category")),
+        "category": F.col(CATEGORY_MISSING),
         "unit_price": needs_price(),
     }
 
@@ -81,7 +83,8 @@ def shortened_orders(judged: DataFrame) -> DataFrame:
         )
     )
     outcome = F.when(F.col("clean_lines") == 0, "lost").otherwise("partial")
-    return per_order.filter("distinct_lines > test_lines + clean_lines").withColumn("outcome", outcome)
+    shortened = per_order.filter("distinct_lines > test_lines + clean_lines")
+    return shortened.withColumn("outcome", outcome)
 
 
 def rejected_value(judged: DataFrame) -> DataFrame:

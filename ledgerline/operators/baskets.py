@@ -51,7 +51,9 @@ def _count_meetings(probing: DataFrame, tile_side: int) -> DataFrame:
     strips = F.ceil(F.col("size") / tile_side)
     own = F.pmod(F.xxhash64("item"), strips)
     every = F.explode(F.sequence(F.lit(0).cast("long"), strips - 1))
-    across = probing.select("basket", own.alias("x"), every.alias("y"), F.col("item").alias("item_a"))
+    across = probing.select(
+        "basket", own.alias("x"), every.alias("y"), F.col("item").alias("item_a")
+    )
     down = probing.select("basket", every.alias("x"), own.alias("y"), F.col("item").alias("item_b"))
     # A broadcast join would leave all tiles of a basket in the task that happens to hold it.
     return (

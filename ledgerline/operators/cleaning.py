@@ -39,13 +39,16 @@ from ledgerline.schemas import PRICE, PRICE_KEY, RAW_LINE, conform
 
 # Working columns of judged lines. The underscore keeps them apart from the feed's own columns.
 COPIES = "_copies"
+SKU_FIXED = "_sku_fixed"
 ID_MISSING = "_id_missing"
+CATEGORY_MISSING = "_category_missing"
 PRICE_INVALID = "_price_invalid"
 SCREENED_OUT = "_screened_out"
 REASON = "_reason"
-_REWRITTEN = ("customer_id", "order_ts", "sku", "category", "qty", "unit_price", "fx_reference_date")
-_AS_RECEIVED = {name: f"_received_{name}" for name in _REWRITTEN}
-_WORKING_COLUMNS = (COPIES, ID_MISSING, PRICE_INVALID, SCREENED_OUT, REASON, *_AS_RECEIVED.values())
+_FLAWS = (SKU_FIXED, ID_MISSING, CATEGORY_MISSING, PRICE_INVALID)
+_PARSED = ("customer_id", "order_ts", "qty", "unit_price", "fx_reference_date")
+_AS_RECEIVED = {name: f"_received_{name}" for name in ("sku", "category", *_PARSED)}
+_WORKING_COLUMNS = (COPIES, *_FLAWS, SCREENED_OUT, REASON, *_AS_RECEIVED.values())
 
 
 def clean_lines(raw: DataFrame, rules: CleaningRules = DEFAULT_CLEANING) -> DataFrame:
@@ -81,7 +84,7 @@ def kept_lines(judged: DataFrame) -> DataFrame:
 
 def rejected_lines(judged: DataFrame) -> DataFrame:
     """The lines that failed, as the source sent them, with the `reason`."""
-    restored = {name: as_received(name) for name in _REWRITTEN}
+    restored = {name: as_received(name) for name in _AS_RECEIVED}
     return (
         judged.filter(F.isnotnull(REASON))
         .withColumns({**restored, "reason": F.col(REASON)})
@@ -89,6 +92,13 @@ def rejected_lines(judged: DataFrame) -> DataFrame:
     )
 
 
+def without_spare_text(judged: DataFrame) -> DataFrame:
+    """Forget the received text of lines that were neither repaired nor rejected, to store less."""
+    worth_keeping = reduce(or_, map(F.col, _FLAWS), F.isnotnull(REASON))
+    texts = {name: F.when(worth_keeping, F.col(name)) for name in _AS_RECEIVED.values()}
+    return judged.withColumns(texts)
+
+
 def normalize_lines(raw: DataFrame, rules: CleaningRules = DEFAULT_CLEANING) -> DataFrame:
     """Check for the order columns and normalise the text. Further columns pass through."""
     return normalize_columns(conform(raw, RAW_LINE), rules)
@@ -129,7 +139,9 @@ def type_lines(lines: DataFrame, rules: CleaningRules = DEFAULT_CLEANING) -> Dat
     return parsed.withColumns(
         {
             "customer_id": F.coalesce("customer_id", id_from_email(F.col("customer_email"), rules)),
+            SKU_FIXED: F.col("sku") != as_received("sku"),
             ID_MISSING: F.isnull("customer_id"),
+            CATEGORY_MISSING: F.isnull("category"),
             PRICE_INVALID: F.isnull("unit_price"),
             SCREENED_OUT: F.when(F.col("status") == rules.test_status, "test")
             .when(F.isnull("status"), "null_status")
@@ -182,7 +194,8 @@ def repair_and_judge(
 def undo_repairs(judged: DataFrame) -> DataFrame:
     """Take back what was learned from other lines, so that it can be filled in anew."""
     own_price = F.when(~F.col(PRICE_INVALID), F.col("unit_price"))
-    return judged.withColumns({"category": as_received("category"), "unit_price": own_price})
+    own_category = F.when(~F.col(CATEGORY_MISSING), F.col("category"))
+    return judged.withColumns({"category": own_category, "unit_price": own_price})
 
 
 def with_verdict(typed: DataFrame, rules: CleaningRules = DEFAULT_CLEANING) -> DataFrame:

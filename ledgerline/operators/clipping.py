@@ -66,7 +66,9 @@ def _clip_in_row(
         before = state["values"]
         after = F.filter(before, lambda item: _is_inside(item["value"], state["sums"], rule))
         # The lambda names the filtered array, so that it is computed once.
-        clipped = F.transform(F.array(after), lambda kept: state_of(kept, F.size(kept) == F.size(before)))
+        clipped = F.transform(
+            F.array(after), lambda kept: state_of(kept, F.size(kept) == F.size(before))
+        )
         return F.when(state["settled"], state).otherwise(F.get(clipped, 0))
 
     # Every pass but the last removes a value, so one step per value is always enough.

@@ -43,7 +43,8 @@ def order_versions(lines: DataFrame) -> DataFrame:
     changes = ~F.col("content").eqNullSafe(F.col("_previous.content"))
     marked = with_preceding(deliveries, _RECENCY, ["order_id"], maxima=previous)
     marked = marked.withColumn("_starts", changes.cast("int")).drop("_previous", "content")
-    counted = with_preceding(fence(marked), _RECENCY, ["order_id"], sums={"_seen": F.col("_starts")})
+    starts = {"_seen": F.col("_starts")}
+    counted = with_preceding(fence(marked), _RECENCY, ["order_id"], sums=starts)
 
     first = F.min(F.struct(*_RECENCY))
     version_no = (F.col("_seen") + F.col("_starts")).cast("int").alias("version_no")
@@ -57,12 +58,18 @@ def order_versions(lines: DataFrame) -> DataFrame:
     )
     ends = versions.selectExpr("order_id", "version_no - 1 AS version_no", "valid_from AS valid_to")
     return versions.join(ends, ["order_id", "version_no"], "left").select(
-        "order_id", "version_no", "payload_id", "valid_from", "valid_to", "distinct_lines", "deliveries"
+        "order_id",
+        "version_no",
+        "payload_id",
+        "valid_from",
+        "valid_to",
+        "distinct_lines",
+        "deliveries",
     )
 
 
 def _contents(lines: DataFrame) -> DataFrame:
-    """A digest of each delivery's distinct lines. The set is part of one payload, so it is small."""
+    """A digest of each delivery's distinct lines. The set is no larger than its one payload."""
     distinct = F.sort_array(F.collect_set(F.struct(*VERSIONED_COLUMNS)))
     return (
         lines.filter(has_order_id())

@@ -77,4 +77,5 @@ def earliest_booked_rates(
 ) -> DataFrame:
     """The first few booked dates and rates, to check by eye against the provider's figures."""
     pair = ["fx_reference_date", "rate_to_eur"]
-    return booked_rates(lines, currency, rules).select(*pair).orderBy(*pair).limit(rules.listed_rates)
+    pairs = booked_rates(lines, currency, rules).select(*pair)
+    return pairs.orderBy(*pair).limit(rules.listed_rates)

@@ -11,7 +11,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder under the session's checkpoint folder, kept until the application ends."""
+    """A new folder under the session's checkpoint folder, kept until the application ends."""
     return files.make_temporary_folder(spark, _shared_root(spark), f"ledgerline-{label}")
 
 

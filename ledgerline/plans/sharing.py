@@ -22,6 +22,9 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, so that the last tasks of one idle no executors.
 
     Returns their results in order. If any fails, the others are awaited before it is raised.
+
+    The actions may share stored tables, but no DataFrame that a caller passed in: the optimizer
+    itself evaluates expressions over in-memory rows, and loses rows if two threads do so at once.
     """
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]

@@ -39,7 +39,8 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
 
 def plain_sql() -> dict[str, str]:
     """The SQL of each query whose result can be stated exactly."""
-    return {name: _expand(name) for name in all_queries() if (_SQL_FOLDER / f"{name}.sql").is_file()}
+    stated = (name for name in all_queries() if (_SQL_FOLDER / f"{name}.sql").is_file())
+    return {name: _expand(name) for name in stated}
 
 
 def _expand(name: str) -> str:

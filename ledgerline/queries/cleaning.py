@@ -75,7 +75,7 @@ def partly_rejected_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_line_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put an amount on what cleaning rejects, to tell which defect is worth fixing at the source."""
+    """Put an amount on what cleaning rejects, to tell which defect is most worth fixing."""
     return audits.rejected_value(judge_lines(_feed(spark, data_dir)))
 
 

@@ -22,7 +22,8 @@ def ingest_order_payloads(
 
 def ingest_rate_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store one RON rate per date from the CSV responses: the last that was delivered."""
-    return ingest_rates(read_input(spark, data_dir, "rate_files"), Warehouse.at(spark, out_dir)).rows
+    responses = read_input(spark, data_dir, "rate_files")
+    return ingest_rates(responses, Warehouse.at(spark, out_dir)).rows
 
 
 def payload_gate(spark: SparkSession, data_dir: str) -> DataFrame:

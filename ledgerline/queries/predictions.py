@@ -12,7 +12,7 @@ from ledgerline.sources.tables import read_input
 
 
 def predict_missing_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict each SKU's category from its names, for those whose category is absent or disputed."""
+    """Predict each SKU's category from its names, for those where it is absent or disputed."""
     return predict_categories(read_input(spark, data_dir, "order_feed"))
 
 
@@ -26,7 +26,9 @@ def refund_risk_scores(
 ) -> DataFrame:
     """Score later lines by how often earlier lines of their kind were refunds."""
     scored = score_refund_risk(read_input(spark, data_dir, "booked_lines"), learn_before)
-    return scored.select("order_id", "customer_id", "order_ts", "sku", "is_refund", "refund_probability")
+    return scored.select(
+        "order_id", "customer_id", "order_ts", "sku", "is_refund", "refund_probability"
+    )
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:

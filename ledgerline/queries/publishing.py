@@ -48,7 +48,8 @@ def resume_full_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, today: date = DEFAULT_TODAY
 ) -> DataFrame:
     """Rehearse a recovery: stop a refresh amid publishing, resume it, and total its tables."""
-    orders, rates = (Input(input_path(data_dir, name), "table") for name in ("order_feed", "rate_feed"))
+    orders = Input(input_path(data_dir, "order_feed"), "table")
+    rates = Input(input_path(data_dir, "rate_feed"), "table")
     refresh = Refresh(orders, rates, Warehouse.at(spark, out_dir), ConversionRules(today))
     refresh.run(stop_after="publish_raw")
     refresh.run(resume=True)
@@ -102,7 +103,8 @@ def earliest_rates_used(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_csv_handoff(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export clean lines as CSV, read them back, and give control totals of what was read."""
     warehouse = Warehouse.at(spark, out_dir)
-    warehouse.export(CLEAN_LINES, read_input(spark, data_dir, "staged_lines").select(CLEAN_LINE.names))
+    lines = read_input(spark, data_dir, "staged_lines")
+    warehouse.export(CLEAN_LINES, lines.select(CLEAN_LINE.names))
     return control_totals(warehouse.read_export(CLEAN_LINES, CLEAN_LINE))
 
 
@@ -113,17 +115,19 @@ def stored_line_lookups(
     country: str = "DE",
     category: str = "Books",
 ) -> DataFrame:
-    """Publish the lines, then fetch those of the last day's customers and orders, and of a market."""
+    """Publish the lines; fetch those of the last day's customers and orders, and of a market."""
     stored = publish_lines(_booked(spark, data_dir), Warehouse.at(spark, out_dir)).rows
     last_day = stored.agg(F.unix_date(utc_day(F.max("order_ts")))).first()[0] or 0
     recent = stored.filter(F.col("order_ts") >= utc_midnight(day_literal(last_day)))
     answers = {
         "customer": lines_with_keys(stored, recent.select("customer_id")),
         "order": lines_with_keys(stored, recent.select("order_id")),
-        "country_category": stored.filter((stored.country == country) & (stored.category == category)),
+        "country_category": stored.filter(
+            (F.col("country") == country) & (F.col("category") == category)
+        ),
     }
     shown = ("order_id", "customer_id", "order_ts", "sku", "country", "category", "net_amount_eur")
-    labelled = (lines.select(F.lit(name).alias("lookup"), *shown) for name, lines in answers.items())
+    labelled = (rows.select(F.lit(name).alias("lookup"), *shown) for name, rows in answers.items())
     return reduce(DataFrame.union, labelled)
 
 

@@ -1,5 +1,7 @@
 WITH RECURSIVE passes AS (
-    SELECT sku, currency, count(*) AS lines, list(unit_price) AS kept FROM {priced_lines} GROUP BY ALL
+    SELECT sku, currency, count(*) AS lines, list(unit_price) AS kept
+    FROM {priced_lines}
+    GROUP BY ALL
     UNION ALL
     SELECT sku, currency, lines, inside
     FROM (

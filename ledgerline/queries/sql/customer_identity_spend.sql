@@ -2,7 +2,8 @@ WITH RECURSIVE users AS (
     SELECT DISTINCT customer_id, nullif(lower(trim(customer_email, {white_space})), '') AS mailbox
     FROM booked_lines
 ), links AS (
-    SELECT DISTINCT a.customer_id, b.customer_id AS other FROM users AS a JOIN users AS b USING (mailbox)
+    SELECT DISTINCT a.customer_id, b.customer_id AS other
+    FROM users AS a JOIN users AS b USING (mailbox)
 ), reachable AS (
     SELECT customer_id, customer_id AS other FROM users
     UNION

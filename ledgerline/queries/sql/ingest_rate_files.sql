@@ -3,7 +3,8 @@ WITH records AS (
     FROM (SELECT *, regexp_split_to_array(body, '\r?\n') AS texts FROM rate_files)
     WHERE http_status < 400
 ), split AS (
-    SELECT *, [trim(c, '"') FOR c IN regexp_extract_all(',' || text, ',("[^"]*"|[^,]*)', 1)] AS cells
+    SELECT *,
+        [trim(c, '"') FOR c IN regexp_extract_all(',' || text, ',("[^"]*"|[^,]*)', 1)] AS cells
     FROM records
 ), named AS (
     SELECT line.file_id, line.fetched_at, line.place,

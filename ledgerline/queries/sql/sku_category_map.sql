@@ -1,7 +1,6 @@
 SELECT new_sku AS sku,
     CASE WHEN count(DISTINCT line.category) = 1 THEN min(line.category) END AS category,
-    CASE count(DISTINCT line.category) WHEN 0 THEN 'unknown' WHEN 1 THEN 'stable' ELSE 'conflict' END
-        AS verdict,
+    ['unknown', 'stable', 'conflict'][least(count(DISTINCT line.category), 2) + 1] AS verdict,
     count(DISTINCT line.category) AS categories,
     sum(copies)::BIGINT AS lines,
     coalesce(sum(copies) FILTER (line.category IS NULL), 0)::BIGINT AS missing_lines

@@ -25,6 +25,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a Python call site per expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loops and micro-batches repeat more plan pieces than the default 100, which then recompile.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     **STATE_SETTINGS,
 }
 

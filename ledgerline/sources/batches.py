@@ -10,7 +10,7 @@ from ledgerline.sources import files
 
 
 def ascending_batches(rows: DataFrame, number: Column, count: int) -> dict[str, DataFrame]:
-    """Cut the rows into equally wide ranges of a whole number that none lacks, named by their ends."""
+    """Cut the rows into equally wide ranges of a non-null whole number, named by their ends."""
     first, last = rows.agg(F.min(number), F.max(number)).first()
     if first is None:
         return {}

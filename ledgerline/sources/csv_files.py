@@ -32,7 +32,7 @@ def csv_writer(rows: DataFrame) -> DataFrameWriter:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read an export. A missing path fails now; a wrong header or unreadable value, when scanned."""
+    """Read an export. A missing path fails now; a wrong header or bad value, when scanned."""
     # Spark reads `""` as null while its null spelling is empty. With a spelling that occurs
     # nowhere, only cells without quotes or content are null.
     unused_spelling = uuid.uuid4().hex

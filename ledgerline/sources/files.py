@@ -50,7 +50,7 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
 
 
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Create a uniquely named folder. It, and nothing else, is removed when the application ends."""
+    """Create a uniquely named folder. It alone is removed when the application ends."""
     path = child(parent, f"{prefix}-{uuid.uuid4().hex}")
     system, location = _locate(spark, path)
     system.mkdirs(location)

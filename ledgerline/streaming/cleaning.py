@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from ledgerline.functions.text import digest
 from ledgerline.operators.cleaning import (
+    CATEGORY_MISSING,
     SCREENED_OUT,
     as_received,
     kept_lines,
@@ -45,7 +46,7 @@ def clean_arriving_lines(
 
 
 def _depends_on_others() -> Column:
-    return needs_price() | (F.isnull(SCREENED_OUT) & F.isnull(as_received("category")))
+    return needs_price() | (F.isnull(SCREENED_OUT) & F.col(CATEGORY_MISSING))
 
 
 class _CleanStore:
@@ -67,7 +68,8 @@ class _CleanStore:
 
         filled = F.struct("category", "unit_price")
         earlier = undo_repairs(self.repaired.read(self.schema).withColumn("_before", filled))
-        pending = new_lines.dropna(subset=[_LINE_KEY]).unionByName(earlier, allowMissingColumns=True)
+        new_gaps = new_lines.dropna(subset=[_LINE_KEY])
+        pending = new_gaps.unionByName(earlier, allowMissingColumns=True)
         revised = repair_and_judge(pending, lookups, self.rules)
         changed = revised.filter(~filled.eqNullSafe(F.col("_before"))).drop("_before")
         self.repaired.merge(batch_id, changed)

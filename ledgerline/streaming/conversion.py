@@ -1,6 +1,6 @@
 """Streaming jobs around exchange rates: arriving lines at stored rates, and the other way about."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.money import gross_eur, signed, total
@@ -45,7 +45,9 @@ def convert_arriving_lines(
         append_to(converted, warehouse, "converted_lines"),
         append_to(parked_lines(rated, rules), warehouse, "parked_lines"),
     ]
-    return StreamingJob(writers, lambda: read_appended(warehouse, "converted_lines", converted.schema))
+    return StreamingJob(
+        writers, lambda: read_appended(warehouse, "converted_lines", converted.schema)
+    )
 
 
 def reprice_as_rates_arrive(
@@ -53,20 +55,21 @@ def reprice_as_rates_arrive(
 ) -> StreamingJob:
     """Keep one rate per date, and the net EUR revenue of the stored lines per FX date.
 
-    Lines are rounded one by one, so a day's revenue cannot be scaled to a new rate. Its lines are
-    valued again, but only on the days whose rate the batch changed.
+    Lines are rounded one by one, so a day's revenue cannot be scaled to a new rate. The first start
+    therefore counts how often each amount occurs on each day. Batches value those counts again, and
+    only on the days whose rate they changed.
     """
     rates = warehouse.incremental("live_rates", RATE_KEY)
     revenue = warehouse.incremental("repriced_revenue", ["fx_reference_date"])
-    lines = lines.filter(F.col("currency") == currency)
+    amounts = _stored_amounts(lines.filter(F.col("currency") == currency), warehouse)
     unrated = {field.name: F.lit(None).cast(field.dataType) for field in _DAY_REVENUE[2:]}
-    revenue.merge("unrated", _per_day(lines).withColumns(unrated))
-    last_day = revenue.read(_DAY_REVENUE).agg(F.max(F.unix_date("fx_reference_date"))).first()[0]
+    revenue.merge("unrated", _per_day(amounts).withColumns(unrated))
+    last_day = amounts.agg(F.max(F.unix_date("fx_reference_date"))).first()[0] or 0
 
     def apply(changed_rates: DataFrame, batch_id: int) -> None:
         merge_batch(rates, changed_rates, batch_id)
-        days = fill_days(rates.read(CURRENCY_RATE), last_day or 0)
-        revalued = _revalue(lines, _stale_days(revenue.read(_DAY_REVENUE), days))
+        days = fill_days(rates.read(CURRENCY_RATE), last_day)
+        revalued = _revalue(amounts, _stale_days(revenue.read(_DAY_REVENUE), days))
         if revalued is not None:
             revenue.merge(batch_id, revalued)
 
@@ -75,6 +78,13 @@ def reprice_as_rates_arrive(
     return StreamingJob([writer], lambda: revenue.read(_DAY_REVENUE))
 
 
+def _stored_amounts(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
+    table = warehouse.incremental("amounts_to_reprice")
+    counts = lines.groupBy("fx_reference_date", "status", "line_total_original").count()
+    table.merge("opening", counts.sortWithinPartitions("fx_reference_date"))
+    return table.read(counts.schema)
+
+
 def _stale_days(revenue: DataFrame, days: DataFrame) -> DataFrame:
     """The stored days whose rate, or its date, is no longer the calendar's, with the new ones."""
     used = F.struct("fx_rate_to_eur", "published_on")
@@ -86,21 +96,23 @@ def _stale_days(revenue: DataFrame, days: DataFrame) -> DataFrame:
     )
 
 
-def _revalue(lines: DataFrame, stale: DataFrame) -> DataFrame | None:
-    """The revenue of the stale days, if any. Their span is pushed down to the scan of the lines."""
-    day = F.unix_date("fx_reference_date")
-    first, last, count = stale.agg(F.min(day), F.max(day), F.count("*")).first()
-    if not count:
+def _revalue(amounts: DataFrame, stale: DataFrame) -> DataFrame | None:
+    """The revenue of the stale days, if any. Their span is pushed down to the scan."""
+    day = F.col("fx_reference_date")
+    span = stale.agg(F.unix_date(F.min(day)), F.unix_date(F.max(day)), F.count("*"))
+    first, last, days = span.first()
+    if not days:
         return None
-    in_span = lines.filter(F.col("fx_reference_date").between(day_literal(first), day_literal(last)))
-    size = count * len(stale.columns) * BYTES_PER_CELL
+    in_span = amounts.filter(day.between(day_literal(first), day_literal(last)))
+    size = days * len(stale.columns) * BYTES_PER_CELL
+    net = signed(gross_eur(F.col("fx_rate_to_eur"))) * F.col("count").cast("decimal(19,0)")
     return _per_day(
         join_lookup(in_span, stale, ["fx_reference_date"], "inner", max_bytes=size),
         F.max("fx_rate_to_eur").alias("fx_rate_to_eur"),
         F.max("published_on").alias("published_on"),
-        total(signed(gross_eur(F.col("fx_rate_to_eur")))).alias("net_eur"),
+        total(net).alias("net_eur"),
     )
 
 
-def _per_day(lines: DataFrame, *measures) -> DataFrame:
-    return lines.groupBy("fx_reference_date").agg(F.count("*").alias("lines"), *measures)
+def _per_day(amounts: DataFrame, *measures: Column) -> DataFrame:
+    return amounts.groupBy("fx_reference_date").agg(F.sum("count").alias("lines"), *measures)

@@ -26,7 +26,7 @@ def ingest_distinct_lines(
 def watch_missing_values(
     payloads: DataFrame, warehouse: Warehouse, tolerated_percent: int = 5
 ) -> StreamingJob:
-    """Count the missing values per fetch day and field, with an `alert` where there are too many."""
+    """Count the missing values per fetch day and field, with an `alert` on too many."""
     counters = (
         F.struct(
             F.lit(name).alias("field"),

@@ -26,7 +26,8 @@ class StreamingJob:
 
     def start(self, **trigger) -> list[StreamingQuery]:
         """Start the queries, for instance with `processingTime="5 minutes"`."""
-        return [(writer.trigger(**trigger) if trigger else writer).start() for writer in self.writers]
+        writers = (writer.trigger(**trigger) if trigger else writer for writer in self.writers)
+        return [writer.start() for writer in writers]
 
     def catch_up(self) -> None:
         """Work off all that has landed so far, then stop."""
@@ -44,7 +45,8 @@ def read_landing(
 ) -> DataFrame:
     """The Parquet files that land in a folder or below it, as a stream with a declared schema."""
     reader = spark.readStream.schema(schema)
-    return reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch).parquet(folder)
+    reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+    return reader.parquet(folder)
 
 
 def first_sightings(rows: DataFrame) -> DataFrame:

@@ -41,7 +41,7 @@ def keep_daily_revenue(lines: DataFrame, warehouse: Warehouse) -> StreamingJob:
 def keep_country_ranking(
     lines: DataFrame, warehouse: Warehouse, rules: ReportRules = DEFAULT_REPORTS
 ) -> StreamingJob:
-    """Replace the ranking after each batch. The state holds the countries below the threshold too."""
+    """Replace the ranking after each batch. The state also holds countries below the threshold."""
     spark, name = warehouse.spark, "live_country_ranking"
 
     def replace(revenue: DataFrame, _batch_id: int) -> None:

@@ -19,7 +19,7 @@ _RAW_VALUES = {
     "order_id": ([f"o{n}" for n in range(40)], [" o1", "O1", "o1\n"]),
     "customer_id": (
         ["1", "2", "3", "5000000001"],
-        ["2.0", "2.5", "-4", "+3", "1e2", "C-7", " 3", "9223372036854775807", "9223372036854775808"],
+        ["2.0", "2.5", "-4", "+3", "1e2", "C-7", " 3", str(2**63 - 1), str(2**63)],
     ),
     "customer_email": (
         ["customer1@a.example", "customer2@a.example", "guest@a.example"],
@@ -34,7 +34,8 @@ _RAW_VALUES = {
     "channel": (["web", "mobile"], ["WEB", f"web{NBSP}"]),
     "sku": (
         ["SKU-EL-001", "SKU-FA-003", "SKU-BK-010"],
-        ["SKUEL001", " SKU HK 003", "SKU-FA-O03", "sku-el-001", *(f"SKU-SP-00{n}" for n in range(9))],
+        ["SKUEL001", " SKU HK 003", "SKU-FA-O03", "sku-el-001"]
+        + [f"SKU-SP-00{n}" for n in range(9)],
     ),
     "product_name": (["Lamp", "Atlas"], ['15" "pro", \\ é', "a\r\nb", "#1", "😀" * 3, "x" * 5000]),
     "category": (["Books"], [None] * 20 + ["books", f"{EM_SPACE}Books"]),
@@ -50,7 +51,7 @@ _RAW_VALUES = {
         ["12/01/2024", "30.12.2024", "2024-12-29T23:30:00-05:00", "1717200000", "2024-13-01"],
     ),
 }
-_BAD_BODIES = [None, "", " \n", "null", "{}", '"[]"', "[{}", '[{"qty":1},2]', "[null]", "[] []", "[]"]
+_BAD_BODIES = [None, "", " \n", "null", "{}", '"[]"', "[{}", '[{"qty":1},2]', "[null]", "[] []"]
 _AMOUNTS = ["0.10", "0.30", "0.50", "10.00", "10.00", "99.99", "20000.00"]
 _SKUS = ["SKU-EL-001", "SKU-EL-002", "SKU-EL-011", "SKU-BK-001", "SKU-BK-100"]
 _ODD_SKUS = ["sku-el-001", "SKU-EL-01", "SKU-EL-0011", "SKU-EL-001\n", "SKU-LE-001", "é", ""]
@@ -93,6 +94,7 @@ def _payloads(dice) -> list[dict]:
 
     bodies = [[record() for _ in range(dice.randint(1, 25))] for _ in range(40)]
     bodies += dice.sample(bodies, 15) + [json.dumps(bodies[0], indent=2), "[{}]", *_BAD_BODIES]
+    bodies.append("[]")
     instants = [utc(2024, 12, 29) + timedelta(hours=7 * step) for step in range(30)]
     return [
         payload(
@@ -136,7 +138,8 @@ def _staged(dice) -> dict:
 
 
 def _booked(dice) -> dict:
-    day = utc(2022, 11, 20) + timedelta(days=dice.choice([*range(50), *range(105, 115), 30, -19400]))
+    days = [*range(50), *range(105, 115), 30, -19400]
+    day = utc(2022, 11, 20) + timedelta(days=dice.choice(days))
     return booked_line(
         dice.choice(_AMOUNTS),
         **_shared_fields(dice),
@@ -161,7 +164,8 @@ def _rate_file(dice, file_id: int) -> dict:
     days = [f"2024-12-{day}" for day in range(20, 33)] + ["2024-1-5", "total"]
     values = ["0.2", "0.123456785", "2e-1", "0.21", "", "N/A"]
     header = layout.format(dice.choice(["date"] * 6 + ["Date"]), "rate")
-    lines = [layout.format(dice.choice(days), dice.choice(values)) for _ in range(dice.randint(0, 9))]
+    count = dice.randint(0, 9)
+    lines = [layout.format(dice.choice(days), dice.choice(values)) for _ in range(count)]
     return {
         "file_id": file_id,
         "fetched_at": utc(2025, 1, dice.randint(1, 3)),

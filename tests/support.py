@@ -6,9 +6,9 @@ from datetime import UTC, date, datetime
 from decimal import Decimal
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -109,7 +109,7 @@ def run_sql(data_dir, query: str) -> pa.Table:
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
-    """Equal columns, types and rows in any order. Only floating-point values may differ a little."""
+    """Equal columns, types and rows in any order. Only floating-point values may differ a bit."""
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     inexact = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
     exact = [name for name in actual.column_names if name not in inexact]
@@ -121,4 +121,4 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     surplus, missing = list(got - wanted)[:3], list(wanted - got)[:3]
     assert not surplus and not missing, f"surplus rows {surplus}, missing rows {missing}"
     for name in inexact:
-        assert actual[name].to_pylist() == pytest.approx(expected[name].to_pylist(), rel=1e-9)
+        np.testing.assert_allclose(actual[name].to_numpy(), expected[name].to_numpy(), rtol=1e-9)

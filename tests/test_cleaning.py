@@ -2,7 +2,6 @@
 
 import os
 from collections import Counter
-from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 
@@ -160,8 +159,8 @@ def test_a_median_that_is_a_placeholder_repairs_nothing(spark):
 
 
 def test_rules_can_be_changed(spark):
-    rules = replace(
-        CleaningRules(free_form_times=True, placeholder_prices=(1, 2)), sku_fixes={"x": "SKU-EL-001"}
+    rules = CleaningRules(
+        free_form_times=True, placeholder_prices=(1, 2), sku_fixes={"x": "SKU-EL-001"}
     )
     feed = feed_of(spark, [{}, {"sku": "x", "unit_price": "2", "order_ts": "March 1, 2024 10 AM"}])
     expected = ("SKU-EL-001", 100, utc(2024, 3, 1, 10))
@@ -169,7 +168,8 @@ def test_rules_can_be_changed(spark):
 
 
 def test_only_fractions_that_would_have_mattered_are_counted(spark):
-    counted = [{"qty": "1.5"}, {"qty": "0.5", "unit_price": "0"}, {"customer_id": "1.5", "status": "test"}]
+    counted = [{"qty": "1.5"}, {"qty": "0.5", "unit_price": "0"}]
+    counted.append({"customer_id": "1.5", "status": "test"})
     others = [{"qty": "-1.5"}, {"qty": "1.5", "status": "test"}, {"qty": "1.5", "order_ts": "junk"}]
     judged = judge_lines(feed_of(spark, [*counted, *others, {"qty": "2.0", "customer_id": "1.0"}]))
     assert tuple(fractional_counts(judged).first()) == (1, 2)

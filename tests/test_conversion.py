@@ -67,7 +67,10 @@ def test_amounts_round_half_even_and_refunds_are_negative(spark):
 
 
 def test_another_currency_can_be_the_quoted_one(spark):
-    rates = [rate(1, march(1), "0.2", base_currency="RON"), rate(2, march(1), "0.5", base_currency="BGN")]
+    rates = [
+        rate(1, march(1), "0.2", base_currency="RON"),
+        rate(2, march(1), "0.5", base_currency="BGN"),
+    ]
     lines = frame(spark, [ron(1), clean_line(currency="BGN")], CLEAN_LINE)
     rules = ConversionRules(march(20), currency="BGN")
     converted = convert_to_eur(lines, frame(spark, rates, CURRENCY_RATE), rules)

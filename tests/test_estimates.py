@@ -120,7 +120,8 @@ def test_held_out_products_teach_nothing_and_nameless_ones_are_served(spark):
     nameless = raw_line(sku="SKU-BK-002", category=None, unit_price=None, product_name=None)
     feed = frame(spark, [raw_line(), held_out, nameless], RAW_LINE)
     assert bag(predict_categories(feed), "predicted_category") == {("Electronics",): 3}
-    assert [row.estimated_price for row in estimate_prices(feed).collect()] == pytest.approx([100] * 3)
+    estimates = [row.estimated_price for row in estimate_prices(feed).collect()]
+    assert estimates == pytest.approx([100] * 3)
 
     untaught = frame(spark, [held_out, nameless], RAW_LINE)
     assert bag(predict_categories(untaught), "predicted_category") == {(None,): 2}
@@ -139,7 +140,8 @@ def test_a_score_ignores_the_lines_own_status_and_copes_with_unseen_values(spark
     earlier = [booked_line(order_ts=utc(2022, 1, 1), status=s) for s in ("refunded", "a", "b", "c")]
     later = [booked_line(), booked_line(status="refunded"), booked_line("0", country=None, qty=-1)]
     scored = score_refund_risk(frame(spark, earlier + later, CONVERTED_LINE), date(2023, 1, 1))
-    assert [row.refund_probability for row in scored.collect()] == pytest.approx([0.25] * 3, abs=0.01)
+    scores = [row.refund_probability for row in scored.collect()]
+    assert scores == pytest.approx([0.25] * 3, abs=0.01)
 
 
 def test_segments_are_compact(spark, data):

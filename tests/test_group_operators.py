@@ -56,7 +56,8 @@ def test_medians_are_exact(spark, dice):
 def test_running_totals_carry_across_bands(spark, dice):
     rows = sorted((dice.randint(-5, 5), number) for number in range(400))
     table = frame(spark, dice.sample(rows, len(rows)), "amount long, id int")
-    totals = with_running_totals(table, ["amount", "id"], {"rank": F.lit(1), "sum": F.col("amount")})
+    measures = {"rank": F.lit(1), "sum": F.col("amount")}
+    totals = with_running_totals(table, ["amount", "id"], measures)
     sums = accumulate(amount for amount, _ in rows)
     assert sorted(bag(totals)) == [(*row, n + 1, next(sums)) for n, row in enumerate(rows)]
 
@@ -76,7 +77,8 @@ def test_asof_join_finds_the_latest_row_at_or_before(spark, dice):
 
     def match(key, time) -> tuple:
         known = [row for row in right if None not in (key, time, *row)]
-        return max((row[1:] for row in known if row[0] == key and row[1] <= time), default=(None, None))
+        earlier = [row[1:] for row in known if row[0] == key and row[1] <= time]
+        return max(earlier, default=(None, None))
 
     joined = asof_join(
         frame(spark, left, "key int, asked int, tag int"),
@@ -119,7 +121,8 @@ def test_clipping_repeats_until_nothing_is_removed(spark, dice, max_values_in_ro
     groups = {
         "ladder": [Decimal(dice.randint(990, 1010)) for _ in range(300)]
         + [Decimal(1000 + 10**step) for step in range(2, 9)],
-        "both sides": [Decimal(dice.randint(900, 1100)) for _ in range(200)] + [MICRO, Decimal(5000)],
+        "both sides": [Decimal(dice.randint(900, 1100)) for _ in range(200)]
+        + [MICRO, Decimal(5000)],
         "equal and huge": [Decimal("999999999999.999999")] * 7,
         "close and huge": [Decimal(10**11)] * 50 + [10**11 + Decimal("0.001")],
         "within the slack": [Decimal(1)] * 50 + [Decimal("1.0001")],
@@ -135,7 +138,8 @@ def test_clipping_repeats_until_nothing_is_removed(spark, dice, max_values_in_ro
         expected[name] = (*figures, pytest.approx(float(mean), rel=1e-12))
 
     rows = [(name, value) for name, values in groups.items() for value in values]
-    prices = frame(spark, [*rows, (None, MICRO), ("single", None)], "key string, price decimal(18,6)")
+    rows += [(None, MICRO), ("single", None)]
+    prices = frame(spark, rows, "key string, price decimal(18,6)")
     clipped = sigma_clip(prices, ["key"], "price", max_values_in_row=max_values_in_row)
     assert {row[0]: row[1:] for row in clipped.collect()} == expected
     assert expected["ladder"][1] == 7
@@ -143,12 +147,14 @@ def test_clipping_repeats_until_nothing_is_removed(spark, dice, max_values_in_ro
 
 @pytest.mark.parametrize("tile_side", [256, 3])
 def test_recurring_pairs_are_counted_exactly(spark, dice, tile_side):
-    baskets = [sorted(dice.sample(range(40), dice.choice([1, 2, 2, 3, 5, 5, 25]))) for _ in range(60)]
+    sizes = [1, 2, 2, 3, 5, 5, 25]
+    baskets = [sorted(dice.sample(range(40), dice.choice(sizes))) for _ in range(60)]
     together = Counter(pair for items in baskets for pair in combinations(items, 2))
     alone = Counter(item for items in baskets for item in items)
     rows = [(basket, item) for basket, items in enumerate(baskets) for item in items]
     pairs = recurring_pairs(frame(spark, rows, "basket int, item int"), tile_side)
-    assert bag(pairs) == Counter((a, b, n, alone[a], alone[b]) for (a, b), n in together.items() if n > 1)
+    expected = [(a, b, n, alone[a], alone[b]) for (a, b), n in together.items() if n > 1]
+    assert bag(pairs) == Counter(expected)
 
 
 def test_a_giant_basket_is_not_paired_up(spark):

@@ -19,7 +19,8 @@ from tests.support import bag, frame, payload, raw_line, utc
 
 
 def payloads_of(spark, bodies):
-    return frame(spark, [payload(number, body) for number, body in enumerate(bodies)], ORDER_PAYLOAD)
+    rows = [payload(number, body) for number, body in enumerate(bodies)]
+    return frame(spark, rows, ORDER_PAYLOAD)
 
 
 def rate_files_of(spark, *bodies, status=200):
@@ -51,7 +52,8 @@ def test_verdicts_agree_with_a_strict_parser_on_damaged_json(spark):
         "[[{}]]",
         "[{},{}]",
     ]
-    bodies = {"[NaN]", '[{"a":Infinity}]', "[{'a':1}]", '[""]', "[{},]", "[],[]", "[]]", '"', "1", "[01]"}
+    bodies = {"[NaN]", '[{"a":Infinity}]', "[{'a':1}]", '[""]', "[{},]", "[],[]", "[]]"}
+    bodies |= {'"', "1", "[01]"}
     for _ in range(3000):
         text = dice.choice(seeds)
         for _ in range(dice.randint(0, 2)):
@@ -65,7 +67,7 @@ def test_verdicts_agree_with_a_strict_parser_on_damaged_json(spark):
     judged = with_verdict(payloads).collect()
     wrong = [row for row in judged if (row.verdict, row.elements) != expected[row.payload_id]]
     assert not wrong
-    accepted = Counter({(number,): n for number, (verdict, n) in expected.items() if verdict == "ok"})
+    accepted = Counter({(key,): n for key, (verdict, n) in expected.items() if verdict == "ok"})
     assert bag(payload_lines(payloads), "payload_id") == accepted
 
 
@@ -91,7 +93,8 @@ def test_values_keep_their_spelling(spark):
 def test_keys_match_exactly_and_the_last_of_two_counts(spark):
     body = '[{"SKU":"a","to":{"sku":"b"}}, {"sku":"a","sku":1.0}, {"sku":"a","sku":null}]'
     payloads = payloads_of(spark, [body])
-    assert bag(payload_lines(payloads), "line_no", "sku") == Counter([(1, None), (2, "1.0"), (3, None)])
+    skus = bag(payload_lines(payloads), "line_no", "sku")
+    assert skus == Counter([(1, None), (2, "1.0"), (3, None)])
     assert bag(field_types(payloads), "field", "json_type", "records", "declared") == Counter(
         [
             ("SKU", "string", 1, False),
@@ -113,7 +116,8 @@ def test_refused_payloads_are_quarantined_with_the_reason(spark, warehouse):
     rows = [payload(1, [raw_line()]), payload(2, "[{"), payload(3, [raw_line()], http_status=None)]
     result = ingest_orders(frame(spark, rows, ORDER_PAYLOAD), warehouse)
     assert result.report == {"lines": 1, "refused_payloads": {"http_error": 1, "malformed": 1}}
-    assert (2, "[{", "malformed") in bag(warehouse.read(REFUSED_PAYLOADS), "payload_id", "body", "reason")
+    quarantine = warehouse.read(REFUSED_PAYLOADS)
+    assert (2, "[{", "malformed") in bag(quarantine, "payload_id", "body", "reason")
 
 
 def test_strict_ingestion_stops_before_any_write(spark, warehouse):
@@ -144,6 +148,12 @@ def test_rates_are_read_by_header_name_and_the_last_line_wins(spark, warehouse):
     assert result.report == {"dates": 3, "refused_files": {"no_header": 2}, "skipped_lines": 2}
 
 
+def test_no_record_is_lost_when_the_responses_are_held_in_memory(spark, warehouse):
+    responses = rate_files_of(spark, *["date,rate\n2024-03-01,0.1\nend"] * 3000)
+    result = ingest_rates(responses, warehouse)
+    assert (result.rows.first().versions, result.report["skipped_lines"]) == (3000, 3000)
+
+
 def test_downloaded_files_read_like_responses(spark, tmp_path, warehouse):
     contents = {
         "orders/day=1/a.json": "\N{ZERO WIDTH NO-BREAK SPACE}" + json.dumps([raw_line()], indent=2),

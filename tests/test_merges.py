@@ -36,7 +36,8 @@ def test_spend_grows_once_per_batch(spark, warehouse):
     for _ in range(2):
         spend.merge("monday", lines(booked_line("5"), booked_line("5"), booked_line(customer_id=3)))
     spend.merge("tuesday", lines(booked_line(customer_id=3, status="refunded")))
-    assert set(bag(spend.read().drop("customer_email"))) == {(1, 10, 20, 2), (2, 7, 7, 0), (3, None, 0, 2)}
+    totals = bag(spend.read().drop("customer_email"))
+    assert totals == Counter([(1, 10, 20, 2), (2, 7, 7, 0), (3, None, 0, 2)])
 
 
 def test_restating_equals_a_fresh_conversion(spark, warehouse):
@@ -48,7 +49,8 @@ def test_restating_equals_a_fresh_conversion(spark, warehouse):
     table.open(lines, frame(spark, published, PUBLISHED_RATE), ConversionRules(date(2024, 3, 2)))
 
     def restate(today: int) -> Counter:
-        rates, rules = frame(spark, published, PUBLISHED_RATE), ConversionRules(date(2024, 3, today))
+        rates = frame(spark, published, PUBLISHED_RATE)
+        rules = ConversionRules(date(2024, 3, today))
         changed = table.restate(f"march-{today}", lines, rates, rules)
         assert bag(table.read()) == bag(convert_to_eur(lines, rates, rules))
         return bag(changed, "old_net_eur", "net_amount_eur")

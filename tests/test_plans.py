@@ -27,7 +27,8 @@ def final_plan(configure, capsys):
 
     Spark's own broadcasts are off, so any in the plan were asked for by the library.
     """
-    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 999})
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    configure({"spark.sql.maxMetadataStringLength": 999})
 
     def run(result) -> str:
         result.collect()
@@ -87,6 +88,7 @@ def test_a_hot_key_is_split_when_its_lookup_is_shuffled(spark, configure, final_
             "spark.sql.shuffle.partitions": 32,
         }
     )
-    rows = spark.range(0, 60_000, 1, 16).selectExpr("if(id % 3 = 0, 0, id) AS key", "uuid() AS text")
+    numbers = spark.range(0, 60_000, numPartitions=16)
+    rows = numbers.selectExpr("if(id % 3 = 0, 0, id) AS key", "uuid() AS text")
     totals = rows.groupBy("key").agg(F.count("*").alias("lines"))
     assert "skew=true" in final_plan(join_lookup(rows, totals, ["key"]))

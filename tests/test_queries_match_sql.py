@@ -44,5 +44,9 @@ def test_query_equals_its_sql(results, folders, name, tables):
 
 @pytest.mark.parametrize("tables", ["awkward", "empty"])
 @pytest.mark.parametrize("name", ESTIMATES)
-def test_query_without_sql_has_rows_only_if_the_tables_do(results, name, tables):
-    assert (results[name, tables].result().num_rows == 0) == (tables == "empty")
+def test_query_without_sql_copes_with_awkward_and_empty_tables(results, name, tables):
+    rows = [tuple(row.values()) for row in results[name, tables].result().to_pylist()]
+    if tables == "empty":
+        assert rows == ([("all", None, None, 0, 0)] if name == "approx_active_customers" else [])
+    else:
+        assert rows

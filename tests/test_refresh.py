@@ -71,7 +71,8 @@ def test_resuming_redoes_exactly_what_is_out_of_date(refresh, tmp_path):
     assert redone(refresh.run(resume=True)) == ["publish_rates"]
 
     publish_rate(tmp_path / "rates", 2, "0.3")
-    assert redone(refresh.run(resume=True)) == ["convert", "publish_lines", "publish_rates", "report"]
+    after_cleaning = ["convert", "publish_lines", "publish_rates", "report"]
+    assert redone(refresh.run(resume=True)) == after_cleaning
     assert ("orders_clean", 3, 49930) in bag(published_totals(refresh.warehouse))
 
     stricter = replace(refresh, reports=ReportRules(revenue_threshold_eur=50000))

@@ -15,10 +15,11 @@ def suggestions(spark) -> list[dict]:
         return raw_line(**usual | changes)
 
     lines = [product(n, channel=channel) for n in range(5) for channel in ("web", "store") * 3]
-    lines += [product(n, unit_price=price) for n in range(4) for price in ("88888", "999999", "9.99")]
+    lines += [product(n, unit_price=p) for n in range(4) for p in ("88888", "999999", "9.99")]
     lines += [product(n, unit_price=f"1{n},99") for n in range(3)]
     lines += [product(0, qty="n/a")] * 3 + [product(1, qty="lots"), product(2, unit_price="1299")]
-    lines += [product(1, sku="sku_el_1O1"), product(3, category="ELECTRONICS"), product(4, country=" ")]
+    lines += [product(1, sku="sku_el_1O1"), product(3, category="ELECTRONICS")]
+    lines += [product(4, country=" ")]
     return records(suggest_rules(frame(spark, lines, RAW_LINE)))
 
 

@@ -25,8 +25,10 @@ def test_every_value_survives_a_csv_round_trip(spark, warehouse):
     names = ["".join(dice.choices(alphabet, k=dice.randint(0, 5))) for _ in range(1500)]
     lines = [clean_line(order_id=name, product_name=name) for name in [*names, None, "x" * 100_000]]
     lines += [
-        clean_line("0", unit_price=Decimal("0.000001"), order_ts=utc(1969, 12, 31, 23, 59, 59, 999999)),
-        clean_line("-999999999999.99", order_ts=utc(1677, 9, 22), fx_reference_date=date(1677, 9, 22)),
+        clean_line("0", unit_price=Decimal("0.000001")),
+        clean_line(order_ts=utc(1969, 12, 31, 23, 59, 59, 999999)),
+        clean_line("-999999999999.99"),
+        clean_line(order_ts=utc(1677, 9, 22), fx_reference_date=date(1677, 9, 22)),
     ]
     written = frame(spark, lines, CLEAN_LINE)
     warehouse.export("lines", written)
@@ -101,7 +103,8 @@ def test_a_failed_batch_leaves_the_table_as_it_was_and_can_be_retried(spark, war
     table.merge("first", frame(spark, [("a", 1)], PAIR))
     second = frame(spark, [("a", 2)], PAIR)
     with pytest.raises(Exception, match="boom"):
-        table.merge("second", second.repartition(2).withColumn("value", F.raise_error("boom").cast("int")))
+        failing = second.repartition(2).withColumn("value", F.raise_error("boom").cast("int"))
+        table.merge("second", failing)
     before = table.read()
     assert table.merge("second", second)
     assert (bag(before), bag(table.read())) == ({("a", 1): 1}, {("a", 2): 1})

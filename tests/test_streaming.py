@@ -99,7 +99,8 @@ def test_repairs_are_revised_as_lines_arrive(stream, crash_after_writing):
 
 def test_converted_and_parked_lines_together_are_the_input(spark, warehouse, stream):
     published = frame(spark, [rate(1, date(2020, 1, 1), "0.2")], schemas.PUBLISHED_RATE)
-    job = partial(convert_arriving_lines, published=published, rules=ConversionRules(date(2024, 1, 1)))
+    rules = ConversionRules(date(2024, 1, 1))
+    job = partial(convert_arriving_lines, published=published, rules=rules)
     land = stream(job, schemas.CLEAN_LINE)
     land(clean_line(currency="RON"), clean_line(currency=None))
     too_early = clean_line(currency="RON", fx_reference_date=date(2019, 1, 1))
@@ -135,7 +136,7 @@ def test_a_batch_that_crashed_after_its_write_is_not_counted_twice(stream, crash
     with pytest.raises(StreamingQueryException, match="lost the connection"):
         land(booked_line("10"))
     spend = land(booked_line("100", order_ts=utc(2020, 1, 1)))
-    assert bag(spend, "total_spend_eur", "lines", "last_order_ts") == {(111, 3, utc(2024, 3, 1, 10)): 1}
+    assert bag(spend.drop(*schemas.CUSTOMER_KEY)) == {(111, 3, utc(2024, 3, 1, 10)): 1}
 
 
 def test_a_refund_drops_a_country_from_the_ranking(stream):
@@ -150,4 +151,5 @@ def test_a_late_line_corrects_its_own_day(stream):
     land = stream(keep_daily_revenue, schemas.CONVERTED_LINE)
     land(booked_line("1", country=None), booked_line("5", order_ts=utc(2030, 1, 1)))
     revenue = land(booked_line("2", country=None))
-    assert set(bag(revenue, "order_day", "net_eur")) == {(date(2024, 3, 1), 3), (date(2030, 1, 1), 5)}
+    by_day = bag(revenue, "order_day", "net_eur")
+    assert by_day == Counter([(date(2024, 3, 1), 3), (date(2030, 1, 1), 5)])

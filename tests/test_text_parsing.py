@@ -56,7 +56,8 @@ def test_whole_numbers(spark):
         "-9223372036854775808": -(2**63),
         "1." + "0" * 60: 1,
     }
-    junk = unreadable("1.5", "12,50", "12d", "NaN", "Infinity", "0x10", "1_000", "1 2", "٣", "e1", ".")
+    junk = unreadable("1.5", "12,50", "12d", "NaN", "Infinity", "0x10", "1_000", "1 2")
+    junk |= unreadable("\N{ARABIC-INDIC DIGIT THREE}", "e1", ".")
     too_long = unreadable("9223372036854775808", "1e19", "1e99999999", "1." + "0" * 60 + "1")
     assert_reads(spark, parse_whole, readable | junk | too_long)
 
@@ -114,7 +115,8 @@ def test_spelled_instants(spark):
     }
     impossible = unreadable("2023-02-29T10:00:00Z", "31/04/2024", "13/13/2024", "2024-00-10")
     bad_times = unreadable("2024-03-01T24:00:00Z", "2024-03-01 10:60", "2024-03-01 10:00:60")
-    others = unreadable("1677-09-21", "2262-04-11", "14:05:00", "1/2/24", "2024.03.01", "8 Oct 2024")
+    others = unreadable("1677-09-21", "2262-04-11", "14:05:00", "1/2/24", "2024.03.01")
+    others |= unreadable("8 Oct 2024")
     assert_reads(spark, parse_instant, spelled | impossible | bad_times | others)
 
 
@@ -123,12 +125,14 @@ def test_an_fx_date_is_the_day_as_written(spark):
         ["2024-03-01", "2024-03-01T23:30:00-05:00", "3/1/2024 0:00+14:00", f"2024/3/1{NBSP}"],
         date(2024, 3, 1),
     )
-    junk = unreadable("1717200000", "2024", "2024-03", "2024-02-30", "2024-03-01 25:00", "0001-01-01")
+    junk = unreadable("1717200000", "2024", "2024-03", "2024-02-30", "2024-03-01 25:00")
+    junk |= unreadable("0001-01-01")
     assert_reads(spark, parse_day, days | junk)
 
 
 def test_utc_days_before_and_after_the_epoch(spark):
-    days = {"-0.000001": date(1969, 12, 31), "0": date(1970, 1, 1), "86399.999999": date(1970, 1, 1)}
+    epoch = date(1970, 1, 1)
+    days = {"-0.000001": date(1969, 12, 31), "0": epoch, "86399.999999": epoch}
     assert_reads(spark, lambda text: utc_day(parse_instant(text)), days)
 
 
