@@ -1,10 +1,11 @@
 """The streaming jobs, each replayed over a whole stored table with one stop and restart."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ledgerline.queries import DEFAULT_TODAY
 from ledgerline.rules import ConversionRules
@@ -48,18 +49,25 @@ def stream_rate_repricing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each customer's net spend current as converted lines arrive."""
-    return _replay(spark, data_dir, "booked_lines", totals.keep_customer_spend)
+    columns = ["customer_id", "customer_email", "order_ts", "net_amount_eur"]
+    return _replay(spark, data_dir, "booked_lines", totals.keep_customer_spend, columns)
 
 
 def stream_country_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the country ranking current as purchases lift countries in and refunds drop them."""
-    return _replay(spark, data_dir, "booked_lines", totals.keep_country_ranking)
+    columns = ["country", "category", "net_amount_eur"]
+    return _replay(spark, data_dir, "booked_lines", totals.keep_country_ranking, columns)
 
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep revenue per day, country and category current, however late its lines arrive."""
-    return _replay(spark, data_dir, "booked_lines", totals.keep_daily_revenue)
+    columns = ["order_ts", "country", "category", "line_total_eur", "net_amount_eur"]
+    return _replay(spark, data_dir, "booked_lines", totals.keep_daily_revenue, columns)
 
 
-def _replay(spark: SparkSession, data_dir: str, table: str, build_job: Callable) -> DataFrame:
-    return replay(spark, input_path(data_dir, table), INPUT_TABLES[table], build_job)
+def _replay(
+    spark: SparkSession, data_dir: str, table: str, build_job: Callable, columns: Sequence[str] = ()
+) -> DataFrame:
+    declared = INPUT_TABLES[table]
+    schema = StructType([declared[name] for name in columns or declared.names])
+    return replay(spark, input_path(data_dir, table), schema, build_job)

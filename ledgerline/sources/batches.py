@@ -5,9 +5,6 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.plans.scratch import scratch_folder
-from ledgerline.sources import files
-
 
 def ascending_batches(rows: DataFrame, number: Column, count: int) -> dict[str, DataFrame]:
     """Cut the rows into equally wide ranges of a non-null whole number, named by their ends."""
@@ -17,15 +14,3 @@ def ascending_batches(rows: DataFrame, number: Column, count: int) -> dict[str,
     borders = [first + (last + 1 - first) * place // count for place in range(count + 1)]
     ranges = [(low, beyond - 1) for low, beyond in pairwise(borders) if low < beyond]
     return {f"{low}_to_{high}": rows.filter(number.between(low, high)) for low, high in ranges}
-
-
-def deal_into_folders(stored: DataFrame, count: int) -> list[str]:
-    """Deal the rows of each Parquet file in turn into scratch folders, in one pass.
-
-    The same files always give the same batches. A batch without rows has no folder.
-    """
-    spark = stored.sparkSession
-    root = scratch_folder(spark, "batches")
-    dealt = stored.withColumn("dealt", F.pmod("_metadata.row_index", count))
-    dealt.write.mode("append").partitionBy("dealt").parquet(root)
-    return [files.child(root, name) for name in files.names_in(spark, root) if "=" in name]

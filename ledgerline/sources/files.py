@@ -58,13 +58,6 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return path
 
 
-def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a file or folder to a path that is not taken."""
-    system, location = _locate(spark, source)
-    if exists(spark, target) or not system.rename(location, _locate(spark, target)[1]):
-        raise OSError(f"cannot move {source} to {target}")
-
-
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The content of a small text file, or None if there is none."""
     system, location = _locate(spark, path)

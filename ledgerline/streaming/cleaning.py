@@ -1,19 +1,16 @@
 """Cleaning of raw lines as they arrive, with the same result as cleaning them all at once.
 
-Most lines get their final verdict on arrival and are never read again. The few that lack a category
-or a valid price depend on all other lines of their product, so they are kept apart and repaired
-anew after each batch, from counts of votes instead of from the whole history.
+Most lines get their final verdict on arrival. The few that lack a category or a valid price depend
+on all other lines of their product, so they are kept apart and repaired anew after each batch, from
+counts of votes instead of from the whole history.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from ledgerline.functions.text import digest
 from ledgerline.operators.cleaning import (
     CATEGORY_MISSING,
     SCREENED_OUT,
-    as_received,
     kept_lines,
     lookups_from_votes,
     needs_price,
@@ -26,41 +23,32 @@ from ledgerline.operators.cleaning import (
 )
 from ledgerline.rules import DEFAULT_CLEANING, CleaningRules
 from ledgerline.sources.warehouse import Warehouse
-from ledgerline.streaming.job import StreamingJob, first_sightings, merge_batch, stream_writer
-
-# Identifies a line that may be revised; null on all others.
-_LINE_KEY = "_line_key"
+from ledgerline.streaming.distinct import LINE_KEY, WEEK, append_unseen, with_identity
+from ledgerline.streaming.job import StreamingJob, stream_writer
 
 
 def clean_arriving_lines(
     raw: DataFrame, warehouse: Warehouse, rules: CleaningRules = DEFAULT_CLEANING
 ) -> StreamingJob:
     """Keep the clean lines current, revising earlier repairs when a category or median changes."""
-    distinct = first_sightings(normalize_lines(raw, rules))
-    typed = with_verdict(type_lines(distinct, rules), rules)
-    identity = digest(F.to_json(F.struct(*map(as_received, distinct.columns))))
-    keyed = typed.withColumn(_LINE_KEY, F.when(_depends_on_others(), identity))
-    store = _CleanStore(warehouse, keyed.schema, rules)
-    writer = stream_writer(keyed, warehouse, "live_clean_lines", "update")
+    lines = with_identity(normalize_lines(raw, rules))
+    store = _CleanStore(warehouse, lines, rules)
+    writer = stream_writer(lines, warehouse, "live_clean_lines")
     return StreamingJob([writer.foreachBatch(store.apply)], store.read)
 
 
-def _depends_on_others() -> Column:
-    return needs_price() | (F.isnull(SCREENED_OUT) & F.col(CATEGORY_MISSING))
-
-
 class _CleanStore:
     """Each step of a batch is applied once, so a batch that was cut short can be run again."""
 
-    def __init__(self, warehouse: Warehouse, schema: StructType, rules: CleaningRules):
-        self.schema = schema
+    def __init__(self, warehouse: Warehouse, lines: DataFrame, rules: CleaningRules):
         self.rules = rules
+        self.schema = self._judge_alone(lines).schema
         self.arrived = warehouse.incremental("arrived_lines")
         self.votes = warehouse.incremental("product_votes", condense=_add_up)
-        self.repaired = warehouse.incremental("repaired_lines", [_LINE_KEY])
+        self.repaired = warehouse.incremental("repaired_lines", [LINE_KEY])
 
     def apply(self, lines: DataFrame, batch_id: int) -> None:
-        merge_batch(self.arrived, lines, batch_id)
+        append_unseen(self.arrived, lines, batch_id, self._judge_alone)
         new_lines = self.arrived.read_last_batch(self.schema)
         new_votes = product_votes(new_lines)
         self.votes.merge(batch_id, new_votes)
@@ -68,15 +56,22 @@ class _CleanStore:
 
         filled = F.struct("category", "unit_price")
         earlier = undo_repairs(self.repaired.read(self.schema).withColumn("_before", filled))
-        new_gaps = new_lines.dropna(subset=[_LINE_KEY])
+        new_gaps = new_lines.filter(_depends_on_others())
         pending = new_gaps.unionByName(earlier, allowMissingColumns=True)
         revised = repair_and_judge(pending, lookups, self.rules)
         changed = revised.filter(~filled.eqNullSafe(F.col("_before"))).drop("_before")
         self.repaired.merge(batch_id, changed)
 
     def read(self) -> DataFrame:
-        settled = self.arrived.read(self.schema).filter(F.isnull(_LINE_KEY))
-        return kept_lines(settled.unionByName(self.repaired.read(self.schema)).drop(_LINE_KEY))
+        settled = self.arrived.read(self.schema).filter(~_depends_on_others())
+        return kept_lines(settled.unionByName(self.repaired.read(self.schema)).drop(LINE_KEY, WEEK))
+
+    def _judge_alone(self, lines: DataFrame) -> DataFrame:
+        return with_verdict(type_lines(lines, self.rules), self.rules)
+
+
+def _depends_on_others() -> Column:
+    return needs_price() | (F.isnull(SCREENED_OUT) & F.col(CATEGORY_MISSING))
 
 
 def _add_up(votes: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Streaming jobs over order responses as they land."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,20 +9,25 @@ from ledgerline.functions.text import is_missing
 from ledgerline.functions.times import utc_day
 from ledgerline.operators.cleaning import normalize_lines
 from ledgerline.rules import DEFAULT_CLEANING, CleaningRules
-from ledgerline.schemas import ORDER_COLUMNS
+from ledgerline.schemas import ORDER_COLUMNS, RAW_LINE
 from ledgerline.sources.payloads import payload_lines, refused_payloads
 from ledgerline.sources.warehouse import Warehouse
-from ledgerline.streaming.job import StreamingJob, append_to, first_sightings, keep_table
+from ledgerline.streaming.distinct import append_unseen, with_identity
+from ledgerline.streaming.job import StreamingJob, append_to, keep_table, stream_writer
 
 
 def ingest_distinct_lines(
     payloads: DataFrame, warehouse: Warehouse, rules: CleaningRules = DEFAULT_CLEANING
 ) -> StreamingJob:
     """Append each normalised line the first time it is seen, and quarantine refused payloads."""
-    lines = normalize_lines(payload_lines(payloads).select(*ORDER_COLUMNS), rules)
-    distinct = keep_table(first_sightings(lines), warehouse, "distinct_lines")
-    quarantine = append_to(refused_payloads(payloads), warehouse, "refused_payloads")
-    return StreamingJob([*distinct.writers, quarantine], distinct.read)
+    lines = with_identity(normalize_lines(payload_lines(payloads).select(*ORDER_COLUMNS), rules))
+    table = warehouse.incremental("distinct_lines")
+    distinct = stream_writer(lines, warehouse, "distinct_lines")
+    writers = [
+        distinct.foreachBatch(partial(append_unseen, table)),
+        append_to(refused_payloads(payloads), warehouse, "refused_payloads"),
+    ]
+    return StreamingJob(writers, lambda: table.read(RAW_LINE))
 
 
 def watch_missing_values(

@@ -1,18 +1,19 @@
 """What the streaming jobs share: how they start and stop, and how their batches reach a table."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from ledgerline.functions.text import column_named
 from ledgerline.sources.incremental import IncrementalTable
 from ledgerline.sources.warehouse import Warehouse
 
+_POLL_SECONDS = 0.05
+
 
 @dataclass(frozen=True)
 class StreamingJob:
@@ -31,10 +32,22 @@ class StreamingJob:
 
     def catch_up(self) -> None:
         """Work off all that has landed so far, then stop."""
-        queries = self.start(availableNow=True)
-        try:
+        with self._running(availableNow=True) as queries:
             for query in queries:
                 query.awaitTermination()
+
+    def run_one_batch(self) -> None:
+        """Work off the next batch, then stop while the queries wait for a far-off trigger."""
+        with self._running(processingTime="1 day") as queries:
+            for query in queries:
+                while not query.awaitTermination(_POLL_SECONDS) and query.lastProgress is None:
+                    continue
+
+    @contextmanager
+    def _running(self, **trigger) -> Iterator[list[StreamingQuery]]:
+        queries = self.start(**trigger)
+        try:
+            yield queries
         finally:
             for query in queries:
                 query.stop()
@@ -43,22 +56,10 @@ class StreamingJob:
 def read_landing(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1000
 ) -> DataFrame:
-    """The Parquet files that land in a folder or below it, as a stream with a declared schema."""
-    reader = spark.readStream.schema(schema)
-    reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
-    return reader.parquet(folder)
-
-
-def first_sightings(rows: DataFrame) -> DataFrame:
-    """In update mode, each distinct row of a stream once: in the batch that first brings it.
-
-    `dropDuplicates` would send every copy of a row to the one task that keeps its state. An
-    aggregation merges copies before the shuffle. A row is new if all its batch times are equal.
-    """
-    stamped = rows.withColumn("_batch_time", F.current_timestamp())
-    is_new = F.min("_batch_time") == F.max("_batch_time")
-    seen = stamped.groupBy(*map(column_named, rows.columns)).agg(is_new.alias("_is_new"))
-    return seen.filter("_is_new").drop("_is_new")
+    """The Parquet files that land in a folder, as a stream with a declared schema."""
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    # By default, a file that is a week older than the newest one would be passed over.
+    return reader.option("maxFileAge", "36500d").parquet(folder).select(schema.names)
 
 
 def stream_writer(

@@ -1,6 +1,7 @@
 """A stored table played through a streaming job, to rehearse the job and check it on history."""
 
 from collections.abc import Callable
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -8,13 +9,12 @@ from pyspark.sql.types import StructType
 from ledgerline.plans.scratch import scratch_folder
 from ledgerline.session import STATE_SETTINGS, side_session
 from ledgerline.sources import files
-from ledgerline.sources.batches import deal_into_folders
 from ledgerline.sources.tables import read_parquet
 from ledgerline.sources.warehouse import Warehouse
 from ledgerline.streaming.job import StreamingJob, read_landing
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_INPUT_BYTES_PER_STATE_PARTITION = 512 * 1024
+_INPUT_BYTES_PER_STATE_PARTITION = 256 * 1024
 
 
 def replay(
@@ -24,25 +24,33 @@ def replay(
     build_job: Callable[[DataFrame, Warehouse], StreamingJob],
     batches: int = 3,
 ) -> DataFrame:
-    """Land the table in several batches, and return what the job has stored at the end.
+    """Stream the table's declared columns in several batches, and return what the job stored.
 
-    The job stops before the last batch lands and is restarted from its checkpoint, as it is between
+    The job is stopped after its first batch and restarted from its checkpoint, as it is between
     scheduled runs. It works in a temporary warehouse.
     """
-    folders = deal_into_folders(read_parquet(spark, path, schema), batches)
-    files_per_batch = max((len(files.names_in(spark, folder)) for folder in folders), default=1)
-    landing = scratch_folder(spark, "landing")
-    arriving = read_landing(_session_sized_for(spark, path), landing, schema, files_per_batch)
+    folder, file_count = _in_several_files(spark, path, schema, batches)
+    files_per_batch = max(1, round(file_count / batches))
+    arriving = read_landing(_session_sized_for(spark, folder), folder, schema, files_per_batch)
     job = build_job(arriving, Warehouse.at(spark, None))
-
-    numbered = list(enumerate(folders))
-    for arrivals in (numbered[:-1], numbered[-1:]):
-        for number, folder in arrivals:
-            files.move(spark, folder, files.child(landing, f"arrival-{number}"))
-        job.catch_up()
+    job.run_one_batch()
+    job.catch_up()
     return job.read()
 
 
+def _in_several_files(
+    spark: SparkSession, path: str, schema: StructType, wanted: int
+) -> tuple[str, int]:
+    """A batch is made of whole files, so a table with too few is cut up in scratch space."""
+    rows = read_parquet(spark, path, schema)
+    if len(rows.inputFiles()) < wanted:
+        path = scratch_folder(spark, "replay")
+        writer = rows.select(schema.names).write.mode("append")
+        writer.option("maxRecordsPerFile", ceil(rows.count() / wanted)).parquet(path)
+        rows = spark.read.schema(schema).parquet(path)
+    return path, len(rows.inputFiles())
+
+
 def _session_sized_for(spark: SparkSession, path: str) -> SparkSession:
     """Every state partition writes files in every batch, so a small table gets few of them."""
     session = side_session(spark, STATE_SETTINGS)

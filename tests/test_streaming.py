@@ -1,5 +1,6 @@
 """Streaming jobs, checked after every batch. Each batch is a restart from the checkpoint."""
 
+import os
 from collections import Counter
 from datetime import date
 from functools import partial
@@ -13,7 +14,8 @@ from ledgerline.sources.incremental import IncrementalTable
 from ledgerline.streaming.cleaning import clean_arriving_lines
 from ledgerline.streaming.conversion import convert_arriving_lines, reprice_as_rates_arrive
 from ledgerline.streaming.ingestion import ingest_distinct_lines, watch_missing_values
-from ledgerline.streaming.job import read_landing
+from ledgerline.streaming.job import StreamingJob, read_landing, stream_writer
+from ledgerline.streaming.replay import replay
 from ledgerline.streaming.totals import (
     keep_country_ranking,
     keep_customer_spend,
@@ -153,3 +155,28 @@ def test_a_late_line_corrects_its_own_day(stream):
     revenue = land(booked_line("2", country=None))
     by_day = bag(revenue, "order_day", "net_eur")
     assert by_day == Counter([(date(2024, 3, 1), 3), (date(2030, 1, 1), 5)])
+
+
+@pytest.mark.parametrize("files", [1, 4])
+def test_a_replay_takes_several_batches_and_two_runs(spark, tmp_path, files):
+    spark.range(0, 12, numPartitions=files).write.parquet(str(tmp_path / "numbers"))
+    batches = []
+
+    def note(rows, _batch_id):
+        run = spark.sparkContext.getLocalProperty("spark.jobGroup.id")
+        batches.append((run, [row.id for row in rows.collect()]))
+
+    def build_job(numbers, warehouse):
+        return StreamingJob([stream_writer(numbers, warehouse, "notes").foreachBatch(note)], list)
+
+    replay(spark, str(tmp_path / "numbers"), schemas.schema_of(id=schemas.LONG), build_job)
+    assert sorted(number for _, numbers in batches for number in numbers) == list(range(12))
+    assert len(batches) >= 3 and len({run for run, _ in batches}) == 2
+
+
+def test_a_file_with_an_old_modification_time_is_still_read(stream, tmp_path):
+    land = stream(keep_customer_spend, schemas.CONVERTED_LINE)
+    land(booked_line("1"))
+    old = write_table(tmp_path / "landing/old.parquet", [booked_line("2")], schemas.CONVERTED_LINE)
+    os.utime(old, (0, 0))
+    assert bag(land(), "total_spend_eur") == {(3,): 1}
