@@ -12,14 +12,7 @@ from ledgerline.plans.joins import join_lookup, join_measured
 from ledgerline.plans.scratch import materialize
 from ledgerline.plans.sharing import fence, run_together
 from ledgerline.rules import ConversionRules
-from ledgerline.schemas import (
-    CUSTOMER_KEY,
-    DELIVERED_LINE,
-    LONG,
-    TEXT,
-    TOTAL,
-    schema_of,
-)
+from ledgerline.schemas import CUSTOMER_KEY, DELIVERED_LINE, LONG, TEXT, TOTAL, schema_of
 from ledgerline.sources.payloads import payload_lines
 from ledgerline.sources.warehouse import Warehouse
 

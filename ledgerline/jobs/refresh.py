@@ -40,6 +40,7 @@ from ledgerline.rules import (
     ConversionRules,
     ReportRules,
 )
+from ledgerline.sources import files
 from ledgerline.sources.landed_files import read_order_files, read_rate_files
 from ledgerline.sources.rate_files import as_published
 from ledgerline.sources.tables import read_parquet, read_payloads
@@ -91,6 +92,12 @@ class Refresh:
     order_fields: tuple[str, ...] = schemas.ORDER_COLUMNS
     strict: bool = False
 
+    def __post_init__(self) -> None:
+        tables = files.child(self.warehouse.root, "tables")
+        for source in (self.orders, self.rates):
+            if files.overlap(self.warehouse.spark, source.path, tables):
+                raise ValueError(f"the input {source.path} overlaps the tables to be replaced")
+
     def run(self, resume: bool = False, stop_after: str | None = None) -> dict[str, StageRun]:
         """Run the stages, or with `resume` those that are unfinished or out of date."""
         started = time.monotonic()

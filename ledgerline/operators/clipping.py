@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.plans.joins import join_lookup
 from ledgerline.plans.scratch import materialize
+from ledgerline.plans.sharing import fence
 
 MAX_VALUES_IN_ROW = 10_000
 
@@ -24,15 +25,20 @@ class ClipRule:
     slack: float = 0.0001
 
 
+THREE_SIGMAS = ClipRule()
+
+
 def sigma_clip(
     rows: DataFrame,
     keys: Sequence[str],
     value: str,
-    rule: ClipRule = ClipRule(),
+    rule: ClipRule = THREE_SIGMAS,
     max_values_in_row: int = MAX_VALUES_IN_ROW,
 ) -> DataFrame:
-    """Per group with non-null keys: the `kept` and `removed` rows, and the `low`, `high` and
-    `mean` of the kept values."""
+    """Clip each group with non-null keys.
+
+    `kept` and `removed` count its rows; `low`, `high` and `mean` describe the kept values.
+    """
     counted = rows.dropna(subset=[*keys, value]).groupBy(*keys, F.col(value).alias("value"))
     counts = materialize(counted.agg(F.count("*").alias("weight")), "values")
     groups = counts.groupBy(*keys).agg(
@@ -75,7 +81,7 @@ def _clip_in_row(
     values = F.sort_array(F.collect_list(F.struct("value", "weight")))
     final = F.aggregate("values", state_of(F.col("values"), F.lit(False)), clip)
     return (
-        join_lookup(counts, groups.select(*keys, "rows"), keys, "inner")
+        fence(join_lookup(counts, groups.select(*keys, "rows"), keys, "inner"))
         .groupBy(*keys, "rows")
         .agg(values.alias("values"))
         .select(*keys, "rows", F.inline(F.array(final)))
@@ -97,7 +103,8 @@ def _clip_in_passes(
     sums = _sums(origin, F.sum(weight), F.sum(weight * offset), F.sum(weight * offset * offset))
 
     def summarize(kept: DataFrame) -> DataFrame:
-        return kept.groupBy(*keys, "rows", "origin", "before").agg(
+        per_group = fence(kept).groupBy(*keys, "rows", "origin", "before")
+        return per_group.agg(
             sums.alias("sums"), F.min(value).alias("low"), F.max(value).alias("high")
         )
 

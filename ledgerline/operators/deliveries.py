@@ -22,12 +22,9 @@ def has_order_id() -> Column:
 def newer_deliveries(offered: DataFrame, stored: DataFrame) -> DataFrame:
     """The lines of each order's newest offered delivery, unless the stored one is as new."""
     recency = F.max(F.struct(*_RECENCY))
-    newest = offered.groupBy("order_id").agg(recency.alias("_offered"))
-    known = (
-        join_lookup(stored.select("order_id", *_RECENCY), newest, ["order_id"], "left_semi")
-        .groupBy("order_id")
-        .agg(recency.alias("_stored"))
-    )
+    newest = fence(offered.groupBy("order_id").agg(recency.alias("_offered")))
+    rivals = join_lookup(stored.select("order_id", *_RECENCY), newest, ["order_id"], "left_semi")
+    known = fence(rivals).groupBy("order_id").agg(recency.alias("_stored"))
     winners = (
         newest.join(known, "order_id", "left")
         .filter(F.isnull("_stored") | (F.col("_offered") > F.col("_stored")))

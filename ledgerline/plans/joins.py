@@ -1,7 +1,8 @@
 """Joins of many rows, of which any share may have the same key, to a lookup with one row per key.
 
 A lookup is broadcast only if a bound on its size is known and within the limit. Beyond that it is
-shuffled, and adaptive execution splits the partitions of hot keys.
+shuffled, and adaptive execution splits the partitions of hot keys. It does not where the next step
+could reuse the join's partitions, so fence a result that is grouped by the same keys.
 """
 
 from collections.abc import Sequence

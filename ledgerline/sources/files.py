@@ -21,6 +21,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def overlap(spark: SparkSession, one: str, other: str) -> bool:
+    """Whether two paths are the same, or one lies within the other."""
+    places = (_locate(spark, path) for path in (one, other))
+    first, second = (child(system.makeQualified(path).toString(), "") for system, path in places)
+    return first.startswith(second) or second.startswith(first)
+
+
 def require(spark: SparkSession, path: str) -> str:
     """The path or pattern itself, after checking that there is something at it."""
     system, location = _locate(spark, path)

@@ -18,8 +18,8 @@ from ledgerline.sources.incremental import IncrementalTable
 class Warehouse:
     """Parquet tables under `<root>/tables` and CSV exports under `<root>/exports`.
 
-    Writes go only to named folders in the warehouse's own areas, never to `root` itself. With a
-    `database`, replaced tables are also registered in the session's catalog.
+    Only folders that the warehouse itself has written are ever replaced, never `root` or anything
+    else that lies in it. With a `database`, tables are also registered in the session's catalog.
     """
 
     spark: SparkSession
@@ -50,7 +50,7 @@ class Warehouse:
     ) -> DataFrame:
         """Make the rows the table's whole content, and return the table as stored."""
         writer = rows.write.format("parquet").mode("overwrite")
-        writer.options(path=self.table_path(name), **(options or {}))
+        writer.options(path=self._claim("tables", name), **(options or {}))
         if self.database:
             self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [self.database])
             writer.saveAsTable(f"{self.database}.{name}")
@@ -76,12 +76,21 @@ class Warehouse:
 
     def export(self, name: str, rows: DataFrame) -> None:
         """Replace a CSV export. Sorted rows stay sorted when its files are read in name order."""
-        csv_writer(rows).mode("overwrite").save(self.export_path(name))
+        csv_writer(rows).mode("overwrite").save(self._claim("exports", name))
 
     def read_export(self, name: str, schema: StructType) -> DataFrame:
         """Read a CSV export back with its declared schema."""
         return read_csv(self.spark, self._finished(self.export_path(name)), schema)
 
+    def _claim(self, area: str, name: str) -> str:
+        """The folder of an item, after noting that the warehouse is the one to write it."""
+        folder, note = self.path(area, name), self.path(f"written/{area}", name)
+        if not files.exists(self.spark, note):
+            if files.exists(self.spark, folder):
+                raise FileExistsError(f"{folder} was not written by this warehouse")
+            files.write_text(self.spark, note, "")
+        return folder
+
     def _finished(self, folder: str) -> str:
         if not files.is_complete(self.spark, folder):
             raise MissingInputError(f"{folder} is missing or was not written to its end")

@@ -15,6 +15,8 @@ from ledgerline.streaming.job import StreamingJob, read_landing
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _INPUT_BYTES_PER_STATE_PARTITION = 256 * 1024
+# Small row groups let many tasks share the few files of a batch.
+_ROW_GROUP_BYTES = 4 * 1024 * 1024
 
 
 def replay(
@@ -46,6 +48,7 @@ def _in_several_files(
     if len(rows.inputFiles()) < wanted:
         path = scratch_folder(spark, "replay")
         writer = rows.select(schema.names).write.mode("append")
+        writer.option("parquet.block.size", _ROW_GROUP_BYTES)
         writer.option("maxRecordsPerFile", ceil(rows.count() / wanted)).parquet(path)
         rows = spark.read.schema(schema).parquet(path)
     return path, len(rows.inputFiles())

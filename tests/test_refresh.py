@@ -80,6 +80,11 @@ def test_resuming_redoes_exactly_what_is_out_of_date(refresh, tmp_path):
     assert ("country_category_revenue", 0, 0) in bag(published_totals(refresh.warehouse))
 
 
+def test_a_refresh_cannot_replace_its_own_input(refresh):
+    with pytest.raises(ValueError, match="overlaps"):
+        replace(refresh, orders=Input(refresh.warehouse.table_path("orders_raw"), "table"))
+
+
 def test_an_unknown_stage_is_refused_before_anything_runs(refresh):
     with pytest.raises(ValueError, match="no stage 'polish'"):
         refresh.run(stop_after="polish")

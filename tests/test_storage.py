@@ -58,6 +58,13 @@ def test_replacing_leaves_no_trace_of_the_old_rows(spark, warehouse):
     assert warehouse.replace("numbers", spark.range(0)).count() == 0
 
 
+def test_a_folder_that_someone_else_wrote_is_not_replaced(spark, warehouse):
+    spark.range(3).write.parquet(warehouse.table_path("theirs"))
+    with pytest.raises(FileExistsError):
+        warehouse.replace("theirs", spark.range(1))
+    assert warehouse.read("theirs").count() == 3
+
+
 @pytest.mark.parametrize("name", ["", "..", "a/b", "/"])
 def test_a_name_cannot_point_outside_its_area(spark, warehouse, name):
     with pytest.raises(ValueError, match="plain name"):
