@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import UTC, date, datetime
 
-from ledgerline.errors import DataQualityError, MissingInputError, StageFailedError
+from ledgerline.errors import MissingInputError, StageFailedError
 from ledgerline.jobs.refresh import INPUT_FORMS, Input, Refresh
 from ledgerline.jobs.results import log
 from ledgerline.queries.catalog import all_queries
@@ -26,7 +26,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         arguments.command(arguments)
-    except (StageFailedError, DataQualityError, MissingInputError) as failure:
+    except (StageFailedError, MissingInputError, ValueError) as failure:
         print(failure, file=sys.stderr)
         return 1
     return 0

@@ -13,5 +13,6 @@ class StageFailedError(RuntimeError):
     """A stage of a refresh failed. Earlier stages keep their output; later ones did not start."""
 
     def __init__(self, stage: str, cause: Exception):
-        super().__init__(f"stage '{stage}' failed: {cause}")
+        without_java_trace = str(cause).partition("\n\tat ")[0]
+        super().__init__(f"stage '{stage}' failed: {without_java_trace}")
         self.stage = stage

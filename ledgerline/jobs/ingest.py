@@ -32,7 +32,7 @@ def ingest_orders(
     """
     refused = refused_payloads(payloads)
     if strict:
-        stop_if_any(refused.select("payload_id", "reason"), "refused order payloads")
+        stop_if_any(refused.drop("body", "fetched_at"), "refused order payloads")
     reasons = count_reasons(warehouse.replace(REFUSED_PAYLOADS, refused))
     stored = warehouse.replace(RAW_LINES, payload_lines(payloads, fields).drop("fetched_at"))
     return finish("ingest orders", stored, lines=stored.count(), refused_payloads=reasons)

@@ -22,7 +22,7 @@ from ledgerline.plans.joins import join_lookup
 from ledgerline.plans.scratch import materialize
 from ledgerline.plans.sharing import fence
 from ledgerline.rules import DEFAULT_CLEANING, EUR, RON, CleaningRules
-from ledgerline.schemas import PRICE_KEY
+from ledgerline.schemas import PRICE, PRICE_KEY
 
 # Models go to every task, so their size is bounded. Rarer terms count as unseen.
 _MAX_TERMS = 2**18
@@ -89,7 +89,7 @@ def estimate_prices(
         scored = Pipeline(stages=stages).fit(training).transform(examples)
     bounded = F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest))
     estimate = F.exp(F.sum(bounded * F.col("weight")) / F.sum("weight"))
-    return scored.groupBy(*product).agg(estimate.alias("estimated_price"))
+    return scored.groupBy(*product).agg(F.round(estimate, PRICE.scale).alias("estimated_price"))
 
 
 def _variants(raw: DataFrame, columns: Sequence[str], rules: CleaningRules) -> DataFrame:

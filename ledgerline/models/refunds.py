@@ -41,7 +41,8 @@ def score_refund_risk(lines: DataFrame, learn_before: date) -> DataFrame:
         scored = later.withColumn("prediction", F.lit(1.0 if refunds else 0.0))
     else:
         scored = _fit(kinds, seen).transform(later)
-    probability = F.col("prediction").alias("refund_probability")
+    # Digits beyond these depend on the order in which tasks were added up in training.
+    probability = F.round("prediction", 8).alias("refund_probability")
     return scored.select(*lines.columns, "is_refund", probability)
 
 

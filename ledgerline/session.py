@@ -1,6 +1,8 @@
 """A Spark session with the settings that suit these jobs. Any other session works as well."""
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -30,6 +32,8 @@ RECOMMENDED_SETTINGS = {
     **STATE_SETTINGS,
 }
 
+_SETTINGS_LOCK = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -41,11 +45,18 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def side_session(spark: SparkSession, defaults: Mapping[str, str]) -> SparkSession:
-    """A copy of the session whose settings can be changed without affecting the original."""
-    copy = spark.newSession()
-    inherited = copy.conf.getAll
-    for key, value in {**defaults, **spark.conf.getAll}.items():
-        if inherited.get(key) != value:
-            copy.conf.set(key, value)
-    return copy
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a moment, and put back what was there before."""
+    with _SETTINGS_LOCK:
+        before = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)

@@ -1,7 +1,8 @@
 """Folders of downloaded `.json` and `.csv` files, read as tables of responses.
 
 A file counts as a successful response that was fetched when it was last modified. Ids follow the
-order of the paths, so of two files with the same time the later name is the newer.
+order of the paths, so of two files with the same time the later name is the newer. The `path`
+comes along, so that quarantines name the file.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,5 +33,6 @@ def _read_responses(spark: SparkSession, path: str, id_column: str) -> DataFrame
         id_column,
         F.col("modificationTime").alias("fetched_at"),
         F.lit(_HTTP_OK).alias("http_status"),
-        F.ltrim(F.col("content").cast("string"), F.lit(_BYTE_ORDER_MARK)).alias("body"),
+        F.btrim(F.col("content").cast("string"), F.lit(_BYTE_ORDER_MARK)).alias("body"),
+        "path",
     )

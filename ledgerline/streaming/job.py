@@ -1,7 +1,7 @@
 """What the streaming jobs share: how they start and stop, and how their batches reach a table."""
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass
 from functools import partial
 
@@ -24,11 +24,14 @@ class StreamingJob:
 
     writers: Sequence[DataStreamWriter]
     read: Callable[[], DataFrame]
+    # A query copies the session's settings as it starts, so this context can give it its own.
+    starting: Callable[[], AbstractContextManager] = nullcontext
 
     def start(self, **trigger) -> list[StreamingQuery]:
         """Start the queries, for instance with `processingTime="5 minutes"`."""
         writers = (writer.trigger(**trigger) if trigger else writer for writer in self.writers)
-        return [writer.start() for writer in writers]
+        with self.starting():
+            return [writer.start() for writer in writers]
 
     def catch_up(self) -> None:
         """Work off all that has landed so far, then stop."""

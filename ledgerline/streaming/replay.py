@@ -1,13 +1,15 @@
 """A stored table played through a streaming job, to rehearse the job and check it on history."""
 
 from collections.abc import Callable
+from dataclasses import replace
+from functools import partial
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ledgerline.plans.scratch import scratch_folder
-from ledgerline.session import STATE_SETTINGS, side_session
+from ledgerline.session import STATE_SETTINGS, temporary_settings
 from ledgerline.sources import files
 from ledgerline.sources.tables import read_parquet
 from ledgerline.sources.warehouse import Warehouse
@@ -33,8 +35,8 @@ def replay(
     """
     folder, file_count = _in_several_files(spark, path, schema, batches)
     files_per_batch = max(1, round(file_count / batches))
-    arriving = read_landing(_session_sized_for(spark, folder), folder, schema, files_per_batch)
-    job = build_job(arriving, Warehouse.at(spark, None))
+    job = build_job(read_landing(spark, folder, schema, files_per_batch), Warehouse.at(spark, None))
+    job = replace(job, starting=partial(temporary_settings, spark, _state_settings(spark, folder)))
     job.run_one_batch()
     job.catch_up()
     return job.read()
@@ -54,9 +56,9 @@ def _in_several_files(
     return path, len(rows.inputFiles())
 
 
-def _session_sized_for(spark: SparkSession, path: str) -> SparkSession:
+def _state_settings(spark: SparkSession, path: str) -> dict[str, str]:
     """Every state partition writes files in every batch, so a small table gets few of them."""
-    session = side_session(spark, STATE_SETTINGS)
     needed = files.size_in_bytes(spark, path) // _INPUT_BYTES_PER_STATE_PARTITION + 1
-    session.conf.set(_SHUFFLE_PARTITIONS, min(needed, int(spark.conf.get(_SHUFFLE_PARTITIONS))))
-    return session
+    partitions = min(needed, int(spark.conf.get(_SHUFFLE_PARTITIONS)))
+    store = {key: spark.conf.get(key, default) for key, default in STATE_SETTINGS.items()}
+    return {**store, _SHUFFLE_PARTITIONS: str(partitions)}

@@ -117,7 +117,8 @@ def test_the_command_turns_downloaded_files_into_sorted_exports(command, tmp_pat
 def test_the_command_names_the_failed_stage_and_exits_with_failure(command, tmp_path, capsys):
     (tmp_path / "orders/second.json").write_text("{}")
     assert main(command) == 1
-    assert "stage 'ingest_orders' failed" in capsys.readouterr().err
+    message = capsys.readouterr().err
+    assert "stage 'ingest_orders' failed" in message and "second.json" in message
     assert not (tmp_path / "out").exists()
 
 

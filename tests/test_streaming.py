@@ -169,7 +169,9 @@ def test_a_replay_takes_several_batches_and_two_runs(spark, tmp_path, files):
     def build_job(numbers, warehouse):
         return StreamingJob([stream_writer(numbers, warehouse, "notes").foreachBatch(note)], list)
 
+    settings = spark.conf.getAll
     replay(spark, str(tmp_path / "numbers"), schemas.schema_of(id=schemas.LONG), build_job)
+    assert spark.conf.getAll == settings
     assert sorted(number for _, numbers in batches for number in numbers) == list(range(12))
     assert len(batches) >= 3 and len({run for run, _ in batches}) == 2
 
