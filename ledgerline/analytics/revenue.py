@@ -17,9 +17,8 @@ from ledgerline.schemas import TOTAL
 def revenue_subtotals(lines: DataFrame) -> DataFrame:
     """Revenue and exact customer counts for every subset of month, country and category.
 
-    `summed_over` adds 4, 2 and 1 for those of the three a row sums over. A cube copies its input
-    eight times, so it never sees lines: amounts are summed per cell first, and customers are
-    counted from their distinct cells.
+    `summed_over` adds 4, 2 and 1 for those of the three that a row sums over. A cube copies its
+    input eight times, so lines are summed per cell first.
     """
     dimensions = ["order_month", "country", "category"]
     summed_over = F.grouping_id().cast("int").alias("summed_over")
@@ -35,14 +34,8 @@ def revenue_subtotals(lines: DataFrame) -> DataFrame:
         .cube(*dimensions)
         .agg(summed_over, F.sum("lines").alias("lines"), *(total(n).alias(n) for n in amounts))
     )
-    customers = (
-        dated.select(*dimensions, "customer_id")
-        .distinct()
-        .cube(*dimensions)
-        .agg(summed_over, F.count_distinct("customer_id").alias("customers"))
-    )
     cell = ["summed_over", *dimensions]
-    cube = join_lookup(sums, customers, cell, null_safe=True)
+    cube = join_lookup(sums, _customers_per_subtotal(dated, dimensions), cell, null_safe=True)
     return cube.select(*cell, "lines", "customers", *amounts)
 
 
@@ -114,3 +107,22 @@ def volume_anomalies(lines: DataFrame, history_days: int = 28, factor: int = 3)
         .withColumn("anomaly", anomaly)
         .filter(F.isnotnull("anomaly"))
     )
+
+
+def _customers_per_subtotal(lines: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """A customer's distinct cells are brought together, so their copies merge without a shuffle."""
+    subsets = F.explode(F.sequence(F.lit(0), F.lit(2 ** len(dimensions) - 1)))
+    unless_summed_over = {
+        name: F.when(F.bit_get("summed_over", F.lit(bit)) == 0, F.col(name))
+        for bit, name in enumerate(reversed(dimensions))
+    }
+    return (
+        lines.select(*dimensions, "customer_id")
+        .distinct()
+        .repartition("customer_id")
+        .withColumn("summed_over", subsets)
+        .withColumns(unless_summed_over)
+        .distinct()
+        .groupBy("summed_over", *dimensions)
+        .agg(F.count("*").alias("customers"))
+    )

@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.plans.joins import join_lookup
+from ledgerline.plans.joins import join_lookup, join_measured
 from ledgerline.plans.scratch import materialize
 
 BAND = "_band"
@@ -82,12 +82,13 @@ def asof_join(
 ) -> DataFrame:
     """Give each left row the latest right row of its key at or before its time, or nulls.
 
-    Among right rows of the same time, the greatest by their other columns wins. Both sides are
-    merged into one order by key and time, in which a left row's match is the last right row before
-    it. No pairs are formed, however many rows a key has.
+    Among right rows of the same time, the greatest by their other columns wins. The left rows and
+    the right rows of their keys are merged into one order by key and time, in which a left row's
+    match is the last right row before it. No pairs are formed, however many rows a key has.
     """
     values = [right_time, *(name for name in right.columns if name not in (*keys, right_time))]
-    offers = right.dropna(subset=[*keys, right_time]).select(
+    asked_for = join_measured(right, left.select(*keys).distinct(), keys, "left_semi")
+    offers = asked_for.dropna(subset=[right_time]).select(
         *keys, F.col(right_time).alias(left_time), F.struct(*values).alias("_values")
     )
     order_by = [*keys, left_time, F.asc_nulls_last("_values")]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.analytics.prices import sketched_medians
 from ledgerline.analytics.profiling import hot_values
+from ledgerline.functions.text import WHITE_SPACE
 from ledgerline.models.forecast import backtest_category_revenue
 from ledgerline.models.products import estimate_prices, predict_categories
 from ledgerline.models.refunds import score_refund_risk
@@ -17,6 +18,16 @@ from ledgerline.queries import cleaning, predictions, quality, sales
 from ledgerline.schemas import CLEAN_LINE, CONVERTED_LINE, RAW_LINE
 from tests.support import bag, booked_line, clean_line, frame, raw_line, records, run_sql, utc
 
+PROPER_PRODUCTS = f"""
+    FROM (
+        SELECT nullif(trim(COLUMNS(['sku', 'category']), '{WHITE_SPACE}'), ''),
+            upper(trim(currency, '{WHITE_SPACE}')) AS currency,
+            try_cast(trim(unit_price, '{WHITE_SPACE}') AS DECIMAL(18, 6)) AS price
+        FROM order_feed
+    )
+    WHERE regexp_full_match(sku, 'SKU-[A-Z]{{2}}-[0-9]{{3}}')
+"""
+
 
 @pytest.fixture(scope="module")
 def data(data_root) -> str:
@@ -103,6 +114,12 @@ def test_categories_of_held_out_products_are_mostly_right(spark, data):
     skus = predictions.predict_missing_categories(spark, data).toPandas()
     checked = skus[skus.held_out & skus.known_category.notna()]
     assert skus.sku.is_unique and len(checked) >= 100
+    known = exact(
+        data,
+        f"""SELECT sku, if(count(DISTINCT category) = 1, min(category), NULL)
+        FROM ({PROPER_PRODUCTS}) GROUP BY ALL""",
+    )
+    assert dict(zip(zip(skus.sku), skus.known_category)) == known
     assert skus.predicted_category.isin(skus.known_category[~skus.held_out].dropna()).all()
     assert (checked.predicted_category == checked.known_category).mean() >= 0.75
 
@@ -111,6 +128,12 @@ def test_prices_of_held_out_products_are_mostly_close(spark, data):
     prices = predictions.estimate_unresolved_prices(spark, data).toPandas()
     checked = prices[prices.held_out & prices.known_price.notna()]
     assert np.isfinite(np.log(prices.estimated_price)).all() and len(checked) >= 100
+    known = exact(
+        data,
+        f"""SELECT sku, currency, median(price) FILTER (price > 0 AND price <> 999999)
+        FROM ({PROPER_PRODUCTS}) WHERE currency IN ('EUR', 'RON') GROUP BY ALL""",
+    )
+    assert dict(zip(zip(prices.sku, prices.currency), prices.known_price)) == known
     error = np.log(checked.estimated_price / checked.known_price.astype(float)).abs()
     assert (error <= math.log(1.35)).mean() >= 0.5
 
@@ -131,6 +154,9 @@ def test_held_out_products_teach_nothing_and_nameless_ones_are_served(spark):
 def test_refunds_outscore_other_lines_and_the_mean_score_is_calibrated(spark, data):
     scores = predictions.refund_risk_scores(spark, data).toPandas()
     refunds, others = scores.is_refund.sum(), (~scores.is_refund).sum()
+    later = "FROM booked_lines WHERE order_ts >= '2023-01-01'"
+    counts = exact(data, f"SELECT status = 'refunded', count(*) {later} GROUP BY ALL")
+    assert counts == {(True,): refunds, (False,): others}
     ranks = scores.refund_probability.rank()[scores.is_refund].sum()
     assert (ranks - refunds * (refunds + 1) / 2) / (refunds * others) >= 0.65
     assert scores.refund_probability.mean() == pytest.approx(scores.is_refund.mean(), abs=0.03)
@@ -146,6 +172,13 @@ def test_a_score_ignores_the_lines_own_status_and_copes_with_unseen_values(spark
 
 def test_segments_are_compact(spark, data):
     customers = predictions.customer_segments(spark, data).toPandas()
+    measures = exact(
+        data,
+        """SELECT customer_id, (max(max(order_ts)) OVER ())::DATE - max(order_ts)::DATE,
+            count(DISTINCT order_id), sum(net_amount_eur)
+        FROM booked_lines GROUP BY customer_id""",
+    )
+    assert {row[:3]: row[3] for row in customers.itertuples(index=False)} == measures
     points = np.log1p(customers[["recency_days", "orders", "net_eur"]].astype(float).clip(lower=0))
     points = (points - points.mean()) / points.std()
     centres = points.groupby(customers.segment).mean()

@@ -11,6 +11,7 @@ from tests.support import assert_same_table, run_sql, write_table
 
 QUERIES, SQL = all_queries(), plain_sql()
 ESTIMATES = [name for name in QUERIES if name not in SQL]
+UNWANTED_STEPS = ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas")
 
 
 @pytest.fixture(scope="module")
@@ -27,7 +28,10 @@ def results(spark, folders, request):
     """The selected cases' results. Small queries leave most cores idle, so several run at once."""
 
     def run(name: str, tables: str):
-        return QUERIES[name](spark, str(folders[tables])).toArrow()
+        result = QUERIES[name](spark, str(folders[tables]))
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert not [step for step in UNWANTED_STEPS if step in plan]
+        return result.toArrow()
 
     selected = [item for item in request.session.items if item.module is request.module]
     cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
