@@ -1,4 +1,4 @@
-"""The command line: `python -m ledgerline refresh | query | list`."""
+"""The command line: `python -m ledgerline refresh | stream | query | list`."""
 
 import argparse
 import inspect
@@ -9,14 +9,26 @@ from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import UTC, date, datetime
 
+from ledgerline import schemas
 from ledgerline.errors import MissingInputError, StageFailedError
 from ledgerline.jobs.refresh import INPUT_FORMS, Input, Refresh
 from ledgerline.jobs.results import log
 from ledgerline.queries.catalog import all_queries
 from ledgerline.rules import CleaningRules, ConversionRules
-from ledgerline.schemas import ORDER_COLUMNS
 from ledgerline.session import build_session
 from ledgerline.sources.warehouse import Warehouse
+from ledgerline.streaming import cleaning, ingestion, totals
+from ledgerline.streaming.job import read_landing
+
+# The streaming jobs that need nothing but their landing folder, and what lands there.
+_STREAMS = {
+    "distinct-lines": (ingestion.ingest_distinct_lines, schemas.ORDER_PAYLOAD),
+    "missing-values": (ingestion.watch_missing_values, schemas.ORDER_PAYLOAD),
+    "clean-lines": (cleaning.clean_arriving_lines, schemas.RAW_LINE),
+    "customer-spend": (totals.keep_customer_spend, schemas.CONVERTED_LINE),
+    "daily-revenue": (totals.keep_daily_revenue, schemas.CONVERTED_LINE),
+    "country-ranking": (totals.keep_country_ranking, schemas.CONVERTED_LINE),
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -39,7 +51,7 @@ def _refresh(arguments: argparse.Namespace) -> None:
         warehouse=Warehouse(build_session(), arguments.out, arguments.database),
         conversion=ConversionRules(arguments.today),
         cleaning=CleaningRules(free_form_times=arguments.free_form_times),
-        order_fields=(*ORDER_COLUMNS, *arguments.extra_field),
+        order_fields=(*schemas.ORDER_COLUMNS, *arguments.extra_field),
         strict=arguments.strict,
     )
     runs = refresh.run(arguments.resume, arguments.stop_after)
@@ -48,6 +60,15 @@ def _refresh(arguments: argparse.Namespace) -> None:
     print(json.dumps({"stages": stages, "seconds": seconds}, indent=2))
 
 
+def _stream(arguments: argparse.Namespace) -> None:
+    spark = build_session()
+    build_job, schema = _STREAMS[arguments.job]
+    arriving = read_landing(spark, arguments.landing, schema)
+    job = build_job(arriving, Warehouse(spark, arguments.out))
+    job.catch_up()
+    print(json.dumps({"rows": job.read().count()}))
+
+
 def _query(arguments: argparse.Namespace) -> None:
     result = all_queries()[arguments.name](build_session(), arguments.data)
     if arguments.save:
@@ -80,6 +101,12 @@ def _parser() -> argparse.ArgumentParser:
     option("--resume", action="store_true", help="skip the stages that are up to date")
     option("--stop-after", metavar="STAGE", help="end the run after this stage")
 
+    stream = commands.add_parser("stream", help="work off the files landed since the last run")
+    stream.set_defaults(command=_stream)
+    stream.add_argument("job", choices=_STREAMS)
+    stream.add_argument("--landing", required=True, help="the folder where Parquet files land")
+    stream.add_argument("--out", required=True, help="the warehouse folder")
+
     query = commands.add_parser("query", help="run one query over a data folder")
     query.set_defaults(command=_query)
     query.add_argument("name", choices=all_queries(), metavar="NAME")

@@ -23,7 +23,7 @@ from ledgerline.operators.cleaning import (
 )
 from ledgerline.rules import DEFAULT_CLEANING, CleaningRules
 from ledgerline.sources.warehouse import Warehouse
-from ledgerline.streaming.distinct import LINE_KEY, WEEK, append_unseen, with_identity
+from ledgerline.streaming.distinct import LINE_KEY, append_unseen, with_line_key
 from ledgerline.streaming.job import StreamingJob, stream_writer
 
 
@@ -31,7 +31,7 @@ def clean_arriving_lines(
     raw: DataFrame, warehouse: Warehouse, rules: CleaningRules = DEFAULT_CLEANING
 ) -> StreamingJob:
     """Keep the clean lines current, revising earlier repairs when a category or median changes."""
-    lines = with_identity(normalize_lines(raw, rules))
+    lines = with_line_key(normalize_lines(raw, rules))
     store = _CleanStore(warehouse, lines, rules)
     writer = stream_writer(lines, warehouse, "live_clean_lines")
     return StreamingJob([writer.foreachBatch(store.apply)], store.read)
@@ -64,7 +64,7 @@ class _CleanStore:
 
     def read(self) -> DataFrame:
         settled = self.arrived.read(self.schema).filter(~_depends_on_others())
-        return kept_lines(settled.unionByName(self.repaired.read(self.schema)).drop(LINE_KEY, WEEK))
+        return kept_lines(settled.unionByName(self.repaired.read(self.schema)).drop(LINE_KEY))
 
     def _judge_alone(self, lines: DataFrame) -> DataFrame:
         return with_verdict(type_lines(lines, self.rules), self.rules)

@@ -15,14 +15,12 @@ from ledgerline.functions.times import SECONDS_PER_DAY, parse_instant
 from ledgerline.sources.incremental import IncrementalTable
 
 LINE_KEY = "_line_key"
-WEEK = "_week"
+_WEEK = "_week"
 
 
-def with_identity(lines: DataFrame) -> DataFrame:
-    """Add to normalised lines a digest of all their columns and the week of their order time."""
-    seconds = F.unix_seconds(parse_instant(F.col("order_ts")))
-    week = F.zeroifnull(F.floor(seconds / (7 * SECONDS_PER_DAY)))
-    return lines.withColumns({LINE_KEY: digest(F.to_json(F.struct("*"))), WEEK: week})
+def with_line_key(lines: DataFrame) -> DataFrame:
+    """Add to normalised lines a digest of all their columns."""
+    return lines.withColumn(LINE_KEY, digest(F.to_json(F.struct("*"))))
 
 
 def append_unseen(
@@ -31,16 +29,18 @@ def append_unseen(
     batch_id: int,
     prepare: Callable[[DataFrame], DataFrame] = lambda unseen: unseen,
 ) -> None:
-    """Store one copy of each identified line that the table lacks, after it has been prepared."""
+    """Store one copy of each keyed line that the table lacks, after it has been prepared."""
     if table.holds(batch_id):
         return
-    lines.persist()
+    seconds = F.unix_seconds(parse_instant(F.col("order_ts")))
+    week = F.zeroifnull(F.floor(seconds / (7 * SECONDS_PER_DAY)))
+    distinct = lines.dropDuplicates([LINE_KEY]).withColumn(_WEEK, week).persist()
     try:
         # Readable order times span 585 years, which bounds this list.
-        weeks = [str(row[0]) for row in lines.select(WEEK).distinct().collect()]
-        stored = table.read(lines.select(LINE_KEY, WEEK).schema)
-        seen = stored.filter(f"{WEEK} IN ({', '.join(weeks) or 'NULL'})")
-        unseen = lines.dropDuplicates([LINE_KEY]).join(seen, LINE_KEY, "left_anti")
-        table.merge(batch_id, prepare(unseen.sortWithinPartitions(WEEK)))
+        weeks = [str(row[0]) for row in distinct.select(_WEEK).distinct().collect()]
+        stored = table.read(distinct.select(LINE_KEY, _WEEK).schema)
+        seen = stored.filter(f"{_WEEK} IN ({', '.join(weeks) or 'NULL'})")
+        unseen = distinct.join(seen, LINE_KEY, "left_anti")
+        table.merge(batch_id, prepare(unseen.sortWithinPartitions(_WEEK)))
     finally:
-        lines.unpersist()
+        distinct.unpersist()

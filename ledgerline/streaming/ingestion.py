@@ -12,7 +12,7 @@ from ledgerline.rules import DEFAULT_CLEANING, CleaningRules
 from ledgerline.schemas import ORDER_COLUMNS, RAW_LINE
 from ledgerline.sources.payloads import payload_lines, refused_payloads
 from ledgerline.sources.warehouse import Warehouse
-from ledgerline.streaming.distinct import append_unseen, with_identity
+from ledgerline.streaming.distinct import append_unseen, with_line_key
 from ledgerline.streaming.job import StreamingJob, append_to, keep_table, stream_writer
 
 
@@ -20,7 +20,7 @@ def ingest_distinct_lines(
     payloads: DataFrame, warehouse: Warehouse, rules: CleaningRules = DEFAULT_CLEANING
 ) -> StreamingJob:
     """Append each normalised line the first time it is seen, and quarantine refused payloads."""
-    lines = with_identity(normalize_lines(payload_lines(payloads).select(*ORDER_COLUMNS), rules))
+    lines = with_line_key(normalize_lines(payload_lines(payloads).select(*ORDER_COLUMNS), rules))
     table = warehouse.incremental("distinct_lines")
     distinct = stream_writer(lines, warehouse, "distinct_lines")
     writers = [

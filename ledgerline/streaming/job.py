@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from ledgerline.sources import files
 from ledgerline.sources.incremental import IncrementalTable
 from ledgerline.sources.warehouse import Warehouse
 
@@ -62,7 +63,8 @@ def read_landing(
     """The Parquet files that land in a folder, as a stream with a declared schema."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     # By default, a file that is a week older than the newest one would be passed over.
-    return reader.option("maxFileAge", "36500d").parquet(folder).select(schema.names)
+    reader.option("maxFileAge", "36500d")
+    return reader.parquet(files.require(spark, folder)).select(schema.names)
 
 
 def stream_writer(

@@ -1,5 +1,6 @@
 """Streaming jobs, checked after every batch. Each batch is a restart from the checkpoint."""
 
+import json
 import os
 from collections import Counter
 from datetime import date
@@ -10,6 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ledgerline import ConversionRules, schemas
+from ledgerline.cli import main
 from ledgerline.sources.incremental import IncrementalTable
 from ledgerline.streaming.cleaning import clean_arriving_lines
 from ledgerline.streaming.conversion import convert_arriving_lines, reprice_as_rates_arrive
@@ -182,3 +184,13 @@ def test_a_file_with_an_old_modification_time_is_still_read(stream, tmp_path):
     old = write_table(tmp_path / "landing/old.parquet", [booked_line("2")], schemas.CONVERTED_LINE)
     os.utime(old, (0, 0))
     assert bag(land(), "total_spend_eur") == {(3,): 1}
+
+
+def test_the_command_goes_on_where_it_last_ended(spark, tmp_path, capsys):
+    command = f"stream customer-spend --landing {tmp_path}/landing --out {tmp_path}/out".split()
+    assert main(command) == 1
+    for customer in (1, 2):
+        line = booked_line(customer_id=customer)
+        write_table(tmp_path / f"landing/{customer}.parquet", [line], schemas.CONVERTED_LINE)
+        assert main(command) == 0
+        assert json.loads(capsys.readouterr().out) == {"rows": customer}
