@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.plans.joins import join_lookup
-from ledgerline.plans.scratch import materialize
+from ledgerline.plans.scratch import materialize, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -23,7 +23,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
     links = materialize(links.distinct(), "links")
     while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links)).distinct(), "links")
+        earlier, links = links, materialize(_small_star(_large_star(links)).distinct(), "links")
+        release(earlier)
     return links
 
 

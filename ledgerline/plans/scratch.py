@@ -2,12 +2,14 @@
 
 import re
 import tempfile
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -19,12 +21,20 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Write the rows to shared scratch space and read them back.
 
     This cuts the lineage, fixes any sampled or order-dependent values, and gives the planner the
-    true size of the rows.
+    true size of the rows. The files stay until they are released or the application ends.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, label)
     rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    _folders[stored] = folder
+    return stored
+
+
+def release(*stored: DataFrame) -> None:
+    """Free the files behind results of `materialize`. Nothing may read them afterwards."""
+    for rows in stored:
+        files.remove_temporary_folder(rows.sparkSession, _folders.pop(rows))
 
 
 def _shared_root(spark: SparkSession) -> str:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerline.errors import MissingInputError
 
 SUCCESS_MARKER = "_SUCCESS"
+_temporary_folders: set[str] = set()
 
 
 def child(folder: str, name: str) -> str:
@@ -62,9 +63,20 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     system, location = _locate(spark, path)
     system.mkdirs(location)
     system.deleteOnExit(location)
+    _temporary_folders.add(path)
     return path
 
 
+def remove_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that `make_temporary_folder` made in this process; refuse any other."""
+    if path not in _temporary_folders:
+        raise ValueError(f"{path} is not a temporary folder of this run")
+    system, location = _locate(spark, path)
+    system.delete(location, True)
+    system.cancelDeleteOnExit(location)
+    _temporary_folders.remove(path)
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The content of a small text file, or None if there is none."""
     system, location = _locate(spark, path)
@@ -79,10 +91,15 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small binary file."""
     system, location = _locate(spark, path)
     stream = system.create(location, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
