@@ -7,7 +7,7 @@ could reuse the join's partitions, so fence a result that is grouped by the same
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.text import column_named
@@ -20,6 +20,12 @@ DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 BYTES_PER_CELL = 16
 
 
+def may_broadcast(spark: SparkSession, max_bytes: int | None) -> bool:
+    """Whether a bound on a size is known and within the session's limit."""
+    limit = int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    return max_bytes is not None and max_bytes <= limit
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
@@ -35,9 +41,8 @@ def join_lookup(
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
     lookup = lookup.withColumnsRenamed(aliases)
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     # Hot keys are split only if both sides come straight out of a shuffle; the fence sees to that.
-    side = F.broadcast(lookup) if max_bytes is not None and max_bytes <= limit else fence(lookup)
+    side = F.broadcast(lookup) if may_broadcast(rows.sparkSession, max_bytes) else fence(lookup)
 
     def same(key: str) -> Column:
         own, other = F.col(key), F.col(aliases[key])

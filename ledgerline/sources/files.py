@@ -57,6 +57,13 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return sum(system.getContentSummary(status.getPath()).getLength() for status in found)
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder if need be, and return its full name, which means the same on every machine."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    return system.makeQualified(location).toString()
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a uniquely named folder. It alone is removed when the application ends."""
     path = child(parent, f"{prefix}-{uuid.uuid4().hex}")
