@@ -268,13 +268,14 @@ def _link_tile(tile: pa.Table, layout: Layout, distance: int) -> pa.Table:
     """Probe a tile's index, verify the candidates, and hang each linked id on the smallest."""
     group = tile["group"][0].as_py()
     codes, radii = _unsigned(tile["code"]), tile["radius"].to_numpy()
-    values = layout.values(codes, group)
+    inner = layout.inner_bits(group)
+    values = layout.values(codes, group) & (1 << inner) - 1
     ids, nodes = np.unique(tile["id"].to_numpy(), return_inverse=True)
     index = np.flatnonzero(radii < 0)
     index = index[np.argsort(values[index])]
     keys, starts, sizes = np.unique(values[index], return_index=True, return_counts=True)
     roots = np.arange(len(ids))
-    for probes, sought in _probed(values, radii, layout.inner_bits(group)) if len(keys) else ():
+    for probes, sought in _probed(values, radii, inner) if len(keys) else ():
         bucket = np.minimum(np.searchsorted(keys, sought), len(keys) - 1)
         found = keys[bucket] == sought
         probes, bucket = probes[found], bucket[found]
