@@ -6,8 +6,11 @@ from pyspark.sql import functions as F
 from ledgerline.llm.decontamination import find_overlap
 from ledgerline.llm.language import identify_languages, train_language_model
 from ledgerline.llm.packing import pack_documents
+from ledgerline.llm.search import quantize, top_k
 from ledgerline.llm.sharding import shuffle_into_shards
 from ledgerline.llm.simhash import near_copy_components
+from ledgerline.llm.warc import page_id_of, read_archives, write_archives
+from ledgerline.plans.scratch import scratch_folder
 from ledgerline.sources import files
 from ledgerline.sources.tables import input_path
 
@@ -17,6 +20,13 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(files.require(spark, input_path(data_dir, table)))
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth vector, the five others with the highest inner product in steps of 1/256."""
+    vector = quantize(F.col("embedding"), 256).alias("embedding")
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", vector)
+    return top_k(vectors.filter(F.col("vec_id") % 50 == 0), vectors)
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its words inside ten-word benchmark windows, and a digest of those items."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -29,9 +39,20 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(listed, 256).alias("items_sha256"),
         "contaminated",
-        F.col("longest.length").alias("longest_words"),
-        F.col("longest.start").alias("longest_start"),
-        F.col("longest.item_id").cast("string").alias("longest_item"),
+    )
+
+
+def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write all pages to web archives, and describe each record as it is read back."""
+    folder = out_dir or scratch_folder(spark, "warc")
+    write_archives(read_table(spark, data_dir, "pages"), folder)
+    damage = F.raise_error(F.concat_ws(" ", "error", "path", "offset"))
+    return read_archives(spark, folder).select(
+        page_id_of("record_id").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        F.when(F.isnull("error"), F.col("record_type")).otherwise(damage).alias("record_type"),
+        page_id_of("refers_to").alias("refers_to"),
     )
 
 

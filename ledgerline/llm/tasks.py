@@ -1,19 +1,23 @@
-"""What the operators share around their tasks: shipping this library, and naming columns."""
+"""What the operators share around their tasks: shipping code, streaming rows, naming columns."""
 
 import io
 import zipfile
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from pathlib import Path
 from weakref import WeakSet
 
+import pyarrow as pa
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from ledgerline.functions.text import column_named
 from ledgerline.plans.scratch import scratch_folder
 from ledgerline.sources import files
 
 _LIBRARY = Path(__file__).resolve().parent.parent
+_BATCH_ROWS, _BATCH_BYTES = 1024, 4 << 20
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
@@ -35,6 +39,36 @@ def ship_library(spark: SparkSession) -> None:
     _supplied.add(context)
 
 
+def map_rows(
+    rows: DataFrame,
+    transform: Callable[[Iterator[tuple]], Iterable[tuple]],
+    schema: StructType | str,
+) -> DataFrame:
+    """Stream each partition through a generator of tuples, in Arrow batches of bounded size."""
+    ship_library(rows.sparkSession)
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    arrow_schema = to_arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending, size = [], 0
+        for row in transform(_tuples(batches)):
+            pending.append(row)
+            size += sum(len(cell) for cell in row if isinstance(cell, str | bytes))
+            if len(pending) >= _BATCH_ROWS or size >= _BATCH_BYTES:
+                yield pa.record_batch(list(zip(*pending)), arrow_schema)
+                pending, size = [], 0
+        if pending:
+            yield pa.record_batch(list(zip(*pending)), arrow_schema)
+
+    return rows.mapInArrow(run, schema)
+
+
+def _tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        for start in range(0, len(batch), _BATCH_ROWS):
+            yield from zip(*(cells.to_pylist() for cells in batch.slice(start, _BATCH_ROWS).columns))
+
+
 def unused_name(rows: DataFrame, wish: str) -> str:
     """A name for a working column that no column of the rows has."""
     taken = {name.lower() for name in rows.columns}
