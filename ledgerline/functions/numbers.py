@@ -10,15 +10,19 @@ from pyspark.sql.types import DecimalType
 
 from ledgerline.functions.text import matches, strip
 
-# Exponents end at four digits: rescaling a number like 1e-99999999 would stall its task.
-_NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+0*[0-9]{1,4})?"
+_NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?"
 _SHORT_INTEGER = "[0-9]{1,18}+"
+_SHORT_DECIMAL = _SHORT_INTEGER + r"(?:\.[0-9]{1,18}+)?+"
+# No decimal type has this many digits on either side of its point.
+_WIDEST_MAGNITUDE = 40
 
 
 def parse_decimal(text: Column, kind: DecimalType) -> Column:
     """The number in the text, rounded half-up to the scale of `kind`."""
     stripped = strip(text)
-    number = F.when(matches(text, _NUMBER), text).when(matches(stripped, _NUMBER), stripped)
+    number = F.when(matches(text, _SHORT_DECIMAL), text).when(
+        matches(stripped, _NUMBER), _within_reach(stripped)
+    )
     return number.try_cast(kind)
 
 
@@ -27,7 +31,7 @@ def parse_whole(text: Column) -> Column:
     stripped = strip(text)
     return F.when(matches(text, _SHORT_INTEGER), text.try_cast("long")).when(
         matches(stripped, _NUMBER) & ~_has_fraction(stripped),
-        stripped.try_cast("decimal(38,0)").try_cast("long"),
+        _within_reach(stripped).try_cast("decimal(38,0)").try_cast("long"),
     )
 
 
@@ -42,5 +46,22 @@ def _has_fraction(number: Column) -> Column:
     up_to_last_non_zero = F.regexp_extract(number, r"\A[+-]?([0-9.]*[1-9])", 1)
     digits = F.length(F.replace(up_to_last_non_zero, F.lit(".")))
     before_point = F.length(F.regexp_extract(number, r"\A[+-]?([0-9]*)", 1))
-    exponent = F.regexp_substr(number, F.lit("(?<=[eE]).+")).try_cast("double")
-    return digits > F.greatest(before_point + F.zeroifnull(exponent), F.lit(0))
+    return digits > F.greatest(before_point + _exponent(number), F.lit(0))
+
+
+def _within_reach(number: Column) -> Column:
+    """The number as it is, but "0" if it is zero or tiny and null if it is huge.
+
+    Counting digits decides this, because rescaling a number like 1e-99999999 would stall its task.
+    """
+    whole_digits = F.length(F.regexp_extract(number, r"\A[+-]?0*+([0-9]*+)", 1))
+    zeros_behind_point = F.length(F.regexp_extract(number, r"\A[+-]?0*+\.(0*+)", 1))
+    magnitude = whole_digits - zeros_behind_point + _exponent(number)
+    vanishes = ~number.rlike(r"\A[^1-9eE]*+[1-9]") | (magnitude < -_WIDEST_MAGNITUDE)
+    return F.when(vanishes, "0").when(magnitude <= _WIDEST_MAGNITUDE, number)
+
+
+def _exponent(number: Column) -> Column:
+    """The exponent, of any length; 0 if there is none."""
+    written = F.regexp_replace(number, r"\A[^eE]*+[eE]?+(?<sign>[+-]?+)", "${sign}0")
+    return written.try_cast("double")

@@ -27,20 +27,24 @@ MICROS_PER_DAY = SECONDS_PER_DAY * MICROS_PER_SECOND
 
 _ISO_DAY = r"20\d\d-\d\d-\d\d"
 _ISO_TIME = _ISO_DAY + r"[T ]\d\d:\d\d:\d\d(?:\.\d{1,6}+)?+"
-_ISO_ZONE = r"(?:Z|[+-]\d\d:\d\d)"
+# The offsets that Spark's own cast accepts.
+_ISO_ZONE = r"(?:Z|[+-](?:0\d|1[0-7]):[0-5]\d)"
 
 _YEAR_FIRST = r"(?<y1>\d{4})(?<s1>[-/])(?<m1>\d\d?)\k<s1>(?<d1>\d\d?)"
 _MONTH_FIRST = r"(?<m2>1[0-2]|0?\d)(?<s2>[-/.])(?<d2>\d\d?)\k<s2>(?<y2>\d{4})"
 _DAY_FIRST = r"(?<d3>\d\d)(?<s3>[-/.])(?<m3>\d\d?)\k<s3>(?<y3>\d{4})"
 _CLOCK = r"(?:[01]?\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d{1,6}+)?)?"
 _BEYOND_MICROSECONDS = r"(?:(?<=\.\d{6})\d++)?"
-_ZONE = r"(?:Z|(?<offset>[+-]\d\d:\d\d))?"
+_OFFSET = r"[+-](?:[01]\d|2[0-3]):[0-5]\d"
+_ZONE = f"(?:Z|{_OFFSET})?"
 _TIME = rf"(?:[T ](?<clock>{_CLOCK}){_BEYOND_MICROSECONDS}{_ZONE})?"
 # The last alternative swallows any other text and leaves the groups empty, which cannot be parsed.
 _SPELLING = rf"(?s)\A(?:(?:{_YEAR_FIRST}|{_MONTH_FIRST}|{_DAY_FIRST}){_TIME}\z|.*)"
 _AS_DAY = "${y1}${y2}${y3}-${m1}${m2}${m3}-${d1}${d2}${d3}"
-_AS_INSTANT = _AS_DAY + "T${clock} UTC${offset}"
+_AS_INSTANT = _AS_DAY + "T${clock} UTC"
 _INSTANT_LAYOUT = "yyyy-M-d'T'[H:mm[:ss[.SSSSSS]]] VV"
+# Each non-zero digit after a number's first 18 significant ones, which reach beyond microseconds.
+_SURPLUS_DIGIT = r"(?<head>(?:\A[^1-9eE]*+(?:\.?\d){18}|\G(?!\A))[.0]*+)[1-9]"
 
 
 def parse_instant(text: Column) -> Column:
@@ -96,12 +100,16 @@ def utc_midnight(day: Column | str) -> Column:
 
 
 def _epoch_micros(text: Column) -> Column:
-    epoch = parse_decimal(text, DecimalType(30, 15))
+    """Surplus digits are lowered to 1 first, so that rounding them cannot carry into the others."""
+    epoch = parse_decimal(F.regexp_replace(text, _SURPLUS_DIGIT, "${head}1"), DecimalType(38, 24))
     in_seconds = F.abs(epoch) < MILLISECOND_EPOCHS_FROM
-    micros = F.when(in_seconds, epoch * MICROS_PER_SECOND).otherwise(epoch * MICROS_PER_MILLISECOND)
-    return F.floor(micros).cast("long")
+    unit = F.when(in_seconds, MICROS_PER_SECOND).otherwise(MICROS_PER_MILLISECOND)
+    return F.floor(F.floor(epoch, F.lit(6)) * unit).cast("long")
 
 
 def _spelled_micros(text: Column) -> Column:
-    rewritten = F.regexp_replace(strip(text), _SPELLING, _AS_INSTANT)
-    return F.unix_micros(F.try_to_timestamp(rewritten, F.lit(_INSTANT_LAYOUT)))
+    stripped = strip(text)
+    rewritten = F.regexp_replace(stripped, _SPELLING, _AS_INSTANT)
+    on_the_clock = F.unix_micros(F.try_to_timestamp(rewritten, F.lit(_INSTANT_LAYOUT)))
+    offset = F.regexp_substr(stripped, F.lit(rf"{_OFFSET}\z")).try_cast("interval hour to minute")
+    return on_the_clock - F.coalesce(offset.cast("long"), F.lit(0)) * (60 * MICROS_PER_SECOND)

@@ -7,7 +7,7 @@ WITH texts AS (
         stripped,
         '^(\d{4}[-/]\d\d?[-/]\d\d?|\d\d?[-/.]\d\d?[-/.]\d{4})'
             || '(?:[T ]([01]?\d|2[0-3]):([0-5]\d)(?::([0-5]\d)(?:\.(\d+))?)?'
-            || '(?:Z|([+-])(\d\d):([0-5]\d))?)?$',
+            || '(?:Z|([+-])([01]\d|2[0-3]):([0-5]\d))?)?$',
         ['written', 'hh', 'mi', 'ss', 'fraction', 'zone_sign', 'zone_hh', 'zone_mi']
     ))
     FROM texts

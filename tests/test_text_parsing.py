@@ -55,6 +55,10 @@ def test_whole_numbers(spark):
         "9223372036854775807": 2**63 - 1,
         "-9223372036854775808": -(2**63),
         "1." + "0" * 60: 1,
+        "0e10000": 0,
+        "-0.0E-" + "9" * 400: 0,
+        "1" + "0" * 10_000 + "e-10000": 1,
+        "0." + "0" * 10_000 + "7e10001": 7,
     }
     junk = unreadable("1.5", "12,50", "12d", "NaN", "Infinity", "0x10", "1_000", "1 2")
     junk |= unreadable("\N{ARABIC-INDIC DIGIT THREE}", "e1", ".")
@@ -69,15 +73,16 @@ def test_prices_round_half_up_to_six_places(spark):
         "1.00000049999999999999999999999999999999999": Decimal(1),
         " .5": Decimal("0.5"),
         "13.99e0": Decimal("13.99"),
-        "1e-400": Decimal(0),
+        **dict.fromkeys(["1e-400", "1e-10000", "1e-99999999", "0e99999999"], Decimal(0)),
         "999999999999.999999": Decimal("999999999999.999999"),
     }
-    junk = unreadable("999999999999.9999995", "1e12", "€3", "104.99d", "-Infinity", "1e-99999999")
+    junk = unreadable("999999999999.9999995", "1e12", "€3", "104.99d", "-Infinity", "1e99999999")
     assert_reads(spark, lambda text: parse_decimal(text, PRICE), readable | junk)
 
 
 def test_fractions_are_told_from_whole_numbers_and_junk(spark):
     fractions = dict.fromkeys(["1.5", " -0.01", "15e-1", "1e-400", "1" * 50 + ".5"], True)
+    fractions |= dict.fromkeys(["1e-10000", "1e-" + "9" * 400], True)
     others = dict.fromkeys(["1", "1.50e1", "0.0", "0e-5", "1" * 50, "n/a", "1,5", None], False)
     assert_reads(spark, is_fractional, fractions | others)
 
@@ -88,6 +93,9 @@ def test_every_number_is_an_epoch(spark):
         " 1709287200": utc(2024, 3, 1, 10),
         "1709287200123": utc(2024, 3, 1, 10, 0, 0, 123000),
         "1709287200.1234569": utc(2024, 3, 1, 10, 0, 0, 123456),
+        "1709287200.9999999999999999": utc(2024, 3, 1, 10, 0, 0, 999999),
+        "1.709287200" + "9" * 60 + "e12": utc(2024, 3, 1, 10, 0, 0, 999999),
+        "0." + "9" * 60: utc(1970, 1, 1, 0, 0, 0, 999999),
         "1.7092872e9": utc(2024, 3, 1, 10),
         "20240301": utc(1970, 8, 23, 6, 18, 21),
         "-86400": utc(1969, 12, 31),
@@ -130,6 +138,19 @@ def test_an_fx_date_is_the_day_as_written(spark):
     assert_reads(spark, parse_day, days | junk)
 
 
+def test_both_time_fields_accept_the_same_offsets(spark):
+    instants = {
+        "2024-03-01T10:00+19:00": utc(2024, 2, 29, 15),
+        "2024-03-01T10:00:00+18:30": utc(2024, 2, 29, 15, 30),
+        "2024-03-01T10:00:00.5-23:59": utc(2024, 3, 2, 9, 59, 0, 500000),
+        "2024-03-01 10:00-00:30": utc(2024, 3, 1, 10, 30),
+    }
+    offsets = ("+99:99", "+02:75", "-24:00")
+    impossible = unreadable(*(f"2024-03-01T10:00{s}{o}" for o in offsets for s in ("", ":00")))
+    assert_reads(spark, parse_instant, instants | impossible)
+    assert_reads(spark, parse_day, dict.fromkeys(instants, date(2024, 3, 1)) | impossible)
+
+
 def test_utc_days_before_and_after_the_epoch(spark):
     epoch = date(1970, 1, 1)
     days = {"-0.000001": date(1969, 12, 31), "0": epoch, "86399.999999": epoch}
