@@ -1,8 +1,17 @@
 """Failures that jobs raise on purpose."""
 
+from pyspark.sql import DataFrame
+
 
 class DataQualityError(ValueError):
-    """The input breaks a rule that the job was told to enforce."""
+    """The input breaks a rule that the job was told to enforce.
+
+    If rows are to blame, `violations` holds all of them.
+    """
+
+    def __init__(self, problem: str, violations: DataFrame | None = None):
+        super().__init__(problem)
+        self.violations = violations
 
 
 class MissingInputError(FileNotFoundError):

@@ -30,10 +30,12 @@ def finish(job: str, rows: DataFrame, **report: Any) -> JobResult:
 
 
 def stop_if_any(violations: DataFrame, problem: str) -> None:
-    """Raise a `DataQualityError` that lists the violations, if there are any."""
-    found = as_records(violations.orderBy(*violations.columns).limit(_VIOLATIONS_SHOWN))
-    if found:
-        raise DataQualityError(f"{problem}: {json.dumps(found, default=str)}")
+    """If there are violations, raise a `DataQualityError` that counts them and carries them all."""
+    if total := violations.count():
+        first = as_records(violations.orderBy(*violations.columns).limit(_VIOLATIONS_SHOWN))
+        shown = f"the first {len(first)} are" if total > len(first) else "namely"
+        message = f"{problem}: {total} in all, {shown} {json.dumps(first, default=str)}"
+        raise DataQualityError(message, violations)
 
 
 def as_records(summary: DataFrame) -> list[dict[str, Any]]:
