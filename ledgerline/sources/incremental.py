@@ -1,13 +1,14 @@
 """Parquet tables that take named batches exactly once, at a cost that follows the batch's size.
 
 A batch of random keys touches nearly every file of a large table, so changing files in place would
-rewrite the table each time. Instead each batch is a folder of its own, which counts once a marker
-names it. Readers skip the rows whose key came again later, and every so often a batch is written
-as a full copy, so that they never have many folders to combine.
+rewrite the table each time. Instead each batch is a folder of its own, which counts once a log entry
+names it. Readers skip the rows whose key came again later. When the folders get many, the newest are
+combined, and an older one only once those after it have grown to its size.
 """
 
+import json
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -16,102 +17,167 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerline.errors import MissingInputError
-from ledgerline.plans.joins import join_lookup
+from ledgerline.plans.joins import join_lookup, measure_bytes
 from ledgerline.schemas import INT, no_rows, schema_of
 from ledgerline.sources import files
 
 _VERSION = "_version"
-_FULL, _DELTA = "full", "delta"
+_PART = "part_no"
 
 
-class _Marker(NamedTuple):
-    version: str
-    kind: str
-    batch: str
+class _Folder(NamedTuple):
+    version: int
+    stored_bytes: int
+    key_bytes: int
+    parts: list[int]
+
+
+class _Entry(NamedTuple):
+    """The table as of one version: its last batch, its partitioning and its current folders."""
+
+    version: int
+    batch: str | None
+    partition_by: str | None
+    folders: list[_Folder]
 
 
 @dataclass(frozen=True)
 class IncrementalTable:
     """A table with one writer, in which a batch replaces all stored rows of the keys it holds.
 
-    A key may have many rows, and null is a key like any other. Without keys, batches only add rows;
-    such a table is copied only if it can `condense` them, for instance by adding up counts.
+    A key may have many rows, and null is a key like any other. Without keys, batches only add rows,
+    which `condense` may reduce when folders are combined, for instance by adding up counts.
     Written files never change, so a DataFrame that was read stays as it was after later batches.
+
+    `partition_by` is a SQL expression for a non-null whole number with a bounded range, the same for
+    all rows of a key. A reader can then name the parts that it needs, and touches no others.
     """
 
     spark: SparkSession
     folder: str
     keys: Sequence[str] = ()
     condense: Callable[[DataFrame], DataFrame] | None = None
+    partition_by: str | None = None
     max_folders: int = 16
 
     def holds(self, batch: str | int) -> bool:
         """Whether the batch has been applied."""
-        return any(marker.batch == str(batch) for marker in self._markers())
+        if not re.fullmatch(r"[\w-]+", str(batch), re.ASCII):
+            raise ValueError(f"{batch!r} is not a name of letters, digits, underscores and hyphens")
+        return self._head().batch == str(batch) or files.exists(self.spark, self._receipt(batch))
 
     def merge(self, batch: str | int, rows: DataFrame) -> bool:
         """Apply the rows, unless the batch was applied before. Returns whether they were."""
-        if not re.fullmatch(r"[\w-]+", str(batch), re.ASCII):
-            raise ValueError(f"{batch!r} is not a name of letters, digits, underscores and hyphens")
-        markers = self._markers()
-        if any(marker.batch == str(batch) for marker in markers):
+        if self.holds(batch):
             return False
-        kind = _DELTA
-        if (self.keys or self.condense) and len(_current(markers)) >= self.max_folders:
-            kind, rows = _FULL, self._full_copy(rows)
-        marker = _Marker(f"{len(markers):09d}", kind, str(batch))
-        versioned = rows.withColumn(_VERSION, F.lit(len(markers)))
-        versioned.write.mode("overwrite").parquet(self._data_folder(marker))
-        files.write_text(self.spark, f"{self.folder}/applied/{'.'.join(marker)}", "")
+        head = self._head()
+        if head.partition_by != self.partition_by:
+            raise ValueError(f"{self.folder} is partitioned by {head.partition_by}")
+        if head.batch is not None:
+            files.write_text(self.spark, self._receipt(head.batch), "")
+        if len(head.folders) >= max(2, self.max_folders):
+            head = self._combine_newest(head, rows.schema)
+        self._commit(head._replace(batch=str(batch)), rows)
         return True
 
-    def read(self, schema: StructType | None = None) -> DataFrame:
+    def read(
+        self, schema: StructType | None = None, parts: Collection[int] | None = None
+    ) -> DataFrame:
         """The current rows. Given their schema, a table without batches is empty, not missing."""
-        current = _current(self._markers())
-        if not current:
-            if schema is None:
-                raise MissingInputError(f"no batch has been applied to {self.folder}")
-            return no_rows(self.spark, schema)
-        rows = self._scan(current, schema)
-        if self.keys and len(current) > 1:
-            later = self._scan(current[1:], rows.select(*self.keys).schema)
-            newest = later.groupBy(*self.keys).agg(F.max(_VERSION).alias("_newest"))
-            rows = join_lookup(rows, newest, self.keys, null_safe=True)
-            rows = rows.filter(F.col(_VERSION) >= F.zeroifnull("_newest"))
-        return rows.drop(_VERSION, "_newest")
+        folders = self._head().folders
+        if not folders and schema is None:
+            raise MissingInputError(f"no batch has been applied to {self.folder}")
+        return self._newest_rows(folders, schema, parts)
 
     def read_last_batch(self, schema: StructType) -> DataFrame:
         """The rows that were written last."""
-        return self._scan(self._markers()[-1:], schema).drop(_VERSION)
+        return self._newest_rows(self._head().folders[-1:], schema, None)
 
-    def superseded_folders(self) -> list[str]:
-        """The folders before the last full copy. They may go once no reader is using them."""
-        markers = self._markers()
-        return [self._data_folder(marker) for marker in markers[: -len(_current(markers))]]
-
-    def _full_copy(self, rows: DataFrame) -> DataFrame:
-        stored = self.read(rows.schema)
-        if self.keys:
-            replaced = rows.select(*self.keys).distinct()
-            stored = join_lookup(stored, replaced, self.keys, "left_anti", null_safe=True)
-        together = stored.unionByName(rows)
-        return self.condense(together) if self.condense else together
-
-    def _scan(self, markers: Sequence[_Marker], schema: StructType | None) -> DataFrame:
-        reader = self.spark.read
-        if schema is not None:
-            reader.schema(schema_of(schema, **{_VERSION: INT}))
-        return reader.parquet(*map(self._data_folder, markers))
+    def parts_of(self, rows: DataFrame) -> set[int]:
+        """Run a job that finds the parts into which the rows would go."""
+        return {row[0] for row in rows.select(F.expr(self.partition_by)).distinct().collect()}
 
-    def _markers(self) -> list[_Marker]:
-        names = files.names_in(self.spark, f"{self.folder}/applied")
-        return [_Marker(*name.split(".")) for name in names]
-
-    def _data_folder(self, marker: _Marker) -> str:
-        return f"{self.folder}/data/{marker.version}"
+    def parts_of_last_batch(self) -> set[int]:
+        """The parts that were written last."""
+        return {part for folder in self._head().folders[-1:] for part in folder.parts}
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that were combined into others. They may go once no reader is using them."""
+        head = self._head()
+        written = map(int, files.names_in(self.spark, f"{self.folder}/data"))
+        unused = set(written) - {folder.version for folder in head.folders}
+        return [self._data(version) for version in sorted(unused) if version < head.version]
+
+    def _combine_newest(self, head: _Entry, schema: StructType) -> _Entry:
+        sizes = [folder.stored_bytes for folder in head.folders]
+        first = len(sizes) - 2
+        while first and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        rows = self._newest_rows(head.folders[first:], schema, None)
+        rows = self.condense(rows) if self.condense else rows
+        return self._commit(head._replace(folders=head.folders[:first]), rows)
+
+    def _commit(self, head: _Entry, rows: DataFrame) -> _Entry:
+        """Write the rows as the next folder, and then the entry that makes it count."""
+        version, schema = head.version + 1, rows.schema
+        path, rows = self._data(version), rows.withColumn(_VERSION, F.lit(version))
+        writer = rows.write
+        if self.partition_by:
+            parted = rows.withColumn(_PART, F.expr(self.partition_by)).hint("rebalance", _PART)
+            writer = parted.write.partitionBy(_PART).option("partitionOverwriteMode", "static")
+        writer.mode("overwrite").parquet(path)
+
+        names = files.names_in(self.spark, path) if self.partition_by else []
+        parts = [int(name.partition("=")[2]) for name in names if name.startswith(_PART)]
+        folder = _Folder(version, files.size_in_bytes(self.spark, path), 0, parts)
+        if self.keys and head.folders:
+            keys = self._scan([folder], schema, None).select(*self.keys, _VERSION)
+            folder = folder._replace(key_bytes=measure_bytes(keys.distinct()))
+        entry = head._replace(version=version, folders=[*head.folders, folder])
+        files.write_text(self.spark, f"{self.folder}/log/{version:09d}", json.dumps(entry))
+        files.write_text(self.spark, f"{self.folder}/latest", str(version))
+        return entry
+
+    def _newest_rows(
+        self, folders: Sequence[_Folder], schema: StructType | None, parts: Collection[int] | None
+    ) -> DataFrame:
+        """The folders' rows that no later one replaces. Few changed keys cause no shuffle."""
+        rows = self._scan(folders, schema, parts)
+        if key_bytes := sum(folder.key_bytes for folder in folders[1:]) * bool(self.keys):
+            later = self._scan(folders[1:], rows.select(*self.keys).schema, parts)
+            newest = later.groupBy(*self.keys).agg(F.max(_VERSION).alias("_newest"))
+            rows = join_lookup(rows, newest, self.keys, max_bytes=key_bytes, null_safe=True)
+            rows = rows.filter(F.col(_VERSION) >= F.zeroifnull("_newest"))
+        return rows.drop(_VERSION, "_newest")
 
-def _current(markers: list[_Marker]) -> list[_Marker]:
-    """The last full copy and all that follows it."""
-    start = max((place for place, marker in enumerate(markers) if marker.kind == _FULL), default=0)
-    return markers[start:]
+    def _scan(
+        self, folders: Sequence[_Folder], schema: StructType | None, parts: Collection[int] | None
+    ) -> DataFrame:
+        paths = []
+        for folder in folders:
+            path = self._data(folder.version)
+            wanted = [part for part in folder.parts if parts is None or part in parts]
+            paths += [path] if wanted == folder.parts else [f"{path}/{_PART}={p}" for p in wanted]
+        reader = self.spark.read.option("recursiveFileLookup", True)
+        if schema is not None:
+            schema = schema_of(schema, **{_VERSION: INT})
+            reader.schema(schema)
+        return reader.parquet(*paths) if paths else no_rows(self.spark, schema)
+
+    def _head(self) -> _Entry:
+        """The last whole entry. `latest` tells where to start looking, so nothing is listed."""
+        head = _Entry(-1, None, self.partition_by, [])
+        version = int(files.read_text(self.spark, f"{self.folder}/latest") or 0)
+        while True:
+            text = files.read_text(self.spark, f"{self.folder}/log/{version:09d}")
+            try:
+                *fields, folders = json.loads(text or "")
+            except json.JSONDecodeError:
+                return head
+            head, version = _Entry(*fields, [_Folder(*folder) for folder in folders]), version + 1
+
+    def _data(self, version: int) -> str:
+        return f"{self.folder}/data/{version:09d}"
+
+    def _receipt(self, batch: str | int) -> str:
+        return f"{self.folder}/applied/{batch}"

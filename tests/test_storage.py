@@ -13,6 +13,7 @@ from ledgerline import MissingInputError, Warehouse
 from ledgerline.jobs.publish import lines_with_keys, publish_lines
 from ledgerline.plans.scratch import CHECKPOINT_SETTING, materialize
 from ledgerline.schemas import CLEAN_LINE, CONVERTED_LINE
+from ledgerline.sources import files
 from tests.support import bag, booked_line, clean_line, frame, utc
 
 PAIR = "key string, value int"
@@ -102,7 +103,36 @@ def test_batches_replace_all_rows_of_their_keys_across_full_copies(spark, wareho
         expected |= {key: [row for row in rows if row[0] == key] for key, _ in rows}
         assert bag(table.read()) == Counter(row for rows in expected.values() for row in rows)
     assert not table.merge(1, frame(spark, [("a", 9)], PAIR))
-    assert len(table.superseded_folders()) == 6
+    current = {str(Path(name).parent).removeprefix("file:") for name in table.read().inputFiles()}
+    assert len(current) <= 3
+    assert len(set(table.superseded_folders()) - current) == len(table.superseded_folders()) >= 6
+
+
+@pytest.mark.parametrize("keys", [["id"], []])
+def test_small_batches_neither_rewrite_a_large_folder_nor_list_the_history(
+    spark, warehouse, monkeypatch, keys
+):
+    table = warehouse.incremental("numbers", keys, max_folders=3)
+    table.merge("large", spark.range(100_000))
+    large = set(table.read().inputFiles())
+    monkeypatch.delattr(files, "names_in")
+    for batch in range(5):
+        table.merge(batch, spark.range(-batch - 1, -batch, numPartitions=1))
+    assert large < set(table.read().inputFiles())
+    assert len({Path(name).parent for name in table.read().inputFiles()}) <= 3
+    assert table.holds("large") and table.read().count() == 100_005
+
+
+def test_a_log_entry_that_was_cut_short_does_not_count(spark, warehouse):
+    table = warehouse.incremental("numbers")
+    for batch in ("first", "second"):
+        table.merge(batch, spark.range(1))
+    files.write_text(spark, f"{table.folder}/log/000000002", '[2, "third"')
+    files.write_text(spark, f"{table.folder}/latest", "")
+    assert table.holds("second") and table.merge("third", spark.range(1))
+    assert table.read().count() == 3
+    with pytest.raises(ValueError, match="partitioned"):
+        warehouse.incremental("numbers", partition_by="id").merge("fourth", spark.range(1))
 
 
 def test_a_failed_batch_leaves_the_table_as_it_was_and_can_be_retried(spark, warehouse):
