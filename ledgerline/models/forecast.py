@@ -1,10 +1,10 @@
 """The expected daily revenue of each category, to monitor the actual figures against.
 
 A forecast is the category's recent level times the whole shop's usual revenue on that weekday. Both
-are medians, so peak days and outages in the history do not move them.
+are medians over all earlier days, weighted by recency, so peak days and outages do not move them.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.money import total
@@ -14,14 +14,20 @@ from ledgerline.plans.scratch import materialize
 from ledgerline.schemas import TOTAL
 
 _WEEK = 7
-_LEVEL_DAYS = 4 * _WEEK
-_WEEKDAY_PROFILE_DAYS = 52 * _WEEK
+# Spark's percentile takes whole weights. The newest day has this one, and no day has less than 1.
+_NEWEST_WEIGHT = 10**9
 
 
-def backtest_category_revenue(lines: DataFrame, horizon_days: int = 28) -> DataFrame:
+def backtest_category_revenue(
+    lines: DataFrame,
+    horizon_days: int = 28,
+    level_half_life_days: float = 14,
+    weekday_half_life_days: float = 182,
+) -> DataFrame:
     """Forecast the table's last days from the earlier ones, beside the actual net revenue.
 
-    `baseline_eur`, the figure to beat, repeats the last week before the horizon.
+    `baseline_eur`, the figure to beat, repeats the last week before the horizon. A day's weight in
+    the level and in the weekday profile halves with each of their half-lives.
     """
     daily = lines.groupBy("category", utc_day("order_ts").alias("order_day")).agg(
         total("net_amount_eur").alias("actual_eur")
@@ -31,7 +37,7 @@ def backtest_category_revenue(lines: DataFrame, horizon_days: int = 28) -> DataF
     start = last_day - horizon_days + 1
     day, is_past = F.col("order_day"), F.col("order_day") < day_literal(start)
 
-    calendar = F.sequence(day_literal(start - _LEVEL_DAYS), day_literal(last_day))
+    calendar = F.sequence(F.least("first_day", day_literal(start - _WEEK)), day_literal(last_day))
     days = (
         daily.filter(is_past)
         .groupBy("category")
@@ -41,15 +47,14 @@ def backtest_category_revenue(lines: DataFrame, horizon_days: int = 28) -> DataF
         .withColumn("actual_eur", F.zeroifnull("actual_eur").cast(TOTAL))
         .withColumn("weekday", F.weekday(day))
     )
-    last_year = daily.filter(is_past & (day >= day_literal(start - _WEEKDAY_PROFILE_DAYS)))
-    profile = _weekday_profile(last_year)
+    profile = _weekday_profile(daily.filter(is_past), start, weekday_half_life_days)
     days = join_lookup(days, profile, ["weekday"], max_bytes=_WEEK * 2 * BYTES_PER_CELL)
 
     share = F.try_divide(F.col("actual_eur").cast("double"), F.col("usual_eur"))
     levels = (
         days.filter(is_past & (day >= F.col("first_day")))
         .groupBy("category")
-        .agg(F.median(share).alias("level"))
+        .agg(_recent_median(share, start, level_half_life_days).alias("level"))
     )
     last_week = days.filter(is_past & (day >= day_literal(start - _WEEK))).selectExpr(
         "category", "weekday", "actual_eur AS baseline_eur"
@@ -62,7 +67,12 @@ def backtest_category_revenue(lines: DataFrame, horizon_days: int = 28) -> DataF
     )
 
 
-def _weekday_profile(daily: DataFrame) -> DataFrame:
+def _weekday_profile(daily: DataFrame, start: int, half_life_days: float) -> DataFrame:
     shop = daily.groupBy("order_day").agg(F.sum("actual_eur").cast("double").alias("revenue"))
     by_weekday = shop.groupBy(F.weekday("order_day").alias("weekday"))
-    return by_weekday.agg(F.median("revenue").alias("usual_eur"))
+    return by_weekday.agg(_recent_median("revenue", start, half_life_days).alias("usual_eur"))
+
+
+def _recent_median(value: Column | str, start: int, half_life_days: float) -> Column:
+    age = start - 1 - F.unix_date("order_day")
+    return F.percentile(value, 0.5, F.floor(_NEWEST_WEIGHT * F.pow(0.5, age / half_life_days)) + 1)

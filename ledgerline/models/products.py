@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,14 +24,15 @@ from ledgerline.plans.sharing import fence
 from ledgerline.rules import DEFAULT_CLEANING, EUR, RON, CleaningRules
 from ledgerline.schemas import PRICE, PRICE_KEY
 
-# Models go to every task, so their size is bounded. Rarer terms count as unseen.
-_MAX_TERMS = 2**18
-_MAX_MODEL_CELLS = 2**23
-_SMOOTHING = 0.05
+# Terms are hashed to this many features, which bounds a model's size without leaving any term out.
+HASHED_FEATURES = 2**16
+_SMOOTHING = 1.0
 _RIDGE_PENALTY = 0.001
 
 
-def predict_categories(raw: DataFrame, rules: CleaningRules = DEFAULT_CLEANING) -> DataFrame:
+def predict_categories(
+    raw: DataFrame, rules: CleaningRules = DEFAULT_CLEANING, features: int = HASHED_FEATURES
+) -> DataFrame:
     """Each well-formed SKU's `known_category`, if stable, and the one that its names suggest.
 
     A naive Bayes model classifies every name, and the names vote by their weight.
@@ -45,10 +46,11 @@ def predict_categories(raw: DataFrame, rules: CleaningRules = DEFAULT_CLEANING)
         return _without_prediction(examples, product, "predicted_category", "string")
 
     indexer = StringIndexer(inputCol="known_category", outputCol="label").fit(training)
-    vocabulary = min(_MAX_TERMS, _MAX_MODEL_CELLS // len(indexer.labels))
+    # Smoothing is added to every feature, so it is scaled to the share of those that are in use.
+    terms = training.select(F.explode("terms")).distinct().count()
     stages = [
-        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=vocabulary),
-        NaiveBayes(weightCol="weight", smoothing=_SMOOTHING),
+        HashingTF(inputCol="terms", outputCol="features", numFeatures=features),
+        NaiveBayes(weightCol="weight", smoothing=_SMOOTHING * min(1, terms / features)),
         IndexToString(inputCol="prediction", outputCol="vote", labels=indexer.labels),
     ]
     votes = Pipeline(stages=stages).fit(indexer.transform(training)).transform(examples)
@@ -58,7 +60,10 @@ def predict_categories(raw: DataFrame, rules: CleaningRules = DEFAULT_CLEANING)
 
 
 def estimate_prices(
-    raw: DataFrame, currencies: Sequence[str] = (EUR, RON), rules: CleaningRules = DEFAULT_CLEANING
+    raw: DataFrame,
+    currencies: Sequence[str] = (EUR, RON),
+    rules: CleaningRules = DEFAULT_CLEANING,
+    features: int = HASHED_FEATURES,
 ) -> DataFrame:
     """Per well-formed SKU and currency, the median `known_price` and an estimate made without it.
 
@@ -83,8 +88,8 @@ def estimate_prices(
         scored = examples.withColumn("prediction", F.lit(lowest))
     else:
         stages = [
-            CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_MAX_TERMS),
-            LinearRegression(weightCol="weight", regParam=_RIDGE_PENALTY),
+            HashingTF(inputCol="terms", outputCol="features", numFeatures=features),
+            LinearRegression(weightCol="weight", regParam=_RIDGE_PENALTY, solver="l-bfgs", tol=1e-3),
         ]
         scored = Pipeline(stages=stages).fit(training).transform(examples)
     bounded = F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest))

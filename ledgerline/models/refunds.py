@@ -3,8 +3,9 @@
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,17 +14,20 @@ from ledgerline.functions.text import tagged
 from ledgerline.functions.times import day_literal, utc_midnight
 from ledgerline.plans.scratch import materialize
 
-# The most features that Spark's reweighted least squares can fit. Rarer traits count as unseen.
-_MAX_TRAITS = 4096
+# Traits are hashed to this many features, which bounds the model without leaving any trait out.
+HASHED_FEATURES = 2**14
 # The penalty on a trait's effect, in lines: it takes about this many to outweigh it.
 _PRIOR_LINES = 20
 
 
-def score_refund_risk(lines: DataFrame, learn_before: date) -> DataFrame:
+def score_refund_risk(
+    lines: DataFrame, learn_before: date, features: int = HASHED_FEATURES
+) -> DataFrame:
     """Learn from the lines before a UTC day, and give all others a `refund_probability`.
 
     Only category, channel, country, quantity and gross amount are looked at. Values that were not
-    seen in training have no effect, and with nothing to learn from every line scores 0.
+    seen in training have no effect, unless they share a hash with one that was. With nothing to
+    learn from, every line scores 0.
     """
     is_earlier = F.col("order_ts") < utc_midnight(day_literal(learn_before))
     described = lines.withColumns({"traits": _traits(), "is_refund": is_refund()})
@@ -40,21 +44,23 @@ def score_refund_risk(lines: DataFrame, learn_before: date) -> DataFrame:
     if not refunds or refunds == seen:
         scored = later.withColumn("prediction", F.lit(1.0 if refunds else 0.0))
     else:
-        scored = _fit(kinds, seen).transform(later)
+        scored = _fit(kinds, seen, features).transform(later)
+        scored = scored.withColumn("prediction", vector_to_array("probability")[1])
     # Digits beyond these depend on the order in which tasks were added up in training.
     probability = F.round("prediction", 8).alias("refund_probability")
     return scored.select(*lines.columns, "is_refund", probability)
 
 
-def _fit(kinds: DataFrame, lines: int) -> PipelineModel:
+def _fit(kinds: DataFrame, lines: int, features: int) -> PipelineModel:
+    """Each kind is a positive example for its refunds, and a negative one for its other lines."""
     stages = [
-        CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_MAX_TRAITS),
-        GeneralizedLinearRegression(
-            family="binomial", weightCol="weight", regParam=_PRIOR_LINES / lines, tol=0.001
+        HashingTF(inputCol="traits", outputCol="features", numFeatures=features),
+        LogisticRegression(
+            weightCol="weight", regParam=_PRIOR_LINES / lines, standardization=False, tol=1e-4
         ),
     ]
-    labelled = kinds.withColumn("label", F.col("refunds") / F.col("weight"))
-    return Pipeline(stages=stages).fit(labelled)
+    outcomes = "stack(2, 1D, refunds, 0D, weight - refunds) AS (label, weight)"
+    return Pipeline(stages=stages).fit(kinds.selectExpr("traits", outcomes).filter("weight > 0"))
 
 
 def _traits() -> Column:

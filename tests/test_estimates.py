@@ -212,3 +212,34 @@ def test_the_forecast_follows_the_weekdays_and_does_not_see_the_horizon(spark):
     assert [row["forecast_eur"] for row in days] == pytest.approx([0, 10, 20, 30, 40, 50, 60] * 4)
     assert [row["baseline_eur"] for row in days] == [0, 10, 20, 30, 40, 50, 9060] * 4
     assert [row["actual_eur"] for row in days] == [0] * 27 + [777]
+
+
+def test_the_forecast_weighs_all_history_by_its_half_life(spark):
+    def sales(day: int) -> list[dict]:
+        books, time = 10 if day < 500 else 50, utc(2022, 1, 1) + timedelta(days=day)
+        amounts = {"Books": books, "Home": 100 - books}
+        return [booked_line(str(eur), category=name, order_ts=time) for name, eur in amounts.items()]
+
+    lines = frame(spark, [line for day in range(560) for line in sales(day)], CONVERTED_LINE)
+    for half_life, level in ((14, 50), (1000, 10)):
+        forecast = backtest_category_revenue(lines, level_half_life_days=half_life)
+        assert bag(forecast.filter("category = 'Books'"), "forecast_eur") == {(level,): 28}
+
+
+def test_a_rare_word_counts_beside_any_number_of_commoner_ones(spark):
+    filler = " ".join(f"w{number}" for number in range(2**18 + 1))
+    lines = [raw_line(sku=f"SKU-EL-00{number}", product_name=filler) for number in (1, 2)]
+    lines += [raw_line(sku="SKU-BK-001", product_name="atlas", category="Books")]
+    lines += [raw_line(sku="SKU-BK-005", product_name="atlas", category=None)]
+    predicted = predict_categories(frame(spark, lines, RAW_LINE)).filter("held_out")
+    assert bag(predicted, "predicted_category") == {("Books",): 1}
+
+
+def test_a_rare_trait_counts_beside_any_number_of_commoner_ones(spark):
+    earlier = {"order_ts": utc(2022, 1, 1)}
+    lines = [booked_line(country=f"C{n // 2}", qty=1 + n % 2 * 9, **earlier) for n in range(8400)]
+    lines += [booked_line(country="rare", status="refunded", **earlier)] * 100
+    lines += [booked_line(country="rare"), booked_line(country="unseen")]
+    scored = score_refund_risk(frame(spark, lines, CONVERTED_LINE), date(2023, 1, 1))
+    scores = {row.country: row.refund_probability for row in scored.collect()}
+    assert scores["rare"] > 5 * scores["unseen"]
