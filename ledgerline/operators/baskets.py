@@ -47,19 +47,18 @@ def recurring_pairs(memberships: DataFrame, tile_side: int = ITEMS_PER_TILE_SIDE
 
 
 def _count_meetings(probing: DataFrame, tile_side: int) -> DataFrame:
-    """Per pair, the baskets in which both items probe. Two items meet in exactly one tile."""
+    """Per pair, the baskets in which both items probe. Two items meet in one tile `x <= y`."""
     strips = F.ceil(F.col("size") / tile_side)
     own = F.pmod(F.xxhash64("item"), strips)
-    every = F.explode(F.sequence(F.lit(0).cast("long"), strips - 1))
-    across = probing.select(
-        "basket", own.alias("x"), every.alias("y"), F.col("item").alias("item_a")
-    )
-    down = probing.select("basket", every.alias("x"), own.alias("y"), F.col("item").alias("item_b"))
+    onward = F.explode(F.sequence(own, strips - 1)).alias("y")
+    up_to = F.explode(F.sequence(F.lit(0).cast("long"), own)).alias("x")
+    across = probing.select("basket", own.alias("x"), onward, F.col("item").alias("one"))
+    down = probing.select("basket", up_to, own.alias("y"), F.col("item").alias("other"))
     # A broadcast join would leave all tiles of a basket in the task that happens to hold it.
     return (
         across.join(down.hint("merge"), ["basket", "x", "y"])
-        .filter("item_a < item_b")
-        .groupBy("item_a", "item_b")
+        .filter("x < y OR one < other")
+        .groupBy(F.least("one", "other").alias("item_a"), F.greatest("one", "other").alias("item_b"))
         .agg(F.count("*").alias("shared"))
     )
 

@@ -1,20 +1,24 @@
-"""Sigma clipping: remove a group's outliers again and again, until a pass removes nothing.
+"""Sigma clipping: remove a group's outliers again and again, until a round removes nothing.
 
-Equal values are counted first. A group with few distinct values is then clipped to the end within
-one row. Larger groups stay spread over the cluster and take one aggregation per pass.
+Clipping eats into a group from its two ends. So a pass sums a group up in one row of bounded size:
+its lowest and highest distinct values one by one, and the core between them as sums. Rounds then run
+within that row until the group settles or a limit reaches the core. Only the values of groups that
+have not settled are carried into another pass.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.plans.joins import join_lookup
-from ledgerline.plans.scratch import materialize
+from ledgerline.plans.scratch import materialize, release
 from ledgerline.plans.sharing import fence
 
-MAX_VALUES_IN_ROW = 10_000
+# Up to a thousand, Spark picks a group's first values within each task before it shuffles them.
+VALUES_PER_TAIL = 500
 
 
 @dataclass(frozen=True)
@@ -33,24 +37,28 @@ def sigma_clip(
     keys: Sequence[str],
     value: str,
     rule: ClipRule = THREE_SIGMAS,
-    max_values_in_row: int = MAX_VALUES_IN_ROW,
+    values_per_tail: int = VALUES_PER_TAIL,
 ) -> DataFrame:
     """Clip each group with non-null keys.
 
     `kept` and `removed` count its rows; `low`, `high` and `mean` describe the kept values.
     """
     counted = rows.dropna(subset=[*keys, value]).groupBy(*keys, F.col(value).alias("value"))
-    counts = materialize(counted.agg(F.count("*").alias("weight")), "values")
-    groups = counts.groupBy(*keys).agg(
-        F.count("*").alias("values"), F.sum("weight").alias("rows"), F.min("value").alias("origin")
-    )
-    fits = F.col("values") <= max_values_in_row
-    clipped = _clip_in_row(counts, groups.filter(fits), keys, rule)
-    if not groups.filter(~fits).isEmpty():
-        clipped = clipped.unionByName(_clip_in_passes(counts, groups.filter(~fits), keys, rule))
-
-    sums = F.col("sums")
-    return clipped.select(
+    counts = alive = materialize(counted.agg(F.count("*").alias("weight")), "values")
+    settled, sums = [], F.col("sums")
+    while alive is not None:
+        states = materialize(_clip_tails(_summarize(alive, keys, values_per_tail), rule), "clipping")
+        settled.append(states.filter("core_is_inside"))
+        moving, earlier, alive = states.filter("NOT core_is_inside"), alive, None
+        if not moving.isEmpty():
+            kept = join_lookup(earlier, moving, keys, "inner").filter("value BETWEEN low AND high")
+            kept = kept.filter(_is_inside(F.col("value"), sums, rule))
+            alive = materialize(kept.select(counts.columns), "values")
+        if earlier is not counts:
+            release(earlier)
+
+    sizes = counts.groupBy(*keys).agg(F.sum("weight").alias("rows"))
+    return join_lookup(reduce(DataFrame.union, settled), sizes, keys).select(
         *keys,
         sums["count"].alias("kept"),
         (F.col("rows") - sums["count"]).alias("removed"),
@@ -60,66 +68,69 @@ def sigma_clip(
     )
 
 
-def _clip_in_row(
-    counts: DataFrame, groups: DataFrame, keys: Sequence[str], rule: ClipRule
-) -> DataFrame:
-    def state_of(values: Column, settled: Column) -> Column:
-        return F.struct(
-            values.alias("values"), _sums_of_array(values).alias("sums"), settled.alias("settled")
-        )
+def _summarize(counts: DataFrame, keys: Sequence[str], values_per_tail: int) -> DataFrame:
+    """Per group its `tails`, and the `core` sums and `core_ends` of the values between, if any."""
+
+    def tail(order: Column) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*keys).orderBy(order))
+        return counts.withColumn("rank", rank).filter(F.col("rank") <= values_per_tail)
+
+    ends = tail(F.asc("value")).union(tail(F.desc("value"))).groupBy(*keys)
+    tails = fence(ends.agg(F.sort_array(F.collect_set(F.struct("value", "weight"))).alias("tails")))
+    gaps = tails.filter(F.size("tails") == 2 * values_per_tail).select(
+        *keys,
+        F.get("tails.value", values_per_tail - 1).alias("origin"),
+        F.get("tails.value", values_per_tail).alias("beyond"),
+    )
+    between = join_lookup(counts, gaps, keys, "inner").filter("value > origin AND value < beyond")
+    weight, offset = F.col("weight"), _offset(F.col("value"), F.col("origin"))
+    sums = (F.sum(weight), F.sum(weight * offset), F.sum(weight * offset * offset))
+    cores = fence(between).groupBy(*keys).agg(
+        _sums(F.min("origin"), *sums).alias("core"),
+        F.array(F.min("origin"), F.max("value")).alias("core_ends"),
+    )
+    return join_lookup(tails, cores, keys)
+
+
+def _clip_tails(summaries: DataFrame, rule: ClipRule) -> DataFrame:
+    """Each group's `sums`, `low` and `high` after all rounds that leave its core whole."""
+
+    def state_of(tails: Column, finished: Column) -> Column:
+        sums = _sums_of_array(tails, F.col("core"))
+        return F.struct(tails.alias("left"), sums.alias("sums"), finished.alias("finished"))
+
+    def holds_core(sums: Column) -> Column:
+        inside = F.forall("core_ends", lambda end: _is_inside(end, sums, rule))
+        return F.coalesce(inside, F.lit(True))
 
     def clip(state: Column, _: Column) -> Column:
-        before = state["values"]
+        before = state["left"]
         after = F.filter(before, lambda item: _is_inside(item["value"], state["sums"], rule))
         # The lambda names the filtered array, so that it is computed once.
         clipped = F.transform(
             F.array(after), lambda kept: state_of(kept, F.size(kept) == F.size(before))
         )
-        return F.when(state["settled"], state).otherwise(F.get(clipped, 0))
+        stops = state["finished"] | ~holds_core(state["sums"])
+        return F.when(stops, state).otherwise(F.get(clipped, 0))
 
-    # Every pass but the last removes a value, so one step per value is always enough.
-    values = F.sort_array(F.collect_list(F.struct("value", "weight")))
-    final = F.aggregate("values", state_of(F.col("values"), F.lit(False)), clip)
+    # Every round but the last removes a value, so one step per value is always enough.
+    final = F.aggregate("tails", state_of(F.col("tails"), F.lit(False)), clip)
     return (
-        fence(join_lookup(counts, groups.select(*keys, "rows"), keys, "inner"))
-        .groupBy(*keys, "rows")
-        .agg(values.alias("values"))
-        .select(*keys, "rows", F.inline(F.array(final)))
-        .select(
-            *keys,
-            "rows",
-            "sums",
-            F.array_min("values.value").alias("low"),
-            F.array_max("values.value").alias("high"),
+        summaries.select("*", F.inline(F.array(final)))
+        .withColumns(
+            {
+                "core_is_inside": holds_core(F.col("sums")),
+                "low": F.array_min("left.value"),
+                "high": F.greatest(F.array_max("left.value"), F.array_max("core_ends")),
+            }
         )
+        .drop("tails", "core", "core_ends", "left", "finished")
     )
 
 
-def _clip_in_passes(
-    counts: DataFrame, groups: DataFrame, keys: Sequence[str], rule: ClipRule
-) -> DataFrame:
-    value, weight, origin = F.col("value"), F.col("weight"), F.col("origin")
-    offset = _offset(value, origin)
-    sums = _sums(origin, F.sum(weight), F.sum(weight * offset), F.sum(weight * offset * offset))
-
-    def summarize(kept: DataFrame) -> DataFrame:
-        per_group = fence(kept).groupBy(*keys, "rows", "origin", "before")
-        return per_group.agg(
-            sums.alias("sums"), F.min(value).alias("low"), F.max(value).alias("high")
-        )
-
-    unclipped = join_lookup(counts, groups.withColumn("before", F.lit(0)), keys, "inner")
-    states = materialize(summarize(unclipped), "clipping")
-    settled = F.col("sums.count") == F.col("before")
-    survives = value.between(F.col("low"), F.col("high")) & _is_inside(value, F.col("sums"), rule)
-    while not (moving := states.filter(~settled)).isEmpty():
-        kept = join_lookup(counts, moving, keys, "inner").filter(survives)
-        kept = kept.withColumns({"origin": F.col("low"), "before": F.col("sums.count")})
-        states = materialize(summarize(kept).unionByName(states.filter(settled)), "clipping")
-    return states.select(*keys, "rows", "sums", "low", "high")
-
+def _sums_of_array(values: Column, core: Column) -> Column:
+    """The sums of the values, on top of those of the core if there is one."""
 
-def _sums_of_array(values: Column) -> Column:
     def add(sums: Column, item: Column) -> Column:
         weight, offset = item["weight"], _offset(item["value"], sums["origin"])
         return _sums(
@@ -130,11 +141,11 @@ def _sums_of_array(values: Column) -> Column:
         )
 
     nothing = _sums(F.get(values, 0)["value"], F.lit(0).cast("long"), F.lit(0.0), F.lit(0.0))
-    return F.aggregate(values, nothing, add)
+    return F.aggregate(values, F.coalesce(core, nothing), add)
 
 
 def _sums(origin: Column, count: Column, first: Column, second: Column) -> Column:
-    """A count, and the sums of the offsets from a nearby `origin` and of their squares.
+    """A count, and the sums of the offsets from a kept value, the `origin`, and of their squares.
 
     Offsets keep the variance precise where values are large and close together.
     """

@@ -116,8 +116,8 @@ def test_components_of_long_chains_stars_and_loops(spark, dice):
     assert bag(roots) == Counter((n, min(part)) for part in parts for n in part if n != min(part))
 
 
-@pytest.mark.parametrize("max_values_in_row", [10_000, 20])
-def test_clipping_repeats_until_nothing_is_removed(spark, dice, max_values_in_row):
+@pytest.mark.parametrize("values_per_tail", [500, 3])
+def test_clipping_repeats_until_nothing_is_removed(spark, dice, values_per_tail):
     groups = {
         "ladder": [Decimal(dice.randint(990, 1010)) for _ in range(300)]
         + [Decimal(1000 + 10**step) for step in range(2, 9)],
@@ -140,7 +140,7 @@ def test_clipping_repeats_until_nothing_is_removed(spark, dice, max_values_in_ro
     rows = [(name, value) for name, values in groups.items() for value in values]
     rows += [(None, MICRO), ("single", None)]
     prices = frame(spark, rows, "key string, price decimal(18,6)")
-    clipped = sigma_clip(prices, ["key"], "price", max_values_in_row=max_values_in_row)
+    clipped = sigma_clip(prices, ["key"], "price", values_per_tail=values_per_tail)
     assert {row[0]: row[1:] for row in clipped.collect()} == expected
     assert expected["ladder"][1] == 7
 
