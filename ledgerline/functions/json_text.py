@@ -1,9 +1,10 @@
 """Strict and lossless reading of JSON bodies with `from_json`.
 
 On its own, `from_json` ignores whatever follows the first value, and respells bare numbers on their
-way to text (`1.50` becomes `1.5`, and long ones lose digits). Both are prevented by marking the
-body before it is parsed. The mark is a Unicode noncharacter, which is reserved for such internal
-use and is not sent in interchanged text.
+way to text (`1.50` becomes `1.5`, and long ones lose digits). So one pass first goes through a
+body's strings and numbers from left to right, and turns `"text"` into `"|text"` and `1.50` into
+`"1.50|"`. This can be undone whatever the data holds, and does not affect validity. It also leaves
+the body without any plain string, so it cannot imitate the plain one that is put behind it.
 """
 
 from collections.abc import Sequence
@@ -14,47 +15,59 @@ from pyspark.sql.types import ArrayType
 
 from ledgerline.schemas import TEXT, schema_of
 
-_MARK = chr(0xFDD0)
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-# A quote after a word character closes a string, so a colon behind it is never text in a string.
-_COLON_ENDS_KEY = r'(?<=\w"\s{0,80}:)'
-_RESPELLED_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][+-]?\d++)?|[eE][+-]?\d++)|-0"
-_MARKED_NUMBER = f'"?{_MARK}([-+.0-9eE]+){_MARK}"?'
-_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    **dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1)),
+}
+_CHARACTERS = r'(?:[^"\\]++|\\.)*+'
+_STRING = rf'"(?<!\\")({_CHARACTERS})"'
+# Only a number that stands where a value may: quoting any other could mend a malformed body.
+_NUMBER = r"(?<![^\s:,\[])(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?=\s*+(?:[,\]}]|\z))"
+_PROTECTED = rf'(")\|({_CHARACTERS}")|"([^|"]++)\|"'
+_END = "end"
 
 
-def protect_numbers(body: Column) -> Column:
-    """Turn numbers that parsing would respell into marked strings. Validity is unaffected."""
-    member = rf":(?=\s*+[-\d]){_COLON_ENDS_KEY}\s*+({_RESPELLED_NUMBER})"
-    return F.regexp_replace(body, member, f':"{_MARK}$1{_MARK}"')
-
-
-def restore_numbers(value: Column) -> Column:
-    """Undo `protect_numbers` in one parsed value, which may itself be nested JSON."""
-    restored = F.regexp_replace(value, _MARKED_NUMBER, "$1")
-    return F.when(value.contains(_MARK), restored).otherwise(value)
+def is_well_formed(body: Column) -> Column:
+    """True if the body is exactly one JSON value: what is put behind it must be the next value."""
+    values = _parse_with_trailer(body, f'"{_END}"', ArrayType(TEXT))
+    return F.slice(values, 2, 2).eqNullSafe(F.array(F.lit(_END)))
 
 
-def is_well_formed(body: Column) -> Column:
-    """True if the body is exactly one JSON value: a mark put behind it must be the next value."""
-    values = _parse_with_trailer(body, f'"{_MARK}"', ArrayType(TEXT))
-    return F.slice(values, 2, 2).eqNullSafe(F.array(F.lit(_MARK)))
+def element_count(body: Column) -> Column:
+    """The length of a well-formed JSON array."""
+    return F.json_array_length(_protect(body))
 
 
 def parse_records(body: Column, fields: Sequence[str]) -> Column:
-    """The named fields of each object as text; null unless the body is an array of objects."""
-    records = ArrayType(schema_of(**dict.fromkeys(fields, TEXT)))
-    parsed = _parse_with_trailer(body, f'[{{"{fields[0]}":"{_MARK}"}}]', ArrayType(records))
+    """Records for `field_text` with the named fields; null unless the body is an array of objects."""
+    keys = [f"|{name}" for name in fields]
+    records = ArrayType(schema_of(**dict.fromkeys(keys, TEXT)))
+    parsed = _parse_with_trailer(body, f'[{{"{keys[0]}":"{_END}"}}]', ArrayType(records))
 
     def checked(values: Column) -> Column:
-        trailer = F.get(F.get(values, 1), 0)[fields[0]]
+        trailer = F.get(F.get(values, 1), 0)[keys[0]]
         first = F.get(values, 0)
-        return F.when((trailer == _MARK) & F.forall(first, F.isnotnull), first)
+        whole = (F.array_size(values) == 2) & (trailer == _END)
+        return F.when(whole & F.forall(first, F.isnotnull), first)
 
     # The lambda names the parsed value, so the body is parsed once however often it is looked at.
     return F.get(F.transform(F.array(parsed), checked), 0)
 
 
+def field_text(record: Column, name: str) -> Column:
+    """A field of a parsed record: a string unescaped, any other value as its JSON text.
+
+    Numbers keep their spelling at any depth. Nested values lose the white space between tokens.
+    """
+    value = record[f"|{name}"]
+    return (
+        F.when(value.startswith("|"), F.substr(value, F.lit(2)))
+        .when(value.endswith("|"), F.substring_index(value, "|", 1))
+        .otherwise(F.regexp_replace(value, _PROTECTED, "$1$2$3"))
+    )
+
+
 def tagged_objects(body: Column) -> Column:
     """The objects of a JSON array as maps of text, with a leading `s` on every key and string.
 
@@ -93,5 +106,10 @@ def json_type(tagged_value: Column) -> Column:
     )
 
 
+def _protect(body: Column) -> Column:
+    return F.regexp_replace(body, f"{_STRING}|{_NUMBER}", '"$2|$1"')
+
+
 def _parse_with_trailer(body: Column, trailer: str, schema: ArrayType) -> Column:
-    return F.from_json(F.concat(F.lit("["), body, F.lit(f",{trailer}]")), schema, _STANDARD_JSON)
+    both = F.concat(F.lit("["), _protect(body), F.lit(f",{trailer}]"))
+    return F.from_json(both, schema, _STANDARD_JSON)

@@ -10,6 +10,7 @@ from ledgerline.operators.cleaning import (
     rejected_lines,
     without_spare_text,
 )
+from ledgerline.plans.scratch import materialize, release
 from ledgerline.plans.sharing import run_together
 from ledgerline.rules import DEFAULT_CLEANING, CleaningRules
 from ledgerline.sources.warehouse import Warehouse
@@ -27,26 +28,37 @@ def clean_orders(
 ) -> JobResult:
     """Store every distinct line with its verdict, export the clean ones, and return them.
 
-    The feed is judged once; the export and both reports read the stored verdicts. If `strict`, a
-    fractional customer id or quantity stops the job before it writes.
+    The feed is judged once; the export and the reports read the stored verdicts. A total too large
+    for its type is null, and is counted in `overflowed_totals`. If `strict`, such a total or a
+    fractional customer id or quantity stops the job before it writes to the warehouse.
     """
-    judged = judge_lines(raw, rules)
+    judged = without_spare_text(judge_lines(raw, rules))
     if strict:
+        judged = materialize(judged, "judged")
         fractions = fractional_counts(judged, rules)
         found = fractions.filter("fractional_customer_ids + fractional_quantities > 0")
         stop_if_any(found, "fractions in whole-number columns")
-    judged = warehouse.replace(JUDGED_LINES, without_spare_text(judged))
-    clean = kept_lines(judged)
-    _, steps, defects = run_together(
+        stop_if_any(_overflowed(kept_lines(judged)), "line totals that overflow")
+    stored = warehouse.replace(JUDGED_LINES, judged)
+    if strict:
+        release(judged)
+    clean = kept_lines(stored)
+    _, steps, defects, overflowed = run_together(
         warehouse.spark,
         lambda: warehouse.export(CLEAN_LINES, clean),
-        step_counts(judged).first,
+        step_counts(stored).first,
         residual_defects(clean, rules).first,
+        _overflowed(clean).count,
     )
-    return finish("clean", clean, steps=steps.asDict(), remaining=defects.asDict())
+    report = {"steps": steps.asDict(), "remaining": defects.asDict()}
+    return finish("clean", clean, **report, overflowed_totals=overflowed)
 
 
 def quarantine_rejects(judged: DataFrame, warehouse: Warehouse) -> JobResult:
     """Replace the table of rejected lines, which the source can correct and send again."""
     stored = warehouse.replace(REJECTED_LINES, rejected_lines(judged))
     return finish("quarantine", stored, rejected_lines=count_reasons(stored))
+
+
+def _overflowed(clean: DataFrame) -> DataFrame:
+    return clean.filter("line_total_original IS NULL").select("order_id", "sku", "qty", "unit_price")

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from ledgerline.errors import DataQualityError
 from ledgerline.jobs.results import JobResult, count_reasons, finish, stop_if_any
 from ledgerline.plans.scratch import materialize
-from ledgerline.plans.sharing import run_together
+from ledgerline.plans.sharing import cached, run_together
 from ledgerline.schemas import ORDER_COLUMNS
-from ledgerline.sources.payloads import HTTP_ERROR, payload_lines, refused_payloads
+from ledgerline.sources.payloads import HTTP_ERROR, lines_of, parse_payloads, refused_of
 from ledgerline.sources.rate_files import last_delivered_rates, rate_records, refused_rate_files
 from ledgerline.sources.warehouse import Warehouse
 
@@ -18,6 +18,7 @@ RAW_LINES = "raw_order_lines"
 REFUSED_PAYLOADS = "refused_payloads"
 DAILY_RATES = "daily_rates"
 REFUSED_RATE_FILES = "refused_rate_files"
+_ORIGIN = {"payload_id", "line_no", "fetched_at"}
 
 
 def ingest_orders(
@@ -25,16 +26,19 @@ def ingest_orders(
     warehouse: Warehouse,
     fields: Sequence[str] = ORDER_COLUMNS,
     strict: bool = False,
+    table: str = RAW_LINES,
+    origin: Sequence[str] = ("payload_id", "line_no"),
 ) -> JobResult:
-    """Replace the raw order lines with the records of the accepted payloads.
+    """Replace a table with the `origin` and the fields of the accepted payloads' records.
 
-    Refused payloads go to a quarantine with the reason or, if `strict`, stop the job at once.
+    Refused payloads go to a quarantine with the reason or, if `strict`, stop the job at once. One
+    parse of each body feeds the check, the quarantine and the lines.
     """
-    refused = refused_payloads(payloads)
-    if strict:
-        stop_if_any(refused.drop("body", "fetched_at"), "refused order payloads")
-    reasons = count_reasons(warehouse.replace(REFUSED_PAYLOADS, refused))
-    stored = warehouse.replace(RAW_LINES, payload_lines(payloads, fields).drop("fetched_at"))
+    with cached(parse_payloads(payloads, fields)) as parsed:
+        if strict:
+            stop_if_any(refused_of(parsed).drop("body", "fetched_at"), "refused order payloads")
+        stored = warehouse.replace(table, lines_of(parsed, fields).drop(*_ORIGIN - set(origin)))
+        reasons = count_reasons(warehouse.replace(REFUSED_PAYLOADS, refused_of(parsed)))
     return finish("ingest orders", stored, lines=stored.count(), refused_payloads=reasons)
 
 

@@ -25,13 +25,7 @@ from ledgerline.functions.text import column_named, remap
 from ledgerline.functions.times import parse_day, parse_instant
 from ledgerline.operators.medians import group_medians
 from ledgerline.operators.normalize import count_copies, normalize_text
-from ledgerline.operators.repair import (
-    RepairLookups,
-    fill_categories,
-    fill_prices,
-    id_from_email,
-    stable_mapping,
-)
+from ledgerline.operators.repair import RepairLookups, fill_gaps, id_from_email, stable_mapping
 from ledgerline.plans.joins import measure_bytes
 from ledgerline.plans.sharing import fence
 from ledgerline.rules import DEFAULT_CLEANING, CleaningRules
@@ -59,17 +53,13 @@ def clean_lines(raw: DataFrame, rules: CleaningRules = DEFAULT_CLEANING) -> Data
 def judge_lines(raw: DataFrame, rules: CleaningRules = DEFAULT_CLEANING) -> DataFrame:
     """Every distinct line of the feed, typed, repaired and judged.
 
-    Whole lines are shuffled once, for deduplication; the medians read that same shuffle. A scan of
-    the three product columns runs right away, to learn whether the lookups may be broadcast.
+    Intact lines are shuffled once, for deduplication; the medians and the lines with a gap read that
+    same shuffle. Categories come from a scan of two columns.
     """
     typed = type_lines(fence(count_copies(normalize_lines(raw, rules), COPIES)), rules)
-    spellings = fence(conform(raw, RAW_LINE).select(*PRICE_KEY, "category").distinct())
+    spellings = fence(conform(raw, RAW_LINE).select("sku", "category").distinct())
     products = fix_skus(normalize_columns(spellings, rules), rules)
-    lookups = RepairLookups(
-        categories=stable_mapping(products, "sku", "category"),
-        medians=price_medians(typed),
-        max_bytes=measure_bytes(products),
-    )
+    lookups = RepairLookups(stable_mapping(products, "sku", "category"), price_medians(typed))
     return repair_and_judge(typed, lookups, rules)
 
 
@@ -84,12 +74,18 @@ def kept_lines(judged: DataFrame) -> DataFrame:
 
 def rejected_lines(judged: DataFrame) -> DataFrame:
     """The lines that failed, as the source sent them, with the `reason`."""
+    return as_they_came(judged.filter(F.isnotnull(REASON)))
+
+
+def as_they_came(judged: DataFrame) -> DataFrame:
+    """The lines as the source sent them, with the `reason` to reject them, if any."""
     restored = {name: as_received(name) for name in _AS_RECEIVED}
-    return (
-        judged.filter(F.isnotnull(REASON))
-        .withColumns({**restored, "reason": F.col(REASON)})
-        .drop(*_WORKING_COLUMNS)
-    )
+    return judged.withColumns({**restored, "reason": F.col(REASON)}).drop(*_WORKING_COLUMNS)
+
+
+def without_received_text(typed: DataFrame) -> DataFrame:
+    """Only the parsed values, for work that never looks at what the source wrote."""
+    return typed.drop(*_AS_RECEIVED.values())
 
 
 def without_spare_text(judged: DataFrame) -> DataFrame:
@@ -184,11 +180,24 @@ def lookups_from_votes(votes: DataFrame) -> RepairLookups:
     )
 
 
+def product_table(votes: DataFrame) -> DataFrame:
+    """What the `product_votes` lead to, as one row per SKU and currency that can be stored."""
+    categories = stable_mapping(votes, "sku", "category")
+    medians = group_medians(votes, PRICE_KEY, "unit_price", weight=F.col("lines"))
+    products = votes.select(*PRICE_KEY).distinct().join(categories, "sku", "left")
+    return products.join(medians.select(*PRICE_KEY, "median"), list(PRICE_KEY), "left")
+
+
 def repair_and_judge(
     typed: DataFrame, lookups: RepairLookups, rules: CleaningRules = DEFAULT_CLEANING
 ) -> DataFrame:
-    """Fill categories and prices from the lookups, then give each line its verdict."""
-    return with_verdict(fill_prices(fill_categories(typed, lookups), lookups, rules), rules)
+    """Fill categories and prices from the lookups, then give each line its verdict.
+
+    Only the few lines with a gap are joined, so a large catalogue never shuffles the others.
+    """
+    has_gap = F.col(CATEGORY_MISSING) | F.col(PRICE_INVALID)
+    repaired = fill_gaps(typed.filter(has_gap), lookups, rules)
+    return with_verdict(fence(typed.filter(~has_gap).unionByName(repaired)), rules)
 
 
 def undo_repairs(judged: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.money import is_valid_price
-from ledgerline.plans.joins import join_lookup
+from ledgerline.plans.joins import join_lookup, measure_bytes
 from ledgerline.rules import CleaningRules
 from ledgerline.schemas import PRICE_KEY
 
@@ -23,6 +23,12 @@ class RepairLookups:
     max_bytes: int | None = None
 
 
+def lookups_from_table(products: DataFrame) -> RepairLookups:
+    """Measure a stored table with a `category` and a `median` per SKU and currency, and use it."""
+    categories = products.select("sku", "category").distinct()
+    return RepairLookups(categories, products, measure_bytes(products))
+
+
 def id_from_email(email: Column, rules: CleaningRules) -> Column:
     """The customer id at the pattern's first match; null without one, or if it is too large."""
     digits = F.regexp_extract(email, rules.email_id_pattern, 1)
@@ -35,6 +41,11 @@ def stable_mapping(rows: DataFrame, key: str, value: str) -> DataFrame:
     return extremes.filter(F.isnotnull(key) & (F.col(value) == F.col("_last"))).drop("_last")
 
 
+def fill_gaps(lines: DataFrame, lookups: RepairLookups, rules: CleaningRules) -> DataFrame:
+    """Fill in the missing categories and prices."""
+    return fill_prices(fill_categories(lines, lookups), lookups, rules)
+
+
 def fill_categories(lines: DataFrame, lookups: RepairLookups) -> DataFrame:
     """Give lines without a category that of their SKU. A given category is never overwritten."""
     learned = lookups.categories.select("sku", F.col("category").alias("_learned"))

@@ -9,12 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.json_text import (
-    is_well_formed,
-    parse_records,
-    protect_numbers,
-    restore_numbers,
-)
+from ledgerline.functions.json_text import element_count, field_text, is_well_formed, parse_records
 from ledgerline.functions.text import WHITE_SPACE, matches
 from ledgerline.plans.sharing import fence
 from ledgerline.schemas import ORDER_COLUMNS
@@ -22,6 +17,7 @@ from ledgerline.schemas import ORDER_COLUMNS
 ACCEPTED = "ok"
 HTTP_ERROR = "http_error"
 FIRST_ERROR_STATUS = 400
+_RECORDS = "_records"
 
 
 def request_succeeded() -> Column:
@@ -34,48 +30,57 @@ def record_count() -> Column:
     return F.when(request_succeeded(), F.array_size(parse_records(F.col("body"), ["order_id"])))
 
 
+def parse_payloads(payloads: DataFrame, fields: Sequence[str] = ORDER_COLUMNS) -> DataFrame:
+    """Parse each body once, for `lines_of` and `refused_of`. An accepted body is not kept."""
+    parsed = _judged(payloads, fields)
+    return parsed.withColumn("body", F.when(F.isnull(_RECORDS), F.col("body")))
+
+
+def lines_of(parsed: DataFrame, fields: Sequence[str] = ORDER_COLUMNS) -> DataFrame:
+    """One row per record of each accepted payload, with the named fields as uncleaned text.
+
+    Numbers keep their spelling. `line_no` is the record's place in its payload, from 1.
+    """
+    records = F.posexplode(_RECORDS).alias("_place", "_record")
+    return parsed.select("payload_id", "fetched_at", records).select(
+        "payload_id",
+        (F.col("_place") + 1).alias("line_no"),
+        "fetched_at",
+        *(field_text(F.col("_record"), name).alias(name) for name in fields),
+    )
+
+
+def refused_of(parsed: DataFrame) -> DataFrame:
+    """The payloads that are not accepted, unchanged, with the `reason`."""
+    refused = parsed.filter(F.isnull(_RECORDS)).drop(_RECORDS)
+    return refused.withColumnRenamed("verdict", "reason")
+
+
+def payload_lines(payloads: DataFrame, fields: Sequence[str] = ORDER_COLUMNS) -> DataFrame:
+    """Payloads in, the lines of the accepted ones out."""
+    return lines_of(parse_payloads(payloads, fields), fields)
+
+
 def with_verdict(payloads: DataFrame) -> DataFrame:
     """Add each payload's `verdict` and, if its body is an array, the number of its `elements`.
 
     The verdict is the first that applies of `http_error`, `empty_body`, `malformed`, `not_array`
     and `not_records`, or else `ok`. Only refused bodies are parsed more than once.
     """
-    body, records = F.col("body"), F.col("_records")
+    others = F.when(F.col("verdict") == "not_records", element_count(F.col("body")))
+    elements = F.coalesce(F.array_size(_RECORDS), others)
+    return _judged(payloads, ["order_id"]).withColumn("elements", elements).drop(_RECORDS)
+
+
+def _judged(payloads: DataFrame, fields: Sequence[str]) -> DataFrame:
+    body = F.col("body")
     verdict = (
-        F.when(records.isNotNull(), ACCEPTED)
+        F.when(F.isnotnull(_RECORDS), ACCEPTED)
         .when(~request_succeeded(), HTTP_ERROR)
         .when(body.isNull() | matches(body, f"[{WHITE_SPACE}]*+"), "empty_body")
         .when(~is_well_formed(body), "malformed")
         .when(~body.rlike(r"\A\s*+\["), "not_array")
         .otherwise("not_records")
     )
-    elements = F.when(F.col("verdict") == "not_records", F.json_array_length(body))
-    return (
-        fence(payloads.withColumn("_records", record_count()))
-        .withColumn("verdict", verdict)
-        .withColumn("elements", F.coalesce(records, elements))
-        .drop("_records")
-    )
-
-
-def refused_payloads(payloads: DataFrame) -> DataFrame:
-    """The payloads that give no lines, unchanged, with the `reason`."""
-    refused = with_verdict(payloads).filter(F.col("verdict") != ACCEPTED)
-    return refused.select(*payloads.columns, F.col("verdict").alias("reason"))
-
-
-def payload_lines(payloads: DataFrame, fields: Sequence[str] = ORDER_COLUMNS) -> DataFrame:
-    """One row per record of each accepted payload, with the named fields as uncleaned text.
-
-    Numbers keep their spelling. `line_no` is the record's place in its payload, from 1.
-    """
-    records = parse_records(protect_numbers(F.col("body")), fields)
-    exploded = payloads.filter(F.col("http_status") < FIRST_ERROR_STATUS).select(
-        "payload_id", "fetched_at", F.posexplode(records).alias("_place", "_record")
-    )
-    return exploded.select(
-        "payload_id",
-        (F.col("_place") + 1).alias("line_no"),
-        "fetched_at",
-        *(restore_numbers(F.col("_record")[name]).alias(name) for name in fields),
-    )
+    records = F.when(request_succeeded(), parse_records(body, fields))
+    return fence(payloads.withColumn(_RECORDS, records)).withColumn("verdict", verdict)

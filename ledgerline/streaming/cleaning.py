@@ -1,38 +1,58 @@
 """Cleaning of raw lines as they arrive, with the same result as cleaning them all at once.
 
 Most lines get their final verdict on arrival. The few that lack a category or a valid price depend
-on all other lines of their product, so they are kept apart and repaired anew after each batch, from
-counts of votes instead of from the whole history.
+on all other lines of their product, so they are kept apart. A batch works out the category and the
+medians of its own SKUs anew, from counts of votes, and repairs earlier lines again only where those
+have changed. Votes, products and repaired lines are partitioned by a hash of the SKU, so a batch
+opens only the files of its own products.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerline.operators.cleaning import (
     CATEGORY_MISSING,
     SCREENED_OUT,
     kept_lines,
-    lookups_from_votes,
     needs_price,
     normalize_lines,
+    product_table,
     product_votes,
-    repair_and_judge,
     type_lines,
     undo_repairs,
     with_verdict,
 )
+from ledgerline.operators.repair import fill_gaps, lookups_from_table
+from ledgerline.plans.joins import join_lookup, measure_bytes
+from ledgerline.plans.scratch import materialize, release
 from ledgerline.rules import DEFAULT_CLEANING, CleaningRules
+from ledgerline.schemas import PRICE_KEY
 from ledgerline.sources.warehouse import Warehouse
-from ledgerline.streaming.distinct import LINE_KEY, append_unseen, with_line_key
+from ledgerline.streaming.distinct import (
+    LINE_KEY,
+    append_unseen,
+    table_of_distinct_lines,
+    with_line_key,
+)
 from ledgerline.streaming.job import StreamingJob, stream_writer
 
 
 def clean_arriving_lines(
-    raw: DataFrame, warehouse: Warehouse, rules: CleaningRules = DEFAULT_CLEANING
+    raw: DataFrame,
+    warehouse: Warehouse,
+    rules: CleaningRules = DEFAULT_CLEANING,
+    sku_buckets: int = 8,
 ) -> StreamingJob:
-    """Keep the clean lines current, revising earlier repairs when a category or median changes."""
+    """Keep the clean lines current, revising earlier repairs when a category or median changes.
+
+    `sku_buckets` is fixed with the first batch. Choose it so that a bucket's share of a batch makes a
+    file of useful size.
+    """
     lines = with_line_key(normalize_lines(raw, rules))
-    store = _CleanStore(warehouse, lines, rules)
+    store = _CleanStore(warehouse, lines, rules, sku_buckets)
     writer = stream_writer(lines, warehouse, "live_clean_lines")
     return StreamingJob([writer.foreachBatch(store.apply)], store.read)
 
@@ -40,27 +60,51 @@ def clean_arriving_lines(
 class _CleanStore:
     """Each step of a batch is applied once, so a batch that was cut short can be run again."""
 
-    def __init__(self, warehouse: Warehouse, lines: DataFrame, rules: CleaningRules):
+    def __init__(self, warehouse: Warehouse, lines: DataFrame, rules: CleaningRules, buckets: int):
         self.rules = rules
         self.schema = self._judge_alone(lines).schema
-        self.arrived = warehouse.incremental("arrived_lines")
-        self.votes = warehouse.incremental("product_votes", condense=_add_up)
-        self.repaired = warehouse.incremental("repaired_lines", [LINE_KEY])
+        self.arrived = table_of_distinct_lines(warehouse, "arrived_lines")
+        by_sku = partial(warehouse.incremental, partition_by=f"pmod(xxhash64(sku), {buckets:d})")
+        self.votes = by_sku("product_votes", condense=_add_up)
+        self.products = by_sku("products", PRICE_KEY)
+        self.repaired = by_sku("repaired_lines", [LINE_KEY])
 
     def apply(self, lines: DataFrame, batch_id: int) -> None:
         append_unseen(self.arrived, lines, batch_id, self._judge_alone)
         new_lines = self.arrived.read_last_batch(self.schema)
         new_votes = product_votes(new_lines)
         self.votes.merge(batch_id, new_votes)
-        lookups = lookups_from_votes(self.votes.read(new_votes.schema))
-
+        products = self._products_of_last_batch(new_votes.schema)
+        lookups = lookups_from_table(products)
+        changed = products.filter(F.isnull("_as_before")).drop("_as_before")
+
+        stale = join_lookup(
+            self.repaired.read(self.schema, self.repaired.parts_of(changed)),
+            changed.select(*PRICE_KEY),
+            PRICE_KEY,
+            "left_semi",
+            max_bytes=lookups.max_bytes,
+            null_safe=True,
+        )
         filled = F.struct("category", "unit_price")
-        earlier = undo_repairs(self.repaired.read(self.schema).withColumn("_before", filled))
+        earlier = undo_repairs(stale.withColumn("_before", filled))
         new_gaps = new_lines.filter(_depends_on_others())
         pending = new_gaps.unionByName(earlier, allowMissingColumns=True)
-        revised = repair_and_judge(pending, lookups, self.rules)
-        changed = revised.filter(~filled.eqNullSafe(F.col("_before"))).drop("_before")
-        self.repaired.merge(batch_id, changed)
+        revised = with_verdict(fill_gaps(pending, lookups, self.rules), self.rules)
+        different = revised.filter(~filled.eqNullSafe(F.col("_before"))).drop("_before")
+        self.repaired.merge(batch_id, different)
+        # This comes last, so that a batch that is run again still sees what has changed.
+        self.products.merge(batch_id, changed)
+        release(products)
+
+    def _products_of_last_batch(self, vote: StructType) -> DataFrame:
+        """The category and medians of the batch's SKUs, marked `_as_before` if they are stored so."""
+        skus = self.votes.read_last_batch(vote).select("sku").distinct()
+        parts, size = self.votes.parts_of_last_batch(), measure_bytes(skus)
+        votes = join_lookup(self.votes.read(vote, parts), skus, ["sku"], "left_semi", max_bytes=size)
+        fresh = product_table(votes)
+        stored = self.products.read(fresh.schema, parts).withColumn("_as_before", F.lit(True))
+        return materialize(join_lookup(fresh, stored, fresh.columns, null_safe=True), "products")
 
     def read(self) -> DataFrame:
         settled = self.arrived.read(self.schema).filter(~_depends_on_others())

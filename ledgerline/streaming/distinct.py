@@ -2,7 +2,7 @@
 
 Streaming state would have to hold every line ever seen on the executors, and `dropDuplicates` sends
 all copies of a line to one task. Here the stored table is the memory. Copies share their order
-time, so a batch is compared only with the digests of the weeks that it has lines from.
+time, so the table is partitioned by it, and a batch opens only the periods that it has lines from.
 """
 
 from collections.abc import Callable
@@ -12,10 +12,14 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.text import digest
 from ledgerline.functions.times import SECONDS_PER_DAY, parse_instant
+from ledgerline.plans.sharing import cached
 from ledgerline.sources.incremental import IncrementalTable
+from ledgerline.sources.warehouse import Warehouse
 
 LINE_KEY = "_line_key"
-_WEEK = "_week"
+_PERIOD = "_period"
+# Readable order times span 585 years, which makes at most 7,700 periods of four weeks.
+_PERIOD_SECONDS = 28 * SECONDS_PER_DAY
 
 
 def with_line_key(lines: DataFrame) -> DataFrame:
@@ -23,6 +27,11 @@ def with_line_key(lines: DataFrame) -> DataFrame:
     return lines.withColumn(LINE_KEY, digest(F.to_json(F.struct("*"))))
 
 
+def table_of_distinct_lines(warehouse: Warehouse, name: str) -> IncrementalTable:
+    """A table for `append_unseen`."""
+    return warehouse.incremental(name, partition_by=_PERIOD)
+
+
 def append_unseen(
     table: IncrementalTable,
     lines: DataFrame,
@@ -33,14 +42,7 @@ def append_unseen(
     if table.holds(batch_id):
         return
     seconds = F.unix_seconds(parse_instant(F.col("order_ts")))
-    week = F.zeroifnull(F.floor(seconds / (7 * SECONDS_PER_DAY)))
-    distinct = lines.dropDuplicates([LINE_KEY]).withColumn(_WEEK, week).persist()
-    try:
-        # Readable order times span 585 years, which bounds this list.
-        weeks = [str(row[0]) for row in distinct.select(_WEEK).distinct().collect()]
-        stored = table.read(distinct.select(LINE_KEY, _WEEK).schema)
-        seen = stored.filter(f"{_WEEK} IN ({', '.join(weeks) or 'NULL'})")
-        unseen = distinct.join(seen, LINE_KEY, "left_anti")
-        table.merge(batch_id, prepare(unseen.sortWithinPartitions(_WEEK)))
-    finally:
-        distinct.unpersist()
+    period = F.coalesce(F.floor(seconds / _PERIOD_SECONDS), F.lit(0))
+    with cached(lines.dropDuplicates([LINE_KEY]).withColumn(_PERIOD, period)) as distinct:
+        seen = table.read(distinct.select(LINE_KEY).schema, table.parts_of(distinct))
+        table.merge(batch_id, prepare(distinct.join(seen, LINE_KEY, "left_anti")))

@@ -1,33 +1,35 @@
 """Streaming jobs over order responses as they land."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.text import is_missing
 from ledgerline.functions.times import utc_day
 from ledgerline.operators.cleaning import normalize_lines
+from ledgerline.plans.sharing import cached
 from ledgerline.rules import DEFAULT_CLEANING, CleaningRules
 from ledgerline.schemas import ORDER_COLUMNS, RAW_LINE
-from ledgerline.sources.payloads import payload_lines, refused_payloads
+from ledgerline.sources.payloads import lines_of, parse_payloads, payload_lines, refused_of
 from ledgerline.sources.warehouse import Warehouse
-from ledgerline.streaming.distinct import append_unseen, with_line_key
-from ledgerline.streaming.job import StreamingJob, append_to, keep_table, stream_writer
+from ledgerline.streaming.distinct import append_unseen, table_of_distinct_lines, with_line_key
+from ledgerline.streaming.job import StreamingJob, keep_table, stream_writer
 
 
 def ingest_distinct_lines(
     payloads: DataFrame, warehouse: Warehouse, rules: CleaningRules = DEFAULT_CLEANING
 ) -> StreamingJob:
     """Append each normalised line the first time it is seen, and quarantine refused payloads."""
-    lines = with_line_key(normalize_lines(payload_lines(payloads).select(*ORDER_COLUMNS), rules))
-    table = warehouse.incremental("distinct_lines")
-    distinct = stream_writer(lines, warehouse, "distinct_lines")
-    writers = [
-        distinct.foreachBatch(partial(append_unseen, table)),
-        append_to(refused_payloads(payloads), warehouse, "refused_payloads"),
-    ]
-    return StreamingJob(writers, lambda: table.read(RAW_LINE))
+    table = table_of_distinct_lines(warehouse, "distinct_lines")
+    quarantine = warehouse.incremental("refused_payloads")
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        with cached(parse_payloads(batch)) as parsed:
+            lines = normalize_lines(lines_of(parsed).select(*ORDER_COLUMNS), rules)
+            append_unseen(table, with_line_key(lines), batch_id)
+            quarantine.merge(batch_id, refused_of(parsed))
+
+    writer = stream_writer(payloads, warehouse, "distinct_lines").foreachBatch(apply)
+    return StreamingJob([writer], lambda: table.read(RAW_LINE))
 
 
 def watch_missing_values(

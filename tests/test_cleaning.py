@@ -175,6 +175,13 @@ def test_only_fractions_that_would_have_mattered_are_counted(spark):
     assert tuple(fractional_counts(judged).first()) == (1, 2)
 
 
+def test_an_overflowing_total_is_counted_and_stops_strict_cleaning(spark, warehouse):
+    feed = feed_of(spark, [{}, {"qty": "9" * 18}])
+    with pytest.raises(DataQualityError, match="overflow: 1 in all"):
+        clean_orders(feed, warehouse, strict=True)
+    assert clean_orders(feed, warehouse).report["overflowed_totals"] == 1
+
+
 def test_strict_cleaning_stops_at_a_fraction_before_any_write(spark, warehouse):
     with pytest.raises(DataQualityError, match='"fractional_quantities": 1'):
         clean_orders(feed_of(spark, [{}, {"qty": "1.5"}]), warehouse, strict=True)

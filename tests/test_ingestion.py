@@ -53,7 +53,8 @@ def test_verdicts_agree_with_a_strict_parser_on_damaged_json(spark):
         "[{},{}]",
     ]
     bodies = {"[NaN]", '[{"a":Infinity}]', "[{'a':1}]", '[""]', "[{},]", "[],[]", "[]]"}
-    bodies |= {'"', "1", "[01]"}
+    bodies |= {'"', "1", "[01]", "[{1:2}]", '["a\\1]', '"abc', "[true1]", "[1.]", "[-]"}
+    bodies |= {'[{"sku":"a"}],[{"order_id":"﷐"}]', '[{}],[{"|order_id":"end"}]]', '1,"end"]'}
     for _ in range(3000):
         text = dice.choice(seeds)
         for _ in range(dice.randint(0, 2)):
@@ -84,6 +85,13 @@ def test_values_keep_their_spelling(spark):
         '" \\u00e9\\n\\"a\\":1.50"': ' é\n"a":1.50',
         '{"net":1.50}': '{"net":1.50}',
         '[1,"a"]': '[1,"a"]',
+        "[1.50, 1e2]": "[1.50,1e2]",
+        '{"a-":1.50,"|\\"|":["1|","|",""]}': '{"a-":1.50,"|\\"|":["1|","|",""]}',
+        '"a﷐12﷐b"': "a﷐12﷐b",
+        '"1.50|"': "1.50|",
+        '0, "qty"' + " " * 500 + ": 1.50": "1.50",
+        "9" * 1100: "9" * 1100,
+        '2, "deep": ' + "[" * 1100 + "]" * 1100: "2",
     }
     body = "[" + ",".join(f'{{"qty" : {written}}}' for written in spellings) + "]"
     lines = payload_lines(payloads_of(spark, [body]))

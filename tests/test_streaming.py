@@ -2,10 +2,12 @@
 
 import json
 import os
+import threading
 from collections import Counter
 from datetime import date
 from functools import partial
 from itertools import count
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -66,13 +68,13 @@ def crash_after_writing(monkeypatch):
     return doomed.append
 
 
-def test_a_copy_is_dropped_however_late_it_comes(spark, warehouse, stream):
+def test_a_copy_is_dropped_however_late_it_comes(warehouse, stream):
     land = stream(ingest_distinct_lines, schemas.ORDER_PAYLOAD)
     land(payload(1, [raw_line(), raw_line(sku=None)]), payload(2, "[{"))
     again = [raw_line(status=" COMPLETED"), raw_line(sku=" "), raw_line(sku="new")]
     lines = land(payload(3, again, fetched_at=utc(2030, 1, 1)))
     assert bag(lines, "sku") == Counter([("SKU-EL-001",), (None,), ("new",)])
-    refused = spark.read.parquet(warehouse.path("appended", "refused_payloads"))
+    refused = warehouse.incremental("refused_payloads").read()
     assert bag(refused, "payload_id", "reason") == {(2, "malformed"): 1}
 
 
@@ -101,6 +103,28 @@ def test_repairs_are_revised_as_lines_arrive(stream, crash_after_writing):
     assert prices(land()) == {("unpriced", 15): 1, ("conflicting", 20): 1}
 
 
+def test_a_batch_of_one_sku_opens_only_its_own_partitions(stream, warehouse, monkeypatch):
+    land = stream(clean_arriving_lines, schemas.RAW_LINE)
+    for month, price in enumerate(["10", None], start=1):
+        lines = (raw_line(sku=f"S{number}", unit_price=price) for number in range(40))
+        land(*(line | {"order_ts": f"2023-0{month}-01"} for line in lines))
+
+    read, opened = IncrementalTable.read, set()
+
+    def read_and_note(table, schema, parts=None):
+        rows = read(table, schema, parts)
+        if threading.current_thread() is not threading.main_thread():
+            opened.update((Path(table.folder).name, Path(f).parent.name) for f in rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(IncrementalTable, "read", read_and_note)
+    clean = land(raw_line(sku="S7", unit_price="20"))
+    assert bag(clean, "unit_price") == {(10,): 79, (15,): 1, (20,): 1}
+    assert sorted(name for name, _ in opened) == ["product_votes", "products", "repaired_lines"]
+    revised = warehouse.incremental("repaired_lines").read_last_batch(clean.select("sku").schema)
+    assert bag(revised) == {("S7",): 1}
+
+
 def test_converted_and_parked_lines_together_are_the_input(spark, warehouse, stream):
     published = frame(spark, [rate(1, date(2020, 1, 1), "0.2")], schemas.PUBLISHED_RATE)
     rules = ConversionRules(date(2024, 1, 1))
