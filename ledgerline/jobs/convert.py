@@ -1,6 +1,9 @@
-"""Clean lines and published rates in; rated lines, the converted export and a quarantine out."""
+"""Clean lines and published rates in; a calendar, the converted export and a quarantine out."""
+
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerline.jobs.results import JobResult, as_records, finish, stop_if_any
 from ledgerline.operators.conversion import (
@@ -10,16 +13,17 @@ from ledgerline.operators.conversion import (
     parked_lines,
     rate_lines,
 )
-from ledgerline.operators.rates import calendar_for
+from ledgerline.operators.rates import calendar_for, stored_calendar
 from ledgerline.operators.reports import earliest_booked_rates
-from ledgerline.plans.sharing import run_together
-from ledgerline.rules import ConversionRules
+from ledgerline.rules import DEFAULT_REPORTS, ConversionRules, ReportRules
 from ledgerline.sources.warehouse import Warehouse
 
-RATED_LINES = "rated_lines"
+RATE_CALENDAR = "rate_calendar"
 CONVERTED_LINES = "converted_lines"
 PARKED_LINES = "parked_lines"
 
+_LACKS_AMOUNT = "fx_rate_to_eur IS NOT NULL AND net_amount_eur IS NULL"
+
 
 def convert_orders(
     clean: DataFrame,
@@ -27,22 +31,31 @@ def convert_orders(
     warehouse: Warehouse,
     rules: ConversionRules,
     strict: bool = False,
+    reports: ReportRules = DEFAULT_REPORTS,
 ) -> JobResult:
-    """Store every line with its rate, export and return the converted ones, and park the rest.
+    """Store the rate calendar, export and return the converted lines, and park the rest.
 
-    If `strict`, an empty rate window, an unsupported currency or a missing rate stops the job
+    Rating is a join without a shuffle, so it is done on reading and the lines are not stored again.
+    Converted lines whose amount is missing or overflows are counted in `lines_without_amount`. If
+    `strict`, those, an empty rate window, an unsupported currency or a missing rate stop the job
     before it writes.
     """
     calendar = calendar_for(clean, published, rules)
     if strict:
         stop_if_any(gate_violations(clean, calendar, rules), "lines that cannot be converted")
-    rated = warehouse.replace(RATED_LINES, rate_lines(clean, calendar))
+        unvalued = rate_lines(clean, calendar).filter(_LACKS_AMOUNT)
+        stop_if_any(unvalued.select("order_id", "sku"), "lines without a EUR amount")
+    calendar = replace(calendar, days=warehouse.replace(RATE_CALENDAR, calendar.days))
+    rated = rate_lines(clean, calendar)
     converted = converted_lines(rated)
-    _, _, summary, first_rates = run_together(
-        warehouse.spark,
-        lambda: warehouse.export(CONVERTED_LINES, converted),
-        lambda: warehouse.replace(PARKED_LINES, parked_lines(rated, rules)),
-        conversion_summary(rated, rules).first,
-        lambda: as_records(earliest_booked_rates(converted, rules.currency)),
-    )
+    warehouse.export(CONVERTED_LINES, converted)
+    warehouse.replace(PARKED_LINES, parked_lines(rated, rules))
+    without_amount = F.count_if(F.expr(_LACKS_AMOUNT)).alias("lines_without_amount")
+    summary = conversion_summary(rated, rules, without_amount).first()
+    first_rates = as_records(earliest_booked_rates(converted, rules.currency, reports))
     return finish("convert", converted, **summary.asDict(), earliest_rates=first_rates)
+
+
+def at_stored_rates(clean: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The lines as `convert_orders` converted them, from the calendar that it stored."""
+    return converted_lines(rate_lines(clean, stored_calendar(warehouse.read(RATE_CALENDAR))))

@@ -8,9 +8,9 @@ from ledgerline.operators.conversion import convert_to_eur, converted_lines, rat
 from ledgerline.operators.deliveries import has_order_id, newer_deliveries
 from ledgerline.operators.rates import calendar_for
 from ledgerline.operators.reports import customer_spend
-from ledgerline.plans.joins import join_lookup, join_measured
-from ledgerline.plans.scratch import materialize
-from ledgerline.plans.sharing import fence, run_together
+from ledgerline.plans.joins import join_lookup, join_measured, measure_bytes
+from ledgerline.plans.scratch import materialize, release
+from ledgerline.plans.sharing import run_together
 from ledgerline.rules import ConversionRules
 from ledgerline.schemas import CUSTOMER_KEY, DELIVERED_LINE, LONG, TEXT, TOTAL, schema_of
 from ledgerline.sources.payloads import payload_lines
@@ -35,6 +35,7 @@ class CurrentOrders:
             lambda: self._orders.merge(batch, newer),
             lambda: self._set_aside.merge(batch, lines.filter(~has_order_id())),
         )
+        release(lines)
 
     def read(self) -> DataFrame:
         """The lines of each order's newest delivery."""
@@ -64,24 +65,19 @@ class RunningSpend:
         opening = customer_spend(history).withColumns(
             {"previous_spend_eur": F.col("total_spend_eur"), "new_lines": F.lit(0).cast(LONG)}
         )
-        self._add("opening", opening)
+        self._table.merge("opening", opening)
 
     def merge(self, batch: str, converted: DataFrame) -> None:
         """Add newly converted lines. Only the customers among them are written."""
         added = converted.groupBy(*CUSTOMER_KEY).agg(
             total("net_amount_eur").alias("total_spend_eur"), F.count("*").alias("new_lines")
         )
-        self._add(batch, added)
-
-    def read(self) -> DataFrame:
-        """Each customer's starting and current total, and the number of lines added since."""
-        return self._table.read(self._SCHEMA)
-
-    def _add(self, batch: str, added: DataFrame) -> None:
         if self._table.holds(batch):
             return
-        added = fence(added)
-        known = join_lookup(self.read(), added.select(*CUSTOMER_KEY), CUSTOMER_KEY, "left_semi")
+        added = materialize(added, "spend")
+        keys = added.select(*CUSTOMER_KEY)
+        size = measure_bytes(keys)
+        known = join_lookup(self.read(), keys, CUSTOMER_KEY, "left_semi", max_bytes=size)
         together = added.unionByName(known, allowMissingColumns=True).groupBy(*CUSTOMER_KEY)
         updated = together.agg(
             F.max("previous_spend_eur").alias("previous_spend_eur"),
@@ -89,6 +85,11 @@ class RunningSpend:
             F.sum("new_lines").alias("new_lines"),
         )
         self._table.merge(batch, updated)
+        release(added)
+
+    def read(self) -> DataFrame:
+        """Each customer's starting and current total, and the number of lines added since."""
+        return self._table.read(self._SCHEMA)
 
 
 class RestatedLines:

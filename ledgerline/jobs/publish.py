@@ -2,15 +2,18 @@
 
 from collections.abc import Mapping
 from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.jobs.results import JobResult, finish
 from ledgerline.operators.audits import null_cells
 from ledgerline.operators.reports import booked_rates
-from ledgerline.plans.joins import join_measured
+from ledgerline.plans.joins import join_lookup, measure_bytes
+from ledgerline.plans.scratch import materialize
 from ledgerline.rules import DEFAULT_REPORTS, RON, ReportRules
+from ledgerline.schemas import TEXT
 from ledgerline.sources.warehouse import Warehouse
 
 ORDERS_RAW = "orders_raw"
@@ -18,6 +21,8 @@ ORDERS_CLEAN = "orders_clean"
 FX_RATES = "fx_rates"
 
 MAX_PUSHED_KEYS = 1000
+_PUSHED_RANGES = 64
+_LONGEST_PREFIX = 20
 _BLOOM_FILTERS = {
     "parquet.bloom.filter.enabled#customer_id": "true",
     "parquet.bloom.filter.enabled#order_id": "true",
@@ -33,13 +38,14 @@ def publish_raw(raw: DataFrame, warehouse: Warehouse) -> JobResult:
 def publish_lines(converted: DataFrame, warehouse: Warehouse) -> JobResult:
     """Replace `orders_clean`, laid out for access by country and category, customer and order.
 
-    Files hold few countries and categories, sorted by customer, so their statistics rule most of
-    them out; Bloom filters do the same for single customers and orders. Rebalancing splits the
-    large groups and merges the small ones, which a folder per group would not.
+    Each file holds one range of markets and customers, and within it a market's lines are sorted by
+    order. So the statistics of files rule out markets and customers, and those of row groups and
+    pages rule out orders; Bloom filters help with single keys. The last range column splits even
+    one giant order.
     """
-    clustered = converted.hint("rebalance", "country", "category").sortWithinPartitions(
-        "country", "category", "customer_id", "order_id"
-    )
+    market = ("country", "category")
+    ranged = converted.repartitionByRange(*market, "customer_id", "order_id", "sku")
+    clustered = ranged.sortWithinPartitions(*market, "order_id")
     return _published(ORDERS_CLEAN, warehouse.replace(ORDERS_CLEAN, clustered, _BLOOM_FILTERS))
 
 
@@ -83,14 +89,34 @@ def lines_with_keys(
 ) -> DataFrame:
     """The stored lines whose value in the one column of `keys` is among them.
 
-    A few keys become a filter that the Parquet reader applies. Any more are joined.
+    A few keys become a filter that the Parquet reader applies. Any more are joined, and the reader
+    is given the ranges in which they lie.
     """
     (column,) = keys.columns
     wanted = keys.dropna().distinct()
     few = [row[0] for row in wanted.take(max_pushed_keys + 1)]
     if len(few) <= max_pushed_keys:
         return stored.filter(F.col(column).isin(few))
-    return join_measured(stored, wanted, [column], "left_semi")
+    wanted = materialize(wanted, "keys")
+    nearby = stored.filter(_in_ranges_of(wanted))
+    return join_lookup(nearby, wanted, [column], "left_semi", max_bytes=measure_bytes(wanted))
+
+
+def _in_ranges_of(keys: DataFrame) -> Column:
+    """A condition of few ranges that all of the whole-number or text keys meet.
+
+    Keys with the same leading bits or characters share a range, at the finest grain that gives few.
+    """
+    (field,) = keys.schema
+    key = F.col(field.name)
+    if field.dataType == TEXT:
+        grains = [F.substring(key, 1, length) for length in range(_LONGEST_PREFIX, -1, -1)]
+    else:
+        grains = [F.shiftright(key.cast("long"), bits) for bits in range(0, 64, 3)]
+    counts = keys.agg(*(F.approx_count_distinct(grain, 0.2) for grain in grains)).first()
+    grain = next(grain for grain, count in zip(grains, counts) if count <= _PUSHED_RANGES)
+    ranges = keys.groupBy(grain).agg(F.min(key), F.max(key)).collect()
+    return reduce(or_, (key.between(low, high) for _, low, high in ranges))
 
 
 def _published(name: str, stored: DataFrame) -> JobResult:

@@ -11,10 +11,15 @@ from pyspark.sql import functions as F
 from ledgerline import schemas
 from ledgerline.functions.money import total_or_zero
 from ledgerline.jobs.clean import CLEAN_LINES, JUDGED_LINES, clean_orders
-from ledgerline.jobs.convert import CONVERTED_LINES, PARKED_LINES, RATED_LINES, convert_orders
+from ledgerline.jobs.convert import (
+    CONVERTED_LINES,
+    PARKED_LINES,
+    RATE_CALENDAR,
+    at_stored_rates,
+    convert_orders,
+)
 from ledgerline.jobs.ingest import (
     DAILY_RATES,
-    RAW_LINES,
     REFUSED_PAYLOADS,
     REFUSED_RATE_FILES,
     ingest_orders,
@@ -32,7 +37,6 @@ from ledgerline.jobs.report import COUNTRY_REVENUE, CUSTOMER_SPEND, rebuild_repo
 from ledgerline.jobs.results import JobResult, log
 from ledgerline.jobs.stages import Stage, StageRun, run_stages
 from ledgerline.operators.cleaning import kept_lines
-from ledgerline.operators.conversion import converted_lines
 from ledgerline.rules import (
     DEFAULT_CLEANING,
     DEFAULT_REPORTS,
@@ -78,9 +82,9 @@ class Input:
 class Refresh:
     """Ingest, clean, convert, publish and report.
 
-    The orders are read once, so the raw and the clean table always show the same snapshot. Nothing
-    is published until conversion has succeeded. If `strict`, bad input stops the run instead of
-    going to a quarantine.
+    Responses are parsed once, straight into `orders_raw`, and the clean table is built from that
+    snapshot. The other four tables are not touched until conversion has succeeded. If `strict`, bad
+    input stops the run instead of going to a quarantine.
     """
 
     orders: Input
@@ -131,25 +135,27 @@ class _RefreshRun:
         refresh, strict = self.refresh, self.refresh.strict
         table, export = self.warehouse.table_path, self.warehouse.export_path
         raw, rates = refresh.orders.path, refresh.rates.path
-        judged, rated = table(JUDGED_LINES), table(RATED_LINES)
+        judged, calendar = table(JUDGED_LINES), table(RATE_CALENDAR)
         stages = []
 
         def add(job, reads, writes, *settings) -> None:
             stages.append(Stage(job.__name__, job, reads, writes, settings))
 
         if refresh.orders.form != "table":
-            landed, raw = raw, table(RAW_LINES)
+            landed, raw = raw, table(ORDERS_RAW)
             quarantine = table(REFUSED_PAYLOADS)
             add(self.ingest_orders, [landed], [raw, quarantine], refresh.order_fields, strict)
         if refresh.rates.form != "table":
             landed, rates = rates, table(DAILY_RATES)
             add(self.ingest_rates, [landed], [rates, table(REFUSED_RATE_FILES)], strict)
         add(self.clean, [raw], [judged, export(CLEAN_LINES)], refresh.cleaning, strict)
-        conversion = [rated, table(PARKED_LINES), export(CONVERTED_LINES)]
-        add(self.convert, [judged, rates], conversion, refresh.conversion, strict)
-        add(self.publish_raw, [raw], [table(ORDERS_RAW)])
-        add(self.publish_lines, [rated], [table(ORDERS_CLEAN)])
-        add(self.publish_rates, [rated], [table(FX_RATES)], refresh.reports)
+        conversion = [calendar, table(PARKED_LINES), export(CONVERTED_LINES)]
+        listed = refresh.reports.listed_rates
+        add(self.convert, [judged, rates], conversion, refresh.conversion, listed, strict)
+        if refresh.orders.form == "table":
+            add(self.publish_raw, [raw], [table(ORDERS_RAW)])
+        add(self.publish_lines, [judged, calendar], [table(ORDERS_CLEAN)])
+        add(self.publish_rates, [judged, calendar], [table(FX_RATES)], refresh.reports)
         reports = [at(name) for name in (CUSTOMER_SPEND, COUNTRY_REVENUE) for at in (table, export)]
         add(self.report, [table(ORDERS_CLEAN)], reports, refresh.reports)
         return stages
@@ -158,9 +164,8 @@ class _RefreshRun:
         orders = self.refresh.orders
         read = read_order_files if orders.form == "files" else read_payloads
         payloads = read(self.spark, orders.path)
-        return ingest_orders(
-            payloads, self.warehouse, self.refresh.order_fields, self.refresh.strict
-        )
+        fields, strict = self.refresh.order_fields, self.refresh.strict
+        return ingest_orders(payloads, self.warehouse, fields, strict, ORDERS_RAW, origin=())
 
     def ingest_rates(self) -> JobResult:
         rates = self.refresh.rates
@@ -179,8 +184,8 @@ class _RefreshRun:
             published = read_parquet(self.spark, refresh.rates.path, schemas.PUBLISHED_RATE)
         else:
             published = as_published(self.warehouse.read(DAILY_RATES))
-        clean = kept_lines(self.warehouse.read(JUDGED_LINES))
-        return convert_orders(clean, published, self.warehouse, refresh.conversion, refresh.strict)
+        settings = (refresh.conversion, refresh.strict, refresh.reports)
+        return convert_orders(self._clean, published, self.warehouse, *settings)
 
     def publish_raw(self) -> JobResult:
         return publish_raw(self._raw, self.warehouse)
@@ -200,8 +205,12 @@ class _RefreshRun:
     def _raw(self) -> DataFrame:
         if self.refresh.orders.form == "table":
             return read_parquet(self.spark, self.refresh.orders.path, schemas.RAW_LINE)
-        return self.warehouse.read(RAW_LINES).drop("payload_id", "line_no")
+        return self.warehouse.read(ORDERS_RAW)
+
+    @cached_property
+    def _clean(self) -> DataFrame:
+        return kept_lines(self.warehouse.read(JUDGED_LINES))
 
     @cached_property
     def _converted(self) -> DataFrame:
-        return converted_lines(self.warehouse.read(RATED_LINES))
+        return at_stored_rates(self._clean, self.warehouse)

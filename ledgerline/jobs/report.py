@@ -51,19 +51,25 @@ def rebuild_reports(
 
 
 def exported_reports(warehouse: Warehouse) -> DataFrame:
-    """The rows of both exports as read back, each with its place in its export."""
-    spend = warehouse.read_export(CUSTOMER_SPEND, CUSTOMER_TOTAL).withColumn(BAND, part_number())
-    customers = with_running_totals(spend, spend_order(), {"export_row": F.lit(1)}).select(
+    """The rows of both exports as read back, each with its physical place in its export."""
+    customers = _numbered(warehouse.read_export(CUSTOMER_SPEND, CUSTOMER_TOTAL)).select(
         F.lit(CUSTOMER_SPEND).alias("report"),
         "export_row",
         *CUSTOMER_KEY,
         F.lit(None).cast("string").alias("country"),
         F.col("total_spend_eur").alias("amount_eur"),
     )
-    countries = warehouse.read_export(COUNTRY_REVENUE, COUNTRY_RANK).select(
+    countries = _numbered(warehouse.read_export(COUNTRY_REVENUE, COUNTRY_RANK)).select(
         F.lit(COUNTRY_REVENUE).alias("report"),
-        F.col("revenue_rank").alias("export_row"),
+        "export_row",
         "country",
         F.col("revenue_eur").alias("amount_eur"),
     )
     return customers.unionByName(countries, allowMissingColumns=True)
+
+
+def _numbered(export: DataFrame) -> DataFrame:
+    """Count the rows through the files in name order. One task reads each file from top to bottom."""
+    place = F.struct("_metadata.file_name", F.monotonically_increasing_id())
+    placed = export.withColumns({BAND: part_number(), "_place": place})
+    return with_running_totals(placed, ["_place"], {"export_row": F.lit(1)})

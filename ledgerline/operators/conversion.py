@@ -4,7 +4,7 @@ Every line is rated first. The converted lines, the parked ones, the gates and t
 of the same rated lines, so they always add up to the input.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.money import gross_eur, signed, total_or_zero
@@ -68,7 +68,7 @@ def gate_violations(lines: DataFrame, calendar: RateCalendar, rules: ConversionR
     )
 
 
-def conversion_summary(rated: DataFrame, rules: ConversionRules) -> DataFrame:
+def conversion_summary(rated: DataFrame, rules: ConversionRules, *more: Column) -> DataFrame:
     """One row with the FX period, the lines by kind of currency, and the gross and net totals."""
     in_eur, quoted = F.col("currency") == EUR, F.col("currency") == rules.currency
     return rated.agg(
@@ -81,4 +81,5 @@ def conversion_summary(rated: DataFrame, rules: ConversionRules) -> DataFrame:
         F.count_if(quoted & F.isnull("fx_rate_to_eur")).alias("missing_rates"),
         total_or_zero("line_total_eur").alias("gross_eur"),
         total_or_zero("net_amount_eur").alias("net_eur"),
+        *more,
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.text import digest, is_missing
 from ledgerline.operators.ordered import split_into_bands, with_preceding
-from ledgerline.plans.joins import join_lookup
+from ledgerline.plans.joins import join_lookup, measure_bytes
 from ledgerline.plans.sharing import fence
 
 # A delivery is a new version of its order if it differs from the one before in these columns.
@@ -20,10 +20,15 @@ def has_order_id() -> Column:
 
 
 def newer_deliveries(offered: DataFrame, stored: DataFrame) -> DataFrame:
-    """The lines of each order's newest offered delivery, unless the stored one is as new."""
+    """The lines of each order's newest offered delivery, unless the stored one is as new.
+
+    The offered order ids are measured right away, so that few of them shuffle no stored line.
+    """
     recency = F.max(F.struct(*_RECENCY))
     newest = fence(offered.groupBy("order_id").agg(recency.alias("_offered")))
-    rivals = join_lookup(stored.select("order_id", *_RECENCY), newest, ["order_id"], "left_semi")
+    size = measure_bytes(offered.select("order_id"))
+    rivals = join_lookup(stored, newest, ["order_id"], "left_semi", max_bytes=size)
+    rivals = rivals.select("order_id", *_RECENCY)
     known = fence(rivals).groupBy("order_id").agg(recency.alias("_stored"))
     winners = (
         newest.join(known, "order_id", "left")

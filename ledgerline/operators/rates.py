@@ -82,6 +82,12 @@ def calendar_until(rates: DataFrame, last_day: date | int) -> RateCalendar:
     return RateCalendar(days, last_day, measure_bytes(days))
 
 
+def stored_calendar(days: DataFrame) -> RateCalendar:
+    """A calendar from its stored `days`."""
+    last_day = days.agg(F.max(F.unix_date("day"))).first()[0] or 0
+    return RateCalendar(days, last_day, measure_bytes(days))
+
+
 def rate_window(lines: DataFrame, rules: ConversionRules) -> RateWindow:
     """Scan the FX dates of all lines, in any currency. Without lines the window is empty."""
     day, today = F.unix_date("fx_reference_date"), epoch_day(rules.today)

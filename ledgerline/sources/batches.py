@@ -7,10 +7,18 @@ from pyspark.sql import functions as F
 
 
 def ascending_batches(rows: DataFrame, number: Column, count: int) -> dict[str, DataFrame]:
-    """Cut the rows into equally wide ranges of a non-null whole number, named by their ends."""
-    first, last = rows.agg(F.min(number), F.max(number)).first()
+    """Cut the rows at quantiles of a non-null whole number into ranges, named by their ends."""
+    shares = [place / count for place in range(count)]
+    cuts = F.percentile_approx(number, shares)
+    first, quantiles, last = rows.agg(F.min(number), cuts, F.max(number)).first()
     if first is None:
         return {}
-    borders = [first + (last + 1 - first) * place // count for place in range(count + 1)]
-    ranges = [(low, beyond - 1) for low, beyond in pairwise(borders) if low < beyond]
+    ends = sorted({first - 1, *quantiles[1:], last})
+    ranges = [(before + 1, high) for before, high in pairwise(ends)]
     return {f"{low}_to_{high}": rows.filter(number.between(low, high)) for low, high in ranges}
+
+
+def hashed_batches(rows: DataFrame, count: int) -> dict[str, DataFrame]:
+    """Deal the rows into exactly `count` batches by a hash of all their columns."""
+    batch = F.pmod(F.xxhash64("*"), F.lit(count))
+    return {f"{number + 1}_of_{count}": rows.filter(batch == number) for number in range(count)}

@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from ledgerline import ConversionRules, DataQualityError
+from ledgerline import ConversionRules, DataQualityError, ReportRules
 from ledgerline.jobs.convert import CONVERTED_LINES, PARKED_LINES, convert_orders
 from ledgerline.operators.conversion import convert_to_eur
 from ledgerline.schemas import CLEAN_LINE, CONVERTED_LINE, CURRENCY_RATE, PUBLISHED_RATE
@@ -96,6 +96,7 @@ def test_the_job_exports_parks_and_reports(spark, warehouse):
         "missing_rates": 1,
         "gross_eur": 60,
         "net_eur": 20,
+        "lines_without_amount": 0,
         "earliest_rates": [
             {"fx_reference_date": march(day), "rate_to_eur": Decimal("0.2")} for day in (2, 3)
         ],
@@ -116,3 +117,18 @@ def test_strict_conversion_stops_before_any_write(spark, warehouse, gate, line,
     with pytest.raises(DataQualityError, match=gate):
         convert_orders(lines, rates, warehouse, RULES, strict=True)
     assert not os.path.exists(warehouse.root)
+
+
+def test_a_strict_stop_counts_and_carries_every_violation(spark, warehouse):
+    lines = [clean_line(currency=f"C{number}") for number in range(120)]
+    with pytest.raises(DataQualityError, match="120 in all, the first 50") as stop:
+        convert_orders(*inputs(spark, lines, [rate(1, march(1), "0.2")]), warehouse, RULES, True)
+    assert stop.value.violations.count() == 120
+
+
+def test_lines_without_an_amount_are_noticed_and_listed_rates_follow_the_rules(spark, warehouse):
+    given = inputs(spark, [ron(1), ron(2, line_total_original=None)], [rate(1, march(1), "0.2")])
+    with pytest.raises(DataQualityError, match="without a EUR amount"):
+        convert_orders(*given, warehouse, RULES, strict=True)
+    report = convert_orders(*given, warehouse, RULES, reports=ReportRules(listed_rates=1)).report
+    assert (report["lines_without_amount"], len(report["earliest_rates"])) == (1, 1)

@@ -7,6 +7,7 @@ from ledgerline import ConversionRules
 from ledgerline.jobs.merge import CurrentOrders, RestatedLines, RunningSpend
 from ledgerline.operators.conversion import convert_to_eur
 from ledgerline.schemas import CLEAN_LINE, CONVERTED_LINE, ORDER_PAYLOAD, PUBLISHED_RATE
+from ledgerline.sources.batches import ascending_batches, hashed_batches
 from tests.support import bag, booked_line, clean_line, frame, payload, rate, raw_line, utc
 
 
@@ -60,3 +61,11 @@ def test_restating_equals_a_fresh_conversion(spark, warehouse):
     assert restate(today=9) == {}
     published.append(rate(3, date(2024, 3, 5), None))
     assert restate(today=10) == {(20, None): 2}
+
+
+def test_one_date_or_an_outlying_id_still_gives_three_even_batches(spark):
+    lines = frame(spark, [clean_line(order_id=f"o{number}") for number in range(300)], CLEAN_LINE)
+    sizes = [batch.count() for batch in hashed_batches(lines, 3).values()]
+    assert sum(sizes) == 300 and len(sizes) == 3 and min(sizes) > 70
+    ids = spark.range(299).union(spark.range(10**15, 10**15 + 1))
+    assert [batch.count() for batch in ascending_batches(ids, ids.id, 3).values()] == [100] * 3

@@ -38,14 +38,25 @@ def final_plan(configure, capsys):
     return run
 
 
-def test_cleaning_shuffles_whole_lines_once(spark, data, final_plan):
+def test_cleaning_shuffles_intact_lines_only_to_merge_copies(spark, data, configure, final_plan):
+    configure({BROADCAST_LIMIT_SETTING: 0})
     plan = final_plan(clean_lines(read_input(spark, data, "order_feed")))
     assert len(re.findall(r"- Exchange hashpartitioning\(order_id", plan)) == 1
     assert re.search(r"ReusedExchange .* hashpartitioning\(order_id", plan)
-    assert plan.count("BroadcastHashJoin") == 2
+    down_to_intact_lines = plan[: plan.index("hashpartitioning(order_id")]
+    assert "Union" in down_to_intact_lines and "Join" not in down_to_intact_lines
+    assert down_to_intact_lines.count("Exchange") == 1
     assert "Python" not in plan
 
 
+def test_a_small_delta_does_not_shuffle_the_stored_table(spark, warehouse, final_plan):
+    table = warehouse.incremental("numbers", ["id"])
+    table.merge("all", spark.range(10_000))
+    table.merge("few", spark.range(5))
+    stored_side, _ = final_plan(table.read()).split("BroadcastExchange")
+    assert "Exchange" not in stored_side and "FileScan" in stored_side
+
+
 def test_conversion_shuffles_rates_but_no_lines(spark, data, final_plan):
     lines, rates = read_input(spark, data, "staged_lines"), read_input(spark, data, "rate_feed")
     plan = final_plan(convert_to_eur(lines, rates, ConversionRules(date(2025, 6, 30))))
@@ -72,6 +83,27 @@ def test_lookup_keys_reach_the_parquet_reader(spark, data, warehouse, final_plan
     assert "EqualTo(customer_id,1001)" in plan
 
 
+def test_lookups_of_few_and_of_many_keys_skip_most_stored_lines(spark, warehouse, configure):
+    configure({"spark.sql.adaptive.enabled": "false", "parquet.page.row.count.limit": 500})
+    lines = spark.range(200_000).selectExpr(
+        "if(id % 5 = 0, 'DE', 'RO') AS country",
+        "'Books' AS category",
+        "'SKU-BK-001' AS sku",
+        "pmod(xxhash64(id DIV 2), 50000) AS customer_id",
+        "format_string('o%06d', id DIV 2) AS order_id",
+    )
+    stored = publish_lines(lines, warehouse).rows
+    assert len(stored.inputFiles()) == 8
+    for count in (3, 3000):
+        numbers = spark.range(count).union(spark.range(1000 + count, 1000 + 2 * count))
+        for key in ("id AS customer_id", "format_string('o%06d', id) AS order_id"):
+            keys = numbers.selectExpr(key)
+            found = lines_with_keys(stored, keys)
+            assert len(found.collect()) == lines.join(keys, keys.columns).count()
+            scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+            assert 0 < scan.metrics().apply("numOutputRows").value() < 80_000
+
+
 def test_a_lookup_is_broadcast_only_within_the_limit(spark, configure, final_plan):
     configure({BROADCAST_LIMIT_SETTING: 10_000})
     rows = spark.range(1000)

@@ -6,14 +6,16 @@ from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from ledgerline import ConversionRules, MissingInputError, ReportRules, StageFailedError
 from ledgerline.cli import main
 from ledgerline.jobs import refresh as refresh_module
 from ledgerline.jobs.refresh import Input, Refresh, published_totals
-from ledgerline.schemas import PUBLISHED_RATE, RAW_LINE
-from tests.support import bag, rate, raw_line, write_table
+from ledgerline.jobs.report import CUSTOMER_SPEND, exported_reports, rebuild_reports
+from ledgerline.schemas import CONVERTED_LINE, PUBLISHED_RATE, RAW_LINE
+from tests.support import bag, booked_line, frame, rate, raw_line, write_table
 
 LINES = [
     raw_line(qty="500"),
@@ -80,6 +82,21 @@ def test_resuming_redoes_exactly_what_is_out_of_date(refresh, tmp_path):
     assert ("country_category_revenue", 0, 0) in bag(published_totals(refresh.warehouse))
 
 
+def test_an_export_of_many_files_is_in_order_and_is_numbered_as_it_lies(spark, warehouse, as_if_large):
+    lines = [booked_line(str(n * 37 % 200), customer_id=n) for n in range(200)]
+    spend = rebuild_reports(frame(spark, lines, CONVERTED_LINE), warehouse).rows
+    parts = sorted(Path(warehouse.export_path(CUSTOMER_SPEND)).glob("*.csv"))
+    rows = [row for part in parts for row in csv.DictReader(part.read_text().splitlines())]
+    assert len(parts) > 3
+    assert [row["total_spend_eur"] for row in rows] == [f"{n}.00" for n in reversed(range(200))]
+    places = bag(exported_reports(warehouse), "export_row", "amount_eur")
+    assert set(places) == {(200 - n, n) for n in range(200)}
+
+    warehouse.export(CUSTOMER_SPEND, spend.orderBy("total_spend_eur"))
+    places = bag(exported_reports(warehouse), "export_row", "amount_eur")
+    assert set(places) == {(n + 1, n) for n in range(200)}
+
+
 def test_a_refresh_cannot_replace_its_own_input(refresh):
     with pytest.raises(ValueError, match="overlaps"):
         replace(refresh, orders=Input(refresh.warehouse.table_path("orders_raw"), "table"))
@@ -109,6 +126,9 @@ def test_the_command_turns_downloaded_files_into_sorted_exports(command, tmp_pat
     assert [row["customer_id"] for row in stages["report"]["report"]["top_customers"]] == [1, 2, 3]
     exports = tmp_path / "out/exports"
     assert len(list(exports.iterdir())) == 4
+    tables = {table.name: pq.read_table(table) for table in (tmp_path / "out/tables").iterdir()}
+    copies = {name for name, rows in tables.items() if "sku" in rows.column_names and len(rows)}
+    assert copies == {"orders_raw", "judged_lines", "orders_clean"}
     parts = sorted((exports / "customer_spend_eur").glob("*.csv"))
     rows = [row for part in parts for row in csv.DictReader(part.read_text().splitlines())]
     assert [row["total_spend_eur"] for row in rows] == ["50000.00", "20.00", "-200.00"]
