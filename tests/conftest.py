@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 
 from ledgerline import Warehouse, build_session
+from ledgerline.sources.tables import INPUT_TABLES
+from tests.support import bag, write_table
 
 
 @pytest.fixture(scope="session")
@@ -36,6 +38,18 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def answer(spark, tmp_path):
+    """A function that runs a query over the given rows of its tables, and returns its rows."""
+
+    def run(query, **tables):
+        for name, rows in tables.items():
+            write_table(tmp_path / f"{name}.parquet", rows, INPUT_TABLES[name])
+        return bag(query(spark, str(tmp_path)))
+
+    return run
+
+
 @pytest.fixture
 def configure(spark):
     """A function that changes session settings until the test ends."""

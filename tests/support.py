@@ -99,6 +99,11 @@ def bag(result: DataFrame, *columns: str) -> Counter:
     return Counter(tuple(row.values()) for row in records(chosen))
 
 
+def rows(*expected: tuple) -> Counter:
+    """Literal rows as a multiset, to compare with a `bag`."""
+    return Counter(expected)
+
+
 def run_sql(data_dir, query: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as database:
