@@ -1,4 +1,4 @@
-"""The command line: `python -m ledgerline refresh | stream | query | list`."""
+"""The command line: `python -m ledgerline <command>`; `--help` lists the commands."""
 
 import argparse
 import inspect
@@ -11,11 +11,15 @@ from datetime import UTC, date, datetime
 
 from ledgerline import schemas
 from ledgerline.errors import MissingInputError, StageFailedError
+from ledgerline.jobs.handover import convert_from_csv, load_from_csv
+from ledgerline.jobs.publish import ORDERS_CLEAN
 from ledgerline.jobs.refresh import INPUT_FORMS, Input, Refresh
 from ledgerline.jobs.results import log
+from ledgerline.jobs.scripts import run_scripts
 from ledgerline.queries.catalog import all_queries
 from ledgerline.rules import CleaningRules, ConversionRules
 from ledgerline.session import build_session
+from ledgerline.sources.tables import read_parquet
 from ledgerline.sources.warehouse import Warehouse
 from ledgerline.streaming import cleaning, ingestion, totals
 from ledgerline.streaming.job import read_landing
@@ -60,6 +64,26 @@ def _refresh(arguments: argparse.Namespace) -> None:
     print(json.dumps({"stages": stages, "seconds": seconds}, indent=2))
 
 
+def _convert(arguments: argparse.Namespace) -> None:
+    warehouse = Warehouse(build_session(), arguments.out)
+    published = read_parquet(warehouse.spark, arguments.rates, schemas.PUBLISHED_RATE)
+    rules = ConversionRules(arguments.today)
+    result = convert_from_csv(arguments.lines, published, warehouse, rules, arguments.strict)
+    print(json.dumps(result.report, indent=2, default=str))
+
+
+def _load(arguments: argparse.Namespace) -> None:
+    warehouse = Warehouse(build_session(), arguments.out)
+    raw = read_parquet(warehouse.spark, arguments.raw, schemas.RAW_LINE)
+    print(json.dumps(load_from_csv(arguments.lines, raw, warehouse).report))
+
+
+def _report(arguments: argparse.Namespace) -> None:
+    warehouse = Warehouse(build_session(), arguments.out)
+    row_counts = run_scripts(arguments.scripts, warehouse, arguments.table or [ORDERS_CLEAN])
+    print(json.dumps({"row_counts": row_counts}))
+
+
 def _stream(arguments: argparse.Namespace) -> None:
     spark = build_session()
     build_job, schema = _STREAMS[arguments.job]
@@ -101,6 +125,26 @@ def _parser() -> argparse.ArgumentParser:
     option("--resume", action="store_true", help="skip the stages that are up to date")
     option("--stop-after", metavar="STAGE", help="end the run after this stage")
 
+    convert = commands.add_parser("convert", help="convert clean lines handed over as CSV")
+    convert.set_defaults(command=_convert)
+    convert.add_argument("--lines", required=True, help="the CSV file or folder of clean lines")
+    convert.add_argument("--rates", required=True, help="the Parquet table of published rates")
+    convert.add_argument("--out", required=True, help="the warehouse folder")
+    convert.add_argument("--today", type=date.fromisoformat, default=datetime.now(UTC).date())
+    convert.add_argument("--strict", action="store_true", help="stop at unconvertible lines")
+
+    load = commands.add_parser("load", help="publish converted lines handed over as CSV")
+    load.set_defaults(command=_load)
+    load.add_argument("--lines", required=True, help="the CSV file or folder of converted lines")
+    load.add_argument("--raw", required=True, help="the Parquet table of raw lines")
+    load.add_argument("--out", required=True, help="the warehouse folder")
+
+    report = commands.add_parser("report", help="rebuild report tables from SQL files")
+    report.set_defaults(command=_report)
+    report.add_argument("--scripts", required=True, help="the folder of .sql files")
+    report.add_argument("--table", action="append", help=f"one they read; else {ORDERS_CLEAN}")
+    report.add_argument("--out", required=True, help="the warehouse folder")
+
     stream = commands.add_parser("stream", help="work off the files landed since the last run")
     stream.set_defaults(command=_stream)
     stream.add_argument("job", choices=_STREAMS)

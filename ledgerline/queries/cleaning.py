@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerline.analytics import lookups, profiling
 from ledgerline.analytics.rule_mining import suggest_rules
 from ledgerline.jobs.clean import clean_orders, quarantine_rejects
+from ledgerline.jobs.readmit import Readmissions
 from ledgerline.operators import audits
 from ledgerline.operators.cleaning import judge_lines, normalize_lines
 from ledgerline.operators.normalize import count_copies
@@ -64,6 +65,13 @@ def quarantine_rejected_lines(
     return quarantine_rejects(judged, Warehouse.at(spark, out_dir)).rows
 
 
+def readmit_quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the feed, then move the quarantined lines whose free-form times can be read after all."""
+    tables = Readmissions(Warehouse.at(spark, None))
+    tables.open(_feed(spark, data_dir))
+    return tables.readmit("free-form-times").rows
+
+
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count what each cleaning step removed or repaired, reconciling raw and clean rows."""
     return audits.step_counts(judge_lines(_feed(spark, data_dir)))

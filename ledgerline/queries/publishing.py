@@ -1,13 +1,17 @@
 """The stored tables, the two reports, and the runs that produce them from end to end."""
 
-from datetime import date
+from datetime import date, timedelta
 from functools import reduce
+from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.analytics.spend_changes import Run, spend_changes
 from ledgerline.functions.times import day_literal, utc_day, utc_midnight
 from ledgerline.jobs.clean import CLEAN_LINES
+from ledgerline.jobs.convert import CONVERTED_LINES
+from ledgerline.jobs.handover import convert_from_csv, load_from_csv
 from ledgerline.jobs.merge import RunningSpend
 from ledgerline.jobs.publish import lines_with_keys, publish_lines, publish_tables
 from ledgerline.jobs.refresh import Input, Refresh, published_totals
@@ -17,6 +21,7 @@ from ledgerline.jobs.report import (
     store_country_ranking,
     store_customer_spend,
 )
+from ledgerline.jobs.scripts import run_scripts
 from ledgerline.operators.audits import control_totals
 from ledgerline.operators.conversion import converted_lines, rate_lines
 from ledgerline.operators.rates import calendar_for
@@ -26,13 +31,19 @@ from ledgerline.operators.reports import (
     earliest_booked_rates,
     top_spenders,
 )
+from ledgerline.plans.scratch import materialize
 from ledgerline.queries import DEFAULT_TODAY
 from ledgerline.rules import ConversionRules
 from ledgerline.schemas import CLEAN_LINE
-from ledgerline.sources.batches import ascending_batches
+from ledgerline.sources.batches import hashed_batches
+from ledgerline.sources.payloads import payload_lines
+from ledgerline.sources.rate_files import as_published, last_delivered_rates, rate_records
 from ledgerline.sources.tables import input_path, read_input
 from ledgerline.sources.warehouse import Warehouse
 
+# Scripts for three reports, which also serve as models for further ones.
+REPORT_SCRIPTS = f"file:{Path(__file__).resolve().parent / 'reports'}"
+
 
 def full_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, today: date = DEFAULT_TODAY
@@ -108,6 +119,51 @@ def stage_csv_handoff(spark: SparkSession, data_dir: str, out_dir: str | None =
     return control_totals(warehouse.read_export(CLEAN_LINES, CLEAN_LINE))
 
 
+def convert_and_load_from_csv(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, today: date = DEFAULT_TODAY
+) -> DataFrame:
+    """Hand clean lines to conversion, and converted lines to loading, through CSV folders alone."""
+    warehouse = Warehouse.at(spark, out_dir)
+    lines = read_input(spark, data_dir, "staged_lines")
+    warehouse.export(CLEAN_LINES, lines.select(CLEAN_LINE.names))
+    published, raw = (read_input(spark, data_dir, name) for name in ("rate_feed", "order_feed"))
+    convert_from_csv(warehouse.export_path(CLEAN_LINES), published, warehouse, ConversionRules(today))
+    return load_from_csv(warehouse.export_path(CONVERTED_LINES), raw, warehouse).rows
+
+
+def run_report_scripts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the lines, rebuild the customer, country and channel reports from SQL, and list them."""
+    warehouse = Warehouse.at(spark, out_dir)
+    publish_lines(_booked(spark, data_dir), warehouse)
+    amount = dict.fromkeys(("total_spend_eur", "revenue_eur"), "amount_eur")
+    reports = (
+        warehouse.read(name).withColumnsRenamed(amount).withColumn("report", F.lit(name))
+        for name in run_scripts(REPORT_SCRIPTS, warehouse)
+    )
+    together = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), reports)
+    return together.select(
+        "report", "customer_id", "customer_email", "country", "channel", "revenue_rank", "amount_eur"
+    )
+
+
+def explain_spend_changes(
+    spark: SparkSession,
+    data_dir: str,
+    last_run: date = date(2024, 12, 31),
+    today: date = DEFAULT_TODAY,
+) -> DataFrame:
+    """Split the move in each customer's spend since the last run into its four causes."""
+    responses = read_input(spark, data_dir, "rate_files")
+
+    def run(received: Column, day: date) -> Run:
+        rates = last_delivered_rates(rate_records(responses.filter(received)))
+        return Run(received, materialize(as_published(rates), "rates"), ConversionRules(day))
+
+    by_then = F.col("fetched_at") < utc_midnight(day_literal(last_run + timedelta(days=1)))
+    lines = payload_lines(read_input(spark, data_dir, "order_payloads"))
+    return spend_changes(lines, run(by_then, last_run), run(F.lit(True), today))
+
+
 def stored_line_lookups(
     spark: SparkSession,
     data_dir: str,
@@ -119,6 +175,7 @@ def stored_line_lookups(
     stored = publish_lines(_booked(spark, data_dir), Warehouse.at(spark, out_dir)).rows
     last_day = stored.agg(F.unix_date(utc_day(F.max("order_ts")))).first()[0] or 0
     recent = stored.filter(F.col("order_ts") >= utc_midnight(day_literal(last_day)))
+    recent = materialize(recent.select("customer_id", "order_id").distinct(), "recent")
     answers = {
         "customer": lines_with_keys(stored, recent.select("customer_id")),
         "order": lines_with_keys(stored, recent.select("order_id")),
@@ -134,7 +191,7 @@ def stored_line_lookups(
 def incremental_customer_spend(
     spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY, batches: int = 3
 ) -> DataFrame:
-    """Start from the booked spend, then convert the staged lines and add them period by period.
+    """Start from the booked spend, then convert the staged lines and add them batch by batch.
 
     The last batch is offered twice, as a scheduler does that cannot tell whether it went through.
     """
@@ -143,7 +200,7 @@ def incremental_customer_spend(
     staged = read_input(spark, data_dir, "staged_lines")
     published = read_input(spark, data_dir, "rate_feed")
     calendar = calendar_for(staged, published, ConversionRules(today))
-    offers = list(ascending_batches(staged, F.unix_date("fx_reference_date"), batches).items())
+    offers = list(hashed_batches(staged, batches).items())
     for name, batch in offers + offers[-1:]:
         spend.merge(name, converted_lines(rate_lines(batch, calendar)))
     return spend.read()

@@ -1,11 +1,14 @@
 """The CSV dialect of all exports: RFC 4180 with a header, and every value survives a round trip."""
 
+import csv
 import uuid
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
+from ledgerline.functions.text import column_named
+from ledgerline.schemas import TEXT, conform, no_rows
 from ledgerline.sources import files
 
 _DIALECT = {
@@ -40,6 +43,30 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return reader.csv(files.require(spark, path), nullValue=unused_spelling)
 
 
+def read_foreign_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read the declared columns of CSV files that another tool may have written.
+
+    The files share one header, which may order the columns differently and name further ones, and
+    their lines may end in CRLF. A folder without any line gives no rows.
+    """
+    first = spark.read.text(files.require(spark, path), lineSep="\n").first()
+    if first is None:
+        return no_rows(spark, schema)
+    (names,) = csv.reader([first.value.lstrip("\N{ZERO WIDTH NO-BREAK SPACE}")])
+    conform(no_rows(spark, StructType([StructField(name, TEXT) for name in names])), schema)
+    *fields, last = (schema[name] if name in schema.names else StructField(name, TEXT) for name in names)
+    if not first.value.endswith("\r"):
+        return read_csv(spark, path, StructType([*fields, last])).select(schema.names)
+    # Told that lines end in CRLF, the reader would also rewrite the CRLF within values. So it is
+    # left to take the carriage return for part of the last cell, unless that is quoted.
+    header = last.name + "\r" * (not first.value.endswith('"\r'))
+    rows = read_csv(spark, path, StructType([*fields, StructField(header, TEXT)]))
+    cell = F.regexp_replace(F.nullif(column_named(header), F.lit("\r")), r"\r\z", "")
+    unreadable = F.raise_error(F.concat(F.lit(f"unreadable {last.name} in {path}: "), cell))
+    value = F.when(cell.isNotNull(), F.coalesce(cell.try_cast(last.dataType), unreadable))
+    return rows.withColumn(last.name, value).select(schema.names)
+
+
 def part_number() -> Column:
     """On rows read from an export: the number of the partition that wrote their file."""
     return F.regexp_extract("_metadata.file_name", r"\Apart-(\d+)", 1).cast("int")
