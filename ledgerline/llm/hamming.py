@@ -44,15 +44,14 @@ def spanning_links(
     """Pairs of ids, `one` and `other`, that connect exactly what links within `distance` connect.
 
     `codes` has distinct, non-null longs `id` and `code`. It is read three times, so store it first.
-    By default there are enough `groups` for thresholds of about 1. Fewer groups mean more probes
-    and fewer candidates, which pays once there are far more codes than a group has values.
+    By default the number of `groups` is chosen to suit the number of codes.
     """
-    groups = groups or max(2, distance // 2 + 1)
-    if not (0 <= distance < BITS and 2 <= groups <= BITS):
+    if not (0 <= distance < BITS and (groups is None or 2 <= groups <= BITS)):
         raise ValueError(f"the distance must be below {BITS}, and the groups 2 to {BITS}")
     ship_library(codes.sparkSession)
     together = _summed(codes, _bit_pair_counts, (BITS + 1) ** 2).reshape(BITS + 1, BITS + 1)
     total = int(together[BITS, BITS])
+    groups = groups or groups_for(total, distance)
     cell_bits = (blocks_for(total, max(1, tile_rows // 4)) - 1).bit_length()
     layout = Layout(group_correlated_bits(together[:BITS, :BITS], total, groups), cell_bits)
     histograms = _summed(codes, layout.histograms, len(layout.pieces) << _HISTOGRAM_BITS)
@@ -71,6 +70,22 @@ def spanning_links(
     )
 
 
+def groups_for(codes: int, distance: int) -> int:
+    """The number of groups with the least expected work, among those with thresholds from about 1.
+
+    Fewer groups mean more probes and fewer candidates, which pays once there are far more codes
+    than a group has values.
+    """
+
+    def work(groups: int) -> float:
+        width = BITS // groups
+        shares = map(len, np.array_split(range(distance + 1), groups))
+        probes = sum(math.comb(width, flips) for share in shares for flips in range(share))
+        return probes * (1 + codes / 2**width)
+
+    return min(range(2, max(2, distance // 2 + 1) + 1), key=work)
+
+
 def group_correlated_bits(together: np.ndarray, total: int, groups: int) -> list[list[int]]:
     """Split the bits into groups of near-equal size, each grown from the most correlated bits left.
 
@@ -225,7 +240,7 @@ def _probed(
 def _cell_entries(
     ids: np.ndarray, arranged: np.ndarray, thresholds: np.ndarray, layout: Layout
 ) -> Iterator[pa.RecordBatch]:
-    """Each code's index entries, with radius -1, and its probes, with the radius left in the cell."""
+    """Each code's index entries, with radius -1, and its probes, with the radius that is left."""
 
     def entries(group: int, rows: np.ndarray, cells: np.ndarray, radii: np.ndarray):
         columns = [np.full(len(rows), group, np.int32), cells, ids[rows]]
