@@ -73,7 +73,8 @@ def word_alphabet(separators: bytes) -> bytes:
 class Words:
     """The words of several texts end to end, each followed by one space.
 
-    Word `i` with its space is `data[offsets[i]:offsets[i + 1]]`, and text `t` has `counts[t]` words.
+    Word `i` with its space is `data[offsets[i]:offsets[i + 1]]`, and text `t` has `counts[t]`
+    words.
     """
 
     def __init__(self, texts: pa.Array, alphabet: bytes):

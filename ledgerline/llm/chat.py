@@ -74,8 +74,8 @@ def format_conversations(events: DataFrame, rules: ChatRules = ChatRules()) -> D
     Messages are ordered by turn, then id, with nulls last. Of a message's events that share a
     sequence number only the first in column order counts, so redelivery is harmless; those without
     one come last. A null role or text is empty, a null `conv_id` is a conversation like any other,
-    and events of no known kind are ignored, as are other columns. Where no message is left, there is
-    no row.
+    and events of no known kind are ignored, as are other columns. Where no message is left, there
+    is no row.
     """
     given = set(events.columns)
     typed = events.select(
@@ -128,12 +128,14 @@ def fold_message(events: Iterable[Event]) -> tuple[str, str] | None:
     return None if deleted or pieces is None else (role or "", "".join(pieces))
 
 
-def digest_conversations(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+def digest_conversations(
+    formatted: DataFrame, template: ChatTemplate = ChatTemplate()
+) -> DataFrame:
     """Read formatted rows back, to show that nothing was lost: one row per conversation.
 
-    `turns_sha256` covers role, line feed, text and line feed of each of the `n_turns`. `loss_sha256`
-    and `loss_chars` cover the unescaped text under the loss spans. SHA-256 cannot be computed in
-    pieces, so a conversation's rows are streamed through one task, one at a time.
+    `turns_sha256` covers role, line feed, text and line feed of each of the `n_turns`.
+    `loss_sha256` and `loss_chars` cover the unescaped text under the loss spans. SHA-256 cannot be
+    computed in pieces, so a conversation's rows are streamed through one task, one at a time.
     """
 
     def read_back(rows: Iterator[tuple]) -> Iterator[tuple]:

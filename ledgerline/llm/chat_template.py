@@ -13,8 +13,8 @@ class ChatTemplate:
     r"""A turn is `opener`, role, `separator`, text, `closer` and a line feed.
 
     In roles and texts, a backslash is doubled, and one is put after the first character of each
-    opener and closer: `</turn>` becomes `<\/turn>`. So no message can pass for the border of a turn,
-    neither to a parser nor to a tokenizer that knows these strings as special tokens.
+    opener and closer: `</turn>` becomes `<\/turn>`. So no message can pass for the border of a
+    turn, neither to a parser nor to a tokenizer that knows these strings as special tokens.
     """
 
     opener: str = "### "

@@ -1,4 +1,4 @@
-"""A linear-chain conditional random field with two labels (Lafferty, McCallum and Pereira, 2001)."""
+"""A linear-chain conditional random field with two labels (Lafferty et al., 2001)."""
 
 from collections import deque
 from collections.abc import Callable, Sequence
@@ -61,7 +61,9 @@ class ChainLikelihood:
         kinds: dict[tuple[str, ...], int] = {}
         # Items with the same features are scored together.
         self._kinds = np.array(
-            [kinds.setdefault(tuple(item), len(kinds)) for items, _ in chains for item in items], int
+            [
+                kinds.setdefault(tuple(item), len(kinds)) for items, _ in chains for item in items
+            ], int
         )
         self.names = sorted(set(chain.from_iterable(kinds)))
         numbers = {name: number for number, name in enumerate(self.names)}

@@ -22,7 +22,9 @@ LABEL_ATTRIBUTE = "data-main"
 CHAIN_BLOCKS = 128
 
 
-def train_extractor(labelled: DataFrame, sample_chains: int = 2000, html: str = "html") -> ChainModel:
+def train_extractor(
+    labelled: DataFrame, sample_chains: int = 2000, html: str = "html"
+) -> ChainModel:
     """Fit a model to pages in which `data-main="1"` marks the elements of the main text.
 
     A block takes the mark of its nearest marked ancestor, so `data-main="0"` leaves out a part

@@ -18,7 +18,7 @@ _CUE_WORDS = {
     "notice": "cookie cookies consent gdpr notice notification alert dialog modal popup disclaimer",
     "form": "form button label select search newsletter subscribe signup login",
     "social": "share sharing social follow",
-    "menu": "nav navbar navigation menu menubar breadcrumb breadcrumbs crumbs pagination pager skip",
+    "menu": "nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager skip",
     "sidebar": "aside sidebar side rail widget complementary related recommended popular trending",
     "footer": "footer foot contentinfo colophon copyright legal",
     "byline": "byline meta tags",
@@ -31,7 +31,8 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _MODIFIER = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_]\S+")
 _STOCK_PHRASE = re.compile(
     r"©|copyright|rights reserved|cookie|privacy|terms of|subscribe|newsletter|sign (?:up|in)"
-    r"|log ?in|advertis|sponsor|comment|reply|share|related|read more|posted|powered by|wrote:|says:"
+    r"|log ?in|advertis|sponsor|comment|reply|share|related|read more|posted|powered by"
+    r"|wrote:|says:"
 )
 # Longer blocks are prose, in which those phrases mean nothing.
 _LONGEST_STOCK_TEXT = 300
@@ -87,7 +88,9 @@ def block_features(page: Page) -> list[tuple[str, ...]]:
 def _names(element: Element | None) -> str:
     if not element or not element.attributes:
         return ""
-    return " ".join(element.attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
+    return " ".join(
+        element.attributes.get(name, "") for name in ("class", "id", "role", "itemprop")
+    )
 
 
 def _style(element: Element) -> tuple:

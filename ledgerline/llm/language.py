@@ -110,7 +110,9 @@ def train_language_model(
         column_named(label).cast("string").alias("label"), column_named(text).alias("text")
     )
     sample = _sample_snippets(rows.dropna().filter(F.col("text").rlike(r"\p{L}")), rules)
-    languages, classes = np.unique(np.array(sample["label"].to_pylist(), object), return_inverse=True)
+    languages, classes = np.unique(
+        np.array(sample["label"].to_pylist(), object), return_inverse=True
+    )
     codewords = codewords_for(len(languages))
     snippets = sample["text"].combine_chunks()
     held_out = sample["place"].to_numpy() % _VALIDATION_EVERY == 0

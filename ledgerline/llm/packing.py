@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.text import column_named
 from ledgerline.llm import arrays, tokens
 from ledgerline.llm.tasks import ship_library
+from ledgerline.plans.scratch import materialize
 
 _PIECE_COLUMNS = {
     "piece": "int",
@@ -101,12 +102,13 @@ def pack_documents(
     """One row per piece: the key, `piece`, `start`, `length`, `sequence_id`, `offset` and `ids`.
 
     A document is its token ids and then `end_id`. Only one that exceeds the capacity is cut: the
-    first piece takes the remainder and all others are full. `start` counts the document's ids before
-    the piece, `offset` the sequence's, and `ids` holds little-endian unsigned 32-bit numbers.
+    first piece takes the remainder and all others are full. `start` counts the document's ids
+    before the piece, `offset` the sequence's, and `ids` holds little-endian unsigned 32-bit
+    numbers.
 
     A null or empty text is the end id alone. Every row is packed, also a repeated one or one with a
-    null key, and other columns are ignored. No rows give no rows. Each sequence is made by one task,
-    so a task that is run again replaces only its own sequences.
+    null key, and other columns are ignored. No rows give no rows. Each sequence is made by one
+    task, so a task that is run again replaces only its own sequences.
     """
     spark = documents.sparkSession
     ship_library(spark)
@@ -129,11 +131,16 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """One row per sequence: `sequence_id`, its `ids`, and the `offsets` at which its pieces start."""
+    """One row per sequence: `sequence_id`, its `ids`, and the `offsets` of its pieces.
+
+    The pieces are stored first, because a task that is run again may place them differently.
+    """
     ordered = F.array_sort(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda before, piece: F.concat(before, piece))
-    sequences = pieces.groupBy("sequence_id").agg(ordered)
-    return sequences.select("sequence_id", ids.alias("ids"), F.col("pieces.offset").alias("offsets"))
+    sequences = materialize(pieces, "pieces").groupBy("sequence_id").agg(ordered)
+    return sequences.select(
+        "sequence_id", ids.alias("ids"), F.col("pieces.offset").alias("offsets")
+    )
 
 
 def _place_pieces(

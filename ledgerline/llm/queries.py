@@ -21,7 +21,7 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every fiftieth vector, the five others with the highest inner product in steps of 1/256."""
+    """For every fiftieth vector, the five others with the highest quantized inner product."""
     vector = quantize(F.col("embedding"), 256).alias("embedding")
     vectors = read_table(spark, data_dir, "embeddings").select("vec_id", vector)
     return top_k(vectors.filter(F.col("vec_id") % 50 == 0), vectors)

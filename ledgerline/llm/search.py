@@ -165,7 +165,9 @@ def _exact_scores(one: np.ndarray, other: np.ndarray, approximate: np.ndarray) -
     return scores
 
 
-def _search_tile(asked: pa.Table, offered: pa.Table, rules: SearchRules, skip_own: bool) -> pa.Table:
+def _search_tile(
+    asked: pa.Table, offered: pa.Table, rules: SearchRules, skip_own: bool
+) -> pa.Table:
     step = rules.dimensions_per_step
     kind = asked.schema.field("vector").type.value_type.to_pandas_dtype()
     nothing = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, kind))

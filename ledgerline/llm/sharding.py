@@ -81,7 +81,7 @@ def communication_matrix(
 
 
 def hypergeometric(good: Column, bad: Column, draws: Column, key: Column) -> Column:
-    """How many good items there are among `draws` taken without replacement, as a function of `key`.
+    """The good items among `draws` taken without replacement, as a function of `key`.
 
     The outcomes are walked with the ratio of neighbouring probabilities, and the one whose log
     weight plus Gumbel noise is greatest wins. The walk covers ten deviations and 30 more on either

@@ -55,9 +55,10 @@ def near_copy_components(
     shingle is one shingle. A fingerprint bit is set if it is set in over half of the shingles'
     hashes, repeats included. The component is the smallest key reachable over links.
 
-    Null and wordless texts have the fingerprint 0 and are linked like any other. Texts of any length
-    are read whole. Repeated rows each give a row, and rows that share a key share a component.
-    A row with a null key links nothing and has a null component. Other columns are ignored.
+    Null and wordless texts have the fingerprint 0 and are linked like any other. Texts of any
+    length are read whole. Repeated rows each give a row, and rows that share a key share a
+    component. A row with a null key links nothing and has a null component. Other columns are
+    ignored.
     """
     prints = _fingerprints(documents, rules, key, text)
     return _with_components(prints, rules).toDF(key, "fingerprint", "component_id")
@@ -71,8 +72,8 @@ def remove_near_copies(
 ) -> DataFrame:
     """Keep one document of each component, the one with the smallest key, with its own columns.
 
-    Of several rows with that key, one is chosen by a hash of its content. Rows with a null key belong
-    to no component and stay.
+    Of several rows with that key, one is chosen by a hash of its content. Rows with a null key
+    belong to no component and stay.
     """
     found = _with_components(_fingerprints(documents, rules, key, text), rules).dropna()
     verdicts = found.groupBy("id").agg(

@@ -66,7 +66,9 @@ def map_rows(
 def _tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         for start in range(0, len(batch), _BATCH_ROWS):
-            yield from zip(*(cells.to_pylist() for cells in batch.slice(start, _BATCH_ROWS).columns))
+            yield from zip(
+                *(cells.to_pylist() for cells in batch.slice(start, _BATCH_ROWS).columns)
+            )
 
 
 def unused_name(rows: DataFrame, wish: str) -> str:

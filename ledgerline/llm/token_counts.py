@@ -42,7 +42,9 @@ def count_tokens(documents: DataFrame, tokenizer_path: str | None = None) -> Dat
     def token_trees(texts: pa.Array) -> pa.Array:
         encoder = tokens.encoder_for(tokenizer.value)
         parts = arrays.text_slices(texts)
-        return pa.concat_arrays([build_trees(tokens.EncodedTexts(texts[p], encoder)) for p in parts])
+        return pa.concat_arrays(
+            [build_trees(tokens.EncodedTexts(texts[p], encoder)) for p in parts]
+        )
 
     text = F.make_valid_utf8(F.coalesce("text", F.lit("")))
     rows = documents.select("doc_id", text.alias("text"))
@@ -51,8 +53,10 @@ def count_tokens(documents: DataFrame, tokenizer_path: str | None = None) -> Dat
     return built.withColumns(dict(zip(_COUNTERS, (F.col("n_tokens"), none, none))))
 
 
-def apply_edits(counted: DataFrame, edits: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
-    """Apply edits to the result of `count_tokens` or of an earlier call, and return the same columns.
+def apply_edits(
+    counted: DataFrame, edits: DataFrame, tokenizer_path: str | None = None
+) -> DataFrame:
+    """Apply edits to the result of `count_tokens` or of an earlier call; the columns stay.
 
     An edit puts `text` in place of `length` code points from `start` in the document `doc_id`, as
     the edits with a lower `seq` left it. Ties are ordered by start, length and text, and repeated
@@ -81,7 +85,9 @@ def apply_edits(counted: DataFrame, edits: DataFrame, tokenizer_path: str | None
         touched, untouched = counted.dropna(subset="doc_id"), counted.filter(F.isnull("doc_id"))
 
     merged = touched.unionByName(edits, allowMissingColumns=True).repartition("doc_id")
-    merged = merged.sortWithinPartitions("doc_id", F.isnull("tree"), "seq", "start", "length", "text")
+    merged = merged.sortWithinPartitions(
+        "doc_id", F.isnull("tree"), "seq", "start", "length", "text"
+    )
     replayed = map_rows(
         merged.select("doc_id", "start", "length", "text", "tree", *_COUNTERS),
         lambda rows: _replay(rows, tokenizer.value),
@@ -120,12 +126,16 @@ class TokenTree:
         units = tokens.UNIT.findall(region)
         encoded = self._encoder.encode_units(list(map(str.encode, units)))
         room = last + 1 - first
-        leaves = room if len(units) <= 4 * _LEAF_UNITS * room else blocks_for(len(units), _LEAF_UNITS)
+        leaves = room if len(units) <= 4 * _LEAF_UNITS * room else blocks_for(
+            len(units), _LEAF_UNITS
+        )
         borders = [len(units) * leaf // leaves for leaf in range(leaves + 1)]
         first_leaf = len(self._chars) // 2
         for sums, parts, scale in ((self._chars, units, 1), (self._tokens, encoded, _SUM.itemsize)):
             through = list(accumulate(map(len, parts), initial=0))
-            sums[first : last + 1] = [(through[b] - through[a]) // scale for a, b in pairwise(borders)]
+            sums[first : last + 1] = [
+                (through[b] - through[a]) // scale for a, b in pairwise(borders)
+            ]
         if leaves > room:
             first, last = self._regrow(first_leaf)
         self._sum_above(first, last)
@@ -157,7 +167,7 @@ class TokenTree:
 
 
 def build_trees(encoded: tokens.EncodedTexts) -> pa.StructArray:
-    """The packed trees of many texts at once. Every node covers an even share of its text's units."""
+    """The packed trees of many texts. Every node covers an even share of its text's units."""
     units = np.diff(encoded.first_units)
     nodes = np.int64(2) << np.frexp(np.maximum(units - 1, 0) // _LEAF_UNITS)[1]
     text = arrays.owners(nodes)

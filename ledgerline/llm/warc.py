@@ -1,8 +1,8 @@
 """Read and write Zstandard-compressed web archives (`.warc.zst`).
 
 Spark lists the files. Tasks stream them through Arrow's file systems (local and mounted folders,
-HDFS, S3, GCS, Azure), one record at a time. A large file is first cut at frame borders, so that many
-tasks share it. For a store that only Spark can open, there is `decode_archives`.
+HDFS, S3, GCS, Azure), one record at a time. A large file is first cut at frame borders, so that
+many tasks share it. For a store that only Spark can open, there is `decode_archives`.
 """
 
 import io
@@ -45,6 +45,7 @@ RECORD = {
 _RECORD_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in RECORD.items())
 _PAGE_URN = "urn:ledgerline:page:"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
 _BUFFER_BYTES = 1 << 20
 
 
@@ -95,11 +96,15 @@ def decode_archives(archives: DataFrame) -> DataFrame:
         for path, content in rows:
             yield from _records(io.BytesIO(content), path, 0, len(content))
 
-    return map_rows(archives.select("path", "content").dropna(subset="content"), read, _RECORD_SCHEMA)
+    return map_rows(
+        archives.select("path", "content").dropna(subset="content"), read, _RECORD_SCHEMA
+    )
 
 
-def write_archives(pages: DataFrame, folder: str, rules: ArchiveRules = ArchiveRules()) -> DataFrame:
-    """Write one record per row of `page_id`, `url` and `html`; return each file's `path` and `records`.
+def write_archives(
+    pages: DataFrame, folder: str, rules: ArchiveRules = ArchiveRules()
+) -> DataFrame:
+    """Write a record per `page_id`, `url` and `html`; return each file's `path` and `records`.
 
     Of pages with equal payloads of at least `min_revisit_bytes`, the one with the largest id is a
     response and the others revisit it. A null html is an empty payload, and a page without a url
@@ -123,7 +128,9 @@ def write_archives(pages: DataFrame, folder: str, rules: ArchiveRules = ArchiveR
         .filter("copies > 1")
     )
     marked = join_measured(rows, originals, ["digest"]).select(*rows.columns[:3], "original")
-    written = map_rows(marked, lambda own: _write_file(own, target, rules), "path string, records long")
+    written = map_rows(
+        marked, lambda own: _write_file(own, target, rules), "path string, records long"
+    )
     manifest = materialize(written, "archives")
     files.write_text(spark, files.child(folder, files.SUCCESS_MARKER), "")
     return manifest
@@ -157,7 +164,9 @@ def _splits(path: str, size: int, split_bytes: int) -> Iterator[tuple[str, int,
 
 def _records(file: BinaryIO, path: str, start: int, end: int) -> Iterator[tuple]:
     def row(offset: int, length: int, **fields) -> tuple:
-        return tuple(map({"path": path, "offset": offset, "frame_bytes": length, **fields}.get, RECORD))
+        return tuple(
+            map({"path": path, "offset": offset, "frame_bytes": length, **fields}.get, RECORD)
+        )
 
     try:
         decompressor = wire.load_dictionary(file)
@@ -215,8 +224,8 @@ def _page_record(
     }
     if is_revisit:
         headers |= {"WARC-Profile": _REVISIT_PROFILE, "WARC-Refers-To": f"<{_PAGE_URN}{original}>"}
-    http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
-    return wire.format_record(headers, http % len(payload) + (b"" if is_revisit else payload))
+    head = _HTTP_HEAD + b"Content-Length: %d\r\n\r\n" % len(payload)
+    return wire.format_record(headers, head if is_revisit else head + payload)
 
 
 def _write_file(pages: Iterator[tuple], folder: str, rules: ArchiveRules) -> Iterator[tuple]:
@@ -238,7 +247,9 @@ def _write_file(pages: Iterator[tuple], folder: str, rules: ArchiveRules) -> Ite
     yield path, count
 
 
-def _train_dictionary(sample: list[bytes], rules: ArchiveRules) -> zstandard.ZstdCompressionDict | None:
+def _train_dictionary(
+    sample: list[bytes], rules: ArchiveRules
+) -> zstandard.ZstdCompressionDict | None:
     """None if the records are too few to learn from; the file then does without a dictionary."""
     size = min(rules.dictionary_bytes, sum(map(len, sample)) // 8)
     try:

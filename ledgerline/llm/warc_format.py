@@ -41,13 +41,15 @@ class Frame(NamedTuple):
 
 
 def frames(file: BinaryIO, start: int, end: int) -> Iterator[Frame]:
-    """Walk the frames between two frame borders by their headers alone, passing over skippable ones."""
+    """Walk the frames between two borders by their headers alone, passing over skippable ones."""
     while start < end:
         try:
             length, skippable = _measure_frame(file, start, end)
             frame = Frame(start, length)
         except Damage as damage:
-            frame, skippable = Frame(start, _next_magic(file, start, end) - start, str(damage)), False
+            frame, skippable = Frame(
+                start, _next_magic(file, start, end) - start, str(damage)
+            ), False
         if not skippable:
             yield frame
         start += frame.length
@@ -137,7 +139,7 @@ def labelled_digest(content: bytes) -> str:
 
 
 def parse_digest(labelled: str | None) -> tuple[str, bytes] | None:
-    """The algorithm and value of a base-32 or hex digest; None if it is absent or of another kind."""
+    """The algorithm and value of a base-32 or hex digest; None if absent or of another kind."""
     algorithm, _, value = (labelled or "").lower().partition(":")
     if algorithm not in ("md5", "sha1", "sha256", "sha512"):
         return None

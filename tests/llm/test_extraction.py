@@ -22,7 +22,9 @@ def made_up_page(seed: int, mark: str = "") -> tuple[str, str]:
     blocks = texts[: choose.randint(2, 8)]
     body = [f"<h1>{blocks[0]}</h1>", *(f"<p>{text}" for text in blocks[1:])]
     body.insert(choose.randint(1, len(body)), f'<div class="ad" {other}>{texts[10]}</div>')
-    article, aside = choose.choice([("article", "aside"), ('div id="story"', 'div class="sidebar"')])
+    article, aside = choose.choice(
+        [("article", "aside"), ('div id="story"', 'div class="sidebar"')]
+    )
     parts = [
         f"<{aside}><p>{texts[11]}</p></{aside.split()[0]}>",
         f"<{article} {main}>{''.join(body)}</{article.split()[0]}>",
@@ -67,14 +69,22 @@ def test_viterbi_and_the_likelihood_agree_with_enumeration():
     for parameters in np.random.default_rng(0).normal(size=(20, 7)):
         moves, weights = parameters[:4].reshape(2, 2), dict(zip("abc", parameters[4:]))
         scores = {
-            labels: sum(weights[name] * label for item, label in zip(items, labels) for name in item)
+            labels: sum(
+                weights[name] * label for item, label in zip(items, labels) for name in item
+            )
             + sum(moves[pair] for pair in itertools.pairwise(labels))
             for labels in itertools.product((0, 1), repeat=len(items))
         }
-        assert tuple(ChainModel(weights, moves.tolist()).decode(items)) == max(scores, key=scores.get)
+        assert tuple(
+            ChainModel(weights, moves.tolist()).decode(items)
+        ) == max(scores, key=scores.get)
         loss, gradient = likelihood.loss(parameters)
-        assert loss == pytest.approx(np.logaddexp.reduce(list(scores.values())) - scores[tuple(truth)])
-        slopes = [(likelihood.loss(parameters + step)[0] - loss) / 1e-6 for step in np.eye(7) * 1e-6]
+        assert loss == pytest.approx(
+            np.logaddexp.reduce(list(scores.values())) - scores[tuple(truth)]
+        )
+        slopes = [
+            (likelihood.loss(parameters + step)[0] - loss) / 1e-6 for step in np.eye(7) * 1e-6
+        ]
         assert gradient == pytest.approx(slopes, abs=1e-4)
 
 
@@ -85,7 +95,9 @@ def test_neighbours_decide_where_an_item_says_nothing():
 
 
 def test_unseen_pages_give_exactly_their_articles(spark, model):
-    pages = frame(spark, [made_up_page(seed) for seed in range(100, 140)], "html string, truth string")
+    pages = frame(
+        spark, [made_up_page(seed) for seed in range(100, 140)], "html string, truth string"
+    )
     assert extract_main_text(spread(pages, 2), model).filter("text != truth").isEmpty()
 
 

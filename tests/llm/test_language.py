@@ -25,7 +25,9 @@ ALPHABETS |= {"cyrillic": "абвгдежзик", "han": "山川田人口日月
 def sentence(language: str, seed: int, words: int = 30) -> str:
     own, choose = random.Random(language), random.Random(f"{language}{seed}")
     syllables = ["".join(own.choices(ALPHABETS[language], k=2)) for _ in range(25)]
-    return " ".join("".join(choose.choices(syllables, k=choose.randint(1, 3))) for _ in range(words))
+    return " ".join(
+        "".join(choose.choices(syllables, k=choose.randint(1, 3))) for _ in range(words)
+    )
 
 
 def corpus(seeds: range) -> list[tuple[str, str]]:
@@ -76,13 +78,19 @@ def test_the_whole_text_counts_and_unknown_or_letterless_texts_are_flagged(spark
     found = records(identify_languages(documents(spark, texts), model))
     assert (found[0]["lang_pred"], found[0]["ambiguous"]) == ("l1", False)
     assert found[1]["lang_pred"] in ALPHABETS and found[1]["ambiguous"]
-    assert {(row["lang_pred"], row["score"], row["ambiguous"]) for row in found[2:]} == {("und", 0, False)}
+    assert {
+        (row["lang_pred"], row["score"], row["ambiguous"]) for row in found[2:]
+    } == {("und", 0, False)}
 
 
 def test_a_bounded_sample_does_not_depend_on_order_partitions_or_repeats(spark):
-    rows, rules = corpus(range(20)), LanguageRules(hash_bits=10, sample_documents=64, sample_snippets=80)
+    rows, rules = corpus(range(20)), LanguageRules(
+        hash_bits=10, sample_documents=64, sample_snippets=80
+    )
     one = train_language_model(spread(frame(spark, rows, LABELLED), 1), rules)
-    other = train_language_model(spread(frame(spark, rows[::-1] + rows[:1] * 80, LABELLED), 3), rules)
+    other = train_language_model(
+        spread(frame(spark, rows[::-1] + rows[:1] * 80, LABELLED), 3), rules
+    )
     assert one.weights.any() and np.array_equal(one.weights, other.weights)
 
 

@@ -43,7 +43,9 @@ def test_pieces_hold_every_token_once_in_nearly_full_sequences(
     by_document, by_sequence = defaultdict(list), defaultdict(list)
     for row in pieces:
         assert row["start"] == len(by_document[row["doc_id"]])
-        assert row["length"] == len(unpacked(row["ids"])) and (row["length"] == 64 or not row["piece"])
+        assert row["length"] == len(unpacked(row["ids"])) and (
+            row["length"] == 64 or not row["piece"]
+        )
         by_document[row["doc_id"]] += unpacked(row["ids"])
     assert list(by_document.values()) == [[*encode(text), 0] for text in texts]
     for row in sorted(pieces, key=lambda row: row["offset"]):

@@ -48,7 +48,9 @@ def test_unusable_rows_take_no_part_and_other_columns_do_not_clash(spark):
     rows = [(id, vector) for id, vector in enumerate(vectors)] + [(None, [9.0, 9.0])]
     table = frame(spark, rows + [rows[1]], "vec_id long, embedding array<float>")
     table = table.withColumns({"embedding": quantize(F.col("embedding"), 256), "score": F.lit("x")})
-    assert bag(top_k(table, table)) == {(0, 1, 1, 32512): 1, (0, 2, 1, 32512): 1, (1, 1, 0, 32512): 1}
+    assert bag(top_k(table, table)) == {
+        (0, 1, 1, 32512): 1, (0, 2, 1, 32512): 1, (1, 1, 0, 32512): 1
+    }
     assert top_k(table, table.limit(0)).isEmpty() and top_k(table.limit(0), table).isEmpty()
 
 
@@ -61,7 +63,9 @@ def test_scores_are_exact_beyond_doubles_and_held_at_the_ends_of_longs(spark):
 
 
 def test_float_vectors_give_double_scores_and_may_find_themselves(spark):
-    table = frame(spark, [(1, [0.5, 0.25]), (2, [0.25, 0.0])], "vec_id long, embedding array<float>")
+    table = frame(
+        spark, [(1, [0.5, 0.25]), (2, [0.25, 0.0])], "vec_id long, embedding array<float>"
+    )
     found = top_k(table, table, SearchRules(k=1), skip_own=False)
     assert set(bag(found)) == {(1, 1, 1, 0.3125), (2, 1, 1, 0.125)}
 

@@ -40,7 +40,9 @@ def brute_force(codes: list[int], distance: int) -> list[int]:
     return smallest_reachable(len(codes), close)
 
 
-@pytest.mark.parametrize("distance, groups, tile_rows", [(4, None, 32), (4, 2, 4096), (7, None, 256)])
+@pytest.mark.parametrize(
+    "distance, groups, tile_rows", [(4, None, 32), (4, 2, 4096), (7, None, 256)]
+)
 def test_links_connect_what_brute_force_connects(spark, distance, groups, tile_rows):
     choose = random.Random(distance)
     codes = [choose.getrandbits(64) for _ in range(100)]

@@ -34,7 +34,9 @@ def skippable(content: bytes, magic: int = 0x184D2A5D) -> bytes:
 
 def test_pages_survive_the_round_trip_also_in_many_splits(spark, tmp_path):
     htmls = [f"<p>{prose(seed, 150)}</p>" for seed in range(120)]
-    htmls += ["é" * 500] * 3 + ["x" * 999] * 2 + [None, "", "\r\n\r\nWARC/1.1\r\n", prose(0, 400_000)]
+    htmls += ["é" * 500] * 3 + ["x" * 999] * 2 + [
+        None, "", "\r\n\r\nWARC/1.1\r\n", prose(0, 400_000)
+    ]
     rows = [(id, f"http://example.com/{id}\r\nX: y" if id else None, html) for id, html in enumerate(htmls)]
     folder = str(tmp_path / "with space")
     pages = spread(frame(spark, rows, PAGE), 2).withColumn("payload", F.lit(1))
@@ -62,7 +64,9 @@ def test_pages_survive_the_round_trip_also_in_many_splits(spark, tmp_path):
 def test_repeated_rows_null_ids_and_no_rows(spark, tmp_path):
     pages = frame(spark, [(1, None, "y" * 1000)] * 2 + [(None, None, "y" * 1000)], PAGE)
     write_archives(pages, str(tmp_path / "some"))
-    read = read_archives(spark, str(tmp_path / "some")).select(page_id_of("record_id"), "record_type")
+    read = read_archives(spark, str(tmp_path / "some")).select(
+        page_id_of("record_id"), "record_type"
+    )
     assert bag(read) == {(1, "response"): 2, (None, "revisit"): 1}
     assert write_archives(pages.limit(0), str(tmp_path / "none")).isEmpty()
     assert read_archives(spark, str(tmp_path / "none")).isEmpty()
