@@ -24,7 +24,7 @@ def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest `doc_id`, of each group of copies. Rows without an id stay."""
+    """Keep the row with the smallest `doc_id` of each group of copies. Rows without an id stay."""
     return remove_near_copies(docs, SimHashRules(shingle_words=4, max_distance=4))
 
 
@@ -34,7 +34,7 @@ def drop_benchmark_overlap(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a 2,048-token sequence."""
+    """One row per piece of a document, with its ids and its place in a 2,048-token sequence."""
     return with_checksums(pack_documents(docs))
 
 
@@ -47,7 +47,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`, handing each result on as Parquet in shared scratch space."""
+    """Apply the stages to `documents`, handing each result on as Parquet in shared storage."""
     docs = source = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         earlier, docs = docs, materialize(stage(spark, docs, sf_dir), name)
