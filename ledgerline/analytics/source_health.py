@@ -62,7 +62,7 @@ def daily_health(payloads: DataFrame) -> DataFrame:
 def field_types(payloads: DataFrame) -> DataFrame:
     """Each top-level field and JSON type that accepted payloads hold, and when it was seen."""
     members = (
-        payloads.filter(F.isnotnull(record_count()))
+        payloads.filter(request_succeeded())
         .select("fetched_at", F.explode(tagged_objects(F.col("body"))).alias("record"))
         .select("fetched_at", F.inline(last_members(F.col("record"))))
     )

@@ -36,12 +36,12 @@ class Run:
 def spend_changes(
     lines: DataFrame, old: Run, new: Run, rules: CleaningRules = DEFAULT_CLEANING
 ) -> DataFrame:
-    """Per customer with a line booked in either run: both spends, and what leads from one to the other.
+    """Per customer with a line booked in either run: both spends, and the steps between them.
 
-    A line that only the new run books has `arrived` since, or was there and is `admitted` now because
-    a repair or a rate has become possible. One that only the old run books is `dropped`, and one that
-    both book may be `restated`. Lines are deduplicated and parsed once, and carry both their amounts,
-    so the two runs need not be joined.
+    A line that only the new run books has `arrived` since, or was there and is `admitted` now
+    because a repair or a rate has become possible. One that only the old run books is `dropped`,
+    and one that both book may be `restated`. Lines are deduplicated and parsed once, and carry both
+    their amounts, so the two runs need not be joined.
     """
     flags = {"_old": old.received, "_new": new.received}
     marked = lines.select(*ORDER_COLUMNS, *(flag.alias(name) for name, flag in flags.items()))
@@ -55,7 +55,9 @@ def spend_changes(
         lookups = lookups_from_table(materialize(product_table(product_votes(known)), "products"))
         kept = repair_and_judge(known, lookups, rules).filter(F.isnull(REASON))
         judged = repair_and_judge(valued, lookups, rules)
-        totalled = judged.withColumn("line_total_original", line_total(judged.qty, judged.unit_price))
+        totalled = judged.withColumn(
+            "line_total_original", line_total(judged.qty, judged.unit_price)
+        )
         rated = rate_lines(totalled, calendar_for(kept, run.published, run.conversion))
         booked = F.col(flag) & F.isnull(REASON) & F.isnotnull("fx_rate_to_eur")
         amount = F.when(booked, F.zeroifnull("net_amount_eur")).alias(f"{flag}_eur")

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType, MapType
 
 from ledgerline.schemas import TEXT, schema_of
 
@@ -40,19 +40,14 @@ def element_count(body: Column) -> Column:
 
 
 def parse_records(body: Column, fields: Sequence[str]) -> Column:
-    """Records for `field_text` with the named fields; null unless the body is an array of objects."""
+    """The named fields of each object, for `field_text`; null unless it is an array of objects."""
     keys = [f"|{name}" for name in fields]
-    records = ArrayType(schema_of(**dict.fromkeys(keys, TEXT)))
-    parsed = _parse_with_trailer(body, f'[{{"{keys[0]}":"{_END}"}}]', ArrayType(records))
+    return _parse_objects(body, schema_of(**dict.fromkeys(keys, TEXT)), keys[0])
 
-    def checked(values: Column) -> Column:
-        trailer = F.get(F.get(values, 1), 0)[keys[0]]
-        first = F.get(values, 0)
-        whole = (F.array_size(values) == 2) & (trailer == _END)
-        return F.when(whole & F.forall(first, F.isnotnull), first)
 
-    # The lambda names the parsed value, so the body is parsed once however often it is looked at.
-    return F.get(F.transform(F.array(parsed), checked), 0)
+def tagged_objects(body: Column) -> Column:
+    """Each object as a map, for `untag` and `json_type`; null unless it is an array of objects."""
+    return _parse_objects(body, MapType(TEXT, TEXT), _END)
 
 
 def field_text(record: Column, name: str) -> Column:
@@ -68,15 +63,6 @@ def field_text(record: Column, name: str) -> Column:
     )
 
 
-def tagged_objects(body: Column) -> Column:
-    """The objects of a JSON array as maps of text, with a leading `s` on every key and string.
-
-    A value's first character then tells its type, which parsing to text would otherwise hide.
-    """
-    tagged = F.regexp_replace(body, _STRING, '"s$1"')
-    return F.from_json(tagged, "array<map<string,string>>", _STANDARD_JSON)
-
-
 def last_members(tagged: Column) -> Column:
     """The `(key, value)` members of an object. Of a key given twice, the last counts."""
     keys, members = F.map_keys(tagged), F.map_entries(tagged)
@@ -97,7 +83,7 @@ def json_type(tagged_value: Column) -> Column:
     """The name of a tagged value's JSON type."""
     start = F.substring(tagged_value, 1, 1)
     return (
-        F.when(start == "s", "string")
+        F.when(start == "|", "string")
         .when(start.isNull(), "null")
         .when(start == "{", "object")
         .when(start == "[", "array")
@@ -106,6 +92,18 @@ def json_type(tagged_value: Column) -> Column:
     )
 
 
+def _parse_objects(body: Column, kind: DataType, key: str) -> Column:
+    parsed = _parse_with_trailer(body, f'[{{"{key}":"{_END}"}}]', ArrayType(ArrayType(kind)))
+
+    def checked(values: Column) -> Column:
+        first, trailer = F.get(values, 0), F.get(F.get(values, 1), 0)[key]
+        whole = (F.array_size(values) == 2) & (trailer == _END)
+        return F.when(whole & F.forall(first, F.isnotnull), first)
+
+    # The lambda names the parsed value, so the body is parsed once however often it is looked at.
+    return F.get(F.transform(F.array(parsed), checked), 0)
+
+
 def _protect(body: Column) -> Column:
     return F.regexp_replace(body, f"{_STRING}|{_NUMBER}", '"$2|$1"')
 

@@ -61,4 +61,6 @@ def quarantine_rejects(judged: DataFrame, warehouse: Warehouse) -> JobResult:
 
 
 def _overflowed(clean: DataFrame) -> DataFrame:
-    return clean.filter("line_total_original IS NULL").select("order_id", "sku", "qty", "unit_price")
+    return clean.filter("line_total_original IS NULL").select(
+        "order_id", "sku", "qty", "unit_price"
+    )

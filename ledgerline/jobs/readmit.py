@@ -34,8 +34,8 @@ class Readmissions:
     """Clean lines, their quarantine, and what was learned about products from the whole feed.
 
     Times have no say in categories or medians, so those stay valid under the extended rules, and
-    readmitting reads the quarantine alone. A step that was cut short is finished by calling it again
-    with the same arguments.
+    readmitting reads the quarantine alone. A step that was cut short is finished by calling it
+    again with the same arguments.
     """
 
     def __init__(self, warehouse: Warehouse, rules: CleaningRules = DEFAULT_CLEANING):
@@ -63,13 +63,15 @@ class Readmissions:
         extended = replace(self._rules, free_form_times=True)
         waiting = self._waiting().withColumnRenamed("reason", "_before")
         lookups = lookups_from_table(self._products.read())
-        judged = repair_and_judge(materialize(type_lines(waiting, extended), "typed"), lookups, extended)
+        typed = materialize(type_lines(waiting, extended), "typed")
+        judged = repair_and_judge(typed, lookups, extended)
         changed = judged.filter(~F.col(REASON).eqNullSafe(F.col("_before"))).drop("_before")
         moved = kept_lines(changed).drop(_KEY).withColumn("readmitted", F.lit(True))
         self._clean.merge(batch, moved)
         self._quarantine.merge(batch, as_they_came(changed))
-        reasons = count_reasons(self.read_quarantine())
-        return finish("readmit", self.read(), readmitted=moved.count(), rejected_lines=reasons)
+        readmitted, reasons = moved.count(), count_reasons(self.read_quarantine())
+        release(typed)
+        return finish("readmit", self.read(), readmitted=readmitted, rejected_lines=reasons)
 
     def read(self) -> DataFrame:
         """The clean lines; `readmitted` marks those that came from the quarantine."""

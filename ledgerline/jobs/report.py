@@ -69,7 +69,7 @@ def exported_reports(warehouse: Warehouse) -> DataFrame:
 
 
 def _numbered(export: DataFrame) -> DataFrame:
-    """Count the rows through the files in name order. One task reads each file from top to bottom."""
+    """Count the rows through the files in name order. Each file is read whole by one task."""
     place = F.struct("_metadata.file_name", F.monotonically_increasing_id())
     placed = export.withColumns({BAND: part_number(), "_place": place})
     return with_running_totals(placed, ["_place"], {"export_row": F.lit(1)})

@@ -26,12 +26,14 @@ def run_scripts(
     """Run the folder's `.sql` files in name order, and return the row count of each table made.
 
     The scripts are Spark SQL. They see the stored `inputs` as views, and the tables of earlier
-    scripts. They work in a session and database of their own, and a script's tables replace those in
-    the warehouse once all its statements have run. So a file that cannot be read changes nothing,
-    and the first statement that fails ends the job and leaves its report as it was.
+    scripts. They work in a session and database of their own, and a script's tables replace those
+    in the warehouse once all its statements have run. So a file that cannot be read changes
+    nothing, and the first statement that fails ends the job and leaves its report as it was.
     """
     names = files.names_in(warehouse.spark, files.require(warehouse.spark, folder))
-    scripts = {name: _read(warehouse.spark, folder, name) for name in names if name.endswith(".sql")}
+    scripts = {
+        name: _read(warehouse.spark, folder, name) for name in names if name.endswith(".sql")
+    }
     session = _session_like(warehouse.spark)
     database = f"reports_{uuid.uuid4().hex}"
     location = scratch_folder(warehouse.spark, "reports")

@@ -89,7 +89,9 @@ def estimate_prices(
     else:
         stages = [
             HashingTF(inputCol="terms", outputCol="features", numFeatures=features),
-            LinearRegression(weightCol="weight", regParam=_RIDGE_PENALTY, solver="l-bfgs", tol=1e-3),
+            LinearRegression(
+                weightCol="weight", regParam=_RIDGE_PENALTY, solver="l-bfgs", tol=1e-3
+            ),
         ]
         scored = Pipeline(stages=stages).fit(training).transform(examples)
     bounded = F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest))

@@ -58,7 +58,9 @@ def _count_meetings(probing: DataFrame, tile_side: int) -> DataFrame:
     return (
         across.join(down.hint("merge"), ["basket", "x", "y"])
         .filter("x < y OR one < other")
-        .groupBy(F.least("one", "other").alias("item_a"), F.greatest("one", "other").alias("item_b"))
+        .groupBy(
+            F.least("one", "other").alias("item_a"), F.greatest("one", "other").alias("item_b")
+        )
         .agg(F.count("*").alias("shared"))
     )
 

@@ -53,8 +53,8 @@ def clean_lines(raw: DataFrame, rules: CleaningRules = DEFAULT_CLEANING) -> Data
 def judge_lines(raw: DataFrame, rules: CleaningRules = DEFAULT_CLEANING) -> DataFrame:
     """Every distinct line of the feed, typed, repaired and judged.
 
-    Intact lines are shuffled once, for deduplication; the medians and the lines with a gap read that
-    same shuffle. Categories come from a scan of two columns.
+    Intact lines are shuffled once, for deduplication; the medians and the lines with a gap read
+    that same shuffle. Categories come from a scan of two columns.
     """
     typed = type_lines(fence(count_copies(normalize_lines(raw, rules), COPIES)), rules)
     spellings = fence(conform(raw, RAW_LINE).select("sku", "category").distinct())

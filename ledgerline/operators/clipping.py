@@ -1,9 +1,9 @@
 """Sigma clipping: remove a group's outliers again and again, until a round removes nothing.
 
 Clipping eats into a group from its two ends. So a pass sums a group up in one row of bounded size:
-its lowest and highest distinct values one by one, and the core between them as sums. Rounds then run
-within that row until the group settles or a limit reaches the core. Only the values of groups that
-have not settled are carried into another pass.
+its lowest and highest distinct values one by one, and the core between them as sums. Rounds then
+run within that row until the group settles or a limit reaches the core. Only the values of groups
+that have not settled are carried into another pass.
 """
 
 from collections.abc import Sequence
@@ -47,7 +47,9 @@ def sigma_clip(
     counts = alive = materialize(counted.agg(F.count("*").alias("weight")), "values")
     settled, sums = [], F.col("sums")
     while alive is not None:
-        states = materialize(_clip_tails(_summarize(alive, keys, values_per_tail), rule), "clipping")
+        states = materialize(
+            _clip_tails(_summarize(alive, keys, values_per_tail), rule), "clipping"
+        )
         settled.append(states.filter("core_is_inside"))
         moving, earlier, alive = states.filter("NOT core_is_inside"), alive, None
         if not moving.isEmpty():

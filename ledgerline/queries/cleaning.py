@@ -66,7 +66,7 @@ def quarantine_rejected_lines(
 
 
 def readmit_quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the feed, then move the quarantined lines whose free-form times can be read after all."""
+    """Clean the feed, then move the quarantined lines whose free-form times can be read."""
     tables = Readmissions(Warehouse.at(spark, None))
     tables.open(_feed(spark, data_dir))
     return tables.readmit("free-form-times").rows

@@ -127,12 +127,14 @@ def convert_and_load_from_csv(
     lines = read_input(spark, data_dir, "staged_lines")
     warehouse.export(CLEAN_LINES, lines.select(CLEAN_LINE.names))
     published, raw = (read_input(spark, data_dir, name) for name in ("rate_feed", "order_feed"))
-    convert_from_csv(warehouse.export_path(CLEAN_LINES), published, warehouse, ConversionRules(today))
+    convert_from_csv(
+        warehouse.export_path(CLEAN_LINES), published, warehouse, ConversionRules(today)
+    )
     return load_from_csv(warehouse.export_path(CONVERTED_LINES), raw, warehouse).rows
 
 
 def run_report_scripts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish the lines, rebuild the customer, country and channel reports from SQL, and list them."""
+    """Publish the lines, and rebuild the customer, country and channel reports from SQL files."""
     warehouse = Warehouse.at(spark, out_dir)
     publish_lines(_booked(spark, data_dir), warehouse)
     amount = dict.fromkeys(("total_spend_eur", "revenue_eur"), "amount_eur")
@@ -141,9 +143,8 @@ def run_report_scripts(spark: SparkSession, data_dir: str, out_dir: str | None =
         for name in run_scripts(REPORT_SCRIPTS, warehouse)
     )
     together = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), reports)
-    return together.select(
-        "report", "customer_id", "customer_email", "country", "channel", "revenue_rank", "amount_eur"
-    )
+    keys = ("customer_id", "customer_email", "country", "channel")
+    return together.select("report", *keys, "revenue_rank", "amount_eur")
 
 
 def explain_spend_changes(

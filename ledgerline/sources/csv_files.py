@@ -54,7 +54,9 @@ def read_foreign_csv(spark: SparkSession, path: str, schema: StructType) -> Data
         return no_rows(spark, schema)
     (names,) = csv.reader([first.value.lstrip("\N{ZERO WIDTH NO-BREAK SPACE}")])
     conform(no_rows(spark, StructType([StructField(name, TEXT) for name in names])), schema)
-    *fields, last = (schema[name] if name in schema.names else StructField(name, TEXT) for name in names)
+    *fields, last = (
+        schema[name] if name in schema.names else StructField(name, TEXT) for name in names
+    )
     if not first.value.endswith("\r"):
         return read_csv(spark, path, StructType([*fields, last])).select(schema.names)
     # Told that lines end in CRLF, the reader would also rewrite the CRLF within values. So it is

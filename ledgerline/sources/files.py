@@ -58,7 +58,7 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
 
 
 def make_folder(spark: SparkSession, path: str) -> str:
-    """Create a folder if need be, and return its full name, which means the same on every machine."""
+    """Create a folder if need be, and return its full name with scheme and authority."""
     system, location = _locate(spark, path)
     system.mkdirs(location)
     return system.makeQualified(location).toString()

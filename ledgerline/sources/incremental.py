@@ -1,9 +1,9 @@
 """Parquet tables that take named batches exactly once, at a cost that follows the batch's size.
 
 A batch of random keys touches nearly every file of a large table, so changing files in place would
-rewrite the table each time. Instead each batch is a folder of its own, which counts once a log entry
-names it. Readers skip the rows whose key came again later. When the folders get many, the newest are
-combined, and an older one only once those after it have grown to its size.
+rewrite the table each time. Instead each batch is a folder of its own, which counts once a log
+entry names it. Readers skip the rows whose key came again later. When the folders get many, the
+newest are combined, and an older one only once those after it have grown to its size.
 """
 
 import json
@@ -49,8 +49,8 @@ class IncrementalTable:
     which `condense` may reduce when folders are combined, for instance by adding up counts.
     Written files never change, so a DataFrame that was read stays as it was after later batches.
 
-    `partition_by` is a SQL expression for a non-null whole number with a bounded range, the same for
-    all rows of a key. A reader can then name the parts that it needs, and touches no others.
+    `partition_by` is a SQL expression for a non-null whole number with a bounded range, the same
+    for all rows of a key. A reader can then name the parts that it needs, and touches no others.
     """
 
     spark: SparkSession

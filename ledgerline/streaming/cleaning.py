@@ -48,8 +48,8 @@ def clean_arriving_lines(
 ) -> StreamingJob:
     """Keep the clean lines current, revising earlier repairs when a category or median changes.
 
-    `sku_buckets` is fixed with the first batch. Choose it so that a bucket's share of a batch makes a
-    file of useful size.
+    `sku_buckets` is fixed with the first batch. Choose it so that a bucket's share of a batch makes
+    a file of useful size.
     """
     lines = with_line_key(normalize_lines(raw, rules))
     store = _CleanStore(warehouse, lines, rules, sku_buckets)
@@ -98,10 +98,12 @@ class _CleanStore:
         release(products)
 
     def _products_of_last_batch(self, vote: StructType) -> DataFrame:
-        """The category and medians of the batch's SKUs, marked `_as_before` if they are stored so."""
+        """The category and medians of the batch's SKUs, marked `_as_before` if stored so."""
         skus = self.votes.read_last_batch(vote).select("sku").distinct()
         parts, size = self.votes.parts_of_last_batch(), measure_bytes(skus)
-        votes = join_lookup(self.votes.read(vote, parts), skus, ["sku"], "left_semi", max_bytes=size)
+        votes = join_lookup(
+            self.votes.read(vote, parts), skus, ["sku"], "left_semi", max_bytes=size
+        )
         fresh = product_table(votes)
         stored = self.products.read(fresh.schema, parts).withColumn("_as_before", F.lit(True))
         return materialize(join_lookup(fresh, stored, fresh.columns, null_safe=True), "products")

@@ -218,7 +218,9 @@ def test_the_forecast_weighs_all_history_by_its_half_life(spark):
     def sales(day: int) -> list[dict]:
         books, time = 10 if day < 500 else 50, utc(2022, 1, 1) + timedelta(days=day)
         amounts = {"Books": books, "Home": 100 - books}
-        return [booked_line(str(eur), category=name, order_ts=time) for name, eur in amounts.items()]
+        return [
+            booked_line(str(eur), category=name, order_ts=time) for name, eur in amounts.items()
+        ]
 
     lines = frame(spark, [line for day in range(560) for line in sales(day)], CONVERTED_LINE)
     for half_life, level in ((14, 50), (1000, 10)):

@@ -80,7 +80,9 @@ def test_repair_log_lists_each_repair_once_even_on_rejected_lines(answer):
 
 
 def test_repair_drift_splits_the_runs_at_midnight(answer):
-    earlier = [raw_line(), raw_line(category=None), raw_line(sku="N", unit_price=None, currency=None)]
+    earlier = [
+        raw_line(), raw_line(category=None), raw_line(sku="N", unit_price=None, currency=None)
+    ]
     earlier += [raw_line(order_id=name, unit_price="0") for name in "aab"]
     later = [raw_line(order_id=name, category="Books", unit_price="201") for name in "xy"]
     landed = [

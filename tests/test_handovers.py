@@ -91,7 +91,9 @@ def test_a_bad_hand_over_stops_its_stage_before_any_write(spark, tmp_path, wareh
 
 
 def test_the_commands_go_from_a_csv_to_a_scripted_report(spark, tmp_path, warehouse, capsys):
-    lines = write_csv(tmp_path / "lines.csv", [clean_line(currency=code) for code in ("RON", "USD")])
+    lines = write_csv(
+        tmp_path / "lines.csv", [clean_line(currency=code) for code in ("RON", "USD")]
+    )
     rates = write_table(tmp_path / "rates.parquet", RATES, PUBLISHED_RATE)
     raw = write_table(tmp_path / "raw.parquet", [raw_line()] * 3, RAW_LINE)
     (tmp_path / "net.sql").write_text("CREATE TABLE net AS SELECT net_amount_eur FROM orders_clean")
@@ -154,7 +156,9 @@ def test_each_cause_of_a_change_in_spend_is_told_apart(answer):
     before, after = utc(2024, 12, 31, 23, 59, 59), utc(2025, 1, 1)
     found = answer(
         explain_spend_changes,
-        order_payloads=[payload(1, earlier, fetched_at=before), payload(2, later, fetched_at=after)],
+        order_payloads=[
+            payload(1, earlier, fetched_at=before), payload(2, later, fetched_at=after)
+        ],
         rate_files=[
             (1, before, 200, "date,rate\n2024-12-30,0.2"),
             (2, after, 200, "date,rate\n2024-12-30,0.9\n2025-01-09,0.3"),

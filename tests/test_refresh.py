@@ -82,7 +82,9 @@ def test_resuming_redoes_exactly_what_is_out_of_date(refresh, tmp_path):
     assert ("country_category_revenue", 0, 0) in bag(published_totals(refresh.warehouse))
 
 
-def test_an_export_of_many_files_is_in_order_and_is_numbered_as_it_lies(spark, warehouse, as_if_large):
+def test_an_export_of_many_files_is_in_order_and_is_numbered_as_it_lies(
+    spark, warehouse, as_if_large
+):
     lines = [booked_line(str(n * 37 % 200), customer_id=n) for n in range(200)]
     spend = rebuild_reports(frame(spark, lines, CONVERTED_LINE), warehouse).rows
     parts = sorted(Path(warehouse.export_path(CUSTOMER_SPEND)).glob("*.csv"))
