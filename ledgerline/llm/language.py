@@ -60,7 +60,7 @@ class LanguageModel:
     weights: np.ndarray
 
     def margins(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """What each classifier says of each text, as `[bit, text]`, and the texts' n-gram counts."""
+        """What each classifier says of each text, as `[bit, text]`, and their n-gram counts."""
         words = arrays.Words(texts, _ALPHABET)
         numbers, distinct = words.numbered()
         grams, counts = _word_grams(distinct, self.rules)

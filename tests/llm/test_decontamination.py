@@ -71,7 +71,7 @@ def test_suffixes_are_sorted(numbers):
 
 @pytest.mark.parametrize(
     "rules",
-    [OverlapRules(window=6), OverlapRules(window=1), OverlapRules(6, shard_bytes=200, block_bytes=700)],
+    [OverlapRules(6), OverlapRules(1), OverlapRules(6, shard_bytes=200, block_bytes=700)],
     ids=["one shard", "single words", "many shards and blocks"],
 )
 def test_overlap_equals_a_scan(spark, rules):

@@ -44,9 +44,12 @@ def model(spark):
 @pytest.mark.parametrize(
     "html, blocks",
     [
-        ("<P>one<p>t<b>w</b>o &amp;\n &lt;b&gt;&nbsp;&#233;<div>x</div>y", ["one", "two & <b> é", "x", "y"]),
+        (
+            "<P>one<p>t<b>w</b>o &amp;\n &lt;b&gt;&nbsp;&#233;<div>x</div>y",
+            ["one", "two & <b> é", "x", "y"],
+        ),
         ('<title>t</title><script>a="</p>"</script><style>p{}</style>a<!-- <p> -->b', ["ab"]),
-        ('<a title="a > b" href=x>link</a> 1 < 2<br>next<br> <br>apart', ["link 1 < 2 next", "apart"]),
+        ('<a title="a > b" href=x>a</a> 1 < 2<br>next<br> <br>apart', ["a 1 < 2 next", "apart"]),
         ("<ul><li>a<li>b</ul></div><table><tr><td>c<td>d</table>", ["a", "b", "c", "d"]),
         ('a<span hidden>b</span><p style="display: none">c</p><svg/>d<script>e', ["a", "d"]),
         ("<p>cut <a href='x", ["cut"]),
@@ -105,7 +108,8 @@ def test_odd_pages_clashing_columns_and_no_rows(spark, model):
     html, article = made_up_page(7)
     deep = html.replace("<h1>", "<div>" * 20_000 + "</div>" * 20_000 + "<h1>")
     long = "<article><h1>Title</h1>" + "<p>w1 w2 w3.</p>" * 20_000
-    rows = [(1, None, "x"), (None, "", None), (3, html, "x"), (3, html, "x"), (4, deep, ""), (5, long, "")]
+    rows = [(1, None, "x"), (None, "", None), (3, html, "x"), (3, html, "x")]
+    rows += [(4, deep, ""), (5, long, "")]
     table = spread(frame(spark, rows, "page_id long, html string, text string"), 1)
     assert bag(extract_main_text(table, model), "page_id", "text") == {
         (1, ""): 1,

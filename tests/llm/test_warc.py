@@ -37,7 +37,10 @@ def test_pages_survive_the_round_trip_also_in_many_splits(spark, tmp_path):
     htmls += ["é" * 500] * 3 + ["x" * 999] * 2 + [
         None, "", "\r\n\r\nWARC/1.1\r\n", prose(0, 400_000)
     ]
-    rows = [(id, f"http://example.com/{id}\r\nX: y" if id else None, html) for id, html in enumerate(htmls)]
+    rows = [
+        (id, f"http://example.com/{id}\r\nX: y" if id else None, html)
+        for id, html in enumerate(htmls)
+    ]
     folder = str(tmp_path / "with space")
     pages = spread(frame(spark, rows, PAGE), 2).withColumn("payload", F.lit(1))
     assert sum(row.records for row in write_archives(pages, folder).collect()) == len(rows)
