@@ -28,9 +28,9 @@ def train_extractor(
     """Fit a model to pages in which `data-main="1"` marks the elements of the main text.
 
     A block takes the mark of its nearest marked ancestor, so `data-main="0"` leaves out a part
-    within. The mark is not a feature. Tasks turn the pages into chains of `CHAIN_BLOCKS` blocks at
-    most, and the `sample_chains` distinct ones with the lowest hashes are fitted. Null pages are
-    passed over; a model that saw no block extracts nothing.
+    within. The mark is not a feature. Tasks turn the `sample_chains` pages with the lowest hashes
+    into chains of `CHAIN_BLOCKS` blocks at most, and no more than that many distinct chains are
+    fitted. Null pages are passed over; a model that saw no block extracts nothing.
     """
 
     def chains(rows: Iterator[tuple[str]]) -> Iterator[tuple]:
@@ -41,7 +41,10 @@ def train_extractor(
                 yield features[start : start + CHAIN_BLOCKS], labels[start : start + CHAIN_BLOCKS]
 
     pages = labelled.select(F.make_valid_utf8(column_named(html)).alias("html")).dropna()
-    distinct = map_rows(pages, chains, "features array<string>, labels array<boolean>").distinct()
+    lowest = pages.select(F.xxhash64("html").alias("hash")).distinct().orderBy("hash")
+    (cut,) = lowest.limit(sample_chains).agg(F.max("hash")).first()
+    drawn = pages.filter(F.xxhash64("html") <= (cut or 0))
+    distinct = map_rows(drawn, chains, "features array<string>, labels array<boolean>").distinct()
     sample = distinct.orderBy(F.xxhash64("features", "labels")).take(sample_chains)
     return fit_chain_model([(list(map(str.split, row.features)), row.labels) for row in sample])
 
