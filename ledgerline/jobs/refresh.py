@@ -46,11 +46,12 @@ from ledgerline.rules import (
 )
 from ledgerline.sources import files
 from ledgerline.sources.landed_files import read_order_files, read_rate_files
+from ledgerline.sources.large_arrays import read_order_exports
 from ledgerline.sources.rate_files import as_published
 from ledgerline.sources.tables import read_parquet, read_payloads
 from ledgerline.sources.warehouse import Warehouse
 
-INPUT_FORMS = ("responses", "files", "table")
+INPUT_FORMS = ("responses", "files", "export", "table")
 
 # The five published tables, and the column that holds the EUR amount of those that have one.
 PUBLISHED_TABLES = {
@@ -67,11 +68,12 @@ class Input:
     """Where orders or rates lie, and in which form.
 
     `responses` is a Parquet table of HTTP responses, `files` a folder of downloaded JSON or CSV
-    files, and `table` a Parquet table of raw order lines or of published rates.
+    files, and `table` a Parquet table of raw order lines or of published rates. Orders may also be
+    an `export`: JSON files of any size, which many tasks share and in which damage stops the run.
     """
 
     path: str
-    form: Literal["responses", "files", "table"] = "responses"
+    form: Literal["responses", "files", "export", "table"] = "responses"
 
     def __post_init__(self) -> None:
         if self.form not in INPUT_FORMS:
@@ -97,6 +99,8 @@ class Refresh:
     strict: bool = False
 
     def __post_init__(self) -> None:
+        if self.rates.form == "export":
+            raise ValueError("only orders can come as an export")
         tables = files.child(self.warehouse.root, "tables")
         for source in (self.orders, self.rates):
             if files.overlap(self.warehouse.spark, source.path, tables):
@@ -162,9 +166,9 @@ class _RefreshRun:
 
     def ingest_orders(self) -> JobResult:
         orders = self.refresh.orders
-        read = read_order_files if orders.form == "files" else read_payloads
-        payloads = read(self.spark, orders.path)
-        fields, strict = self.refresh.order_fields, self.refresh.strict
+        readers = {"files": read_order_files, "export": read_order_exports}
+        payloads = readers.get(orders.form, read_payloads)(self.spark, orders.path)
+        fields, strict = self.refresh.order_fields, self.refresh.strict or orders.form == "export"
         return ingest_orders(payloads, self.warehouse, fields, strict, ORDERS_RAW, origin=())
 
     def ingest_rates(self) -> JobResult:

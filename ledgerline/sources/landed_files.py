@@ -12,12 +12,12 @@ from ledgerline.operators.ordered import with_running_totals
 from ledgerline.plans.joins import join_measured
 from ledgerline.sources import files
 
-_HTTP_OK = 200
+HTTP_OK = 200
 _BYTE_ORDER_MARK = chr(0xFEFF)
 
 
 def read_order_files(spark: SparkSession, path: str) -> DataFrame:
-    """One order payload per JSON file under the path."""
+    """One order payload per JSON file under the path. For huge files, see `large_arrays`."""
     return _read_responses(spark, path, "payload_id")
 
 
@@ -32,7 +32,7 @@ def _read_responses(spark: SparkSession, path: str, id_column: str) -> DataFrame
     return join_measured(found, ids, ["path"]).select(
         id_column,
         F.col("modificationTime").alias("fetched_at"),
-        F.lit(_HTTP_OK).alias("http_status"),
+        F.lit(HTTP_OK).alias("http_status"),
         F.btrim(F.col("content").cast("string"), F.lit(_BYTE_ORDER_MARK)).alias("body"),
         "path",
     )

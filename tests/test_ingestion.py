@@ -14,6 +14,7 @@ from ledgerline.analytics.source_health import field_types
 from ledgerline.jobs.ingest import REFUSED_PAYLOADS, ingest_orders, ingest_rates
 from ledgerline.schemas import ORDER_PAYLOAD, RATE_FILE
 from ledgerline.sources.landed_files import read_order_files, read_rate_files
+from ledgerline.sources.large_arrays import read_order_exports
 from ledgerline.sources.payloads import payload_lines, with_verdict
 from tests.support import bag, frame, payload, raw_line, utc
 
@@ -180,3 +181,26 @@ def test_downloaded_files_read_like_responses(spark, tmp_path, warehouse):
     assert set(bag(rates, "rate")) == {(Decimal("0.2"),)}
     with pytest.raises(MissingInputError):
         read_order_files(spark, str(tmp_path / "absent"))
+
+
+def test_a_large_export_is_cut_between_records_and_its_damage_shows(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": 4000, "spark.sql.files.openCostInBytes": 0})
+    dice = random.Random(6)
+    pieces = ['"', "\\", "}", "{", "},{", "},\n {", "]", "é"]
+    lines = [
+        {"sku": "".join(dice.choices(pieces, k=5)), "parts": [{}, {"of": {"n": number}}]}
+        for number in range(150)
+    ]
+    compact = json.dumps(lines, separators=(",", ":"), ensure_ascii=False)
+    intact = {"com pact": compact, "indented": "﻿" + json.dumps(lines, indent=1) + "\n"}
+    damaged = {"cut": compact[:-1], "brace": "[{}]}", "comma": ",{}]", "object": "{}", "void": " "}
+    for name, text in (intact | damaged).items():
+        (tmp_path / name).write_text(text, encoding="utf-8")
+
+    judged = with_verdict(read_order_exports(spark, str(tmp_path), payload_bytes=500)).collect()
+    for name in intact | damaged:
+        own = sorted(row for row in judged if row.path.endswith(name.replace(" ", "%20")))
+        assert own and all(row.verdict == "ok" for row in own) == (name in intact), name
+        if name in intact:
+            assert [line for row in own for line in json.loads(row.body)] == lines
+            assert max(len(row.body) for row in own) < 700
