@@ -13,8 +13,7 @@ from ledgerline.functions.text import matches, strip
 _NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?"
 _SHORT_INTEGER = "[0-9]{1,18}+"
 _SHORT_DECIMAL = _SHORT_INTEGER + r"(?:\.[0-9]{1,18}+)?+"
-# No decimal type has this many digits on either side of its point.
-_WIDEST_MAGNITUDE = 40
+_BEYOND_DECIMALS = 1e40
 
 
 def parse_decimal(text: Column, kind: DecimalType) -> Column:
@@ -35,6 +34,12 @@ def parse_whole(text: Column) -> Column:
     )
 
 
+def magnitude(text: Column) -> Column:
+    """The absolute value of the number in the text, roughly."""
+    stripped = strip(text)
+    return F.when(matches(stripped, _NUMBER), F.abs(stripped.try_cast("double")))
+
+
 def is_fractional(text: Column) -> Column:
     """True if the text is a number that is not whole, false for all other text and for null."""
     stripped = strip(text)
@@ -46,22 +51,15 @@ def _has_fraction(number: Column) -> Column:
     up_to_last_non_zero = F.regexp_extract(number, r"\A[+-]?([0-9.]*[1-9])", 1)
     digits = F.length(F.replace(up_to_last_non_zero, F.lit(".")))
     before_point = F.length(F.regexp_extract(number, r"\A[+-]?([0-9]*)", 1))
-    return digits > F.greatest(before_point + _exponent(number), F.lit(0))
+    exponent = F.regexp_substr(number, F.lit("(?<=[eE]).+")).try_cast("double")
+    return digits > F.greatest(before_point + F.zeroifnull(exponent), F.lit(0))
 
 
 def _within_reach(number: Column) -> Column:
     """The number as it is, but "0" if it is zero or tiny and null if it is huge.
 
-    Counting digits decides this, because rescaling a number like 1e-99999999 would stall its task.
+    A double tells this at once for any exponent, whereas rescaling a decimal like 1e-99999999 would
+    stall its task.
     """
-    whole_digits = F.length(F.regexp_extract(number, r"\A[+-]?0*+([0-9]*+)", 1))
-    zeros_behind_point = F.length(F.regexp_extract(number, r"\A[+-]?0*+\.(0*+)", 1))
-    magnitude = whole_digits - zeros_behind_point + _exponent(number)
-    vanishes = ~number.rlike(r"\A[^1-9eE]*+[1-9]") | (magnitude < -_WIDEST_MAGNITUDE)
-    return F.when(vanishes, "0").when(magnitude <= _WIDEST_MAGNITUDE, number)
-
-
-def _exponent(number: Column) -> Column:
-    """The exponent, of any length; 0 if there is none."""
-    written = F.regexp_replace(number, r"\A[^eE]*+[eE]?+(?<sign>[+-]?+)", "${sign}0")
-    return written.try_cast("double")
+    size = F.abs(number.try_cast("double"))
+    return F.when(size < 1 / _BEYOND_DECIMALS, "0").when(size < _BEYOND_DECIMALS, number)

@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from ledgerline.functions.numbers import parse_decimal
+from ledgerline.functions.numbers import magnitude
 from ledgerline.functions.text import matches, strip
 
 # The whole days that 64-bit nanosecond timestamps can hold, so any tool can load the exports.
@@ -101,9 +101,11 @@ def utc_midnight(day: Column | str) -> Column:
 
 def _epoch_micros(text: Column) -> Column:
     """Surplus digits are lowered to 1 first, so that rounding them cannot carry into the others."""
-    epoch = parse_decimal(F.regexp_replace(text, _SURPLUS_DIGIT, "${head}1"), DecimalType(38, 24))
-    in_seconds = F.abs(epoch) < MILLISECOND_EPOCHS_FROM
-    unit = F.when(in_seconds, MICROS_PER_SECOND).otherwise(MICROS_PER_MILLISECOND)
+    size, digits = magnitude(text), F.regexp_replace(strip(text), _SURPLUS_DIGIT, "${head}1")
+    epoch = F.when(size < 1e-24, "0").when(size < 1e14, digits).try_cast(DecimalType(38, 24))
+    # A number that starts with 9 may lie just below the limit although its rough size does not.
+    limit = F.when(text.rlike(r"\A[^1-9]*+9"), 1).otherwise(0) + MILLISECOND_EPOCHS_FROM
+    unit = F.when(size < limit, MICROS_PER_SECOND).otherwise(MICROS_PER_MILLISECOND)
     return F.floor(F.floor(epoch, F.lit(6)) * unit).cast("long")
 
 
@@ -111,5 +113,6 @@ def _spelled_micros(text: Column) -> Column:
     stripped = strip(text)
     rewritten = F.regexp_replace(stripped, _SPELLING, _AS_INSTANT)
     on_the_clock = F.unix_micros(F.try_to_timestamp(rewritten, F.lit(_INSTANT_LAYOUT)))
-    offset = F.regexp_substr(stripped, F.lit(rf"{_OFFSET}\z")).try_cast("interval hour to minute")
-    return on_the_clock - F.coalesce(offset.cast("long"), F.lit(0)) * (60 * MICROS_PER_SECOND)
+    offset = F.regexp_extract(F.concat(stripped, F.lit("+00:00")), _OFFSET, 0)
+    minutes = offset.try_cast("interval hour to minute").cast("long")
+    return on_the_clock - minutes * (60 * MICROS_PER_SECOND)

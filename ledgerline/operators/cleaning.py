@@ -56,7 +56,7 @@ def judge_lines(raw: DataFrame, rules: CleaningRules = DEFAULT_CLEANING) -> Data
     Intact lines are shuffled once, for deduplication; the medians and the lines with a gap read
     that same shuffle. Categories come from a scan of two columns.
     """
-    typed = type_lines(fence(count_copies(normalize_lines(raw, rules), COPIES)), rules)
+    typed = type_lines(count_copies(normalize_lines(raw, rules), COPIES), rules)
     spellings = fence(conform(raw, RAW_LINE).select("sku", "category").distinct())
     products = fix_skus(normalize_columns(spellings, rules), rules)
     lookups = RepairLookups(stable_mapping(products, "sku", "category"), price_medians(typed))
@@ -122,17 +122,19 @@ def type_lines(lines: DataFrame, rules: CleaningRules = DEFAULT_CLEANING) -> Dat
     if rules.free_form_times:
         order_ts = F.coalesce(order_ts, parse_free_form_instant(F.col("order_ts")))
         fx_date = F.coalesce(fx_date, parse_free_form_day(F.col("fx_reference_date")))
-    kept_text = lines.withColumns({copy: F.col(name) for name, copy in _AS_RECEIVED.items()})
+    # Lines are told apart by their price. The fence keeps its parsing out of every such filter.
+    priced = fence(lines.withColumn("_price", read_price(F.col("unit_price"), rules)))
+    kept_text = priced.withColumns({copy: F.col(name) for name, copy in _AS_RECEIVED.items()})
     parsed = fix_skus(kept_text, rules).withColumns(
         {
             "customer_id": parse_whole(F.col("customer_id")),
             "order_ts": order_ts,
             "qty": parse_whole(F.col("qty")),
-            "unit_price": read_price(F.col("unit_price"), rules),
+            "unit_price": F.col("_price"),
             "fx_reference_date": fx_date,
         }
     )
-    return parsed.withColumns(
+    return parsed.drop("_price").withColumns(
         {
             "customer_id": F.coalesce("customer_id", id_from_email(F.col("customer_email"), rules)),
             SKU_FIXED: F.col("sku") != as_received("sku"),

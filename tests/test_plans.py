@@ -49,6 +49,15 @@ def test_cleaning_shuffles_intact_lines_only_to_merge_copies(spark, data, config
     assert "Python" not in plan
 
 
+def test_the_code_generated_for_cleaning_is_small_enough_to_be_compiled(
+    spark, data, configure, capsys
+):
+    """The JVM only ever interprets a method of more than 8,000 bytes."""
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": -1})
+    clean_lines(read_input(spark, data, "order_feed")).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= 8000
+
+
 def test_a_small_delta_does_not_shuffle_the_stored_table(spark, warehouse, final_plan):
     table = warehouse.incremental("numbers", ["id"])
     table.merge("all", spark.range(10_000))

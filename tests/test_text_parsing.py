@@ -98,11 +98,13 @@ def test_every_number_is_an_epoch(spark):
         "0." + "9" * 60: utc(1970, 1, 1, 0, 0, 0, 999999),
         "1.7092872e9": utc(2024, 3, 1, 10),
         "20240301": utc(1970, 8, 23, 6, 18, 21),
+        "0e99999999": utc(1970, 1, 1),
         "-86400": utc(1969, 12, 31),
         "100000000000": utc(1973, 3, 3, 9, 46, 40),
         "-100000000000": utc(1966, 10, 31, 14, 13, 20),
     }
     out_of_range = unreadable("9999999999", "99999999999", "9" * 15, "9" * 19, "1e300")
+    out_of_range |= unreadable("99999999999." + "9" * 30, "1e99999999")
     assert_reads(spark, parse_instant, epochs | out_of_range)
 
 
