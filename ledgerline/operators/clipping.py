@@ -1,7 +1,7 @@
-"""Sigma clipping: remove a group's outliers again and again, until a round removes nothing.
+"""Sigma clipping: remove a group's outliers again and again, until a step removes nothing.
 
 Clipping eats into a group from its two ends. So a pass sums a group up in one row of bounded size:
-its lowest and highest distinct values one by one, and the core between them as sums. Rounds then
+its lowest and highest distinct values one by one, and the core between them as sums. Steps then
 run within that row until the group settles or a limit reaches the core. Only the values of groups
 that have not settled are carried into another pass.
 """
@@ -95,7 +95,7 @@ def _summarize(counts: DataFrame, keys: Sequence[str], values_per_tail: int) ->
 
 
 def _clip_tails(summaries: DataFrame, rule: ClipRule) -> DataFrame:
-    """Each group's `sums`, `low` and `high` after all rounds that leave its core whole."""
+    """Each group's `sums`, `low` and `high` after all steps that leave its core whole."""
 
     def state_of(tails: Column, finished: Column) -> Column:
         sums = _sums_of_array(tails, F.col("core"))
@@ -115,7 +115,7 @@ def _clip_tails(summaries: DataFrame, rule: ClipRule) -> DataFrame:
         stops = state["finished"] | ~holds_core(state["sums"])
         return F.when(stops, state).otherwise(F.get(clipped, 0))
 
-    # Every round but the last removes a value, so one step per value is always enough.
+    # Every step but the last removes a value, so one per value is always enough.
     final = F.aggregate("tails", state_of(F.col("tails"), F.lit(False)), clip)
     return (
         summaries.select("*", F.inline(F.array(final)))
