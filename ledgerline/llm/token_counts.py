@@ -90,7 +90,7 @@ def apply_edits(
     )
     replayed = map_rows(
         merged.select("doc_id", "start", "length", "text", "tree", *_COUNTERS),
-        lambda rows: _replay(rows, tokenizer.value),
+        lambda rows: _replay(rows, tokens.encoder_for(tokenizer.value)),
         counted.schema.toNullable(),
     )
     return replayed.union(untouched)
@@ -185,7 +185,7 @@ def build_trees(encoded: tokens.EncodedTexts) -> pa.StructArray:
     return pa.StructArray.from_arrays(fields, ["tree", "n_tokens"])
 
 
-def _replay(rows: Iterator[tuple], tokenizer: str) -> Iterator[tuple]:
+def _replay(rows: Iterator[tuple], encoder: tokens.Encoder) -> Iterator[tuple]:
     """Go through each id's documents and then its edits. Equal documents are edited only once."""
     for doc_id, own in groupby(rows, itemgetter(0)):
         copies, trees, applied = Counter(), {}, 0
@@ -193,7 +193,7 @@ def _replay(rows: Iterator[tuple], tokenizer: str) -> Iterator[tuple]:
             text, packed, *_ = document = tuple(document)
             if packed is not None:
                 copies[document] += 1
-                trees[document] = TokenTree(text, packed, tokens.encoder_for(tokenizer))
+                trees[document] = TokenTree(text, packed, encoder)
                 continue
             applied += 1
             for tree in trees.values():

@@ -95,8 +95,12 @@ class Encoder:
             else:
                 runs.append([unit])
         texts = [b"".join(run).decode() for run in runs]
-        encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
+        (encoding,) = self._tokenizer.encode_batch_fast(
+            [texts], is_pretokenized=True, add_special_tokens=False
+        )
         ids = np.array(encoding.ids, TOKEN)
+        if len(units) == 1:
+            return [ids.tobytes()]
         covered = arrays.offsets_of(self._token_bytes[ids])
         cuts = np.searchsorted(covered, arrays.offsets_of(list(map(len, units))))
         packed, cuts = ids.tobytes(), (cuts * TOKEN.itemsize).tolist()
