@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -123,7 +123,7 @@ def _fingerprints(documents: DataFrame, rules: SimHashRules, key: str, text: str
         parts = [fingerprint_texts(texts[part], rules) for part in arrays.text_slices(texts)]
         return pa.array(np.concatenate(parts))
 
-    code: Column = simhash(column_named(text))
+    code = simhash(column_named(text))
     prints = documents.select(column_named(key).cast("long").alias("id"), code.alias("code"))
     return materialize(prints, "fingerprints")
 
@@ -131,8 +131,10 @@ def _fingerprints(documents: DataFrame, rules: SimHashRules, key: str, text: str
 def _with_components(prints: DataFrame, rules: SimHashRules) -> DataFrame:
     """Add `component_id` to stored rows of `id` and `code`."""
     keyed = prints.dropna()
-    codes = materialize(keyed.groupBy("code").agg(F.min("id").alias("id")), "codes")
-    copies = join_measured(keyed, codes.toDF("code", "first"), ["code"]).select("id", "first")
+    merged = keyed.groupBy("code").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    codes = materialize(merged, "codes")
+    shared = codes.filter("copies > 1").select("code", F.col("id").alias("first"))
+    copies = join_measured(keyed, shared, ["code"], "inner").select("id", "first")
     links = spanning_links(codes, rules.max_distance, rules.groups, rules.tile_rows)
     roots = connected_components(links.union(copies)).toDF("id", "root")
     found = join_measured(prints, roots, ["id"])
