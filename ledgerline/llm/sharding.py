@@ -1,29 +1,29 @@
 """A uniform shuffle into shards of exact sizes, by a hypergeometric communication matrix.
 
 See Gustedt, "Efficient sampling of random permutations" (2008). In a uniform permutation, the
-numbers of rows that go from each source partition to each target follow a multivariate
-hypergeometric law. So that matrix is drawn first. Each partition then permutes its rows and sends
-the drawn numbers of them, and each target permutes what it received. The rows are exchanged once,
-and no value of theirs decides where they go, so repeated keys or texts cannot cause skew.
+numbers of rows that go from each source partition to each shard follow a multivariate
+hypergeometric law. So that matrix is drawn first. Each partition permutes its rows and sends the
+drawn numbers of them, and each shard permutes what it received. The rows are exchanged once, and no
+value of theirs decides where they go, so repeated keys or texts cannot cause skew.
 
-A shard is made of several targets and never passes through one task. Everything, the drawing
-included, runs as Spark SQL expressions.
+A shard's random order is cut into runs, one per task, so a shard never passes through one task.
+Everything, the drawing included, runs as Spark SQL expressions.
 """
 
 from itertools import accumulate
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.text import column_named
-from ledgerline.llm.tasks import blocks_for
 from ledgerline.plans.joins import BYTES_PER_CELL, join_lookup
 from ledgerline.plans.scratch import materialize
 
 # `monotonically_increasing_id` keeps a row's place in its partition in this many low bits.
 _PLACE_BITS = 33
-# The top of the matrix is drawn in one task; from this many branches on they are dealt out.
-_BRANCHES_PER_TASK = 64
+# The branches of the matrix are dealt out to more tasks after these numbers of halvings.
+_DEALT_AFTER = (3, 6, 9)
 
 
 def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
@@ -43,39 +43,28 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     permuted = _permute_partitions(plain, seed)
     counts = dict(permuted.groupBy("source").count().collect())
     sent = [counts.get(source, 0) for source in range(max(counts, default=0) + 1)]
-    parts = blocks_for(int(spark.conf.get("spark.sql.shuffle.partitions")), shards)
-    by_shard = [_even_sizes(size, parts) for size in _even_sizes(sum(sent), shards)]
-    received = [size for sizes in by_shard for size in sizes]
-    first_slots = [slot for sizes in by_shard for slot in accumulate(sizes[:-1], initial=0)]
-
+    received = [sum(sent) // shards + (shard < sum(sent) % shards) for shard in range(shards)]
     matrix = communication_matrix(spark, sent, received, seed)
-    matrix_bytes = BYTES_PER_CELL * len(sent) * len(received)
-    routed = _route(permuted, matrix, len(received), matrix_bytes)
-    again = Window.partitionBy("target").orderBy(
-        F.xxhash64(F.lit(seed), "source", "place"), "source", "place"
-    )
-    slot = _longs(first_slots)[F.col("target")] + F.row_number().over(again) - 1
-    return routed.select(
-        *(F.col(f"c{i}").alias(name) for i, name in enumerate(names)),
-        F.floor(F.col("target") / parts).cast("int").alias("shard"),
-        slot.alias("slot"),
+    routed = _route(permuted, matrix, shards, BYTES_PER_CELL * len(sent) * shards)
+    return _permute_shards(routed, shards, seed).select(
+        *(F.col(f"c{i}").alias(name) for i, name in enumerate(names)), "shard", "slot"
     )
 
 
 def communication_matrix(
     spark: SparkSession, sent: list[int], received: list[int], seed: int
 ) -> DataFrame:
-    """Draw how many rows each `source` sends to each target, as an array `counts`.
+    """Draw how many rows each `source` sends to each shard, as an array `counts`.
 
     The matrix has the row sums `sent` and the column sums `received`. The sources are halved again
-    and again; each time, the first half draws its rows from what the targets expect of both.
+    and again; each time, the first half draws its rows from what the shards expect of both.
     """
     branches = spark.range(1, numPartitions=1).select(
         F.lit(0).alias("source"), _longs(sent).alias("sent"), _longs(received).alias("counts")
     )
     for level in range((len(sent) - 1).bit_length()):
-        if 2**level == _BRANCHES_PER_TASK:
-            branches = branches.repartition(_BRANCHES_PER_TASK, "source")
+        if level in _DEALT_AFTER:
+            branches = branches.repartition(2**level, "source")
         branches = _halve(branches, F.xxhash64(F.lit(seed), F.lit(level), "source"))
     return branches.select("source", "counts")
 
@@ -110,7 +99,7 @@ def hypergeometric(good: Column, bad: Column, draws: Column, key: Column) -> Col
 
 
 def _halve(branches: DataFrame, key: Column) -> DataFrame:
-    """Split each run of sources in two, and what the targets expect of it with them."""
+    """Split each run of sources in two, and what the shards expect of it with them."""
 
     def state(urn: Column, draws: Column, taken: Column) -> Column:
         return F.struct(urn.alias("urn"), draws.alias("draws"), taken.alias("taken"))
@@ -147,8 +136,8 @@ def _permute_partitions(rows: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _route(permuted: DataFrame, matrix: DataFrame, targets: int, matrix_bytes: int) -> DataFrame:
-    """Add each row's `target`, by binary search in the running sums of its source's counts."""
+def _route(permuted: DataFrame, matrix: DataFrame, shards: int, matrix_bytes: int) -> DataFrame:
+    """Add each row's `shard`, by binary search in the running sums of its source's counts."""
     starts = F.aggregate(
         "counts",
         F.array(F.lit(0).cast("long")),
@@ -156,16 +145,28 @@ def _route(permuted: DataFrame, matrix: DataFrame, targets: int, matrix_bytes: i
     )
     lookup = materialize(matrix.select("source", starts.alias("starts")), "matrix")
     routed = join_lookup(permuted, lookup, ["source"], max_bytes=matrix_bytes)
-    routed = routed.withColumn("target", F.lit(0))
-    for bit in reversed(range(targets.bit_length())):
-        later = F.col("target") + 2**bit
+    routed = routed.withColumn("shard", F.lit(0))
+    for bit in reversed(range(shards.bit_length())):
+        later = F.col("shard") + 2**bit
         reached = F.get("starts", later) <= F.col("place")
-        routed = routed.withColumn("target", F.when(reached, later).otherwise(F.col("target")))
+        routed = routed.withColumn("shard", F.when(reached, later).otherwise(F.col("shard")))
     return routed.drop("starts")
 
 
-def _even_sizes(total: int, parts: int) -> list[int]:
-    return [total // parts + (part < total % parts) for part in range(parts)]
+def _permute_shards(routed: DataFrame, shards: int, seed: int) -> DataFrame:
+    """Exchange the rows, and add each one's `slot` in a new random order of its shard."""
+    tasks = int(routed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    runs = ceil(tasks / shards)
+    luck = F.xxhash64(F.lit(seed), "source", "place")
+    rows = routed.withColumn("run", (F.col("shard") * runs + F.pmod(luck, runs)).cast("int"))
+    sizes = dict(rows.groupBy("run").count().collect())
+    first_slots = []
+    for first in range(0, shards * runs, runs):
+        before = (sizes.get(run, 0) for run in range(first, first + runs - 1))
+        first_slots += accumulate(before, initial=0)
+    place = F.row_number().over(Window.partitionBy("run").orderBy(luck, "source", "place"))
+    exchanged = rows.repartitionById(shards * runs, F.col("run"))
+    return exchanged.withColumn("slot", _longs(first_slots)[F.col("run")] + place - 1)
 
 
 def _longs(values: list[int]) -> Column:

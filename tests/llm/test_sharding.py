@@ -1,6 +1,7 @@
 """Exact shard sizes, and draws that follow the hypergeometric law."""
 
 import math
+import re
 from collections import Counter
 
 import numpy as np
@@ -27,6 +28,7 @@ def test_shards_have_exact_sizes_gapless_slots_and_a_well_mixed_order(spark, as_
     assert sorted(bag(sharded)) == rows
     plan = sharded._jdf.queryExecution().executedPlan().toString()
     assert not any(step in plan for step in ("Python", "Arrow", "ExistingRDD"))
+    assert len(re.findall("- Exchange .*run#", plan.split("== Initial Plan ==")[0])) == 1
 
 
 def test_the_seed_decides_the_order(spark):
