@@ -95,3 +95,7 @@ def test_one_row_of_each_component_stays_with_its_own_columns(spark):
     table = frame(spark, rows, "doc_id long, text string, id string")
     assert bag(remove_near_copies(table)) == {rows[at]: 1 for at in (1, 2, 4, 5)}
     assert remove_near_copies(table.limit(0)).isEmpty()
+
+
+def test_far_more_codes_get_fewer_and_wider_groups():
+    assert [hamming.groups_for(codes, 4) for codes in (0, 10**6, 10**10)] == [3, 3, 2]
