@@ -56,7 +56,7 @@ def _fit(kinds: DataFrame, lines: int, features: int) -> PipelineModel:
     stages = [
         HashingTF(inputCol="traits", outputCol="features", numFeatures=features),
         LogisticRegression(
-            weightCol="weight", regParam=_PRIOR_LINES / lines, standardization=False, tol=1e-4
+            weightCol="weight", regParam=_PRIOR_LINES / lines, standardization=False, tol=0.005
         ),
     ]
     outcomes = "stack(2, 1D, refunds, 0D, weight - refunds) AS (label, weight)"
