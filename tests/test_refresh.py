@@ -144,6 +144,15 @@ def test_the_command_names_the_failed_stage_and_exits_with_failure(command, tmp_
     assert not (tmp_path / "out").exists()
 
 
+def test_an_export_is_taken_whole_or_stops_even_a_lenient_run(command, tmp_path, capsys):
+    lenient = [*command[:-1], "--orders-form", "export", "--stop-after", "ingest_orders"]
+    assert main(lenient) == 0
+    assert json.loads(capsys.readouterr().out)["stages"]["ingest_orders"]["report"]["lines"] == 4
+    (tmp_path / "orders/second.json").write_text(json.dumps(LINES)[:-1])
+    assert main(lenient) == 1
+    assert "second.json" in capsys.readouterr().err
+
+
 def test_queries_can_be_listed_and_run_by_name(spark, data_root, tmp_path, capsys):
     assert main(["list"]) == 0
     assert "top_customers: List the 15 customers" in capsys.readouterr().out
