@@ -17,7 +17,7 @@ one message at a time. A long conversation is partitioned in runs of turns, so i
 import hashlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import chain, groupby, islice
 from operator import attrgetter, itemgetter
 from typing import Any, NamedTuple
 
@@ -38,6 +38,10 @@ _EVENT_TYPES = {
     "start": "long",
     "length": "long",
 }
+# A row with this turn comes first in part 0, and tells it that its conversation has other parts.
+_NOTICE_TURN = -(2**63)
+_SPANS = "array<struct<start: long, end: long>>"
+_DIGEST = "struct<turns: long, of_turns: binary, loss_chars: long, of_loss: binary, chars: long>"
 
 
 @dataclass(frozen=True)
@@ -65,11 +69,12 @@ class Event(NamedTuple):
 
 
 def format_conversations(events: DataFrame, rules: ChatRules = ChatRules()) -> DataFrame:
-    """Rows of `conv_id`, `part`, `chunk`, `n_turns`, `text` and `loss_spans`.
+    """Rows of `conv_id`, `part`, `chunk`, `whole`, `n_turns`, `text` and `loss_spans`.
 
-    A usual conversation is one row. A longer one is several, whose texts give the whole when joined
-    in the order of `part` (null last) and `chunk`; a message is never cut. `loss_spans` are the
-    ranges `start <= code point < end` of the row's text that hold messages of the `loss_roles`.
+    A usual conversation has all its events in part 0 and is one row, which is marked `whole`. The
+    texts of any other give the conversation when joined in the order of `part` (null last) and
+    `chunk`; a message is never cut. `loss_spans` are the ranges `start <= code point < end` of the
+    row's text that hold messages of the `loss_roles`.
 
     Messages are ordered by turn, then id, with nulls last. Of a message's events that share a
     sequence number only the first in column order counts, so redelivery is harmless; those without
@@ -87,17 +92,14 @@ def format_conversations(events: DataFrame, rules: ChatRules = ChatRules()) -> D
         ),
     )
     log = typed.withColumn("part", F.expr(f"turn div {rules.turns_per_part:d}"))
-    ordered = log.select(*Event._fields).repartition("conv_id", "part")
+    ordered = _with_notices(log).select(*Event._fields).repartition("conv_id", "part")
     ordered = ordered.sortWithinPartitions(*map(F.asc_nulls_last, Event._fields))
 
     def replay(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for part, own in groupby(map(Event._make, rows), attrgetter("conv_id", "part")):
-            folded = (fold_message(e) for _, e in groupby(own, attrgetter("turn", "message_id")))
-            for number, chunk in enumerate(_render(filter(None, folded), rules)):
-                yield *part, number, *chunk
+        for _, own in groupby(map(Event._make, rows), attrgetter("conv_id", "part")):
+            yield from _replay_part(own, rules)
 
-    spans = "array<struct<start: long, end: long>>"
-    columns = f"part long, chunk int, n_turns long, text string, loss_spans {spans}"
+    columns = f"part long, chunk int, whole boolean, n_turns long, text string, loss_spans {_SPANS}"
     return map_rows(ordered, replay, f"conv_id {_id_type(events)}, {columns}")
 
 
@@ -134,30 +136,61 @@ def digest_conversations(
     """Read formatted rows back, to show that nothing was lost: one row per conversation.
 
     `turns_sha256` covers role, line feed, text and line feed of each of the `n_turns`.
-    `loss_sha256` and `loss_chars` cover the unescaped text under the loss spans. SHA-256 cannot be
-    computed in pieces, so a conversation's rows are streamed through one task, one at a time.
+    `loss_sha256` and `loss_chars` cover the unescaped text under the loss spans.
+
+    A `whole` row is read where it lies, so its text is not shuffled. SHA-256 cannot be computed in
+    pieces, so the rows of any other conversation are streamed through one task, one at a time.
     """
 
-    def read_back(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for conv_id, chunks in groupby(rows, itemgetter(0)):
-            turns, loss = hashlib.sha256(), hashlib.sha256()
-            n_turns = loss_chars = chars = 0
-            for _, text, spans in chunks:
-                chars += len(text)
-                for role, message in template.parse(text):
-                    turns.update(f"{role}\n{message}\n".encode())
-                    n_turns += 1
-                for span in spans:
-                    masked = template.unescape(text[span["start"] : span["end"]])
-                    loss.update(masked.encode())
-                    loss_chars += len(masked)
-            yield conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), chars
-
-    ordered = formatted.repartition("conv_id")
-    ordered = ordered.sortWithinPartitions("conv_id", F.asc_nulls_last("part"), "chunk")
-    columns = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string"
-    schema = f"conv_id {_id_type(formatted)}, {columns}, formatted_chars long"
-    return map_rows(ordered.select("conv_id", "text", "loss_spans"), read_back, schema)
+    def read_whole(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for *place, whole, text, spans in rows:
+            if whole:
+                yield *place, _digest([(text, spans)], template), None, None
+            else:
+                yield *place, None, text, spans
+
+    def read_split(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for (conv_id, digest), own in groupby(rows, itemgetter(0, 1)):
+            chunks = map(itemgetter(2, 3), own)
+            yield conv_id, tuple(digest.values()) if digest else _digest(chunks, template)
+
+    key = f"conv_id {_id_type(formatted)}"
+    partly_read = map_rows(
+        formatted.select("conv_id", "part", "chunk", "whole", "text", "loss_spans"),
+        read_whole,
+        f"{key}, part long, chunk int, digest {_DIGEST}, text string, loss_spans {_SPANS}",
+    )
+    ordered = (
+        partly_read.repartition("conv_id")
+        .sortWithinPartitions("conv_id", F.asc_nulls_last("part"), "chunk")
+        .select("conv_id", "digest", "text", "loss_spans")
+    )
+    return map_rows(ordered, read_split, f"{key}, digest {_DIGEST}").select(
+        "conv_id",
+        F.col("digest.turns").alias("n_turns"),
+        F.lower(F.hex("digest.of_turns")).alias("turns_sha256"),
+        "digest.loss_chars",
+        F.lower(F.hex("digest.of_loss")).alias("loss_sha256"),
+        F.col("digest.chars").alias("formatted_chars"),
+    )
+
+
+def _with_notices(log: DataFrame) -> DataFrame:
+    """Add a row to part 0 of each conversation that has other parts. This reads two columns."""
+    split = log.filter(~F.col("part").eqNullSafe(0)).select("conv_id").distinct()
+    notices = split.withColumns({"part": F.lit(0), "turn": F.lit(_NOTICE_TURN)})
+    return log.unionByName(notices, allowMissingColumns=True)
+
+
+def _replay_part(events: Iterator[Event], rules: ChatRules) -> Iterator[tuple]:
+    """The formatted rows of one part of a conversation, from its events in order."""
+    first = next(events)
+    messages = groupby(chain([first], events), attrgetter("turn", "message_id"))
+    chunks = _render(filter(None, (fold_message(own) for _, own in messages)), rules)
+    leading = list(islice(chunks, 2))
+    whole = first.part == 0 and first.turn != _NOTICE_TURN and len(leading) == 1
+    for number, chunk in enumerate(chain(leading, chunks)):
+        yield first.conv_id, first.part, number, whole, *chunk
 
 
 def _render(messages: Iterable[tuple[str, str]], rules: ChatRules) -> Iterator[tuple]:
@@ -176,5 +209,21 @@ def _render(messages: Iterable[tuple[str, str]], rules: ChatRules) -> Iterator[t
         yield len(turns), "".join(turns), spans
 
 
+def _digest(chunks: Iterable[tuple[str, list]], template: ChatTemplate) -> tuple:
+    """The fields of `_DIGEST`, from the texts and loss spans of one conversation in order."""
+    turns, loss = hashlib.sha256(), hashlib.sha256()
+    n_turns = loss_chars = chars = 0
+    for text, spans in chunks:
+        chars += len(text)
+        for role, message in template.parse(text):
+            turns.update(f"{role}\n{message}\n".encode())
+            n_turns += 1
+        for span in spans:
+            masked = template.unescape(text[span["start"] : span["end"]])
+            loss.update(masked.encode())
+            loss_chars += len(masked)
+    return n_turns, turns.digest(), loss_chars, loss.digest(), chars
+
+
 def _id_type(rows: DataFrame) -> str:
     return rows.schema["conv_id"].dataType.simpleString()

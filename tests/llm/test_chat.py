@@ -80,6 +80,30 @@ def test_a_huge_conversation_is_split_and_reads_back_whole(spark):
     assert digest["loss_sha256"] == sha256(learned)
 
 
+def test_only_a_conversation_that_is_one_row_is_marked_whole(spark):
+    said = {
+        1: [(0, "a"), (1, "b")],
+        2: [(0, "a"), (4, "in a later part")],
+        3: [(-4, "in an earlier part"), (0, "b")],
+        4: [(0, "a"), (None, "without a turn")],
+        5: [(0, "a chunk of its own" * 9), (1, "b")],
+        None: [(0, "a"), (9, "b")],
+    }
+    log = [
+        event(turn, 0, "message", text, conv_id=conv_id, role="user")
+        for conv_id, turns in said.items()
+        for turn, text in turns
+    ]
+    rules = ChatRules(turns_per_part=4, chars_per_chunk=100)
+    formatted = format_conversations(frame(spark, log, EVENT), rules)
+    split = {(conv_id, False): 2 for conv_id in said if conv_id != 1}
+    assert bag(formatted, "conv_id", "whole") == {(1, True): 1, **split}
+    assert bag(digest_conversations(formatted), "conv_id", "turns_sha256") == {
+        (conv_id, sha256("".join(f"user\n{text}\n" for _, text in turns))): 1
+        for conv_id, turns in said.items()
+    }
+
+
 def test_nulls_ties_missing_and_clashing_columns(spark):
     log = [
         event(None, None, "message", "last", conv_id=None),
