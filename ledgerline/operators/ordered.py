@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.plans.joins import join_lookup, join_measured
 from ledgerline.plans.scratch import materialize
+from ledgerline.schemas import INT
 
 BAND = "_band"
 
@@ -62,7 +63,16 @@ def with_preceding(
         name: F.greatest(name, F.max(value).over(earlier_in_band)) for name, value in maxima.items()
     }
     carried = carried.dropna("all", subset=list(measures))
-    return join_lookup(banded, carried, [*keys, BAND]).withColumns(results)
+    return _join_bands(banded, carried, keys).withColumns(results)
+
+
+def _join_bands(banded: DataFrame, carried: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Numbered bands of one order are dealt out in turn; hashing would give a task several."""
+    if keys or banded.schema[BAND].dataType != INT:
+        return join_lookup(banded, carried, [*keys, BAND])
+    tasks = int(banded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows, totals = (side.repartitionById(tasks, F.col(BAND)) for side in (banded, carried))
+    return rows.join(totals, BAND, "left")
 
 
 def with_running_totals(

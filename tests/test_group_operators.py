@@ -14,7 +14,13 @@ from ledgerline.operators.clipping import sigma_clip
 from ledgerline.operators.components import connected_components
 from ledgerline.operators.deliveries import order_versions
 from ledgerline.operators.medians import group_medians
-from ledgerline.operators.ordered import BAND, asof_join, split_into_bands, with_running_totals
+from ledgerline.operators.ordered import (
+    BAND,
+    asof_join,
+    split_into_bands,
+    with_preceding,
+    with_running_totals,
+)
 from ledgerline.schemas import DELIVERED_LINE
 from tests.support import bag, frame, raw_line, utc
 
@@ -68,6 +74,13 @@ def test_a_flood_of_equal_rows_is_spread_over_bands(spark):
     assert max(sizes.values()) <= 2000
 
 
+def test_each_band_of_one_order_is_sorted_by_a_task_of_its_own(spark):
+    banded = split_into_bands(spark.range(8000), ["id"])
+    counted = with_preceding(banded, ["id"], sums={"before": F.lit(1)})
+    places = bag(counted.select(BAND, F.spark_partition_id(), F.col("id") - F.col("before")))
+    assert set(places) == {(band, band, 0) for band in range(8)}
+
+
 def test_asof_join_finds_the_latest_row_at_or_before(spark, dice):
     def event() -> tuple:
         return dice.choice([0, 0, 1, 2, None, dice.randint(3, 40)]), dice.choice([None, *range(40)])
