@@ -126,9 +126,8 @@ class TokenTree:
         units = tokens.UNIT.findall(region)
         encoded = self._encoder.encode_units(list(map(str.encode, units)))
         room = last + 1 - first
-        leaves = room if len(units) <= 4 * _LEAF_UNITS * room else blocks_for(
-            len(units), _LEAF_UNITS
-        )
+        fits = len(units) <= 4 * _LEAF_UNITS * room
+        leaves = room if fits else blocks_for(len(units), _LEAF_UNITS)
         borders = [len(units) * leaf // leaves for leaf in range(leaves + 1)]
         first_leaf = len(self._chars) // 2
         for sums, parts, scale in ((self._chars, units, 1), (self._tokens, encoded, _SUM.itemsize)):
