@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from ledgerline.llm import arrays
 from ledgerline.llm.tasks import blocks_for, ship_library
 from ledgerline.plans.joins import BYTES_PER_CELL, join_lookup
-from ledgerline.plans.scratch import materialize
+from ledgerline.plans.scratch import materialize, release
 
 BITS = 64
 # A group's histogram is kept as several of at most this many bits, taken to be independent.
@@ -44,7 +44,8 @@ def spanning_links(
     """Pairs of ids, `one` and `other`, that connect exactly what links within `distance` connect.
 
     `codes` has distinct, non-null longs `id` and `code`. It is read three times, so store it first.
-    By default the number of `groups` is chosen to suit the number of codes.
+    By default the number of `groups` is chosen to suit the number of codes. The pairs are returned
+    as stored, so that the far more numerous probes can be freed; release them after use.
     """
     if not (0 <= distance < BITS and (groups is None or 2 <= groups <= BITS)):
         raise ValueError(f"the distance must be below {BITS}, and the groups 2 to {BITS}")
@@ -64,10 +65,14 @@ def spanning_links(
             yield from _cell_entries(batch["id"].to_numpy(), arranged, thresholds, layout)
 
     entries = codes.mapInArrow(route, "group int, cell long, id long, code long, radius int")
-    tiles = _tiles(materialize(entries, "probes"), groups << cell_bits, tile_rows)
-    return tiles.groupBy("group", "cell", "index_block", "probe_block").applyInArrow(
+    entries = materialize(entries, "probes")
+    tiles = _tiles(entries, groups << cell_bits, tile_rows)
+    forests = tiles.groupBy("group", "cell", "index_block", "probe_block").applyInArrow(
         lambda tile: _link_tile(tile, layout, distance), "one long, other long"
     )
+    links = materialize(forests, "forests")
+    release(entries)
+    return links
 
 
 def groups_for(codes: int, distance: int) -> int:

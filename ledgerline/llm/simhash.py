@@ -17,8 +17,8 @@ from ledgerline.llm import arrays
 from ledgerline.llm.hamming import BITS, spanning_links
 from ledgerline.llm.tasks import ship_library
 from ledgerline.operators.components import connected_components
-from ledgerline.plans.joins import join_measured
-from ledgerline.plans.scratch import materialize
+from ledgerline.plans.joins import join_lookup, measure_bytes
+from ledgerline.plans.scratch import materialize, release
 
 _SHINGLES_AT_ONCE = 1 << 16
 # Row `b` holds the bits of the byte `b`, the lowest first.
@@ -61,7 +61,8 @@ def near_copy_components(
     ignored.
     """
     prints = _fingerprints(documents, rules, key, text)
-    return _with_components(prints, rules).toDF(key, "fingerprint", "component_id")
+    found = _with_components(prints, _roots(prints, rules))
+    return found.toDF(key, "fingerprint", "component_id")
 
 
 def remove_near_copies(
@@ -75,16 +76,19 @@ def remove_near_copies(
     Of several rows with that key, one is chosen by a hash of its content. Rows with a null key
     belong to no component and stay.
     """
-    found = _with_components(_fingerprints(documents, rules, key, text), rules).dropna()
+    prints = _fingerprints(documents, rules, key, text)
+    roots = _roots(prints, rules)
+    found = _with_components(prints, roots).dropna()
     verdicts = found.groupBy("id").agg(
         (F.min("component_id") < F.col("id")).alias("goes"), (F.count("*") > 1).alias("repeats")
     )
     verdicts = materialize(verdicts.filter("goes OR repeats").select("id", "goes"), "verdicts")
+    release(prints, roots)
     rows = documents.select(column_named(key).cast("long").alias("id"), F.struct("*").alias("row"))
-    kept = join_measured(rows, verdicts.select("id"), ["id"], "left_anti").select("row")
+    kept = _join_stored(rows, verdicts.select("id"), "id", "left_anti").select("row")
     repeated = verdicts.filter(~F.col("goes")).select("id")
     if not repeated.isEmpty():
-        rivals = join_measured(rows, repeated, ["id"], "left_semi")
+        rivals = _join_stored(rows, repeated, "id", "left_semi")
         chosen = F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")
         kept = kept.union(rivals.groupBy("id").agg(chosen).select("row"))
     return kept.select("row.*")
@@ -128,14 +132,24 @@ def _fingerprints(documents: DataFrame, rules: SimHashRules, key: str, text: str
     return materialize(prints, "fingerprints")
 
 
-def _with_components(prints: DataFrame, rules: SimHashRules) -> DataFrame:
-    """Add `component_id` to stored rows of `id` and `code`."""
+def _roots(prints: DataFrame, rules: SimHashRules) -> DataFrame:
+    """From stored rows of `id` and `code`: each linked id, as `node`, and its smaller `root`."""
     keyed = prints.dropna()
     merged = keyed.groupBy("code").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     codes = materialize(merged, "codes")
     shared = codes.filter("copies > 1").select("code", F.col("id").alias("first"))
-    copies = join_measured(keyed, shared, ["code"], "inner").select("id", "first")
+    copies = _join_stored(keyed, shared, "code", "inner").select("id", "first")
     links = spanning_links(codes, rules.max_distance, rules.groups, rules.tile_rows)
-    roots = connected_components(links.union(copies)).toDF("id", "root")
-    found = join_measured(prints, roots, ["id"])
+    roots = connected_components(links.union(copies))
+    release(codes, links)
+    return roots
+
+
+def _with_components(prints: DataFrame, roots: DataFrame) -> DataFrame:
+    found = _join_stored(prints, roots.toDF("id", "root"), "id", "left")
     return found.select("id", "code", F.coalesce("root", "id").alias("component_id"))
+
+
+def _join_stored(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
+    """Join a lookup that is read from stored rows, so that measuring it needs no copy."""
+    return join_lookup(rows, lookup, [key], how, max_bytes=measure_bytes(lookup))

@@ -9,6 +9,7 @@ from xxhash import xxh64_intdigest
 
 from ledgerline.llm import hamming
 from ledgerline.llm.simhash import near_copy_components, remove_near_copies
+from ledgerline.plans.scratch import CHECKPOINT_SETTING
 from tests.llm.support import ODD_TEXTS, documents, prose, spread
 from tests.support import bag, frame
 
@@ -99,3 +100,12 @@ def test_one_row_of_each_component_stays_with_its_own_columns(spark):
 
 def test_far_more_codes_get_fewer_and_wider_groups():
     assert [hamming.groups_for(codes, 4) for codes in (0, 10**6, 10**10)] == [3, 3, 2]
+
+
+def test_removal_keeps_only_its_verdicts_in_scratch_space(spark, configure, tmp_path):
+    configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
+    configure({CHECKPOINT_SETTING: str(tmp_path)})
+    kept = remove_near_copies(documents(spark, [prose(1, 50), prose(1, 50), prose(2, 50)]))
+    labels = {folder.name.split("-")[1] for folder in tmp_path.iterdir()}
+    assert labels - {"code"} == {"verdicts"}
+    assert bag(kept, "doc_id") == {(0,): 1, (2,): 1}
