@@ -6,8 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.text import blank_to_null, column_named, strip_to_null
+from ledgerline.plans.sizing import estimate_load
 from ledgerline.schemas import TEXT
 
+_TASK = "_task"
+
 
 def normalize_text(
     rows: DataFrame,
@@ -28,9 +31,39 @@ def normalize_text(
     return rows.withColumns({name: normalized(name) for name in names})
 
 
-def count_copies(rows: DataFrame, name: str = "copies") -> DataFrame:
+def count_copies(rows: DataFrame, name: str = "copies", together: str | None = None) -> DataFrame:
     """One row per distinct row, with the number of its occurrences. Null equals null.
 
-    Copies are merged within each task before the shuffle, so a flood of one row stays cheap.
+    Nearly all rows are distinct, so merging them as they are scanned would hold a task's whole
+    input in memory for nothing. A large input is dealt out to tasks of a fixed size first. Only a
+    flood of one row is merged before the shuffle, so that it stays cheap. A sample decides where
+    rows go, never what is counted.
+
+    Rows with one value in the text column `together` stay neighbours, unless they would fill a
+    task. If they are alike, the shuffle and all that is written from it compress better.
     """
-    return rows.groupBy(*map(column_named, rows.columns)).agg(F.count("*").alias(name))
+    columns = list(map(column_named, rows.columns))
+
+    def counted(some: DataFrame, *within: str) -> DataFrame:
+        return some.groupBy(*columns, *within).agg(F.count("*").alias(name)).drop(*within)
+
+    if rows.isStreaming:
+        return counted(rows)
+    whole_row = row_hash(rows)
+    place = F.xxhash64(column_named(together)) if together else whole_row
+    tasks, heavy = estimate_load(rows, place)
+    if tasks == 1:
+        return counted(rows)
+    if heavy and together:
+        place = F.when(place.isin(heavy), whole_row).otherwise(place)
+        heavy = estimate_load(rows, place).heavy
+    usual = rows.filter(~place.isin(heavy)) if heavy else rows
+    dealt = usual.withColumn(_TASK, F.pmod(place, tasks).cast("int")).repartitionById(tasks, _TASK)
+    distinct = counted(dealt, _TASK)
+    return distinct.union(counted(rows.filter(place.isin(heavy)))) if heavy else distinct
+
+
+def row_hash(rows: DataFrame) -> Column:
+    """A number that equal rows share. Maps cannot be hashed and are left out."""
+    names = [name for name, kind in rows.dtypes if "map<" not in kind]
+    return F.xxhash64(F.lit(0), *map(column_named, names))

@@ -24,7 +24,7 @@ def clean_order_lines(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def dedup_normalized_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge lines that differ only in case or padding, and count the copies of each."""
-    return count_copies(normalize_lines(_feed(spark, data_dir)))
+    return count_copies(normalize_lines(_feed(spark, data_dir)), together="order_id")
 
 
 def parse_order_times(spark: SparkSession, data_dir: str) -> DataFrame:
