@@ -45,7 +45,7 @@ def clean_orders(
     clean = kept_lines(stored)
     _, steps, defects, overflowed = run_together(
         warehouse.spark,
-        lambda: warehouse.export(CLEAN_LINES, clean),
+        lambda: warehouse.export_lines(CLEAN_LINES, clean),
         step_counts(stored).first,
         residual_defects(clean, rules).first,
         _overflowed(clean).count,

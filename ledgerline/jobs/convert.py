@@ -48,7 +48,7 @@ def convert_orders(
     calendar = replace(calendar, days=warehouse.replace(RATE_CALENDAR, calendar.days))
     rated = rate_lines(clean, calendar)
     converted = converted_lines(rated)
-    warehouse.export(CONVERTED_LINES, converted)
+    warehouse.export_lines(CONVERTED_LINES, converted)
     warehouse.replace(PARKED_LINES, parked_lines(rated, rules))
     without_amount = F.count_if(F.expr(_LACKS_AMOUNT)).alias("lines_without_amount")
     summary = conversion_summary(rated, rules, without_amount).first()

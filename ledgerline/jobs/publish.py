@@ -12,6 +12,7 @@ from ledgerline.operators.audits import null_cells
 from ledgerline.operators.reports import booked_rates
 from ledgerline.plans.joins import join_lookup, measure_bytes
 from ledgerline.plans.scratch import materialize
+from ledgerline.plans.sizing import estimate_load
 from ledgerline.rules import DEFAULT_REPORTS, RON, ReportRules
 from ledgerline.schemas import TEXT
 from ledgerline.sources.warehouse import Warehouse
@@ -41,10 +42,12 @@ def publish_lines(converted: DataFrame, warehouse: Warehouse) -> JobResult:
     Each file holds one range of markets and customers, and within it a market's lines are sorted by
     order. So the statistics of files rule out markets and customers, and those of row groups and
     pages rule out orders; Bloom filters help with single keys. The last range column splits even
-    one giant order.
+    one giant order. There are enough ranges for each to be sorted in memory.
     """
     market = ("country", "category")
-    ranged = converted.repartitionByRange(*market, "customer_id", "order_id", "sku")
+    keys = (*market, "customer_id", "order_id", "sku")
+    tasks = estimate_load(converted).tasks
+    ranged = converted.repartitionByRange(*((tasks, *keys) if tasks > 1 else keys))
     clustered = ranged.sortWithinPartitions(*market, "order_id")
     return _published(ORDERS_CLEAN, warehouse.replace(ORDERS_CLEAN, clustered, _BLOOM_FILTERS))
 

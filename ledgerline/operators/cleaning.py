@@ -56,7 +56,8 @@ def judge_lines(raw: DataFrame, rules: CleaningRules = DEFAULT_CLEANING) -> Data
     Intact lines are shuffled once, for deduplication; the medians and the lines with a gap read
     that same shuffle. Categories come from a scan of two columns.
     """
-    typed = type_lines(count_copies(normalize_lines(raw, rules), COPIES), rules)
+    distinct = count_copies(normalize_lines(raw, rules), COPIES, together="order_id")
+    typed = type_lines(distinct, rules)
     spellings = fence(conform(raw, RAW_LINE).select("sku", "category").distinct())
     products = fix_skus(normalize_columns(spellings, rules), rules)
     lookups = RepairLookups(stable_mapping(products, "sku", "category"), price_medians(typed))

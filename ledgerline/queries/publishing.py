@@ -115,7 +115,7 @@ def stage_csv_handoff(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Export clean lines as CSV, read them back, and give control totals of what was read."""
     warehouse = Warehouse.at(spark, out_dir)
     lines = read_input(spark, data_dir, "staged_lines")
-    warehouse.export(CLEAN_LINES, lines.select(CLEAN_LINE.names))
+    warehouse.export_lines(CLEAN_LINES, lines.select(CLEAN_LINE.names))
     return control_totals(warehouse.read_export(CLEAN_LINES, CLEAN_LINE))
 
 
@@ -125,7 +125,7 @@ def convert_and_load_from_csv(
     """Hand clean lines to conversion, and converted lines to loading, through CSV folders alone."""
     warehouse = Warehouse.at(spark, out_dir)
     lines = read_input(spark, data_dir, "staged_lines")
-    warehouse.export(CLEAN_LINES, lines.select(CLEAN_LINE.names))
+    warehouse.export_lines(CLEAN_LINES, lines.select(CLEAN_LINE.names))
     published, raw = (read_input(spark, data_dir, name) for name in ("rate_feed", "order_feed"))
     convert_from_csv(
         warehouse.export_path(CLEAN_LINES), published, warehouse, ConversionRules(today)

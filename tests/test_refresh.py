@@ -1,6 +1,7 @@
 """The whole run: its outputs, its restarts and its command line."""
 
 import csv
+import gzip
 import json
 from dataclasses import replace
 from datetime import date
@@ -99,6 +100,24 @@ def test_an_export_of_many_files_is_in_order_and_is_numbered_as_it_lies(
     assert set(places) == {(n + 1, n) for n in range(200)}
 
 
+def test_line_exports_are_gzipped_csv_unless_plain_text_is_asked_for(refresh, configure):
+    def customers(name: str, pattern: str, opener) -> list[str]:
+        found = []
+        for part in Path(refresh.warehouse.export_path(name)).glob(pattern):
+            with opener(part, "rt") as text:
+                found += [row["customer_id"] for row in csv.DictReader(text)]
+        return sorted(found)
+
+    refresh.run(stop_after="convert")
+    for name in ("clean_lines", "converted_lines"):
+        assert customers(name, "*.csv.gz", gzip.open) == ["1", "2", "3"]
+        assert customers(name, "*.csv", open) == []
+
+    configure({"spark.ledgerline.gzipLineExports": "false"})
+    refresh.warehouse.export_lines("plain", frame(refresh.warehouse.spark, LINES, RAW_LINE))
+    assert customers("plain", "*.csv", open) == ["1", "2", "3"]
+
+
 def test_a_refresh_cannot_replace_its_own_input(refresh):
     with pytest.raises(ValueError, match="overlaps"):
         replace(refresh, orders=Input(refresh.warehouse.table_path("orders_raw"), "table"))

@@ -94,6 +94,15 @@ def test_lookups_keep_repeats_and_do_not_multiply_them(spark, warehouse, max_pus
     assert bag(lines_with_keys(stored, keys, max_pushed_keys), "order_id") == {("a",): 2, ("b",): 1}
 
 
+def test_published_lines_are_sorted_in_ranges_of_a_fixed_size(spark, warehouse, configure):
+    configure({"spark.ledgerline.taskBytes": 200_000})
+    lines = spark.range(40_000).selectExpr(
+        "'RO' AS country", "'Home' AS category", "'S' AS sku", "id AS customer_id", "id AS order_id"
+    )
+    per_file = bag(publish_lines(lines, warehouse).rows, "_metadata.file_name")
+    assert per_file.total() == 40_000 and max(per_file.values()) < 4000
+
+
 def test_batches_replace_all_rows_of_their_keys_across_full_copies(spark, warehouse):
     dice, expected = random.Random(4), {}
     table = warehouse.incremental("pairs", ["key"], max_folders=3)
