@@ -24,6 +24,7 @@ from ledgerline.operators.cleaning import (
     type_lines,
     undo_repairs,
     with_verdict,
+    without_received_text,
 )
 from ledgerline.operators.repair import fill_gaps, lookups_from_table
 from ledgerline.plans.joins import join_lookup, measure_bytes
@@ -51,9 +52,9 @@ def clean_arriving_lines(
     `sku_buckets` is fixed with the first batch. Choose it so that a bucket's share of a batch makes
     a file of useful size.
     """
-    lines = with_line_key(normalize_lines(raw, rules))
-    store = _CleanStore(warehouse, lines, rules, sku_buckets)
-    writer = stream_writer(lines, warehouse, "live_clean_lines")
+    store = _CleanStore(warehouse, with_line_key(normalize_lines(raw, rules)), rules, sku_buckets)
+    # Every pass over a batch runs all that comes before the sink, so only the scan is put there.
+    writer = stream_writer(raw, warehouse, "live_clean_lines")
     return StreamingJob([writer.foreachBatch(store.apply)], store.read)
 
 
@@ -69,8 +70,8 @@ class _CleanStore:
         self.products = by_sku("products", PRICE_KEY)
         self.repaired = by_sku("repaired_lines", [LINE_KEY])
 
-    def apply(self, lines: DataFrame, batch_id: int) -> None:
-        append_unseen(self.arrived, lines, batch_id, self._judge_alone)
+    def apply(self, raw: DataFrame, batch_id: int) -> None:
+        append_unseen(self.arrived, normalize_lines(raw, self.rules), batch_id, self._judge_alone)
         new_lines = self.arrived.read_last_batch(self.schema)
         new_votes = product_votes(new_lines)
         self.votes.merge(batch_id, new_votes)
@@ -113,7 +114,7 @@ class _CleanStore:
         return kept_lines(settled.unionByName(self.repaired.read(self.schema)).drop(LINE_KEY))
 
     def _judge_alone(self, lines: DataFrame) -> DataFrame:
-        return with_verdict(type_lines(lines, self.rules), self.rules)
+        return with_verdict(without_received_text(type_lines(lines, self.rules)), self.rules)
 
 
 def _depends_on_others() -> Column:

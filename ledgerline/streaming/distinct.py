@@ -5,21 +5,31 @@ all copies of a line to one task. Here the stored table is the memory. Copies sh
 time, so the table is partitioned by it, and a batch opens only the periods that it has lines from.
 """
 
+from collections import Counter
 from collections.abc import Callable
+from itertools import accumulate
+from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.text import digest
 from ledgerline.functions.times import SECONDS_PER_DAY, parse_instant
-from ledgerline.plans.sharing import cached
+from ledgerline.operators.normalize import row_hash
+from ledgerline.plans.sizing import estimate_load, tasks_for
 from ledgerline.sources.incremental import IncrementalTable
 from ledgerline.sources.warehouse import Warehouse
 
 LINE_KEY = "_line_key"
 _PERIOD = "_period"
+_TASK = "_task"
+_STORED = "_stored"
+_COPY = "_copy"
 # Readable order times span 585 years, which makes at most 7,700 periods of four weeks.
 _PERIOD_SECONDS = 28 * SECONDS_PER_DAY
+# Roughly the memory that a keyed line takes, and the fewest lines that are worth a task.
+_LINE_BYTES = 320
+_LINES_WORTH_A_TASK = 10_000
 
 
 def with_line_key(lines: DataFrame) -> DataFrame:
@@ -29,7 +39,7 @@ def with_line_key(lines: DataFrame) -> DataFrame:
 
 def table_of_distinct_lines(warehouse: Warehouse, name: str) -> IncrementalTable:
     """A table for `append_unseen`."""
-    return warehouse.incremental(name, partition_by=_PERIOD)
+    return warehouse.incremental(name, partition_by=_PERIOD, arranged=True)
 
 
 def append_unseen(
@@ -38,11 +48,56 @@ def append_unseen(
     batch_id: int,
     prepare: Callable[[DataFrame], DataFrame] = lambda unseen: unseen,
 ) -> None:
-    """Store one copy of each keyed line that the table lacks, after it has been prepared."""
+    """Store one copy of each normalised line that the table lacks, keyed and then prepared.
+
+    The lines are shuffled once. That brings each together with its copies and with its stored key,
+    if any, and leaves every task with the lines of few periods, ready to be written.
+    """
     if table.holds(batch_id):
         return
+    spark = lines.sparkSession
     seconds = F.unix_seconds(parse_instant(F.col("order_ts")))
     period = F.coalesce(F.floor(seconds / _PERIOD_SECONDS), F.lit(0))
-    with cached(lines.dropDuplicates([LINE_KEY]).withColumn(_PERIOD, period)) as distinct:
-        seen = table.read(distinct.select(LINE_KEY).schema, table.parts_of(distinct))
-        table.merge(batch_id, prepare(distinct.join(seen, LINE_KEY, "left_anti")))
+    sizes, most_copies = _survey(lines, period)
+    if tasks_for(spark, most_copies * _LINE_BYTES) > 1:
+        lines = _without_floods(lines)
+    arrived = with_line_key(lines).withColumn(_PERIOD, period)
+    seen = table.read(arrived.select(_PERIOD, "order_id", LINE_KEY).schema, set(sizes))
+    sizes += Counter(dict(seen.groupBy(_PERIOD).count().collect()))
+
+    busy = min(spark.sparkContext.defaultParallelism, ceil(sizes.total() / _LINES_WORTH_A_TASK))
+    tasks = max(busy, tasks_for(spark, sizes.total() * _LINE_BYTES))
+    both = arrived.unionByName(seen.withColumn(_STORED, F.lit(True)), allowMissingColumns=True)
+    dealt = both.withColumn(_TASK, _task_of_line(sizes, tasks)).repartitionById(tasks, _TASK)
+    # The key alone tells lines apart. Sorted by order first, they make smaller files.
+    copies = Window.partitionBy(_PERIOD, _TASK, "order_id", LINE_KEY).orderBy(F.desc(_STORED))
+    firsts = dealt.withColumn(_COPY, F.row_number().over(copies)).filter(F.col(_COPY) == 1)
+    table.merge(batch_id, prepare(firsts.filter(F.isnull(_STORED)).drop(_TASK, _STORED, _COPY)))
+
+
+def _survey(lines: DataFrame, period: Column) -> tuple[Counter[int], int]:
+    """Run a job that counts the lines per period, and bounds how often any one of them came."""
+    cells = lines.groupBy(period.alias(_PERIOD), F.pmod(F.xxhash64("order_id", "order_ts"), 1024))
+    periods = cells.count().groupBy(_PERIOD).agg(F.sum("count"), F.max("count")).collect()
+    sizes = Counter({number: size for number, size, _ in periods})
+    return sizes, max((largest for _, _, largest in periods), default=0)
+
+
+def _without_floods(lines: DataFrame) -> DataFrame:
+    """Merge where they lie the copies of any line that came often enough to fill a task."""
+    floods = estimate_load(lines, row_hash(lines)).heavy
+    if not floods:
+        return lines
+    flooding = row_hash(lines).isin(floods)
+    return lines.filter(~flooding).union(lines.filter(flooding).distinct())
+
+
+def _task_of_line(sizes: Counter[int], tasks: int) -> Column:
+    """Lay the periods end to end and cut them into equal shares; a key has one place in its own."""
+    first, last = min(sizes, default=0), max(sizes, default=0)
+    ends = accumulate(sizes[period] for period in range(first, last + 1))
+    bounds = F.expr(f"array(0L, {', '.join(f'{end}L' for end in ends)})")
+    index = (F.col(_PERIOD) - first).cast("int")
+    start, end = F.get(bounds, index), F.get(bounds, index + 1)
+    place = start + F.pmod(F.xxhash64(LINE_KEY), end - start)
+    return F.floor(place * tasks / max(1, sizes.total())).cast("int")

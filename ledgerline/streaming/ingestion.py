@@ -11,7 +11,7 @@ from ledgerline.rules import DEFAULT_CLEANING, CleaningRules
 from ledgerline.schemas import ORDER_COLUMNS, RAW_LINE
 from ledgerline.sources.payloads import lines_of, parse_payloads, payload_lines, refused_of
 from ledgerline.sources.warehouse import Warehouse
-from ledgerline.streaming.distinct import append_unseen, table_of_distinct_lines, with_line_key
+from ledgerline.streaming.distinct import append_unseen, table_of_distinct_lines
 from ledgerline.streaming.job import StreamingJob, keep_table, stream_writer
 
 
@@ -25,7 +25,7 @@ def ingest_distinct_lines(
     def apply(batch: DataFrame, batch_id: int) -> None:
         with cached(parse_payloads(batch)) as parsed:
             lines = normalize_lines(lines_of(parsed).select(*ORDER_COLUMNS), rules)
-            append_unseen(table, with_line_key(lines), batch_id)
+            append_unseen(table, lines, batch_id)
             quarantine.merge(batch_id, refused_of(parsed))
 
     writer = stream_writer(payloads, warehouse, "distinct_lines").foreachBatch(apply)

@@ -17,6 +17,7 @@ from ledgerline.cli import main
 from ledgerline.sources.incremental import IncrementalTable
 from ledgerline.streaming.cleaning import clean_arriving_lines
 from ledgerline.streaming.conversion import convert_arriving_lines, reprice_as_rates_arrive
+from ledgerline.streaming.distinct import append_unseen, table_of_distinct_lines
 from ledgerline.streaming.ingestion import ingest_distinct_lines, watch_missing_values
 from ledgerline.streaming.job import StreamingJob, read_landing, stream_writer
 from ledgerline.streaming.replay import replay
@@ -78,6 +79,38 @@ def test_a_copy_is_dropped_however_late_it_comes(warehouse, stream):
     assert bag(refused, "payload_id", "reason") == {(2, "malformed"): 1}
 
 
+def test_a_batch_is_shuffled_once_into_even_tasks_and_few_files(
+    spark, warehouse, configure, capsys
+):
+    def lines(size: int, number: str):
+        return (
+            spark.range(size)
+            .selectExpr(f"{number} AS number")
+            .selectExpr(
+                "nullif(string(number % 7), '0') AS order_id",
+                "array('2023-01-01', '2024-06-01', NULL)[int(number % 3)] AS order_ts",
+                "string(number) AS sku",
+            )
+        )
+
+    def explained(unseen):
+        unseen.explain()
+        return unseen
+
+    configure({"spark.ledgerline.taskBytes": 320_000})
+    table = table_of_distinct_lines(warehouse, "lines")
+    append_unseen(table, lines(24_000, "if(id % 2 = 0, 0, id DIV 2)"), 0)
+    append_unseen(table, lines(18_000, "id"), 1, explained)
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "InMemoryRelation" not in plan and "Join" not in plan
+    assert bag(table.read(), "sku") == Counter((str(number),) for number in range(18_000))
+    per_file = bag(table.read(), "_metadata.file_path")
+    assert max(per_file.values()) < 1500 and len(per_file) < 65
+
+    append_unseen(table, lines(0, "id"), 2)
+    assert table.holds(2) and table.read().count() == 18_000
+
+
 def test_a_late_payload_can_clear_an_alert(stream):
     land = stream(watch_missing_values, schemas.ORDER_PAYLOAD)
     counters = land(payload(1, [raw_line(sku=" "), *[raw_line()] * 18]))
